@@ -1,0 +1,75 @@
+"""A keyed table that a stream updates at the cost of the rows that change."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from harvestlens.sources.outputs import BatchTable, Outputs
+from harvestlens.streaming.runner import StreamOptions, run_batches
+
+_BATCH = "_batch"
+
+
+def batch_name(batch_id: int) -> str:
+    """A folder name that sorts like the number of the batch."""
+    return f"batch-{batch_id:010d}"
+
+
+class UpsertTable:
+    """Each batch appends its changed rows, and readers take the latest row of each key.
+
+    Every ``merge_every`` batches, the changes are folded into a full copy, so a reader never meets
+    more versions of a key than that.
+    """
+
+    def __init__(
+        self,
+        outputs: Outputs,
+        name: str,
+        schema: StructType,
+        keys: Sequence[str],
+        merge_every: int = 32,
+    ):
+        stamped = StructType([*schema, StructField(_BATCH, LongType())])
+        self._changes = BatchTable(outputs.spark, outputs.path(f"{name}.upserts/changes"), stamped)
+        self._copies = BatchTable(outputs.spark, outputs.path(f"{name}.upserts/merged"), stamped)
+        self._keys = list(keys)
+        self._merge_every = merge_every
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Apply a batch with at most one row per key, unless that is done, and return its rows."""
+        name = batch_name(batch_id)
+        if self._changes.has(name):
+            # Spark commits the state of a repeated batch only if its rows are computed again.
+            rows.write.format("noop").mode("append").save()
+        changed = self._changes.append(
+            name, lambda: rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        )
+        if (batch_id + 1) % self._merge_every == 0:
+            self._copies.append(name, self._latest_rows)
+        return changed.drop(_BATCH)
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self._latest_rows().drop(_BATCH)
+
+    def _latest_rows(self) -> DataFrame:
+        merged_at, copy = max(self._copies.batches().items(), default=("", None))
+        parts = [copy] if copy else []
+        parts += [folder for name, folder in self._changes.batches().items() if name > merged_at]
+        rows = self._changes.spark.read.schema(self._changes.schema).parquet(*parts)
+        if len(parts) <= 1:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc(_BATCH)))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def maintain(
+    stream: DataFrame, outputs: Outputs, name: str, keys: Sequence[str], options: StreamOptions
+) -> DataFrame:
+    """Upsert each batch of a stream into the table ``name``, and return that table."""
+    table = UpsertTable(outputs, name, stream.schema, keys)
+    run_batches(stream, outputs, name, table.upsert, options)
+    return table.read()
