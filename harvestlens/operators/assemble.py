@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestlens.operators import decades
 from harvestlens.operators.names import exclude_names
 from harvestlens.operators.ranking import with_tile
 from harvestlens.operators.reshape import stack
@@ -42,53 +43,49 @@ def studied_production(
     )
 
 
-def production_changes(panels: Panels, settings: StudySettings) -> DataFrame:
-    """The distinct ``country``, ``year``, ``item`` and ``change`` of both production tables.
+def packed_changes(panels: Panels, settings: StudySettings) -> DataFrame:
+    """The ``change`` flags of each country, item and decade, from both production tables.
 
-    One shuffle serves both the window and the removal of rows that the two tables share.
+    One shuffle serves both the window and the packing. It is the only one that production rows
+    go through one by one.
     """
-    production = studied_production(panels.crops, panels.livestock, settings)
-    by_series = production.repartition("country", "item")
-    flagged = with_change(by_series, ["country", "item", "source"], "production")
-    return flagged.select("country", "year", "item", "change").distinct()
+    series = ["country", "item"]
+    production = studied_production(panels.crops, panels.livestock, settings).repartition(*series)
+    flagged = with_change(production, [*series, "source"], "production")
+    return decades.pack(flagged, series, "change")
 
 
 def conditions(panels: Panels, settings: StudySettings) -> DataFrame:
     """The rainfall ``zscore`` and each distinct income ``class`` of country-years with both.
 
-    Weather and classes are appended and grouped instead of joined. Copies of a GDP row then
-    collapse before the shuffle, and the result leaves here partitioned by country, so the join
-    with production shuffles both its sides. Spark can only split a crowded key of such a join.
+    Both sides are shuffled by country once, and joined where they land. Copies of a GDP row fall
+    together before that shuffle, so a country brings a bounded number of rows to it.
     """
     excluded = F.col("country").isin(*settings.excluded_from_gdp)
     gdp = with_income_class(panels.gdp.where(F.col("country").isNull() | ~excluded))
-    classes = gdp.select(*COUNTRY_YEAR, F.expr("shiftleft(1, class)").alias("class_bits"))
-    rain = panels.weather.select(*COUNTRY_YEAR, "prcp", F.lit(True).alias("has_weather"))
-    merged = (
-        rain.unionByName(classes, allowMissingColumns=True)
-        .groupBy(*COUNTRY_YEAR)
-        .agg(
-            F.bool_or("has_weather").alias("has_weather"),
-            F.max("prcp").alias("prcp"),
-            F.bit_or("class_bits").alias("class_bits"),
-        )
-        .where("has_weather")
+    classes = (
+        gdp.groupBy("country")
+        .agg(F.collect_set(F.struct("year", "class")).alias("history"))
+        .select("country", F.inline("history"))
     )
-    return (
-        with_zscore(merged, ["country"], "prcp")
-        .withColumn("class", F.explode(F.lit(list(INCOME_CLASSES))))
-        .where(F.getbit("class_bits", "class") == 1)
-        .select(*COUNTRY_YEAR, "zscore", "class")
+    joined = (
+        with_zscore(panels.weather, ["country"], "prcp")
+        .join(decades.pack(classes, ["country"], "class").hint("merge"), "country")
+        .where("year BETWEEN decade AND decade + 9")
+        .select("country", "decade", "year", "zscore", "class")
     )
+    return decades.unpack(joined, "class", INCOME_CLASSES)
 
 
 def assemble(panels: Panels, settings: StudySettings) -> DataFrame:
     """The training table: ``country``, ``year``, ``item``, ``change``, ``zscore`` and ``class``.
 
-    Its rows, the transactions, are distinct because both sides of the join are. Both sides grow
-    with the data, so neither is broadcast.
+    Its rows, the transactions, are distinct because packing has merged the repeats. Both sides of
+    the join grow with the data, so neither is broadcast. Both come straight from a shuffle, which
+    lets adaptive execution split a country with very many items over several tasks.
     """
-    joined = production_changes(panels, settings).join(
-        conditions(panels, settings).hint("merge"), COUNTRY_YEAR
+    joined = packed_changes(panels, settings).join(
+        conditions(panels, settings).hint("merge"), ["country", "decade"]
     )
-    return joined.select("country", "year", "item", "change", "zscore", "class")
+    transactions = decades.unpack(joined, "change", (0, 1))
+    return transactions.select("country", "year", "item", "change", "zscore", "class")

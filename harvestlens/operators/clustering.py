@@ -26,8 +26,8 @@ def with_cluster(rows: DataFrame, columns: Sequence[str], clusters: int, seed: i
         F.array(*(F.avg(name) for name in columns)).alias("means"),
         F.array(*(F.when(varies(F.col(name)), F.stddev_pop(name)) for name in columns)).alias("sd"),
     ).first()
-    if summary["rows"] == 0:
-        return rows.withColumn("cluster", F.lit(None).cast("int"))
+    if not any(summary["sd"]):
+        return rows.withColumn("cluster", F.lit(1))
 
     coordinates = (
         F.round((F.col(name) - mean) / deviation, 9) if deviation else F.lit(0.0)

@@ -32,7 +32,8 @@ class Download:
 
     def pack(self, wide: DataFrame) -> DataFrame:
         """``src_order``, the labels, and the year columns as one array ``cells``."""
-        return pack_years(wide, self.years, ["src_order", *self.labels])
+        packed = pack_years(wide, self.years, ["src_order", *self.labels])
+        return packed.withColumn("src_order", F.col("src_order").cast("bigint"))
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The packed table. A file without ``src_order`` is numbered by its lines."""

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
+from harvestlens.operators import decades
 from harvestlens.operators.assemble import COUNTRY_YEAR, Panels, assemble, studied_production
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.skew import shuffled_side
 from harvestlens.operators.support import is_eligible, majorities, rejected_items, support
-from harvestlens.plans.panels.production import read_production
+from harvestlens.plans.panels.production import SERIES, read_production
 from harvestlens.plans.panels.transactions import read_panels, training_transactions
 from harvestlens.settings import DEFAULTS, StudySettings
 from harvestlens.sources.inputs import read_table
@@ -57,32 +58,40 @@ def join_loss_audit(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
 ) -> DataFrame:
     """Account for every production row: excluded, matched, or lacking weather, GDP or both."""
-    keys = {name: read_table(spark, data_dir, name).select(*COUNTRY_YEAR) for name in ("weather", "gdp")}
+    tables = {
+        name: read_table(spark, data_dir, name).select(*COUNTRY_YEAR) for name in ("weather", "gdp")
+    }
+    year = decades.year_bit()
     coverage = (
-        stack(keys, "table")
-        .groupBy(*COUNTRY_YEAR)
-        .agg(*(F.bool_or(F.col("table") == name).alias(name) for name in keys))
+        stack(tables, "table")
+        .groupBy("country", decades.decade())
+        .agg(*(F.bit_or(F.when(F.col("table") == name, year)).alias(name) for name in tables))
+    )
+    reported = (
+        read_production(spark, data_dir)
+        .groupBy(*SERIES, decades.decade())
+        .agg(F.bit_or(year).alias("years"))
     )
-    country, weather, gdp = F.col("country"), F.col("weather"), F.col("gdp")
+
+    # From here on, the columns are sets of years, and a row's fate is the set that its year is in.
+    fates = {
+        "row_count": "years",
+        "excluded": "years & ~studied",
+        "matched": "studied & weather & gdp",
+        "no_weather": "studied & ~weather & gdp",
+        "no_gdp": "studied & weather & ~gdp",
+        "neither": "studied & ~weather & ~gdp",
+    }
+    country = F.col("country")
     excluded = country.isNull() | F.when(
         F.col("source") == "crops", country.isin(*settings.excluded_from_crops)
     ).otherwise(country.isin(*settings.excluded_from_livestock))
-    fates = {
-        "excluded": excluded,
-        "matched": ~excluded & weather & gdp,
-        "no_weather": ~excluded & ~weather & gdp,
-        "no_gdp": ~excluded & weather & ~gdp,
-        "neither": ~excluded & ~weather & ~gdp,
-    }
     return (
-        read_production(spark, data_dir)
-        .join(shuffled_side(coverage), COUNTRY_YEAR, "left")
-        .fillna(False, list(keys))
+        reported.join(shuffled_side(coverage), ["country", "decade"], "left")
+        .fillna(0, list(tables))
+        .withColumn("studied", F.when(excluded, 0).otherwise(F.col("years")))
         .groupBy("source", "item")
-        .agg(
-            F.count("*").alias("row_count"),
-            *(F.count_if(applies).alias(fate) for fate, applies in fates.items()),
-        )
+        .agg(*(F.sum(F.bit_count(F.expr(years))).alias(fate) for fate, years in fates.items()))
     )
 
 

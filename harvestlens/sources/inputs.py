@@ -27,7 +27,8 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     for kind in _FORMATS:
         path = f"{data_dir}/{name}.{kind}"
         if folders.exists(spark, path):
-            return kind, Table(spark, path).location() or path
+            output = Table(spark, path)
+            return kind, output.required_location() if output.attempts() else path
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
@@ -43,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name == "location_codes" and "code" not in map(str.lower, texts.columns):
         # Location lists head their second column with the name of the code scheme.
         texts = texts.toDF(*schema.names)
-    return texts.select(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema)
+    return texts.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

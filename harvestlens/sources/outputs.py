@@ -31,16 +31,24 @@ class Table:
         markers = folders.matching(self.spark, f"{self.path}/{_VERSION}/_SUCCESS")
         return dirname(markers[-1]) if markers else None
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays valid when the table is replaced later."""
+    def attempts(self) -> list[str]:
+        """The folder of every write so far, finished or not, oldest first."""
+        return folders.matching(self.spark, f"{self.path}/{_VERSION}")
+
+    def required_location(self) -> str:
+        """The folder with the current rows. It is an error if no write has finished yet."""
         location = self.location()
         if location is None:
             raise FileNotFoundError(f"{self.path} holds no finished table")
-        return self._load(location)
+        return location
+
+    def read(self) -> DataFrame:
+        """The current rows. The frame stays valid when the table is replaced later."""
+        return self._load(self.required_location())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only rows, and return them as written."""
-        attempts = folders.matching(self.spark, f"{self.path}/{_VERSION}")
+        attempts = self.attempts()
         number = int(basename(attempts[-1])[1:]) + 1 if attempts else 1
         location = f"{self.path}/v{number:06d}"
         self._writer(rows).option(_WRITE_MARKER, True).save(location, mode="errorifexists")
