@@ -24,7 +24,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     elif name == "output_dir":
         parser.add_argument(flag, help="folder for the job's tables; without it they are not kept")
     elif isinstance(default, bool):
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default, help=shown)
+        switch = argparse.BooleanOptionalAction
+        parser.add_argument(flag, action=switch, default=default, help=shown)
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="*", default=default, metavar="NAME", help=shown)
     else:

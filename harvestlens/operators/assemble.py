@@ -1,5 +1,6 @@
 """Joining production, weather and GDP into the training table."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -43,33 +44,36 @@ def studied_production(
     )
 
 
-def packed_changes(panels: Panels, settings: StudySettings) -> DataFrame:
-    """The ``change`` flags of each country, item and decade, from both production tables.
+def ranked_gdp(gdp: DataFrame, excluded: Sequence[str]) -> DataFrame:
+    """The income classes once some countries are gone. Rows without a country still count."""
+    country = F.col("country")
+    return with_income_class(gdp.where(country.isNull() | ~country.isin(*excluded)))
+
+
+def packed_changes(production: DataFrame) -> DataFrame:
+    """The ``change`` flags of each country, item and decade, over all sources of production.
 
     One shuffle serves both the window and the packing. It is the only one that production rows
     go through one by one.
     """
     series = ["country", "item"]
-    production = studied_production(panels.crops, panels.livestock, settings).repartition(*series)
-    flagged = with_change(production, [*series, "source"], "production")
+    flagged = with_change(production.repartition(*series), [*series, "source"], "production")
     return decades.pack(flagged, series, "change")
 
 
-def conditions(panels: Panels, settings: StudySettings) -> DataFrame:
+def conditions(weather: DataFrame, income_classes: DataFrame) -> DataFrame:
     """The rainfall ``zscore`` and each distinct income ``class`` of country-years with both.
 
     Both sides are shuffled by country once, and joined where they land. Copies of a GDP row fall
     together before that shuffle, so a country brings a bounded number of rows to it.
     """
-    excluded = F.col("country").isin(*settings.excluded_from_gdp)
-    gdp = with_income_class(panels.gdp.where(F.col("country").isNull() | ~excluded))
     classes = (
-        gdp.groupBy("country")
+        income_classes.groupBy("country")
         .agg(F.collect_set(F.struct("year", "class")).alias("history"))
         .select("country", F.inline("history"))
     )
     joined = (
-        with_zscore(panels.weather, ["country"], "prcp")
+        with_zscore(weather, ["country"], "prcp")
         .join(decades.pack(classes, ["country"], "class").hint("merge"), "country")
         .where("year BETWEEN decade AND decade + 9")
         .select("country", "decade", "year", "zscore", "class")
@@ -77,15 +81,20 @@ def conditions(panels: Panels, settings: StudySettings) -> DataFrame:
     return decades.unpack(joined, "class", INCOME_CLASSES)
 
 
-def assemble(panels: Panels, settings: StudySettings) -> DataFrame:
-    """The training table: ``country``, ``year``, ``item``, ``change``, ``zscore`` and ``class``.
+def join_panels(changes: DataFrame, country_years: DataFrame) -> DataFrame:
+    """Match ``packed_changes`` with ``conditions``. The rows are distinct because both sides' are.
 
-    Its rows, the transactions, are distinct because packing has merged the repeats. Both sides of
-    the join grow with the data, so neither is broadcast. Both come straight from a shuffle, which
-    lets adaptive execution split a country with very many items over several tasks.
+    Both sides grow with the data, so neither is broadcast. Both come straight from a shuffle,
+    which lets adaptive execution split a country with very many items over several tasks.
     """
-    joined = packed_changes(panels, settings).join(
-        conditions(panels, settings).hint("merge"), ["country", "decade"]
-    )
+    joined = changes.join(country_years.hint("merge"), ["country", "decade"])
     transactions = decades.unpack(joined, "change", (0, 1))
     return transactions.select("country", "year", "item", "change", "zscore", "class")
+
+
+def assemble(panels: Panels, settings: StudySettings) -> DataFrame:
+    """The training table, whose rows are called transactions."""
+    return join_panels(
+        packed_changes(studied_production(panels.crops, panels.livestock, settings)),
+        conditions(panels.weather, ranked_gdp(panels.gdp, settings.excluded_from_gdp)),
+    )

@@ -42,7 +42,8 @@ def with_cluster(rows: DataFrame, columns: Sequence[str], clusters: int, seed: i
         .sortWithinPartitions("point")
         .withColumn("features", vector)
     )
-    model = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-3, weightCol="count").fit(points)
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-3, weightCol="count")
+    model = kmeans.fit(points)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])

@@ -29,7 +29,7 @@ def fit(
     mean = total / (values + 1)
     scatter = F.col("squares") - 2 * mean * total + values * mean * mean
     prior = (rows + smoothing) / F.sum(rows + smoothing).over(Window.partitionBy(*by))
-    flag_shares = ((seen + smoothing) / (rows + 2 * smoothing) for seen in (rows - flagged, flagged))
+    flag_shares = ((n + smoothing) / (rows + 2 * smoothing) for n in (rows - flagged, flagged))
     parameters = F.struct(
         "class",
         F.log(prior).alias("log_prior"),

@@ -24,7 +24,8 @@ def fit(examples: DataFrame, by: Sequence[str], classes: int, penalty: float) ->
     """Per group, the ``weights`` with the least mean log loss plus penalty times their squares.
 
     Examples have a ``class``, an array of ``inputs`` and the number of ``rows`` that they stand
-    for. A group's examples are solved in one task, so they must be a summary of bounded size.
+    for. Each group is solved in one task, by Newton's method with step halving, so its examples
+    must be a summary of bounded size.
     """
     keys = list(by)
 
@@ -33,7 +34,8 @@ def fit(examples: DataFrame, by: Sequence[str], classes: int, penalty: float) ->
         inputs = np.stack(group["inputs"].to_numpy(zero_copy_only=False))
         labels, rows = group["class"].to_numpy() - 1, group["rows"].to_numpy()
         order = np.lexsort((labels, *inputs.T))
-        inputs, truth, share = inputs[order], np.eye(classes)[labels[order]], rows[order] / rows.sum()
+        inputs, truth = inputs[order], np.eye(classes)[labels[order]]
+        share = rows[order] / rows.sum()
 
         def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
             scores = inputs @ weights.reshape(classes, -1).T
@@ -59,8 +61,9 @@ def fit(examples: DataFrame, by: Sequence[str], classes: int, penalty: float) ->
             objective, chance = evaluate(weights)
         return group.select(keys).slice(0, 1).append_column("weights", pa.array([weights]))
 
-    schema = StructType([*examples.select(*keys).schema, StructField("weights", ArrayType(DoubleType()))])
-    return examples.select(*keys, "class", "inputs", "rows").groupBy(*keys).applyInArrow(solve, schema)
+    needed = examples.select(*keys, "class", "inputs", "rows")
+    fields = [*needed.select(*keys).schema, StructField("weights", ArrayType(DoubleType()))]
+    return needed.groupBy(*keys).applyInArrow(solve, StructType(fields))
 
 
 def score(rows: DataFrame, inputs: Sequence[Column], classes: int) -> DataFrame:

@@ -5,31 +5,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlens.operators.skew import by_group_size, group_key, lookup_join
+from harvestlens.operators.skew import by_group_size, group_key, lookup_join, oversized_groups
 from harvestlens.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the group's size as ``group_rows``."""
-
-    def in_one_window(small: DataFrame) -> DataFrame:
-        ordered = Window.partitionBy(*by).orderBy(*order)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return small.withColumns(
-            {
-                "position": F.row_number().over(ordered).cast("bigint"),
-                "group_rows": F.count("*").over(whole),
-            }
-        )
-
-    def across_tasks(large: DataFrame) -> DataFrame:
-        return _position_across_tasks(large, by, order)
+    """Add each row's ``position`` in its group, from 1, and the group's size as ``group_rows``.
 
-    if not by:
-        return across_tasks(rows)
-    return by_group_size(rows, by, small=in_one_window, large=across_tasks)
+    A window puts a whole group into one task, so it is used only after counting that all fit.
+    """
+    if not by or not oversized_groups(rows, by).isEmpty():
+        return _position_across_tasks(rows, by, order)
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(ordered).cast("bigint")
+    return rows.withColumns({"position": position, "group_rows": F.count("*").over(whole)})
 
 
 def _position_across_tasks(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
@@ -59,7 +51,7 @@ def _position_across_tasks(rows: DataFrame, by: Sequence[str], order: Order) ->
         (F.sum("rows").over(group.orderBy("_slice")) - F.col("last_serial")).alias("_shift"),
         F.sum("rows").over(group).alias("group_rows"),
     )
-    return lookup_join(slices, materialize(shifts), ["_group", "_slice"]).select(
+    return lookup_join(slices, shifts, ["_group", "_slice"]).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_rows"
     )
 

@@ -6,7 +6,8 @@ row. The inputs are scanned once or twice per step, so they should be materializ
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.functions.scores import first_greatest
@@ -33,6 +34,13 @@ def count_votes(cast: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.withColumn("prediction", first_greatest([F.col(n) for n in VOTES.values()]))
 
 
+def _as_frame(spark: SparkSession, picks: Sequence[tuple], *counts: str) -> DataFrame:
+    """The steps as a frame. Handed over as Arrow, they need no Python workers to be read."""
+    types = {"step": pa.int32(), "item": pa.string()} | dict.fromkeys(counts, pa.int64())
+    records = [dict(zip(types, pick)) for pick in picks]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(types)))
+
+
 def greedy_cover(pairs: DataFrame, member: str, steps: int) -> DataFrame:
     """Pick up to ``steps`` items, each time the one that adds the most uncovered members.
 
@@ -49,9 +57,7 @@ def greedy_cover(pairs: DataFrame, member: str, steps: int) -> DataFrame:
         covered += best["count"]
         basket.append(best["item"])
         picks.append((step, best["item"], best["count"], covered))
-    return pairs.sparkSession.createDataFrame(
-        picks, "step int, item string, added bigint, covered bigint"
-    )
+    return _as_frame(pairs.sparkSession, picks, "added", "covered")
 
 
 def forward_selection(cast: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
@@ -86,6 +92,4 @@ def forward_selection(cast: DataFrame, keys: Sequence[str], steps: int) -> DataF
         covered, correct = covered + best["added"], correct + best["gain"]
         basket.append(best["item"])
         picks.append((step, best["item"], covered, correct))
-    return cast.sparkSession.createDataFrame(
-        picks, "step int, item string, covered bigint, correct bigint"
-    )
+    return _as_frame(cast.sparkSession, picks, "covered", "correct")

@@ -52,8 +52,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """Deal each crowded key's facts into as many lanes as it needs, and copy its lookup rows."""
     lanes_needed = F.ceil(F.count("*") / max_group_rows(facts.sparkSession))
     crowded = materialize(
-        facts.groupBy(group_key(keys).alias("_key"))
+        facts.groupBy(*keys)
         .agg(lanes_needed.alias("_lanes"))
+        .select(group_key(keys).alias("_key"), "_lanes")
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"))
         .limit(_MAX_SALTED_KEYS)
@@ -80,18 +81,23 @@ def shuffled_side(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance").hint("merge")
 
 
+def oversized_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``group_key`` and size of each group that has too many rows for one task."""
+    return (
+        rows.groupBy(*by)
+        .agg(F.count("*").alias("_group_rows"))
+        .where(F.col("_group_rows") > max_group_rows(rows.sparkSession))
+        .select(group_key(by).alias("_group"), "_group_rows")
+    )
+
+
 def by_group_size(rows: DataFrame, by: Sequence[str], *, small: Step, large: Step) -> DataFrame:
     """Apply ``small`` to the groups that fit one task and ``large`` to all others.
 
     The two must compute the same thing. ``small`` may put a whole group into one window
     partition; ``large`` must not, and is not even planned unless some group needs it.
     """
-    oversized = (
-        rows.select(group_key(by).alias("_group"))
-        .groupBy("_group")
-        .agg(F.count("*").alias("_group_rows"))
-        .where(F.col("_group_rows") > max_group_rows(rows.sparkSession))
-    )
+    oversized = oversized_groups(rows, by)
     if oversized.isEmpty():
         return small(rows)
     keyed = rows.withColumn("_group", group_key(by))

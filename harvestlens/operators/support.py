@@ -71,7 +71,7 @@ def tally(transactions: DataFrame, by: Sequence[str], **measures: Column) -> Dat
 
 
 def majorities(transactions: DataFrame) -> DataFrame:
-    """Each item's ``support``, its most frequent class (the lowest on ties) and that one's share."""
+    """Each item's ``support``, its commonest class (the lowest on ties) and that one's share."""
     return (
         tally(transactions, ["class"])
         .groupBy(*SUPPORT)
@@ -82,7 +82,9 @@ def majorities(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rejected_items(candidates: DataFrame, supports: DataFrame, settings: StudySettings) -> DataFrame:
+def rejected_items(
+    candidates: DataFrame, supports: DataFrame, settings: StudySettings
+) -> DataFrame:
     """The candidate items that get no model. Those without any transaction have counts of 0."""
     return (
         candidates.join(supports, "item", "left")

@@ -8,7 +8,7 @@ from harvestlens.functions.cells import cell_is_missing, cell_number
 from harvestlens.operators.reshape import stack, unpivot_years
 from harvestlens.operators.skew import lookup_join
 from harvestlens.plans.downloads.reshape import DOWNLOADS
-from harvestlens.settings import PRODUCTION_ELEMENT
+from harvestlens.settings import PRODUCTION_ELEMENT, PRODUCTION_SOURCES
 from harvestlens.sources.folders import materialize
 from harvestlens.sources.outputs import Outputs
 
@@ -62,11 +62,8 @@ def ignored_series_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ``lost_years`` those in which only the loser has one.
     """
     key = ["source", "country", "item"]
-    series = (
-        stack({name: DOWNLOADS[name].read(spark, data_dir) for name in ("crops", "livestock")}, "source")
-        .where(F.col("element") == PRODUCTION_ELEMENT)
-        .dropna(subset=key)
-    )
+    wide = {source: DOWNLOADS[source].read(spark, data_dir) for source in PRODUCTION_SOURCES}
+    series = stack(wide, "source").where(F.col("element") == PRODUCTION_ELEMENT).dropna(subset=key)
     first = F.min_by(F.struct("src_order", "unit", "cells"), "src_order")
     winners = materialize(
         series.groupBy(*key)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestlens.catalog import job
 from harvestlens.functions.cells import MISSING_TOKEN
 from harvestlens.operators.reshape import stack
+from harvestlens.session import side_by_side
+from harvestlens.settings import PRODUCTION_SOURCES
 from harvestlens.sources.csv_files import read_csv, write_csv
 from harvestlens.sources.inputs import read_table
 from harvestlens.sources.outputs import Outputs
@@ -20,14 +22,15 @@ def production_csv_exchange(
     ``infer_types``, the files are read as by someone who does not know their schema.
     """
     outputs = Outputs(spark, output_dir)
-    paths = {source: outputs.unused_path(f"{source}.csv") for source in ("crops", "livestock")}
-    received = {}
-    for source, path in paths.items():
+    paths = {source: outputs.unused_path(f"{source}.csv") for source in PRODUCTION_SOURCES}
+
+    def exchange(source: str) -> DataFrame:
         table = read_table(spark, data_dir, source)
-        write_csv(table, path)
+        write_csv(table, paths[source])
         schema = None if infer_types else table.schema
-        received[source] = read_csv(spark, path, schema, infer_types=infer_types)
-    return stack(received, "source")
+        return read_csv(spark, paths[source], schema, infer_types=infer_types)
+
+    return stack(side_by_side(spark, exchange, paths), "source")
 
 
 @job

@@ -15,8 +15,9 @@ from harvestlens.operators.reshape import (
     unpivot_years,
     with_line_numbers,
 )
+from harvestlens.session import side_by_side
 from harvestlens.settings import GDP_YEARS, PRODUCTION_ELEMENT, PRODUCTION_YEARS
-from harvestlens.sources.inputs import read_as_stored, read_table
+from harvestlens.sources.inputs import read_as_stored, read_table, spread_out
 from harvestlens.sources.outputs import Outputs
 
 
@@ -40,7 +41,7 @@ class Download:
         wide = read_as_stored(spark, data_dir, self.table)
         if "src_order" not in map(str.lower, wide.columns):
             wide = with_line_numbers(wide, "src_order")
-        return self.pack(wide)
+        return spread_out(self.pack(wide), "src_order")
 
     def series(self, packed: DataFrame) -> DataFrame:
         """The packed rows that make it into the long table.
@@ -137,11 +138,11 @@ def harmonize_panels(
     Replaces the tables ``crops``, ``livestock`` and ``gdp``, and returns them appended.
     """
     outputs, harmonize = Outputs(spark, output_dir), read_harmonizer(spark, data_dir)
-    panels = {}
-    for source, download in DOWNLOADS.items():
+
+    def write(source: str) -> DataFrame:
         panel = outputs.table(source).replace(harmonized_panel(spark, data_dir, source, harmonize))
         item = F.col("item") if "item" in panel.columns else F.lit(None).cast("string")
-        panels[source] = panel.select(
-            "country", "year", item.alias("item"), F.col(download.value).alias("value")
-        )
-    return stack(panels, "source")
+        value = F.col(DOWNLOADS[source].value)
+        return panel.select("country", "year", item.alias("item"), value.alias("value"))
+
+    return stack(side_by_side(spark, write, DOWNLOADS), "source")

@@ -27,7 +27,9 @@ def gaussian_bayes_backtest(
     """Backtest Naive Bayes models in which each class has a normal distribution of z-scores."""
     rows = eligible_rows(training_transactions(spark, data_dir, settings), settings)
     training = in_training_years(settings)
-    models = gaussian_bayes.fit(rows.where(training), ["item"], "change", "zscore", settings.smoothing)
+    models = gaussian_bayes.fit(
+        rows.where(training), ["item"], "change", "zscore", settings.smoothing
+    )
     prediction = gaussian_bayes.prediction(F.col("model"), F.col("change"), F.col("zscore"))
     is_right = (prediction == F.col("class")).cast("int")
     return (

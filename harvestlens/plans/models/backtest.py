@@ -49,13 +49,16 @@ def _predicted_counts(spark: SparkSession, data_dir: str, settings: StudySetting
     return fit_and_predict(materialize(counts), ["item"], CHANGE_AND_RAIN, settings.smoothing)
 
 
+def model_table(counts: DataFrame, weight: str, smoothing: float) -> DataFrame:
+    """The models in the form that is saved, from counts by item, class, change and band."""
+    examples = counts.withColumn("features", feature_vector(CHANGE_AND_RAIN))
+    model = naive_bayes.fit(examples, ["item"], len(FEATURE_NAMES), weight, smoothing)
+    return naive_bayes.to_feature_rows(model, ["item"], FEATURE_NAMES)
+
+
 def fit_models(transactions: DataFrame, settings: StudySettings) -> DataFrame:
     """The model table of the eligible items, fitted on the training years."""
-    examples = _eligible_counts(transactions, settings).withColumn(
-        "features", feature_vector(CHANGE_AND_RAIN)
-    )
-    model = naive_bayes.fit(examples, ["item"], len(FEATURE_NAMES), "train_rows", settings.smoothing)
-    return naive_bayes.to_feature_rows(model, ["item"], FEATURE_NAMES)
+    return model_table(_eligible_counts(transactions, settings), "train_rows", settings.smoothing)
 
 
 def decision_table(models: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from harvestlens.functions.features import income_name
 from harvestlens.operators import token_bayes
 from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.holdout import with_band
-from harvestlens.operators.series import by_year
 from harvestlens.operators.skew import shuffled_side
 from harvestlens.operators.support import eligible_rows
 from harvestlens.plans.models.backtest import in_training_years
@@ -58,11 +57,10 @@ def pooled_income_model(
 
 def _neighbour_evidence(labels: DataFrame) -> DataFrame:
     """Two tokens per country-year: the country's nearest known class before it, and after it."""
-    before = by_year(["country"])
-    after = Window.partitionBy("country").orderBy(F.desc("year"))
+    other_years = Window.partitionBy("country").rowsBetween(Window.unboundedPreceding, -1)
     nearest = {
-        side: F.last("class", ignorenulls=True).over(years.rowsBetween(Window.unboundedPreceding, -1))
-        for side, years in (("before", before), ("after", after))
+        side: F.last("class", ignorenulls=True).over(other_years.orderBy(direction("year")))
+        for side, direction in (("before", F.asc), ("after", F.desc))
     }
     tokens = F.array(*(F.concat_ws(" ", F.lit(side), side) for side in nearest))
     return labels.withColumns(nearest).select(

@@ -11,6 +11,7 @@ from harvestlens.catalog import job
 from harvestlens.functions.features import CHANGE_AND_RAIN, feature_vector
 from harvestlens.operators import naive_bayes
 from harvestlens.operators.holdout import CELL, fit_and_predict, with_band
+from harvestlens.operators.series import by_year
 from harvestlens.operators.skew import lookup_join
 from harvestlens.operators.support import eligible_rows, is_eligible, tally
 from harvestlens.plans.panels.transactions import in_random_training, training_transactions
@@ -30,12 +31,13 @@ def leave_country_out_accuracy(
     producers are. Here each country is scored by a model of all the others.
     """
     fold = ["item", "country"]
-    cells = with_band(training_transactions(spark, data_dir, settings)).groupBy(*fold, *CELL).count()
-    examples = eligible_rows(cells, settings, "count").withColumn(
+    transactions = with_band(training_transactions(spark, data_dir, settings))
+    cells = transactions.groupBy(*fold, *CELL).agg(F.count("*").alias("rows"))
+    examples = eligible_rows(cells, settings, "rows").withColumn(
         "features", feature_vector(CHANGE_AND_RAIN)
     )
-    everyone = naive_bayes.class_statistics(examples, ["item"], _WIDTH, "count")
-    own = naive_bayes.class_statistics(examples, fold, _WIDTH, "count").withColumnsRenamed(
+    everyone = naive_bayes.class_statistics(examples, ["item"], _WIDTH, "rows")
+    own = naive_bayes.class_statistics(examples, fold, _WIDTH, "rows").withColumnsRenamed(
         {"class_rows": "own_rows", "feature_rows": "own_features"}
     )
     without_own = F.zip_with("feature_rows", "own_features", lambda total, part: total - part)
@@ -53,7 +55,7 @@ def leave_country_out_accuracy(
     return (
         naive_bayes.predict(examples, models, fold)
         .groupBy("item")
-        .agg(F.sum("count").alias("transactions"), naive_bayes.correct_rows("count").alias("correct"))
+        .agg(F.sum("rows").alias("transactions"), naive_bayes.correct_rows("rows").alias("correct"))
         .withColumn("accuracy", F.col("correct") / F.col("transactions"))
     )
 
@@ -70,9 +72,10 @@ def rolling_backtest(
     ).withColumn("features", feature_vector(CHANGE_AND_RAIN))
 
     # Every class needs a row in every year, to carry its sums over years in which it is absent.
-    grid = examples.select(*fold).distinct().withColumn("class", F.explode(F.lit(list(INCOME_CLASSES))))
+    each_class = F.explode(F.lit(list(INCOME_CLASSES)))
+    grid = examples.select(*fold).distinct().withColumn("class", each_class)
     yearly = naive_bayes.class_statistics(examples, fold, _WIDTH, "rows")
-    earlier = Window.partitionBy("item", "class").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = by_year(["item", "class"]).rowsBetween(Window.unboundedPreceding, -1)
     feature_sums = (F.sum(F.col("feature_rows")[place]).over(earlier) for place in range(_WIDTH))
     so_far = grid.join(yearly, [*fold, "class"], "left").select(
         *fold,
@@ -85,7 +88,7 @@ def rolling_backtest(
         .groupBy(*fold)
         .agg(F.sum("rows").alias("test_rows"), naive_bayes.accuracy("rows").alias("accuracy"))
     )
-    up_to_now = F.sum("test_rows").over(Window.partitionBy("item").orderBy("year"))
+    up_to_now = F.sum("test_rows").over(by_year(["item"]))
     return years.select(
         *fold, (up_to_now - F.col("test_rows")).alias("train_rows"), "test_rows", "accuracy"
     ).where(F.col("train_rows") > 0)
@@ -96,7 +99,7 @@ def repeated_split_accuracy(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS, repeats: int = 20
 ) -> DataFrame:
     """Show how much each commodity's accuracy owes to luck, over many random splits."""
-    sides = {f"in_training_{repeat}": in_random_training(settings, repeat) for repeat in range(repeats)}
+    sides = {f"split_{repeat}": in_random_training(settings, repeat) for repeat in range(repeats)}
     transactions = with_band(training_transactions(spark, data_dir, settings)).withColumns(sides)
     counts = tally(transactions, CELL, trained=F.array(*map(F.count_if, sides)))
     splits = (

@@ -4,7 +4,7 @@ WITH scenario_gdp AS (
         coalesce(country IN (FROM changed_territories), false) AS listed
     FROM gdp
 ), classes AS (
-    SELECT *, ntile(5) OVER (
+    SELECT DISTINCT scenario, country, year, listed, ntile(5) OVER (
         PARTITION BY scenario, year ORDER BY amount NULLS FIRST, country NULLS FIRST) AS class
     FROM scenario_gdp
     WHERE NOT (scenario = 'all' AND listed)

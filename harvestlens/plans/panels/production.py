@@ -8,16 +8,15 @@ from harvestlens.functions.statistics import distinct_sketch
 from harvestlens.operators.names import exclude_names
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.series import by_year, trends, with_change, with_zscore
-from harvestlens.settings import DEFAULTS, StudySettings
+from harvestlens.settings import DEFAULTS, PRODUCTION_SOURCES, StudySettings
 from harvestlens.sources.inputs import read_table
 
-SOURCES = ("crops", "livestock")
 SERIES = ["source", "country", "item"]
 
 
 def read_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of both production tables, tagged by ``source``."""
-    return stack({source: read_table(spark, data_dir, source) for source in SOURCES}, "source")
+    return stack({name: read_table(spark, data_dir, name) for name in PRODUCTION_SOURCES}, "source")
 
 
 def _features(production: DataFrame) -> DataFrame:

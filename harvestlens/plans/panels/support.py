@@ -1,20 +1,29 @@
 """Which commodities have enough data for a model, and where the other rows are lost."""
 
-from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
 from harvestlens.operators import decades
-from harvestlens.operators.assemble import COUNTRY_YEAR, Panels, assemble, studied_production
+from harvestlens.operators.assemble import (
+    COUNTRY_YEAR,
+    Panels,
+    assemble,
+    conditions,
+    join_panels,
+    packed_changes,
+    ranked_gdp,
+    studied_production,
+)
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.skew import shuffled_side
 from harvestlens.operators.support import is_eligible, majorities, rejected_items, support
 from harvestlens.plans.panels.production import SERIES, read_production
 from harvestlens.plans.panels.transactions import read_panels, training_transactions
 from harvestlens.settings import DEFAULTS, StudySettings
+from harvestlens.sources.folders import materialize
 from harvestlens.sources.inputs import read_table
 
 # The support limits that the sweep tries, in every combination.
@@ -104,18 +113,23 @@ def exclusion_effect(
     The countries listed for crops are dropped nowhere ('none'), from crops only ('crops'), or
     from crops, livestock and the GDP ranking ('all').
     """
-    listed = settings.excluded_from_crops
-    scenarios = {"none": ((), ()), "crops": (listed, ()), "all": (listed, listed)}
-    panels = read_panels(spark, data_dir)
-    outcomes = {}
-    for scenario, (from_crops, from_others) in scenarios.items():
-        variant = replace(
-            settings,
-            excluded_from_crops=from_crops,
-            excluded_from_livestock=from_others,
-            excluded_from_gdp=from_others,
-        )
-        outcomes[scenario] = majorities(assemble(panels, variant))
+    panels, production = read_panels(spark, data_dir), read_production(spark, data_dir)
+    names = settings.excluded_from_crops
+    listed = F.col("country").isin(*names)
+
+    # The flags of the other countries are the same in every scenario, and the classes in two.
+    others = materialize(packed_changes(production.where(~listed)))
+    usual = materialize(conditions(panels.weather, ranked_gdp(panels.gdp, ())))
+
+    def keeping(rows: Column) -> DataFrame:
+        return join_panels(others.unionByName(packed_changes(production.where(rows))), usual)
+
+    scenarios = {
+        "none": keeping(listed),
+        "crops": keeping(listed & (F.col("source") == "livestock")),
+        "all": join_panels(others, conditions(panels.weather, ranked_gdp(panels.gdp, names))),
+    }
+    outcomes = {name: majorities(transactions) for name, transactions in scenarios.items()}
     return stack(outcomes, "scenario").where(is_eligible(settings))
 
 

@@ -7,9 +7,9 @@ from harvestlens.catalog import job
 from harvestlens.functions.statistics import distinct_sketch
 from harvestlens.operators.observations import (
     STATION_DATE,
-    in_study,
+    is_requested,
+    is_usable,
     station_means,
-    usable,
     yearly_weather,
 )
 from harvestlens.operators.skew import lookup_join
@@ -40,7 +40,7 @@ def read_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the feed down to the study's measures, dates and locations, and add country and year."""
     readings, locations = _read_feed(spark, data_dir)
-    return lookup_join(in_study(readings), locations, ["code"]).select(
+    return lookup_join(readings.where(is_requested()), locations, ["code"]).select(
         "country", *STATION_DATE, F.year("date").alias("year"), "datatype", "value"
     )
 
@@ -49,7 +49,7 @@ def requested_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def pivot_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each station's yearly temperature and rainfall side by side, averaging repeats."""
     readings, locations = _read_feed(spark, data_dir)
-    return lookup_join(station_means(in_study(readings)), locations, ["code"]).select(
+    return lookup_join(station_means(readings.where(is_requested())), locations, ["code"]).select(
         "country", *STATION_DATE, *WEATHER_MEASURES
     )
 
@@ -68,14 +68,18 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     reading, 'one_measure' if it lacks temperature or rainfall, and otherwise 'usable'.
     """
     readings, locations = _read_feed(spark, data_dir)
-    counting = usable(readings)
-    stations = counting.groupBy("code").agg(F.count_distinct("station").alias("stations"))
+    # Readings that do not count are blanked and not dropped, so that their code is still listed.
+    details = {"station": F.col("station"), "datatype": F.col("datatype"), "year": F.year("date")}
+    counting = readings.withColumns({name: F.when(is_usable(), x) for name, x in details.items()})
     year_counts = {f"{measure}_years": datatype for measure, datatype in WEATHER_MEASURES.items()}
-    years = (
-        counting.select("code", "datatype", F.year("date"))
-        .distinct()
+    coverage = (
+        counting.groupingSets([["code", "station"], ["code", "datatype", "year"]], "code", *details)
+        .count()
         .groupBy("code")
-        .agg(*(F.count_if(F.col("datatype") == kind).alias(n) for n, kind in year_counts.items()))
+        .agg(
+            F.count("station").alias("stations"),
+            *(F.count_if(F.col("datatype") == kind).alias(n) for n, kind in year_counts.items()),
+        )
     )
     status = (
         F.when(F.col("country").isNull(), "unlisted")
@@ -84,8 +88,7 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("usable")
     )
     return (
-        locations.join(readings.select("code").distinct(), "code", "full")
-        .join(stations.join(years, "code"), "code", "left")
+        locations.join(coverage, "code", "full")
         .fillna(0, ["stations", *year_counts])
         .select("code", "country", "stations", *year_counts, status.alias("status"))
     )

@@ -20,7 +20,8 @@ def station_based_anomaly(spark: SparkSession, data_dir: str, min_years: int = 1
     A mean of z-scores does not. Stations with a short or constant history are left out.
     """
     station = ["code", "station"]
-    figures = read_rainfall(spark, data_dir).groupBy(*station, "year").agg(F.avg("value").alias("mm"))
+    rainfall = read_rainfall(spark, data_dir)
+    figures = rainfall.groupBy(*station, "year").agg(F.avg("value").alias("mm"))
     history = whole_history(station)
     # Averaging repeats can move a figure by its last bit, which must not count as variation.
     least, greatest = (F.round(limit("mm").over(history), 6) for limit in (F.min, F.max))

@@ -1,8 +1,10 @@
-"""Spark session defaults, and the two size limits that the operators read from a session."""
+"""The Spark session: its defaults, the size limits read from it, and concurrent use of it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_BYTES = "spark.harvestlens.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.harvestlens.maxGroupRows"
@@ -18,7 +20,7 @@ _RECOMMENDED = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Settings from ``conf`` or ``spark-submit`` win over ours."""
+    """Start or fetch a session, with the recommended settings wherever none are given."""
     builder = SparkSession.builder.appName("harvestlens")
     # Recording the Python call site of every column expression slows down planning.
     builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -39,3 +41,12 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """Most rows of one key that a single task is given; larger keys are spread out."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
+
+
+def side_by_side(
+    spark: SparkSession, write: Callable[[str], DataFrame], names: Collection[str]
+) -> dict[str, DataFrame]:
+    """Call ``write`` for all names at once, so that independent tables share the cluster."""
+    with ThreadPoolExecutor(len(names)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]
+    return {name: future.result() for name, future in zip(names, running)}

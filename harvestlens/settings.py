@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# The two production tables.
+PRODUCTION_SOURCES = ("crops", "livestock")
+
 # Years that the wide downloads have a column for.
 PRODUCTION_YEARS = range(1961, 2015)
 GDP_YEARS = range(1968, 2017)

@@ -1,7 +1,8 @@
 """Input tables, found by name in a data folder.
 
 Table ``crops`` is ``crops.parquet`` or ``crops.csv``, either of which may be a file, a folder of
-files or the output of another job. It may also be ``crops.batches``, which a load job keeps.
+files or the output of another job. It may also be ``crops.batches``, which a load job keeps, or
+``crops.upserts``, which a stream keeps.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from harvestlens.functions.cells import MISSING_TOKEN
 from harvestlens.sources import folders, schemas
 from harvestlens.sources.csv_files import read_csv
 from harvestlens.sources.outputs import BatchTable, Table
+from harvestlens.sources.upserts import read_upserts
 
 CSV_MULTILINE = "spark.harvestlens.csvMultiline"
 
-_FORMATS = ("parquet", "csv", "batches")
+_FORMATS = ("parquet", "csv", "batches", "upserts")
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -40,6 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     if kind == "batches":
         return BatchTable(spark, path, schema).read()
+    if kind == "upserts":
+        return read_upserts(spark, path).select(*schema.names)
     texts = _read_text_cells(spark, path, MISSING_TOKEN if name == "gdp" else "")
     if name == "location_codes" and "code" not in map(str.lower, texts.columns):
         # Location lists head their second column with the name of the code scheme.
@@ -53,6 +57,15 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read_text_cells(spark, path) if kind == "csv" else spark.read.parquet(path)
 
 
+def spread_out(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out by a unique key if it would leave most cores idle; otherwise do nothing.
+
+    Pages and wide tables compress so well that one file split can hold minutes of parsing.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def _read_text_cells(spark: SparkSession, path: str, null_token: str = "") -> DataFrame:
     multiline = spark.conf.get(CSV_MULTILINE, "true").lower() == "true"
     return read_csv(spark, path, null_token=null_token, multiline=multiline)

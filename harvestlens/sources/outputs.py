@@ -80,6 +80,12 @@ class CsvTable(Table):
         return read_csv(self.spark, location, self.schema)
 
 
+def finished_batches(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of every finished batch of a ``BatchTable``, by batch name in ascending order."""
+    markers = folders.matching(spark, f"{path}/*/{_VERSION}/_SUCCESS")
+    return {basename(dirname(folder)): folder for folder in map(dirname, markers)}
+
+
 class BatchTable:
     """A Parquet table that grows by named batches, each of which is added once or not at all."""
 
@@ -89,9 +95,8 @@ class BatchTable:
         self.schema = schema
 
     def batches(self) -> dict[str, str]:
-        """The folder of every finished batch, by batch name in ascending order."""
-        markers = folders.matching(self.spark, f"{self.path}/*/{_VERSION}/_SUCCESS")
-        return {basename(dirname(folder)): folder for folder in map(dirname, markers)}
+        """The folder of every finished batch, by name."""
+        return finished_batches(self.spark, self.path)
 
     def has(self, name: str) -> bool:
         """Whether the batch of that name is finished."""

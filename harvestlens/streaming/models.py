@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
-from harvestlens.functions.features import CHANGE_AND_RAIN, feature_vector
-from harvestlens.operators import naive_bayes
 from harvestlens.operators.holdout import CELL, with_band
 from harvestlens.operators.skew import lookup_join
 from harvestlens.plans.models.backtest import (
-    FEATURE_NAMES,
     decision_table,
     fit_models,
+    model_table,
     score_later_years,
 )
 from harvestlens.plans.panels.transactions import training_transactions
@@ -19,8 +17,8 @@ from harvestlens.settings import DEFAULTS, StudySettings
 from harvestlens.sources import schemas
 from harvestlens.sources.inputs import has_table, read_table
 from harvestlens.sources.outputs import Outputs
+from harvestlens.sources.upserts import UpsertTable, batch_name
 from harvestlens.streaming.runner import CATCH_UP, StreamOptions, read_arriving, run_batches
-from harvestlens.streaming.upserts import UpsertTable, batch_name
 
 _TRANSACTIONS = "training_transactions"
 
@@ -61,11 +59,8 @@ def stream_model_update(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         items = cells.upsert(batch, batch_id).select("item").distinct()
-        examples = lookup_join(cells.read(), items, ["item"], "left_semi").withColumn(
-            "features", feature_vector(CHANGE_AND_RAIN)
-        )
-        model = naive_bayes.fit(examples, ["item"], len(FEATURE_NAMES), "count", settings.smoothing)
-        models.upsert(naive_bayes.to_feature_rows(model, ["item"], FEATURE_NAMES), batch_id)
+        their_counts = lookup_join(cells.read(), items, ["item"], "left_semi")
+        models.upsert(model_table(their_counts, "count", settings.smoothing), batch_id)
 
     run_batches(counts, outputs, "live_models", apply, options)
     return models.read()

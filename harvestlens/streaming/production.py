@@ -10,14 +10,20 @@ from harvestlens.operators.reshape import stack
 from harvestlens.operators.skew import lookup_join
 from harvestlens.operators.support import is_eligible
 from harvestlens.plans.downloads.reshape import DOWNLOADS
-from harvestlens.plans.panels.production import SERIES, SOURCES
-from harvestlens.settings import DEFAULTS, StudySettings
+from harvestlens.plans.panels.production import SERIES
+from harvestlens.settings import DEFAULTS, PRODUCTION_SOURCES, StudySettings
 from harvestlens.sources import schemas
 from harvestlens.sources.folders import materialize
 from harvestlens.sources.inputs import read_table
 from harvestlens.sources.outputs import Outputs
-from harvestlens.streaming.runner import CATCH_UP, StreamOptions, read_arriving, run_batches
-from harvestlens.streaming.upserts import UpsertTable, maintain
+from harvestlens.sources.upserts import UpsertTable
+from harvestlens.streaming.runner import (
+    CATCH_UP,
+    StreamOptions,
+    maintain,
+    read_arriving,
+    run_batches,
+)
 
 
 @job
@@ -52,12 +58,13 @@ def stream_production_change(
     the rows right after them, whose flags it may have changed. Maintains the table
     ``production_changes``.
     """
-    arriving = stack({name: read_arriving(spark, data_dir, name, options) for name in SOURCES}, "source")
+    arriving = {name: read_arriving(spark, data_dir, name, options) for name in PRODUCTION_SOURCES}
     # In a stream this is the start of the batch, and it is the same when a batch is repeated.
     this_batch = F.current_timestamp()
     figures = F.collect_list(F.struct("year", "production", "batch"))
     histories = (
-        arriving.withColumn("batch", this_batch)
+        stack(arriving, "source")
+        .withColumn("batch", this_batch)
         .groupBy(*SERIES)
         .agg(F.sort_array(figures).alias("history"))
     )
@@ -102,9 +109,9 @@ def stream_item_support(
     the table ``item_support``.
     """
     outputs, covered = Outputs(spark, output_dir), _covered_years(spark, data_dir)
-    crops, livestock = (read_arriving(spark, data_dir, name, options) for name in SOURCES)
+    arriving = [read_arriving(spark, data_dir, name, options) for name in PRODUCTION_SOURCES]
     reported = (
-        studied_production(crops, livestock, settings)
+        studied_production(*arriving, settings)
         .dropna(subset=["item", "country"])
         .groupBy("item", "country")
         .agg(F.collect_set("year").alias("years"))

@@ -1,6 +1,6 @@
 """Reading a landing folder as a stream, and running a stream batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import split
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestlens.sources import schemas
 from harvestlens.sources.inputs import locate
 from harvestlens.sources.outputs import Outputs
+from harvestlens.sources.upserts import UpsertTable
 
 
 @dataclass(frozen=True)
@@ -74,3 +75,12 @@ def run_batches(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def maintain(
+    stream: DataFrame, outputs: Outputs, name: str, keys: Sequence[str], options: StreamOptions
+) -> DataFrame:
+    """Upsert each batch of a stream into the table ``name``, and return that table."""
+    table = UpsertTable(outputs, name, stream.schema, keys)
+    run_batches(stream, outputs, name, table.upsert, options)
+    return table.read()

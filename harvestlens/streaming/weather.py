@@ -10,15 +10,21 @@ from harvestlens.catalog import job
 from harvestlens.functions.features import rainfall_band
 from harvestlens.functions.statistics import varies
 from harvestlens.operators.assemble import COUNTRY_YEAR
-from harvestlens.operators.observations import STATION_DATE, country_means, station_means, usable
+from harvestlens.operators.observations import STATION_DATE, country_means, is_usable, station_means
 from harvestlens.operators.skew import lookup_join
 from harvestlens.sources import schemas
 from harvestlens.sources.folders import materialize
 from harvestlens.sources.inputs import read_table
 from harvestlens.sources.outputs import Outputs
 from harvestlens.sources.pages import page_records, parse_pages
-from harvestlens.streaming.runner import CATCH_UP, StreamOptions, read_arriving, run_batches
-from harvestlens.streaming.upserts import UpsertTable, maintain
+from harvestlens.sources.upserts import UpsertTable
+from harvestlens.streaming.runner import (
+    CATCH_UP,
+    StreamOptions,
+    maintain,
+    read_arriving,
+    run_batches,
+)
 
 
 @job
@@ -36,7 +42,7 @@ def stream_weather_pages(
     outputs = Outputs(spark, output_dir)
     locations = read_table(spark, data_dir, "location_codes")
     pages = read_arriving(spark, data_dir, "weather_pages", options)
-    means = station_means(usable(page_records(parse_pages(pages))))
+    means = station_means(page_records(parse_pages(pages)).where(is_usable()))
     stations = UpsertTable(outputs, "station_means", means.schema, STATION_DATE)
     weather = UpsertTable(outputs, "weather", schemas.WEATHER, COUNTRY_YEAR)
 

@@ -38,8 +38,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Make every lookup too large to broadcast, and all but tiny groups too large for a task."""
-    limits = {MAX_BROADCAST_BYTES: 0, MAX_GROUP_ROWS: 12, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with configured(spark, limits | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    limits = {
+        MAX_BROADCAST_BYTES: 0,
+        MAX_GROUP_ROWS: 12,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with configured(spark, limits):
         yield
 
 

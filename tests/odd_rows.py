@@ -36,13 +36,17 @@ def _long_tables(random: Random) -> dict[str, list]:
         kept = [year for year in years if random.random() > 0.03]
         return [(country, year, item, random.choice(figures)) for year in kept]
 
+    # Places 10 to 13 have two years of weather, constant rain, no rain and no temperature.
+    # Places 20 to 22 have their GDP listed many times, revised, and once more without a figure.
     for place, country in enumerate(COUNTRIES):
         years = range(2000, 2002) if place == 10 else range(1984, 2016)
         for year in years:
             rain = {11: 0.1, 12: None}.get(place, random.choice([None, *range(300, 900, 50)]))
-            weather.append((country, year, None if place == 13 else random.gauss(place / 3, 1), rain))
+            warmth = None if place == 13 else random.gauss(place / 3, 1)
+            weather.append((country, year, warmth, rain))
         for year in range(1985, 2015):
-            amounts = [None if random.random() < 0.08 else place // 3 * 100.0 + random.choice([0, 300])]
+            is_gap = random.random() < 0.08
+            amounts = [None if is_gap else place // 3 * 100.0 + random.choice([0, 300])]
             amounts += {20: amounts * 25, 21: [9e5], 22: [None]}.get(place, [])
             gdp += [(country, year, amount) for amount in amounts]
         crops += series(country, ALL_YEARS_ITEM, range(1990, 2010))

@@ -22,7 +22,8 @@ def test_every_job_is_listed_and_explains_itself(capsys):
 def test_options_reach_the_job_and_its_rows_are_saved(spark, tmp_path):
     crops = [(country, 2000, "Mace", 1.0) for country in ("Aland", "Bora, Rep.", "France")]
     data_dir, saved = write_tables(tmp_path, crops=crops), str(tmp_path / "saved")
-    main(["crop_features", data_dir, "--save", saved, "--excluded-from-crops", "Aland", "Bora, Rep."])
+    options = ["--save", saved, "--excluded-from-crops", "Aland", "Bora, Rep."]
+    main(["crop_features", data_dir, *options])
     assert pq.read_table(saved)["country"].to_pylist() == ["France"]
 
 

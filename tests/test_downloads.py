@@ -16,8 +16,9 @@ from tests.helpers import assert_rows, rows_of, write_tables
 
 
 def write_wide_csv(path, header, rows):
+    padded = [row + [""] * (len(header) - len(row)) for row in rows]
     with open(path, "w", newline="", encoding="utf-8") as file:
-        csv.writer(file).writerows([header, *(row + [""] * (len(header) - len(row)) for row in rows)])
+        csv.writer(file).writerows([header, *padded])
 
 
 def test_year_columns_may_have_a_prefix():
@@ -89,7 +90,7 @@ def test_invalid_cells_are_quarantined(spark, tmp_path):
 def test_broken_pages_are_quarantined(spark, tmp_path):
     # Made-up responses, some of them corrupted on purpose.
     sound = ['{"results": [{"value": 1}]}', '{"results": []}', " { } "]
-    broken = ['{"results": [{"value": 1}, {"val', '{"results": []} x', '{"status": "429"}', "", None]
+    broken = ['{"results": [{"value": 1}, {"val', '{"results": []} x', '{"status": 429}', "", None]
     pages = [{"page_id": number, "body": body} for number, body in enumerate(sound + broken)]
     data_dir = write_tables(tmp_path / "in", weather_pages=pages)
     assert flatten_weather_pages(spark, data_dir, str(tmp_path)).count() == 1

@@ -30,7 +30,7 @@ def test_gdp_class_limits(spark, mixed_dir):
     sql = "SELECT year, list(amount) FROM gdp WHERE amount IS NOT NULL GROUP BY year"
     years = dict(connect(mixed_dir).sql(sql).fetchall())
     limits = rows_of(approx_gdp_quintiles(spark, mixed_dir))
-    assert sorted(row[:2] for row in limits) == [(y, c) for y in sorted(years) for c in (1, 2, 3, 4)]
+    assert sorted(row[:2] for row in limits) == [(y, c) for y in sorted(years) for c in range(1, 5)]
     for year, label, known, limit in limits:
         assert known == len(years[year])
         assert_is_quantile(limit, years[year], label / 5, 0.005)
@@ -78,7 +78,8 @@ def test_climate_clusters_are_tight_stable_and_repeatable(spark, mixed_dir):
     assert ((points - centres[labels]) ** 2).sum() <= 0.4 * (points**2).sum()
     assert list(centres[:, 0]) == sorted(centres[:, 0])
 
-    with configured(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 3}):
+    other_layout = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 3}
+    with configured(spark, other_layout):
         assert_rows(climate_clusters(spark, mixed_dir), rows)
 
 

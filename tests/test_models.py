@@ -145,12 +145,13 @@ def test_permutation_test_agrees_with_real_shuffles(spark, odd_dir, predictions)
         assert (outcome.test_rows, outcome.correct) == (len(truth), (truth == guess).sum())
         by_chance = (truth[:, None] == guess).sum() / len(truth)
         assert outcome.expected_correct == pytest.approx(by_chance)
-        shuffled = [(random.permutation(truth) == guess).sum() for _ in range(4000)]
-        assert outcome.p_value == pytest.approx(np.mean(np.array(shuffled) >= outcome.correct), abs=0.05)
+        shuffled = np.array([(random.permutation(truth) == guess).sum() for _ in range(4000)])
+        assert outcome.p_value == pytest.approx(np.mean(shuffled >= outcome.correct), abs=0.05)
 
 
 def test_p_values_of_tiny_constant_and_huge_samples(spark):
-    exact = mean(sum(map(int.__eq__, order, (1, 1, 2, 3))) >= 2 for order in permutations((1, 2, 2, 3)))
+    orders = np.array(list(permutations((1, 2, 2, 3))))
+    exact = float(np.mean((orders == (1, 1, 2, 3)).sum(axis=1) >= 2))
     half = 5 * 10**9
     cases = [
         ([2, 1, 1], [1, 2, 1], 2, exact, 0.04),
@@ -158,7 +159,7 @@ def test_p_values_of_tiny_constant_and_huge_samples(spark):
         ([0, 2 * half], [half, half], half, 1.0, 0.0),
         ([half, half], [half, half], half + 50_000, 0.1587, 0.04),
     ]
-    columns = "predicted array<bigint>, actual array<bigint>, correct bigint, p double, error double"
+    columns = "predicted array<long>, actual array<long>, correct long, p double, error double"
     estimate = shuffle_p_value(F.col("predicted"), F.col("actual"), F.col("correct"), F.lit(-1))
     for case in spark.createDataFrame(cases, columns).withColumn("found", estimate).collect():
         assert abs(case.found - case.p) <= case.error
@@ -177,8 +178,9 @@ def test_pooled_model_beats_the_vote_and_can_be_loaded(spark, mixed_dir, tmp_pat
     assert pooled_right >= mean(row["prediction"] == row["class"] for row in votes) - 0.03
 
     # The same harvests under other names and classes must get the same predictions.
-    disguised = [row | {"country": "x" + row["country"], "class": 3} for row in rows]
-    evidence = harvest_evidence(spark.createDataFrame(disguised, schemas.TABLES["training_transactions"]))
+    renamed = [row | {"country": "x" + row["country"], "class": 3} for row in rows]
+    schema = schemas.TABLES["training_transactions"]
+    evidence = harvest_evidence(spark.createDataFrame(renamed, schema))
     model = Outputs(spark, str(tmp_path)).table("pooled_model").read()
     assert_rows(
         token_bayes.predict(evidence, model, COUNTRY_YEAR, 5).drop("probability"),
@@ -187,7 +189,8 @@ def test_pooled_model_beats_the_vote_and_can_be_loaded(spark, mixed_dir, tmp_pat
 
 
 def test_token_model_equals_a_calculation_by_hand(spark):
-    tokens = [(1, "a", 1.0), (1, "b", 1.0), (2, "a", 2.0), (3, "b", 1.0), (4, "b", 0.5), (4, "new", 9.0)]
+    tokens = [(1, "a", 1.0), (1, "b", 1.0), (2, "a", 2.0), (3, "b", 1.0)]
+    tokens += [(4, "b", 0.5), (4, "new", 9.0)]
     evidence = spark.createDataFrame(tokens, "id int, token string, weight double")
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "id int, class int")
     model = token_bayes.fit(evidence, labels, ["id"], classes=2, smoothing=1.0)
@@ -198,7 +201,8 @@ def test_token_model_equals_a_calculation_by_hand(spark):
 
 
 def test_hidden_income_classes_are_recovered(spark, odd_dir, tmp_path):
-    known = {(r["country"], r["year"]): r["class"] for r in sql_rows(odd_dir, "gdp_quintiles_known")}
+    labelled = sql_rows(odd_dir, "gdp_quintiles_known")
+    known = {(row["country"], row["year"]): row["class"] for row in labelled}
     hidden = set(Random(9).sample(sorted(known), len(known) // 10))
     tables = odd_tables()
     tables["gdp"] = [(*row[:2], None) if row[:2] in hidden else row for row in tables["gdp"]]

@@ -43,7 +43,8 @@ def test_one_feature_misses_a_signal_that_two_find(spark):
     rows += [("tied", label, [1.0]) for label in (5, 2, 4)]
     model, predicted = fit_and_predict(spark, rows, 2)
     (poorest,) = model.where("item = 'two' AND class = 1").collect()
-    assert list(map(exp, [poorest.log_prior, *poorest.log_theta])) == pytest.approx([4 / 7, 0.2, 0.8])
+    assert exp(poorest.log_prior) == pytest.approx(4 / 7)
+    assert list(map(exp, poorest.log_theta)) == pytest.approx([0.2, 0.8])
     assert_rows(
         predicted.drop("features"),
         [

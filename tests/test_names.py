@@ -33,7 +33,7 @@ def test_rules_apply_in_order_and_then_one_alias_step(spark):
 
 
 def test_an_endless_list_of_rules_is_refused(spark):
-    rules = spark.createDataFrame([(n, "a", "b") for n in range(MAX_RULES + 1)], TABLES["name_rules"])
+    rules = spark.range(MAX_RULES + 1).selectExpr("id rule_order", "'a' regex", "'b' replacement")
     with pytest.raises(ValueError, match="name rules"):
         Harmonizer(rules, spark.createDataFrame([], TABLES["country_aliases"]))
 
@@ -59,7 +59,8 @@ def test_nearest_names_equal_a_comparison_of_all_pairs(spark, max_distance, comm
     expected = []
     for name in asked:
         distance, nearest = min((edit_distance(name.lower(), k.lower()), k) for k in known)
-        expected.append((name, nearest, distance) if distance <= max_distance else (name, None, None))
+        is_close = distance <= max_distance
+        expected.append((name, nearest, distance) if is_close else (name, None, None))
     assert {row[2] for row in expected} == {None, *range(max_distance + 1)}
     found = nearest_names(names(spark, asked), names(spark, known), max_distance, common_above)
     assert_rows(found, expected)

@@ -34,7 +34,8 @@ def test_salted_join_equals_a_plain_join(spark, tiny_limits, how):
 
 def test_salted_join_spreads_identical_rows(spark, tiny_limits):
     facts = spark.range(0, 640, numPartitions=32).select((F.col("id") * 0).alias("id"))
-    tasks = Counter(rows_of(lookup_join(facts, spark.range(3), ["id"]).select(F.spark_partition_id())))
+    joined = lookup_join(facts, spark.range(3), ["id"])
+    tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
     assert sum(tasks.values()) == 640
     assert max(tasks.values()) < 640 / 3
 

@@ -7,10 +7,11 @@ import pytest
 
 from harvestlens.catalog import all_jobs
 from harvestlens.sources import schemas
+from harvestlens.sources.inputs import read_table
 from harvestlens.sources.outputs import Outputs
+from harvestlens.sources.upserts import UpsertTable
 from harvestlens.streaming.production import stream_production_change
 from harvestlens.streaming.runner import StreamOptions
-from harvestlens.streaming.upserts import UpsertTable
 from tests.helpers import (
     arrow_table,
     assert_matches_sql,
@@ -32,6 +33,7 @@ STREAMED_TABLES = {
     "stream_model_update": ["training_transactions"],
     "stream_income_scoring": ["training_transactions"],
 }
+INPUTS_OF_OTHER_JOBS = {"stream_weather_pages": "weather", "stream_reshape_crops": "crops"}
 
 
 @pytest.fixture(autouse=True)
@@ -86,6 +88,8 @@ def test_shuffled_files_with_a_crash_between_them(spark, odd_dir, tmp_path, name
     if name == "stream_income_scoring":
         scored = outputs.batches("scored_rows", schemas.PREDICTIONS).read()
         assert_matches_sql(scored, odd_dir, "naive_bayes_predict")
+    if table := INPUTS_OF_OTHER_JOBS.get(name):
+        assert_matches_sql(read_table(spark, str(output_dir), table), odd_dir, name)
 
 
 def test_a_late_year_rewrites_only_itself_and_the_next(spark, tmp_path):
