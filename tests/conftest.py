@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from harvestlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session
-from tests.helpers import configured, write_tables
+from harvestlens.session import build_session
+from tests.helpers import TINY_LIMITS, configured, write_tables
 from tests.odd_rows import odd_tables
 
 
@@ -37,14 +37,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
-    """Make every lookup too large to broadcast, and all but tiny groups too large for a task."""
-    limits = {
-        MAX_BROADCAST_BYTES: 0,
-        MAX_GROUP_ROWS: 12,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with configured(spark, limits):
+    with configured(spark, TINY_LIMITS):
         yield
 
 

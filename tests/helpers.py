@@ -12,8 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from harvestlens.catalog import equivalent_sql
+from harvestlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from harvestlens.sources.schemas import TABLES
 
+Result = DataFrame | pa.Table
+
+# Under these, every lookup is too large to broadcast, and all but tiny groups too large for a task.
+TINY_LIMITS = {
+    MAX_BROADCAST_BYTES: 0,
+    MAX_GROUP_ROWS: 12,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def arrow_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """An input table from tuples or dicts. Columns that a row leaves out are null."""
@@ -46,9 +57,10 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
     return connect(data_dir).sql(equivalent_sql(name)).to_arrow_table().to_pylist()
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(frame: Result) -> list[tuple]:
     """A frame's rows as plain tuples."""
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    table = frame.toArrow() if isinstance(frame, DataFrame) else frame
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -62,7 +74,7 @@ def _agree(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(frame: Result, expected: Iterable[Sequence]) -> None:
     """Assert that the frame has just these rows, in any order and up to floating-point noise."""
     actual, expected = sorted(rows_of(frame), key=_sort_key), sorted(expected, key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -70,10 +82,10 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
+def assert_matches_sql(frame: Result, data_dir: str, name: str) -> None:
     """Assert that the frame has the columns and rows of the SQL file of that name."""
     relation = connect(data_dir).sql(equivalent_sql(name))
-    assert frame.columns == relation.columns
+    assert frame.schema.names == relation.columns
     assert_rows(frame, relation.fetchall())
 
 

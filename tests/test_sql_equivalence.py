@@ -1,9 +1,14 @@
-"""Every job that has SQL beside it returns what DuckDB makes of that SQL."""
+"""Every job that has SQL beside it returns what DuckDB makes of that SQL.
+
+On tables this small a job is mostly planning, which takes one core, so several run at a time.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from harvestlens.catalog import all_jobs, sql_files
-from tests.helpers import assert_matches_sql
+from tests.helpers import TINY_LIMITS, assert_matches_sql, configured
 
 JOBS = all_jobs()
 STATED_IN_SQL = [name for name in JOBS if name in sql_files()]
@@ -12,18 +17,42 @@ STATED_IN_SQL = [name for name in JOBS if name in sql_files()]
 ROWS_WITHOUT_DATA = {"result_extents": 1, "support_threshold_sweep": 25, "wide_cell_audit": 157}
 
 
+def run_selected_jobs(request, spark, data_dir) -> dict[str, Future]:
+    """The result, as an Arrow table, of each job whose test uses the requesting fixture."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(5) as pool:
+        return {n: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[n]) for n in names}
+
+
+@pytest.fixture(scope="module")
+def usual_runs(request, spark, mixed_dir):
+    return run_selected_jobs(request, spark, mixed_dir)
+
+
+@pytest.fixture(scope="module")
+def cramped_runs(request, spark, odd_dir):
+    with configured(spark, TINY_LIMITS):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, mixed_dir, name):
-    assert_matches_sql(JOBS[name](spark, mixed_dir), mixed_dir, name)
+def test_job_matches_its_sql(usual_runs, mixed_dir, name):
+    assert_matches_sql(usual_runs[name].result(), mixed_dir, name)
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql_when_nothing_fits_one_task(spark, tiny_limits, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)
+def test_job_matches_its_sql_when_nothing_fits_one_task(cramped_runs, odd_dir, name):
+    assert_matches_sql(cramped_runs[name].result(), odd_dir, name)
 
 
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_job_runs_on_empty_tables(empty_runs, name):
+    assert len(empty_runs[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)
