@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from harvestlens.functions.statistics import varies
 from harvestlens.sources.folders import materialize
 
+_MIN_TASKS = 8
 _POINTS_PER_TASK = 500_000
 
 
@@ -38,7 +39,7 @@ def with_cluster(rows: DataFrame, columns: Sequence[str], clusters: int, seed: i
     points = (
         placed.groupBy("point")
         .count()
-        .repartition(1 + summary["rows"] // _POINTS_PER_TASK, "point")
+        .repartition(max(_MIN_TASKS, summary["rows"] // _POINTS_PER_TASK), "point")
         .sortWithinPartitions("point")
         .withColumn("features", vector)
     )

@@ -24,7 +24,7 @@ from harvestlens.operators.support import is_eligible
 from harvestlens.plans.panels.transactions import training_transactions
 from harvestlens.settings import DEFAULTS, INCOME_CLASSES, StudySettings
 from harvestlens.sources.folders import materialize
-from harvestlens.sources.outputs import Outputs
+from harvestlens.sources.outputs import Outputs, Table
 
 FEATURE_NAMES = list(CHANGE_AND_RAIN)
 COMPARED_FEATURES = {
@@ -89,6 +89,14 @@ def score_later_years(
     )
 
 
+def backtest(transactions: DataFrame, models: Table, settings: StudySettings) -> DataFrame:
+    """Score the later years with the saved models, which are fitted first if there are none."""
+    if models.location() is None:
+        transactions = materialize(transactions)
+        models.replace(fit_models(transactions, settings))
+    return score_later_years(transactions, decision_table(models.read()), settings)
+
+
 @job
 def naive_bayes_fit(
     spark: SparkSession,
@@ -119,11 +127,7 @@ def naive_bayes_predict(
     """
     outputs = Outputs(spark, output_dir)
     transactions = training_transactions(spark, data_dir, settings)
-    models = outputs.table("models")
-    if models.location() is None:
-        transactions = materialize(transactions)
-        models.replace(fit_models(transactions, settings))
-    predictions = score_later_years(transactions, decision_table(models.read()), settings)
+    predictions = backtest(transactions, outputs.table("models"), settings)
     return outputs.table("predictions").replace(predictions)
 
 

@@ -16,14 +16,16 @@ from harvestlens.operators.selection import (
     greedy_cover,
 )
 from harvestlens.operators.support import eligible_rows
-from harvestlens.plans.models.backtest import naive_bayes_predict
+from harvestlens.plans.models.backtest import backtest
 from harvestlens.plans.panels.transactions import training_transactions
 from harvestlens.settings import DEFAULTS, StudySettings
 from harvestlens.sources.folders import materialize
+from harvestlens.sources.outputs import Outputs
 
 
 def _ballots(spark: SparkSession, data_dir: str, settings: StudySettings) -> DataFrame:
-    return ballots(naive_bayes_predict(spark, data_dir, settings=settings), COUNTRY_YEAR)
+    transactions = training_transactions(spark, data_dir, settings)
+    return ballots(backtest(transactions, Outputs(spark).table("models"), settings), COUNTRY_YEAR)
 
 
 @job

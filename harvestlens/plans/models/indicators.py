@@ -59,11 +59,13 @@ def _run(
     outputs = Outputs(spark, output_dir)
     path = outputs.unused_path(RESULTS_FOLDER)
     findings = analyse(read_panels(spark, data_dir), features, settings)
-    outputs.csv("insufficient_items").replace(findings.insufficient)
+    insufficient = outputs.csv("insufficient_items").replace(findings.insufficient)
     write_csv(findings.results, path)
     results = read_results(spark, path)
     if show:
-        results.orderBy("item").show(PREVIEW_ROWS, truncate=False)
+        for title, table in (("Results", results), ("Too little data for a model", insufficient)):
+            print(title)
+            table.orderBy("item").show(PREVIEW_ROWS, truncate=False)
     return results
 
 
@@ -82,7 +84,7 @@ def indicator_goods(
     commodity's producers are, and is the baseline for ``indicator_goods_weather``.
 
     Writes the folder ``results.csv``, which must not exist yet, and the CSV table
-    ``insufficient_items``. With ``show``, prints up to 100 results.
+    ``insufficient_items``. With ``show``, prints up to 100 rows of each.
     """
     return _run(spark, data_dir, output_dir, settings, CHANGE_FLAG, show)
 

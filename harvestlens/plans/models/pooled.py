@@ -56,16 +56,24 @@ def pooled_income_model(
 
 
 def _neighbour_evidence(labels: DataFrame) -> DataFrame:
-    """Two tokens per country-year: the country's nearest known class before it, and after it."""
+    """Two tokens per country-year: the country's nearest known class before it, and after it.
+
+    Where there is none, the token has no weight. Otherwise refitting would teach the model its own
+    first guess about countries that never report.
+    """
     other_years = Window.partitionBy("country").rowsBetween(Window.unboundedPreceding, -1)
     nearest = {
         side: F.last("class", ignorenulls=True).over(other_years.orderBy(direction("year")))
         for side, direction in (("before", F.asc), ("after", F.desc))
     }
-    tokens = F.array(*(F.concat_ws(" ", F.lit(side), side) for side in nearest))
-    return labels.withColumns(nearest).select(
-        *COUNTRY_YEAR, F.explode(tokens).alias("token"), F.lit(1.0).alias("weight")
+    tokens = (
+        F.struct(
+            F.concat_ws(" ", F.lit(side), side).alias("token"),
+            F.col(side).isNotNull().cast("double").alias("weight"),
+        )
+        for side in nearest
     )
+    return labels.withColumns(nearest).select(*COUNTRY_YEAR, F.inline(F.array(*tokens)))
 
 
 def _as_one_witness(evidence: DataFrame) -> DataFrame:

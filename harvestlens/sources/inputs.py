@@ -2,7 +2,7 @@
 
 Table ``crops`` is ``crops.parquet`` or ``crops.csv``, either of which may be a file, a folder of
 files or the output of another job. It may also be ``crops.batches``, which a load job keeps, or
-``crops.upserts``, which a stream keeps.
+``crops.upserts``, which a stream keeps. Pages may come as a folder ``weather_pages.json``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +12,12 @@ from harvestlens.functions.cells import MISSING_TOKEN
 from harvestlens.sources import folders, schemas
 from harvestlens.sources.csv_files import read_csv
 from harvestlens.sources.outputs import BatchTable, Table
+from harvestlens.sources.pages import read_page_files
 from harvestlens.sources.upserts import read_upserts
 
 CSV_MULTILINE = "spark.harvestlens.csvMultiline"
 
-_FORMATS = ("parquet", "csv", "batches", "upserts")
+_FORMATS = ("parquet", "csv", "json", "batches", "upserts")
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
@@ -40,6 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     kind, path = locate(spark, data_dir, name)
     if kind == "parquet":
         return spark.read.schema(schema).parquet(path)
+    if kind == "json":
+        return read_page_files(spark, path).select(*schema.names)
     if kind == "batches":
         return BatchTable(spark, path, schema).read()
     if kind == "upserts":

@@ -1,6 +1,6 @@
 """Landed responses of the weather service: one JSON document per page."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PAGE_SCHEMA = """struct<
@@ -13,6 +13,21 @@ _EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
+def read_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Pages that lie one to a file in folders ``code=<location>``, as a table of pages.
+
+    A location's pages count as one request, and a page is identified by a hash of its path.
+    """
+    files = spark.read.schema("value string, code string").text(path, wholetext=True)
+    return files.select(
+        F.xxhash64("_metadata.file_path").alias("page_id"),
+        F.xxhash64("code").alias("request_id"),
+        "code",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``page``, the parsed ``body``, which is null unless that is one complete JSON object.
 

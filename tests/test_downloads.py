@@ -1,6 +1,7 @@
 """Reshaping and auditing the wide downloads, and flattening pages."""
 
 import csv
+import json
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from harvestlens.operators.reshape import year_columns
 from harvestlens.plans.downloads.audits import wide_cell_audit
 from harvestlens.plans.downloads.reshape import reshape_crops, reshape_gdp
 from harvestlens.plans.panels.production import crop_features
-from harvestlens.plans.weather.pages import flatten_weather_pages
+from harvestlens.plans.weather.pages import flatten_weather_pages, weather_ingest
 from harvestlens.settings import GDP_YEARS, PRODUCTION_YEARS
 from harvestlens.sources.outputs import Outputs
 from tests.helpers import assert_rows, rows_of, write_tables
@@ -96,3 +97,28 @@ def test_broken_pages_are_quarantined(spark, tmp_path):
     assert flatten_weather_pages(spark, data_dir, str(tmp_path)).count() == 1
     quarantined = Outputs(spark, str(tmp_path)).table("broken_pages").read()
     assert Counter(row.body for row in quarantined.collect()) == Counter(broken)
+
+
+def test_weather_from_landed_page_files(spark, tmp_path):
+    pages = {
+        "code=AREA%3AAL/1.json": [("s1", 2001, "PRCP", 100), ("s1", 2001, "TAVG", 10)],
+        "code=AREA%3AAL/2.json": [("s2", 2001, "PRCP", 300), ("s1", 2002, "PRCP", 400)],
+        "code=AREA%3AAL/3.json": [("s2", 2001, "PRCP", 300), ("s1", 2003, "TAVG", 12)],
+        "code=007/1.json": [("s3", 2001, "PRCP", 50)],
+    }
+    for name, records in pages.items():
+        results = [
+            {"station": station, "date": f"{year}-01-01T00:00:00", "datatype": kind, "value": value}
+            for station, year, kind, value in records
+        ]
+        file = tmp_path / "weather_pages.json" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(json.dumps({"results": results}, indent=2))
+    (tmp_path / "location_codes.csv").write_text("code,country\nAREA:AL,Aland\n007,Bora\n")
+
+    weather = weather_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+
+    years = [(2001, 10.0, 200.0), (2002, None, 400.0), (2003, 12.0, None)]
+    assert_rows(weather, [("Aland", *year) for year in years])
+    (exported,) = (tmp_path / "out/weather.csv/v000001").glob("*.csv")
+    assert exported.read_text().splitlines()[0] == "country,year,tavg,prcp"

@@ -206,12 +206,14 @@ def test_hidden_income_classes_are_recovered(spark, odd_dir, tmp_path):
     hidden = set(Random(9).sample(sorted(known), len(known) // 10))
     tables = odd_tables()
     tables["gdp"] = [(*row[:2], None) if row[:2] in hidden else row for row in tables["gdp"]]
+    tables["gdp"] += [("Silent land", year, None) for year in range(1900, 2015)]
 
     estimates = missing_income_labels(spark, write_tables(tmp_path, **tables)).collect()
 
     listed = {row[:2] for row in tables["gdp"] if row[0] is not None}
     assert sorted(row[:2] for row in estimates) == sorted(listed - known.keys() | hidden)
     assert all(0.2 <= row.probability <= 1 for row in estimates)
+    assert all(row.probability < 0.3 for row in estimates if row.country == "Silent land")
     errors = [abs(row["class"] - known[row[:2]]) for row in estimates if row[:2] in hidden]
     assert mean(error == 0 for error in errors) > 0.6
     assert mean(error <= 1 for error in errors) > 0.95
