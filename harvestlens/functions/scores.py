@@ -21,9 +21,8 @@ def dot(left: Column, right: Column) -> Column:
 
 def class_score(label: Column, score: Column) -> Column:
     """One element of the array that ``best_class`` takes."""
-    return F.struct(
-        (-F.round(score, SCORE_DECIMALS)).alias("order"), label.alias("class"), score.alias("score")
-    )
+    order = F.rint(score * -(10.0**SCORE_DECIMALS))
+    return F.struct(order.alias("order"), label.alias("class"), score.alias("score"))
 
 
 def best_class(scores: Column) -> Column:

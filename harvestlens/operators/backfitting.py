@@ -1,6 +1,10 @@
 """Yearly levels of a group whose members come and go, freed of each member's own offset."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.functions.scores import array_total
@@ -29,7 +33,7 @@ def adjusted_levels(
     levels = by_group_size(
         named,
         ["group"],
-        small=lambda small: _sweep_in_place(_figures(small.repartition("group")), sweeps),
+        small=lambda small: _sweep_in_memory(_figures(small.repartition("group")), sweeps),
         large=lambda large: _sweep_across_tasks(_figures(large), sweeps),
     )
     return levels.withColumnRenamed("group", group)
@@ -47,14 +51,39 @@ def _levels(figures: DataFrame) -> DataFrame:
     )
 
 
-def _sweep_in_place(figures: DataFrame, sweeps: int) -> DataFrame:
-    """All sweeps as windows inside the group's partition, with no further shuffle."""
-    level = F.avg(F.col("figure") - F.col("offset")).over(Window.partitionBy("group", "year"))
-    offset = F.avg(F.col("figure") - F.col("level")).over(Window.partitionBy("group", "member"))
-    figures = figures.withColumn("offset", F.lit(0.0))
-    for _ in range(sweeps - 1):
-        figures = figures.withColumn("level", level).withColumn("offset", offset)
-    return _levels(figures)
+def _sweep_in_memory(figures: DataFrame, sweeps: int) -> DataFrame:
+    """All sweeps in NumPy, a few whole groups at a time. ``figures`` is partitioned by group."""
+
+    # Defined in here so that they travel with the job, and executors need not import this package.
+    def solve(table: pa.Table) -> pa.RecordBatch:
+        def numbered(name: str) -> np.ndarray:
+            return table[name].combine_chunks().dictionary_encode().indices.to_numpy()
+
+        group, figure = numbered("group").astype(np.int64) << 32, table["figure"].to_numpy()
+        _, first, year = np.unique(group + numbered("year"), return_index=True, return_inverse=True)
+        _, member = np.unique(group + numbered("member"), return_inverse=True)
+        members, years = np.bincount(year), np.bincount(member)
+        level = plain = np.bincount(year, figure) / members
+        for _ in range(sweeps - 1):
+            offset = np.bincount(member, figure - level[year]) / years
+            level = np.bincount(year, figure - offset[member]) / members
+        keys = {name: table[name].combine_chunks().take(first) for name in ("group", "year")}
+        return pa.record_batch(keys | {"members": members, "plain": plain, "level": level})
+
+    def solve_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for chunk in chunks:
+            table = pa.Table.from_batches([*unfinished, chunk])
+            last_group_starts = table["group"].index(table["group"][-1]).as_py()
+            if last_group_starts > 0:
+                yield solve(table.slice(0, last_group_starts))
+                table = table.slice(last_group_starts)
+            unfinished = table.to_batches()
+        if unfinished:
+            yield solve(pa.Table.from_batches(unfinished))
+
+    schema = _levels(figures.withColumn("offset", F.lit(0.0))).schema
+    return figures.sortWithinPartitions("group").mapInArrow(solve_all, schema)
 
 
 def _sweep_across_tasks(figures: DataFrame, sweeps: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 
 def _place(value: str) -> str:
-    """Each year of a decade has six bits, one for each value from 0 to 5."""
+    """SQL for the bit of a value. Each year of a decade has six, for the values 0 to 5."""
     return f"6 * pmod(year, 10) + {value}"
 
 

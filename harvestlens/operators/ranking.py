@@ -1,6 +1,6 @@
 """Exact positions, quantile classes and medians within groups of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,33 +67,45 @@ def with_tile(rows: DataFrame, by: Sequence[str], order: Order, tiles: int, name
 
 
 def with_median_and_spread(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Return the distinct rows with robust statistics of their group's non-null ``value``.
+    """Return the distinct rows that have a ``value``, with robust statistics of their group.
 
     These are the exact ``median``, the exact median distance from it as ``spread``, and the
     number of distinct rows as ``group_rows``.
     """
-    distance = F.abs(F.col(value) - F.col("median"))
-
-    def add_both(distinct: DataFrame, add_median: Callable[..., DataFrame]) -> DataFrame:
-        centred = add_median(distinct, by, F.col(value), "median").drop("group_rows")
-        return add_median(centred, by, distance, "spread")
-
+    # Sets compare doubles bit by bit, and adding zero turns -0.0 into 0.0.
+    valued = rows.where(F.col(value).isNotNull()).withColumn(value, F.col(value) + 0.0)
     return by_group_size(
-        rows.where(F.col(value).isNotNull()),
+        valued,
         by,
-        small=lambda small: add_both(small.repartition(*by).distinct(), _median_in_window),
-        large=lambda large: add_both(materialize(large.distinct()), _median_across_tasks),
+        small=lambda small: _spread_in_arrays(small, by, value),
+        large=lambda large: _spread_across_tasks(large, by, value),
     )
 
 
-def _median_in_window(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
-    group = Window.partitionBy(*by)
-    return rows.withColumns(
-        {name: F.median(value).over(group), "group_rows": F.count("*").over(group)}
+def _spread_in_arrays(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    rest = [name for name in rows.columns if name not in by]
+    middle = F.expr("(sorted[(group_rows - 1) DIV 2] + sorted[group_rows DIV 2]) / 2")
+    distances = F.transform("sorted", lambda each: F.abs(each - F.col("median")))
+    return (
+        rows.groupBy(*by)
+        .agg(F.collect_set(F.struct(*rest)).alias("members"))
+        .withColumn("group_rows", F.array_size("members").cast("bigint"))
+        .withColumn("sorted", F.sort_array(F.col("members")[value]))
+        .withColumn("median", middle)
+        .withColumn("sorted", F.sort_array(distances))
+        .withColumn("spread", middle)
+        .select(*by, F.inline("members"), "median", "spread", "group_rows")
+        .select(*rows.columns, "median", "spread", "group_rows")
     )
 
 
-def _median_across_tasks(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
+def _spread_across_tasks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    centred = _with_median(materialize(rows.distinct()), by, F.col(value), "median")
+    distance = F.abs(F.col(value) - F.col("median"))
+    return _with_median(centred.drop("group_rows"), by, distance, "spread")
+
+
+def _with_median(rows: DataFrame, by: Sequence[str], value: Column, name: str) -> DataFrame:
     ranked = _position_across_tasks(rows.select(*by, value.alias(name)), by, [name])
     in_the_middle = F.abs(2 * F.col("position") - F.col("group_rows") - 1) <= 1
     medians = (

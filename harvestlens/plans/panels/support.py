@@ -17,6 +17,7 @@ from harvestlens.operators.assemble import (
     ranked_gdp,
     studied_production,
 )
+from harvestlens.operators.names import exclude_names
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.skew import shuffled_side
 from harvestlens.operators.support import is_eligible, majorities, rejected_items, support
@@ -67,8 +68,10 @@ def join_loss_audit(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS
 ) -> DataFrame:
     """Account for every production row: excluded, matched, or lacking weather, GDP or both."""
+    weather, gdp = (read_table(spark, data_dir, name) for name in ("weather", "gdp"))
     tables = {
-        name: read_table(spark, data_dir, name).select(*COUNTRY_YEAR) for name in ("weather", "gdp")
+        "weather": weather.select(*COUNTRY_YEAR),
+        "gdp": exclude_names(gdp, settings.excluded_from_gdp).select(*COUNTRY_YEAR),
     }
     year = decades.year_bit()
     coverage = (

@@ -11,6 +11,9 @@ from harvestlens.plans.weather.feed import read_rainfall
 from harvestlens.settings import WEATHER_MEASURES
 from harvestlens.sources.inputs import read_table
 
+# Scores count at six decimals, so that floating-point noise cannot lift one over the limit.
+_SCORE_NOISE = 5e-7
+
 
 @job
 def station_based_anomaly(spark: SparkSession, data_dir: str, min_years: int = 10) -> DataFrame:
@@ -62,7 +65,7 @@ def station_outliers(
         with_median_and_spread(readings, ["code", "station", "datatype"], "value")
         .where(F.col("group_rows") >= min_readings)
         .select(*columns, "median", score.alias("score"))
-        .where(F.round(F.abs("score"), 6) > max_score)
+        .where(F.abs("score") >= max_score + _SCORE_NOISE)
     )
 
 

@@ -90,7 +90,7 @@ def test_levels_are_the_same_in_groups_of_any_size(spark, tiny_limits):
     random = Random(3)
     rows = [
         (group, f"s{random.randrange(6)}", random.randrange(2000, 2006), random.uniform(0, 900))
-        for group, size in {"small": 10, "large": 30}.items()
+        for group, size in ({f"small {n}": 1 + n % 11 for n in range(30)} | {"large": 30}).items()
         for _ in range(size)
     ]
 
@@ -109,7 +109,8 @@ def test_levels_are_the_same_in_groups_of_any_size(spark, tiny_limits):
     members = Counter((g, y) for (g, _, y), _ in figures)
 
     frame = spark.createDataFrame(rows, "code string, station string, year int, value double")
-    assert_rows(
-        adjusted_levels(frame, "code", "station", "value", sweeps=3),
-        [(*key, members[key], plain[key], level) for key, level in levels.items()],
-    )
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        assert_rows(
+            adjusted_levels(frame, "code", "station", "value", sweeps=3),
+            [(*key, members[key], plain[key], level) for key, level in levels.items()],
+        )

@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and survive a stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from harvestlens.sources.outputs import Outputs
 from harvestlens.sources.upserts import UpsertTable
 from harvestlens.streaming.production import stream_production_change
 from harvestlens.streaming.runner import StreamOptions
+from harvestlens.streaming.weather import stream_rainfall_status
 from tests.helpers import (
     arrow_table,
     assert_matches_sql,
@@ -48,7 +51,8 @@ def land(data_dir, name, rows):
     if folder.is_file():
         folder.unlink()
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_landing")
+    (folder / "_landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def forget_last_commit(output_dir):
@@ -104,6 +108,23 @@ def test_a_late_year_rewrites_only_itself_and_the_next(spark, tmp_path):
     assert sorted(row["year"] for row in written) == [2000, 2001, 2002, 2002, 2003]
 
 
+def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
+    land(tmp_path, "weather", [("Aland", 2001, None, 300.0)])
+    options = StreamOptions(poll_interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_rainfall_status, spark, str(tmp_path), options=options)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(tmp_path, "weather", [("Aland", 2000, None, 100.0)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(running.result(), [("Aland", 2, 2001, 1.0, "normal")])
+
+
 def test_upserts_are_merged_and_a_repeated_batch_is_ignored(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, value int").coalesce(1)
