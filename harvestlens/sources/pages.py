@@ -8,7 +8,11 @@ PAGE_SCHEMA = """struct<
     results: array<struct<
         date: string, datatype: string, station: string, attributes: string, value: double>>>"""
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 _EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -31,12 +35,15 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``page``, the parsed ``body``, which is null unless that is one complete JSON object.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the body as the first of two
-    list elements makes it read to the end, so trailing text and cut-off pages are both noticed.
+    On its own, ``from_json`` ignores whatever follows the first value and salvages what it can
+    from a damaged one. So the body is parsed as the first of two list elements, which makes the
+    parser read to its end, and any error on the way rejects the page.
     """
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit(",{}]"))
-    parsed = pages.withColumn("page", F.from_json(wrapped, f"array<{PAGE_SCHEMA}>", _STRICT_JSON))
-    return parsed.withColumn("page", F.when(F.array_size("page") == 2, F.get("page", 0)))
+    wrapped = F.concat(F.lit('{"bodies":['), F.col("body"), F.lit(",{}]}"))
+    schema = f"bodies array<{PAGE_SCHEMA}>, damaged string"
+    is_sound = F.col("page.damaged").isNull() & (F.array_size("page.bodies") == 2)
+    parsed = pages.withColumn("page", F.from_json(wrapped, schema, _STRICT_JSON))
+    return parsed.withColumn("page", F.when(is_sound, F.get("page.bodies", 0)))
 
 
 def is_empty_page(body: Column) -> Column:

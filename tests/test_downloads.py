@@ -99,6 +99,26 @@ def test_broken_pages_are_quarantined(spark, tmp_path):
     assert Counter(row.body for row in quarantined.collect()) == Counter(broken)
 
 
+def test_only_bodies_that_are_json_give_records(spark, tmp_path):
+    def record_count(body):
+        try:
+            return len(json.loads(body).get("results", []))
+        except ValueError:
+            return 0
+
+    # A made-up page, cut off and corrupted on purpose at every place.
+    page = '{"metadata":{"resultset":{"offset":1}},"results":[{"value":1.5},{"station":"s"}]}'
+    places = range(len(page) + 1)
+    bodies = [page[:place] for place in places]
+    bodies += [page[:place] + page[place + 1 :] for place in places]
+    bodies += [page[:place] + stray + page[place:] for place in places for stray in 'x,:"[]{} \n']
+    data_dir = write_tables(
+        tmp_path, weather_pages=[{"page_id": n, "body": body} for n, body in enumerate(bodies)]
+    )
+    found = Counter(row.page_id for row in flatten_weather_pages(spark, data_dir).collect())
+    assert [body for n, body in enumerate(bodies) if found[n] != record_count(body)] == []
+
+
 def test_weather_from_landed_page_files(spark, tmp_path):
     pages = {
         "code=AREA%3AAL/1.json": [("s1", 2001, "PRCP", 100), ("s1", 2001, "TAVG", 10)],
