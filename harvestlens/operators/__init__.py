@@ -1 +1 @@
-"""Reusable steps from DataFrames to DataFrames. None of them knows an input table by name."""
+"""Reusable steps from DataFrames to DataFrames. None of them reads an input table itself."""

@@ -1,6 +1,5 @@
 """Joining production, weather and GDP into the training table."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -44,10 +43,11 @@ def studied_production(
     )
 
 
-def ranked_gdp(gdp: DataFrame, excluded: Sequence[str]) -> DataFrame:
-    """The income classes once some countries are gone. Rows without a country still count."""
+def studied_gdp(gdp: DataFrame, settings: StudySettings) -> DataFrame:
+    """The GDP rows that are cut into classes. Those without a country still take up a place."""
     country = F.col("country")
-    return with_income_class(gdp.where(country.isNull() | ~country.isin(*excluded)))
+    kept = gdp.where(country.isNull() | ~country.isin(*settings.excluded_from_gdp))
+    return kept.where(F.col("amount").isNotNull()) if settings.drop_missing_gdp else kept
 
 
 def packed_changes(production: DataFrame) -> DataFrame:
@@ -61,14 +61,15 @@ def packed_changes(production: DataFrame) -> DataFrame:
     return decades.pack(flagged, series, "change")
 
 
-def conditions(weather: DataFrame, income_classes: DataFrame) -> DataFrame:
+def conditions(weather: DataFrame, gdp: DataFrame) -> DataFrame:
     """The rainfall ``zscore`` and each distinct income ``class`` of country-years with both.
 
     Both sides are shuffled by country once, and joined where they land. Copies of a GDP row fall
     together before that shuffle, so a country brings a bounded number of rows to it.
     """
     classes = (
-        income_classes.groupBy("country")
+        with_income_class(gdp)
+        .groupBy("country")
         .agg(F.collect_set(F.struct("year", "class")).alias("history"))
         .select("country", F.inline("history"))
     )
@@ -96,5 +97,5 @@ def assemble(panels: Panels, settings: StudySettings) -> DataFrame:
     """The training table, whose rows are called transactions."""
     return join_panels(
         packed_changes(studied_production(panels.crops, panels.livestock, settings)),
-        conditions(panels.weather, ranked_gdp(panels.gdp, settings.excluded_from_gdp)),
+        conditions(panels.weather, studied_gdp(panels.gdp, settings)),
     )

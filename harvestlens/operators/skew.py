@@ -65,8 +65,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
         marked = side.withColumn("_key", group_key(keys)).join(F.broadcast(crowded), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_lanes")
 
-    # The partition number spreads identical rows too, and is the same when a task is run again.
-    one_lane = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), lanes)
+    # A fact's lane goes by the partition that it comes from. Unlike a hash of the row, that
+    # spreads identical rows, and cannot change with the last bit of a sum when a task is run again.
+    one_lane = F.pmod(F.xxhash64(F.spark_partition_id()), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     copies = salted(lookup, every_lane).hint("merge")
     return salted(facts, one_lane).join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -94,8 +95,8 @@ def oversized_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def by_group_size(rows: DataFrame, by: Sequence[str], *, small: Step, large: Step) -> DataFrame:
     """Apply ``small`` to the groups that fit one task and ``large`` to all others.
 
-    The two must compute the same thing. ``small`` may put a whole group into one window
-    partition; ``large`` must not, and is not even planned unless some group needs it.
+    The two must compute the same thing. ``small`` may put a whole group into one task. ``large``
+    must not, and is not even planned unless some group needs it.
     """
     oversized = oversized_groups(rows, by)
     if oversized.isEmpty():

@@ -1,5 +1,6 @@
 """Which commodities have enough data for a model, and where the other rows are lost."""
 
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,9 @@ from harvestlens.operators.assemble import (
     conditions,
     join_panels,
     packed_changes,
-    ranked_gdp,
+    studied_gdp,
     studied_production,
 )
-from harvestlens.operators.names import exclude_names
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.skew import shuffled_side
 from harvestlens.operators.support import is_eligible, majorities, rejected_items, support
@@ -71,7 +71,7 @@ def join_loss_audit(
     weather, gdp = (read_table(spark, data_dir, name) for name in ("weather", "gdp"))
     tables = {
         "weather": weather.select(*COUNTRY_YEAR),
-        "gdp": exclude_names(gdp, settings.excluded_from_gdp).select(*COUNTRY_YEAR),
+        "gdp": studied_gdp(gdp, settings).select(*COUNTRY_YEAR),
     }
     year = decades.year_bit()
     coverage = (
@@ -120,9 +120,13 @@ def exclusion_effect(
     names = settings.excluded_from_crops
     listed = F.col("country").isin(*names)
 
+    def conditions_without(excluded: tuple[str, ...]) -> DataFrame:
+        gdp = studied_gdp(panels.gdp, replace(settings, excluded_from_gdp=excluded))
+        return conditions(panels.weather, gdp)
+
     # The flags of the other countries are the same in every scenario, and the classes in two.
     others = materialize(packed_changes(production.where(~listed)))
-    usual = materialize(conditions(panels.weather, ranked_gdp(panels.gdp, ())))
+    usual = materialize(conditions_without(()))
 
     def keeping(rows: Column) -> DataFrame:
         return join_panels(others.unionByName(packed_changes(production.where(rows))), usual)
@@ -130,7 +134,7 @@ def exclusion_effect(
     scenarios = {
         "none": keeping(listed),
         "crops": keeping(listed & (F.col("source") == "livestock")),
-        "all": join_panels(others, conditions(panels.weather, ranked_gdp(panels.gdp, names))),
+        "all": join_panels(others, conditions_without(names)),
     }
     outcomes = {name: majorities(transactions) for name, transactions in scenarios.items()}
     return stack(outcomes, "scenario").where(is_eligible(settings))

@@ -46,6 +46,7 @@ class StudySettings:
         excluded_from_crops: Countries whose crop rows are dropped.
         excluded_from_livestock: Countries whose livestock rows are dropped.
         excluded_from_gdp: Countries that take no part in cutting the income classes.
+        drop_missing_gdp: Leave out GDP rows without an amount, instead of ranking them poorest.
         min_countries: Fewest producing countries of a commodity that gets a model.
         min_transactions: Fewest training rows of a commodity that gets a model.
         train_share: Probability that a random split puts a row on the training side.
@@ -57,6 +58,7 @@ class StudySettings:
     excluded_from_crops: tuple[str, ...] = TERRITORIAL_CHANGE_COUNTRIES
     excluded_from_livestock: tuple[str, ...] = ()
     excluded_from_gdp: tuple[str, ...] = ()
+    drop_missing_gdp: bool = False
     min_countries: int = 50
     min_transactions: int = 1000
     train_share: float = 0.7

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
 from harvestlens.functions.features import change_flag
-from harvestlens.operators.assemble import COUNTRY_YEAR, studied_production
+from harvestlens.operators.assemble import COUNTRY_YEAR, studied_gdp, studied_production
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.skew import lookup_join
 from harvestlens.operators.support import is_eligible
@@ -85,11 +85,10 @@ def stream_production_change(
     return maintain(flags, outputs, "production_changes", [*SERIES, "year"], options)
 
 
-def _covered_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def _covered_years(spark: SparkSession, data_dir: str, settings: StudySettings) -> DataFrame:
     """Per country, the array of years that are ``covered`` by both weather and GDP."""
-    weather, gdp = (
-        read_table(spark, data_dir, name).select(*COUNTRY_YEAR) for name in ("weather", "gdp")
-    )
+    weather = read_table(spark, data_dir, "weather")
+    gdp = studied_gdp(read_table(spark, data_dir, "gdp"), settings).select(*COUNTRY_YEAR)
     both = weather.join(gdp.distinct().hint("merge"), COUNTRY_YEAR)
     return materialize(both.groupBy("country").agg(F.collect_list("year").alias("covered")))
 
@@ -108,7 +107,7 @@ def stream_item_support(
     item and country, and after each batch the items that it touched are counted again. Maintains
     the table ``item_support``.
     """
-    outputs, covered = Outputs(spark, output_dir), _covered_years(spark, data_dir)
+    outputs, covered = Outputs(spark, output_dir), _covered_years(spark, data_dir, settings)
     arriving = [read_arriving(spark, data_dir, name, options) for name in PRODUCTION_SOURCES]
     reported = (
         studied_production(*arriving, settings)

@@ -20,11 +20,18 @@ def test_bands_are_cut_at_nine_decimals(spark):
 
 def test_missing_gdp_fills_the_poorest_class_unless_it_is_left_out(spark, tmp_path):
     amounts = zip("abcdefg", [None, None, 10.0, 20.0, 20.0, 40.0, 50.0])
-    data_dir = write_tables(tmp_path, gdp=[(country, 2000, amount) for country, amount in amounts])
+    data_dir = write_tables(
+        tmp_path,
+        gdp=[(country, 2000, amount) for country, amount in amounts],
+        crops=[(country, 2000, "Mace", 1.0) for country in "ac"],
+        weather=[(country, 2000) for country in "ac"],
+    )
     everyone = gdp_quintiles(spark, data_dir).select("country", "class")
     assert_rows(everyone, zip("abcdefg", [1, 1, 2, 2, 3, 4, 5]))
     known = gdp_quintiles_known(spark, data_dir).select("country", "class")
     assert_rows(known, zip("cdefg", [1, 2, 3, 4, 5]))
+    transactions = training_transactions(spark, data_dir, StudySettings(drop_missing_gdp=True))
+    assert_rows(transactions.select("country", "class"), [("c", 1)])
 
 
 def test_both_tables_merge_across_the_ends_of_decades(spark, tmp_path):
