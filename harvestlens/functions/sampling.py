@@ -12,7 +12,8 @@ def is_drawn(keys: Sequence[str], share: float, seed: int) -> Column:
     """True with probability ``share``, independently for every value of ``keys`` and ``seed``.
 
     The choice is a hash of the key. Unlike ``rand`` or ``randomSplit``, it does not depend on
-    row order or partitioning, so a task that is run again makes the same choice.
+    row order or partitioning, so a task that is run again makes the same choice. The seed is mixed
+    in last, so that draws with several seeds share the work of hashing the key.
     """
-    lot = F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), *keys), F.lit(_LOTS))
-    return lot < int(share * _LOTS)
+    lot = f"pmod(xxhash64(xxhash64({', '.join(keys)}), {seed:d}L), {_LOTS})"
+    return F.expr(f"{lot} < {int(share * _LOTS)}")

@@ -25,9 +25,13 @@ def _whole(value: Column) -> Column:
     return F.rint(value * _UNIT).cast("bigint")
 
 
-def _masses(evidence: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_labels(evidence: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return evidence.join(labels.hint("merge"), list(keys))
+
+
+def _masses(labelled_evidence: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``mass`` of each token in each class. The null token counts the examples themselves."""
-    tokens = evidence.join(labels.hint("merge"), list(keys)).select("token", "class", "weight")
+    tokens = labelled_evidence.select("token", "class", "weight")
     examples = labels.select("class", F.lit(1.0).alias("weight"))
     return (
         tokens.unionByName(examples, allowMissingColumns=True)
@@ -62,7 +66,8 @@ def fit(
 
     One more row, whose token is null, holds the log priors of the classes.
     """
-    return _estimate(materialize(_masses(evidence, labels, keys)), classes, smoothing)
+    masses = _masses(_with_labels(evidence, labels, keys), labels)
+    return _estimate(materialize(masses), classes, smoothing)
 
 
 def predict(evidence: DataFrame, model: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
@@ -88,7 +93,7 @@ def predict(evidence: DataFrame, model: DataFrame, keys: Sequence[str], classes:
 
 
 def self_train(
-    evidence: DataFrame,
+    labelled_evidence: DataFrame,
     labels: DataFrame,
     keys: Sequence[str],
     classes: int,
@@ -100,13 +105,13 @@ def self_train(
     A model of the labelled examples makes the first estimates. It is then fitted again with the
     estimates as further labels, until none changes or ``max_refits`` is reached. The labelled
     examples are counted once, so a refit reads the unlabelled ones only.
+
+    Args:
+        labelled_evidence: Evidence with its example's ``class`` on every row.
     """
-    evidence = materialize(evidence)
     is_known = F.col("class").isNotNull()
-    known = materialize(_masses(evidence, labels.where(is_known), keys))
-    unlabelled = materialize(
-        evidence.join(labels.where(~is_known).hint("merge"), list(keys), "left_semi")
-    )
+    known = materialize(_masses(labelled_evidence.where(is_known), labels.where(is_known)))
+    unlabelled = materialize(labelled_evidence.where(~is_known).drop("class"))
 
     def label_by(masses: DataFrame) -> DataFrame:
         model = materialize(_estimate(masses, classes, smoothing))
@@ -116,7 +121,8 @@ def self_train(
     estimates = label_by(known)
     for _ in range(max_refits):
         previous = estimates
-        estimates = label_by(known.unionByName(_masses(unlabelled, previous, keys)))
+        guessed = _masses(_with_labels(unlabelled, previous, keys), previous)
+        estimates = label_by(known.unionByName(guessed))
         if estimates.join(previous, [*keys, "class"], "left_anti").isEmpty():
             break
     return estimates

@@ -8,7 +8,6 @@ from harvestlens.functions.features import income_name
 from harvestlens.operators import token_bayes
 from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.holdout import with_band
-from harvestlens.operators.skew import shuffled_side
 from harvestlens.operators.support import eligible_rows
 from harvestlens.plans.models.backtest import in_training_years
 from harvestlens.plans.panels.income import gdp_quintiles_known
@@ -56,35 +55,35 @@ def pooled_income_model(
 
 
 def _neighbour_evidence(labels: DataFrame) -> DataFrame:
-    """Two tokens per country-year: the country's nearest known class before it, and after it.
-
-    Where there is none, the token has no weight. Otherwise refitting would teach the model its own
-    first guess about countries that never report.
-    """
+    """Tokens for the country's nearest known class before each year, and after it, if any."""
     other_years = Window.partitionBy("country").rowsBetween(Window.unboundedPreceding, -1)
     nearest = {
         side: F.last("class", ignorenulls=True).over(other_years.orderBy(direction("year")))
         for side, direction in (("before", F.asc), ("after", F.desc))
     }
-    tokens = (
-        F.struct(
-            F.concat_ws(" ", F.lit(side), side).alias("token"),
-            F.col(side).isNotNull().cast("double").alias("weight"),
-        )
-        for side in nearest
+    token = F.explode(F.array(*(F.concat(F.lit(f"{side} "), side) for side in nearest)))
+    return (
+        labels.withColumns(nearest)
+        .select(*COUNTRY_YEAR, "class", token.alias("token"), F.lit(1.0).alias("weight"))
+        .where(F.col("token").isNotNull())
     )
-    return labels.withColumns(nearest).select(*COUNTRY_YEAR, F.inline(F.array(*tokens)))
-
 
-def _as_one_witness(evidence: DataFrame) -> DataFrame:
-    """Scale the weights of each country-year to a total of 1.
 
-    Its harvests are far from independent, and at full weight they would drown other evidence.
-    """
-    evidence = materialize(evidence)
-    totals = evidence.groupBy(*COUNTRY_YEAR).agg(F.sum("weight").alias("total"))
-    return evidence.join(shuffled_side(totals), COUNTRY_YEAR).select(
-        *COUNTRY_YEAR, "token", (F.col("weight") / F.col("total")).alias("weight")
+def _listed_country_years(spark: SparkSession, data_dir: str, harvests: DataFrame) -> DataFrame:
+    """The GDP table's country-years, with their known ``class`` and number of ``harvests``."""
+    listed = read_table(spark, data_dir, "gdp").select(*COUNTRY_YEAR, F.lit(True).alias("listed"))
+    known = gdp_quintiles_known(spark, data_dir)
+    return materialize(
+        listed.dropna()
+        .unionByName(known, allowMissingColumns=True)
+        .unionByName(harvests, allowMissingColumns=True)
+        .groupBy(*COUNTRY_YEAR)
+        .agg(
+            F.bool_or("listed").alias("listed"),
+            F.max("class").alias("class"),
+            F.count("weight").alias("harvests"),
+        )
+        .where("listed")
     )
 
 
@@ -97,20 +96,21 @@ def missing_income_labels(
     The training table counts these as poorest. Here a model learns from the known country-years
     how class follows from their harvests and from the country's nearest other known classes. It
     labels the rest, and is fitted again on known and estimated labels until these settle.
-    ``probability`` is the last model's confidence in the ``class``.
+    ``probability`` is the last model's confidence in the ``class``. Both are null where there is
+    nothing to go by.
     """
-    listed = read_table(spark, data_dir, "gdp").select(*COUNTRY_YEAR).dropna()
-    known = gdp_quintiles_known(spark, data_dir).select(*COUNTRY_YEAR, "class")
-    labels = materialize(
-        known.unionByName(listed, allowMissingColumns=True)
-        .groupBy(*COUNTRY_YEAR)
-        .agg(F.max("class").alias("class"))
+    transactions = training_transactions(spark, data_dir, settings)
+    harvests = materialize(harvest_evidence(transactions.where(F.col("item").isNotNull())))
+    labels = _listed_country_years(spark, data_dir, harvests)
+    # A year's harvests are far from independent, so together they weigh as much as one token.
+    shared = harvests.join(labels.hint("merge"), COUNTRY_YEAR).select(
+        *COUNTRY_YEAR, "class", "token", (1 / F.col("harvests")).alias("weight")
     )
-    harvests = training_transactions(spark, data_dir, settings).where(F.col("item").isNotNull())
-    evidence = _neighbour_evidence(labels).unionByName(_as_one_witness(harvest_evidence(harvests)))
+    evidence = _neighbour_evidence(labels).unionByName(shared)
     estimates = token_bayes.self_train(
         evidence, labels, COUNTRY_YEAR, _CLASSES, settings.smoothing, max_refits
     )
-    return estimates.select(
+    missing = labels.where(F.col("class").isNull()).select(*COUNTRY_YEAR)
+    return missing.join(estimates, COUNTRY_YEAR, "left").select(
         *COUNTRY_YEAR, "class", income_name(F.col("class")).alias("income"), "probability"
     )

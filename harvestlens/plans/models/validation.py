@@ -101,11 +101,13 @@ def repeated_split_accuracy(
     """Show how much each commodity's accuracy owes to luck, over many random splits."""
     sides = {f"split_{repeat}": in_random_training(settings, repeat) for repeat in range(repeats)}
     transactions = with_band(training_transactions(spark, data_dir, settings)).withColumns(sides)
-    counts = tally(transactions, CELL, trained=F.array(*map(F.count_if, sides)))
+    trained = F.expr("array({})".format(", ".join(f"sum(int({side}))" for side in sides)))
+    counts = tally(transactions, CELL, trained=trained)
     splits = (
         materialize(counts.where(is_eligible(settings)))
         .select("*", F.posexplode("trained").alias("repeat", "train_rows"))
         .withColumn("test_rows", F.col("rows") - F.col("train_rows"))
+        .repartition("item", "repeat")
     )
     return (
         fit_and_predict(splits, ["item", "repeat"], CHANGE_AND_RAIN, settings.smoothing)

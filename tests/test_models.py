@@ -212,8 +212,8 @@ def test_hidden_income_classes_are_recovered(spark, odd_dir, tmp_path):
 
     listed = {row[:2] for row in tables["gdp"] if row[0] is not None}
     assert sorted(row[:2] for row in estimates) == sorted(listed - known.keys() | hidden)
-    assert all(0.2 <= row.probability <= 1 for row in estimates)
-    assert all(row.probability < 0.3 for row in estimates if row.country == "Silent land")
+    assert all(0.2 <= row.probability <= 1 for row in estimates if row.country != "Silent land")
+    assert {row[2:] for row in estimates if row.country == "Silent land"} == {(None, None, None)}
     errors = [abs(row["class"] - known[row[:2]]) for row in estimates if row[:2] in hidden]
     assert mean(error == 0 for error in errors) > 0.6
     assert mean(error <= 1 for error in errors) > 0.95
