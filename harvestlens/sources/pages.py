@@ -53,18 +53,18 @@ def is_empty_page(body: Column) -> Column:
 
 def page_records(parsed: DataFrame) -> DataFrame:
     """One typed row per record of the parsed pages. A date that is not valid becomes null."""
-    # The outer form keeps Spark from adding an emptiness filter that would parse each body again.
-    listed = parsed.select(
-        "page_id", "code", F.posexplode_outer("page.results").alias("index", "record")
-    ).where(F.col("index").isNotNull())
-    date = F.col("record.date")
-    return listed.select(
-        "page_id",
-        (F.col("index") + 1).alias("record_no"),
-        "code",
-        "record.station",
-        F.when(date.rlike(_TIMESTAMP), date.try_cast("timestamp_ntz")).alias("date"),
-        "record.datatype",
-        "record.attributes",
-        "record.value",
+
+    def typed(record: Column) -> Column:
+        text = record["date"]
+        date = F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
+        return record.withField("date", date)
+
+    # Dates are parsed before the explode, where later filters cannot repeat that work. Its outer
+    # form keeps Spark from adding an emptiness filter that would parse each body again.
+    records = F.posexplode_outer(F.transform("page.results", typed)).alias("index", "record")
+    fields = (f"record.{name}" for name in ("station", "date", "datatype", "attributes", "value"))
+    return (
+        parsed.select("page_id", "code", records)
+        .where(F.col("index").isNotNull())
+        .select("page_id", (F.col("index") + 1).alias("record_no"), "code", *fields)
     )

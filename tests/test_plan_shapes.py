@@ -62,6 +62,10 @@ def test_each_page_is_parsed_once(spark, odd_dir):
     assert plan_of(JOBS["page_completeness"](spark, odd_dir)).count("from_json") == 1
 
 
+def test_a_series_is_sorted_once_per_median(spark, odd_dir):
+    assert plan_of(JOBS["station_outliers"](spark, odd_dir)).count("sort_array") == 2
+
+
 @pytest.mark.parametrize("name", ["training_transactions", "item_support", "join_loss_audit"])
 def test_a_crowded_country_year_is_split_over_tasks(spark, tmp_path, name):
     keys = [(f"Land {number}", 2000) for number in range(50)]
