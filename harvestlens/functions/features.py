@@ -43,8 +43,8 @@ def rainfall_band(zscore: Column) -> Column:
 
 
 def income_name(income_class: Column) -> Column:
-    """The name of an income class from 1 to 5."""
-    return F.element_at(F.lit(list(INCOME_NAMES)), income_class)
+    """The name of an income class from 1 to 5, and null for no class."""
+    return F.get(F.lit(list(INCOME_NAMES)), income_class - 1)
 
 
 def feature_vector(features: FeatureSet) -> Column:
