@@ -12,8 +12,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 _ROW_OVERHEAD_BYTES = 32
 
-# Bounds the list of salted keys. A key left off it has less than 1/10,000 of the rows.
-_MAX_SALTED_KEYS = 10_000
+# Lanes are counted per hash bucket of the key, which bounds their table however many keys crowd.
+_SALT_BUCKETS = 1 << 20
 
 
 def group_key(by: Sequence[str]) -> Column:
@@ -25,11 +25,29 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Measure whether a frame is small enough to copy to every executor.
 
     Spark's own estimate goes by compressed file size, which is off by a factor of ten or more
-    for tables that repeat long names.
+    for tables that repeat long names. It only says when to look first whether there are simply
+    too many rows, which stops reading as soon as there are.
     """
+    limit = max_broadcast_bytes(frame.sparkSession)
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > limit and frame.select().offset(limit // _ROW_OVERHEAD_BYTES).take(1):
+        return False
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    measured = frame.agg(F.sum(row_bytes)).first()[0] or 0
-    return measured <= max_broadcast_bytes(frame.sparkSession)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+class Lookup:
+    """A table with few rows per key, measured once for any number of ``lookup_join``s."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._is_small = fits_broadcast(rows)
+
+    def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join the facts, as the left side, to this table."""
+        if self._is_small:
+            return facts.join(F.broadcast(self.rows), list(keys), how)
+        return _salted_join(facts, self.rows, keys, how)
 
 
 def lookup_join(
@@ -43,27 +61,27 @@ def lookup_join(
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, keys, how)
+    return Lookup(lookup).join(facts, keys, how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Deal each crowded key's facts into as many lanes as it needs, and copy its lookup rows."""
+    # Equal keys hash alike only if they have the same type on both sides.
+    typed_keys = (F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys)
+    bucket = F.pmod(F.xxhash64(*typed_keys), _SALT_BUCKETS).alias("_bucket")
     lanes_needed = F.ceil(F.count("*") / max_group_rows(facts.sparkSession))
     crowded = materialize(
         facts.groupBy(*keys)
         .agg(lanes_needed.alias("_lanes"))
-        .select(group_key(keys).alias("_key"), "_lanes")
         .where(F.col("_lanes") > 1)
-        .orderBy(F.desc("_lanes"))
-        .limit(_MAX_SALTED_KEYS)
+        .groupBy(bucket)
+        .agg(F.max("_lanes").alias("_lanes"))
     )
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", group_key(keys)).join(F.broadcast(crowded), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_lanes")
+        marked = side.select("*", bucket).join(F.broadcast(crowded), "_bucket", "left")
+        return marked.withColumn("_salt", salt).drop("_bucket", "_lanes")
 
     # A fact's lane goes by the partition that it comes from. Unlike a hash of the row, that
     # spreads identical rows, and cannot change with the last bit of a sum when a task is run again.

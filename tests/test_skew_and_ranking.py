@@ -40,6 +40,20 @@ def test_salted_join_spreads_identical_rows(spark, tiny_limits):
     assert max(tasks.values()) < 640 / 3
 
 
+def test_any_number_of_crowded_keys_is_spread(spark, tiny_limits):
+    keys = spark.range(12_000).select(F.col("id").cast("int").alias("key"))
+    facts = spark.range(0, 96 * 12_000, numPartitions=16).selectExpr("id % 12000 AS key")
+    with configured(spark, {"spark.sql.shuffle.partitions": 40}):
+        joined = lookup_join(facts, keys, ["key"]).withColumn("task", F.spark_partition_id())
+        spread = joined.groupBy("key").agg(F.count("*"), F.min("task") < F.max("task"))
+        assert_rows(spread.drop("key"), [(96, True)] * 12_000)
+
+
+def test_a_huge_lookup_is_not_read_to_its_end_to_be_measured(spark):
+    rows = spark.range(0, 10**12, numPartitions=10_000)
+    assert not fits_broadcast(rows.where(F.assert_true(F.col("id") < 10**9).isNull()))
+
+
 def test_groups_are_routed_by_size(spark, tiny_limits):
     keys = ["hot"] * 13 + [None] * 20 + ["fits"] * 12
     routed = by_group_size(
