@@ -4,21 +4,24 @@ Two exact filters find the candidates, and neither can miss a close name.
 
 * Segments (Li, Deng, Wang and Feng, "Pass-Join", 2011). Cut a known name into one piece more
   than the edits allowed, and a close name contains one of the pieces intact, nearly in place.
-  This costs a few keys per name of any length, but a common piece such as " District" is shared
-  by very many names.
+  This costs a few keys per name of any length. The many names that share a common piece, such as
+  " District", form a *family*: what they share is stripped, and the ``rest`` is cut up again.
 * Deletions (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). Two
-  close names become equal when a few characters are deleted from each. This costs many keys per
-  name, but yields a number of candidates that does not grow with the tables. It takes over
-  wherever a piece is too common.
+  close names become equal when a few characters are deleted from each. Its keys grow with the
+  square of the length, so it finishes the families whose rests have become short.
+
+Both are joins of hashes that give pairs of numbers. Whole names meet only to be compared.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harvestlens.operators.skew import lookup_join
+from harvestlens.operators.skew import Lookup, lookup_join
 from harvestlens.sources.folders import materialize
 
-_SEGMENT_KEY = ["length", "segment", "piece"]
+_SHORT_REST = 16
 
 
 def nearest_names(
@@ -26,47 +29,63 @@ def nearest_names(
 ) -> DataFrame:
     """Give each of the ``names`` its nearest known name and their Levenshtein distance.
 
-    Both frames have distinct values in a column ``name``, and are read more than once. Case is
-    ignored, and ties go to the least name. ``suggestion`` and ``distance`` are null where nothing
-    lies within ``max_distance``.
+    Both frames have distinct values in a column ``name``. Case is ignored, and ties go to the least
+    name. ``suggestion`` and ``distance`` are null where nothing lies within ``max_distance``.
 
     Args:
-        common_above: Number of known names sharing a piece beyond which the deletion filter is
-            used. It affects speed only.
+        common_above: Number of known names sharing a piece beyond which they form a family. It
+            affects speed only.
     """
-    probes = names.select("name", F.lower("name").alias("text"))
-    targets = known.groupBy(F.lower("name").alias("text")).agg(F.min("name").alias("suggestion"))
-
-    pieces = _own_pieces(targets, max_distance)
-    common = pieces.groupBy(*_SEGMENT_KEY).count().where(F.col("count") > common_above)
-    index = materialize(lookup_join(pieces, common, _SEGMENT_KEY, "left"))
-    is_common = F.col("count").isNotNull()
-
-    # A common piece shrinks to one row without a suggestion, which marks the names that meet it.
-    buckets = index.select(
-        *_SEGMENT_KEY, F.when(~is_common, F.col("suggestion")).alias("suggestion")
-    ).distinct()
-    met = lookup_join(_possible_pieces(probes, max_distance), buckets, _SEGMENT_KEY)
-    met = materialize(met.select("name", "text", "suggestion").distinct())
-
-    by_deletion = _deletion_candidates(
-        met.where(F.col("suggestion").isNull()).select("name", "text"),
-        index.where(is_common).select("text", "suggestion").distinct(),
+    number = F.monotonically_increasing_id()
+    probes = materialize(names.select(number.alias("probe"), "name"))
+    spellings = known.groupBy(F.lower("name")).agg(F.min("name").alias("suggestion"))
+    # These numbers rise with the names, so the least number stands for the least name.
+    targets = materialize(spellings.sort("suggestion").select(number.alias("target"), "suggestion"))
+
+    everyone = F.lit(0).cast("bigint").alias("family")
+    pairs = _candidates(
+        probes.select("probe", everyone, F.lower("name").alias("rest"), F.lit(0).alias("spent")),
+        targets.select("target", everyone, F.lower("suggestion").alias("rest")),
         max_distance,
+        common_above,
     )
-    distance = F.levenshtein("text", F.lower("suggestion"), max_distance)
+    distance = F.levenshtein(F.lower("name"), F.lower("suggestion"), max_distance)
     nearest = (
-        met.unionByName(by_deletion)
+        lookup_join(pairs.join(probes, "probe"), targets, ["target"])
         .withColumn("distance", distance)
         .where(F.col("distance") >= 0)
-        .groupBy("name")
+        .groupBy("probe")
         .agg(F.min(F.struct("distance", "suggestion")).alias("nearest"))
     )
-    return names.join(nearest, "name", "left").select(
+    return probes.join(nearest, "probe", "left").select(
         "name", "nearest.suggestion", "nearest.distance"
     )
 
 
+def _candidates(
+    probes: DataFrame, targets: DataFrame, max_distance: int, common_above: int
+) -> DataFrame:
+    """Pairs of ``probe`` and ``target``. Each pass shortens the rests by a piece at least."""
+    is_short, found = F.col("rest_length") <= max(_SHORT_REST, max_distance), []
+    while True:
+        own, possible = _own_pieces(targets, max_distance), _possible_pieces(probes, max_distance)
+        families = Lookup(materialize(_families(own, common_above)))
+        rare = families.join(own.select("key", "target"), ["key"], "left_anti")
+        found.append(possible.select("key", "probe").join(rare.hint("merge"), "key").drop("key"))
+
+        targets = _stripped_targets(families.join(own, ["key"]))
+        probes = _stripped_probes(families.join(possible, ["key"]), max_distance)
+        some_short, some_long = families.rows.agg(F.bool_or(is_short), F.bool_or(~is_short)).first()
+        if some_long:
+            probes, targets = materialize(probes), materialize(targets)
+        if some_short:
+            short = (side.where(is_short) for side in (probes, targets))
+            found.append(_by_deletion(*short, max_distance))
+        if not some_long:
+            return reduce(DataFrame.unionByName, found).distinct()
+        probes, targets = probes.where(~is_short), targets.where(~is_short)
+
+
 def _between(first: Column | int, last: Column | int) -> Column:
     """One row per whole number from ``first`` to ``last``; none if the range is empty."""
     first, last = F.lit(first), F.lit(last)
@@ -74,18 +93,22 @@ def _between(first: Column | int, last: Column | int) -> Column:
 
 
 def _segment_bounds(max_distance: int) -> tuple[Column, Column]:
-    """Start, from 1, and width of piece number ``segment`` in a name of ``length`` characters."""
+    """Start, from 1, and width of piece number ``segment`` in a rest of ``length`` characters."""
     start, end = (F.expr(f"(segment + {step}) * length DIV {max_distance + 1}") for step in (0, 1))
-    return start + 1, end - start
+    return (start + 1).cast("int"), (end - start).cast("int")
+
+
+def _take_piece(rows: DataFrame, start: Column, width: Column) -> DataFrame:
+    """Move a stretch of ``rest`` into ``key``, the hash under which equal pieces meet."""
+    key = F.xxhash64("family", "length", "segment", F.substr("rest", start, width))
+    shortened = F.overlay("rest", F.lit(""), start, width)
+    return rows.withColumns({"key": key, "rest": shortened}).drop("family", "rest_length")
 
 
 def _own_pieces(targets: DataFrame, max_distance: int) -> DataFrame:
-    start, width = _segment_bounds(max_distance)
-    return (
-        targets.withColumn("length", F.length("text"))
-        .withColumn("segment", _between(0, max_distance))
-        .withColumn("piece", F.substr("text", start, width))
-    )
+    sized = targets.withColumn("length", F.length("rest"))
+    numbered = sized.withColumn("segment", _between(0, max_distance))
+    return _take_piece(numbered, *_segment_bounds(max_distance))
 
 
 def _possible_pieces(probes: DataFrame, max_distance: int) -> DataFrame:
@@ -94,46 +117,89 @@ def _possible_pieces(probes: DataFrame, max_distance: int) -> DataFrame:
     Some intact piece number i has at most i edits before it and the remaining ones after it,
     which limits how far it can have shifted from either end.
     """
-    own_length = F.length("text")
+    own_length, spare = F.length("rest"), max_distance - F.col("spent")
     growth = own_length - F.col("length")
     before, after = F.col("segment"), max_distance - F.col("segment")
     start, width = _segment_bounds(max_distance)
     earliest = F.greatest(start - before, start + growth - after, F.lit(1))
     latest = F.least(start + before, start + growth + after)
-    return (
-        probes.withColumn("length", _between(own_length - max_distance, own_length + max_distance))
+    placed = (
+        probes.withColumn("length", _between(own_length - spare, own_length + spare))
         .withColumn("segment", _between(0, max_distance))
         .withColumn("start", _between(earliest, latest))
-        .withColumn("piece", F.substr("text", "start", width))
+    )
+    return _take_piece(placed, F.col("start"), width)
+
+
+def _families(own_pieces: DataFrame, common_above: int) -> DataFrame:
+    """The common keys, with how long a ``head`` and ``tail`` all their members share besides."""
+
+    def shared_start(text: Column) -> Column:
+        least, greatest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        first_difference = F.array_position(F.zip_with(least, greatest, lambda a, b: a != b), True)
+        return F.greatest(first_difference - 1, F.lit(0)).cast("int")
+
+    return (
+        own_pieces.groupBy("key")
+        .agg(
+            F.count("*").alias("members"),
+            F.max(F.length("rest")).alias("length"),
+            shared_start(F.col("rest")).alias("head"),
+            shared_start(F.reverse("rest")).alias("tail"),
+        )
+        .where(F.col("members") > common_above)
+        .select("key", "head", "tail", F.expr("length - head - tail AS rest_length"))
+    )
+
+
+def _stripped_targets(members: DataFrame) -> DataFrame:
+    rest = F.substr("rest", F.col("head") + 1, F.col("rest_length"))
+    return members.select("target", F.col("key").alias("family"), rest.alias("rest"), "rest_length")
+
+
+def _stripped_probes(visitors: DataFrame, max_distance: int) -> DataFrame:
+    """Strip a family's head and tail, and also a little more or less, at one edit a character."""
+    spare = max_distance - F.col("spent")
+    for end in ("head", "tail"):
+        shifted = visitors.withColumn("shift", _between(-F.least(spare, end), spare))
+        visitors = shifted.withColumns(
+            {end: F.col(end) + F.col("shift"), "spent": F.col("spent") + F.abs("shift")}
+        )
+    width = F.length("rest") - F.col("head") - F.col("tail")
+    rest = F.substr("rest", F.col("head") + 1, width)
+    return (
+        visitors.where(width >= 0)
+        .where(F.abs(width - F.col("rest_length")) <= spare)
+        .groupBy("probe", F.col("key").alias("family"), rest.alias("rest"), "rest_length")
+        .agg(F.min("spent").alias("spent"))
     )
 
 
-def _deletion_candidates(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
-    """Pair names whose remainders agree.
+def _by_deletion(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
+    """Pair the names of a family whose remainders agree.
 
     Known names that leave the same remainder by cuts at the same places differ only in the cut
     characters. The edits that turn a name into one of them turn it into any other at no greater
     cost, so only the least of them needs to be a candidate.
     """
     representatives = (
-        _remainders(targets, max_distance)
-        .groupBy("remainder", "cuts")
-        .agg(F.min("suggestion").alias("suggestion"))
+        _remainders(targets, "target", max_distance)
+        .groupBy("key", "cuts")
+        .agg(F.min("target").alias("target"))
     )
-    matched = _remainders(probes, max_distance).join(representatives.hint("merge"), "remainder")
-    return matched.select("name", "text", "suggestion").distinct()
+    asked = _remainders(probes, "probe", max_distance).select("key", "probe")
+    return asked.join(representatives.hint("merge"), "key").select("probe", "target")
 
 
-def _remainders(rows: DataFrame, max_cuts: int) -> DataFrame:
-    """What is left of ``text`` after each way to cut up to ``max_cuts`` characters out of it."""
-    # A row becomes hundreds, so the rows are dealt out however few bytes they are.
+def _remainders(rows: DataFrame, number: str, max_cuts: int) -> DataFrame:
+    """The ``key`` of what is left of ``rest`` after each way to cut out some characters."""
+    # A row becomes a hundred, so the rows are dealt out however few bytes they are.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(tasks, "text")
-    rows = rows.withColumns({"remainder": F.col("text"), "cut": F.lit(0), "cuts": F.lit("")})
-    remainder, cut = F.col("remainder"), F.col("cut")
-    shortened = F.when(cut == 0, remainder).otherwise(F.overlay(remainder, F.lit(""), cut, 1))
+    rows = rows.repartition(tasks, number).withColumns({"cut": F.lit(0), "cuts": F.lit(0)})
+    rest, cut = F.col("rest"), F.col("cut")
+    shortened = F.when(cut == 0, rest).otherwise(F.overlay(rest, F.lit(""), cut, 1))
     for _ in range(max_cuts):
-        rows = rows.withColumn("cut", _between(cut, F.length(remainder))).withColumns(
-            {"remainder": shortened, "cuts": F.concat_ws(" ", "cuts", cut)}
+        rows = rows.withColumn("cut", _between(cut, F.length(rest))).withColumns(
+            {"rest": shortened, "cuts": F.xxhash64("cuts", cut)}
         )
-    return rows
+    return rows.withColumn("key", F.xxhash64("family", "rest"))
