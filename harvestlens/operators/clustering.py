@@ -1,5 +1,6 @@
 """K-means on standardized columns."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,12 +15,15 @@ _MIN_TASKS = 8
 _POINTS_PER_TASK = 500_000
 
 
-def with_cluster(rows: DataFrame, columns: Sequence[str], clusters: int, seed: int) -> DataFrame:
+def with_cluster(
+    rows: DataFrame, columns: Sequence[str], clusters: int, seed: int, max_passes: int = 1000
+) -> DataFrame:
     """Add ``cluster``, from 1, in ascending order of the clusters' centres.
 
     Each of the ``columns`` is standardized first, and none may hold nulls. MLlib picks its first
     centres by partition and row order, so the points are put into an arrangement that depends on
-    their values alone. Equal points are one point with a weight.
+    their values alone. Equal points are one point with a weight. If the centres need all of
+    ``max_passes`` to come to rest, there is a warning.
     """
     rows = materialize(rows)
     summary = rows.agg(
@@ -43,8 +47,10 @@ def with_cluster(rows: DataFrame, columns: Sequence[str], clusters: int, seed: i
         .sortWithinPartitions("point")
         .withColumn("features", vector)
     )
-    kmeans = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-3, weightCol="count")
-    model = kmeans.fit(points)
+    kmeans = KMeans(k=clusters, seed=seed, initSteps=5, tol=1e-3, weightCol="count")
+    model = kmeans.setMaxIter(max_passes).fit(points)
+    if model.summary.numIter >= max_passes:
+        warnings.warn(f"The clusters have not settled in {max_passes} passes", RuntimeWarning, 2)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) + 1 for centre in centres])

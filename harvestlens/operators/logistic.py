@@ -25,7 +25,7 @@ def fit(examples: DataFrame, by: Sequence[str], classes: int, penalty: float) ->
 
     Examples have a ``class``, an array of ``inputs`` and the number of ``rows`` that they stand
     for. Each group is solved in one task, by Newton's method with step halving, so its examples
-    must be a summary of bounded size.
+    must be a summary of bounded size. A group that does not converge fails the job.
     """
     keys = list(by)
 
@@ -59,6 +59,8 @@ def fit(examples: DataFrame, by: Sequence[str], classes: int, penalty: float) ->
                 break
             weights = weights - step
             objective, chance = evaluate(weights)
+        else:
+            raise ArithmeticError(f"No optimum for {group.select(keys).slice(0, 1).to_pylist()}")
         return group.select(keys).slice(0, 1).append_column("weights", pa.array([weights]))
 
     needed = examples.select(*keys, "class", "inputs", "rows")

@@ -5,11 +5,12 @@ Evidence is a long table: the ``keys`` of an example, a ``token`` that it shows,
 a row per token, so neither an example nor the vocabulary has to fit into one task.
 """
 
+import warnings
 from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from harvestlens.functions.scores import array_total, first_greatest
@@ -98,13 +99,13 @@ def self_train(
     keys: Sequence[str],
     classes: int,
     smoothing: float,
-    max_refits: int,
 ) -> DataFrame:
     """Estimate the ``class``, with its ``probability``, of the examples whose label is null.
 
     A model of the labelled examples makes the first estimates. It is then fitted again with the
-    estimates as further labels, until none changes or ``max_refits`` is reached. The labelled
-    examples are counted once, so a refit reads the unlabelled ones only.
+    estimates as further labels, until none changes. Each refit raises the likelihood, so that
+    point is reached; should rounding ever make the estimates circle, there is a warning. The
+    labelled examples are counted once, so a refit reads the unlabelled ones only.
 
     Args:
         labelled_evidence: Evidence with its example's ``class`` on every row.
@@ -113,16 +114,20 @@ def self_train(
     known = materialize(_masses(labelled_evidence.where(is_known), labels.where(is_known)))
     unlabelled = materialize(labelled_evidence.where(~is_known).drop("class"))
 
-    def label_by(masses: DataFrame) -> DataFrame:
+    def label_by(masses: DataFrame) -> tuple[DataFrame, int]:
+        """The estimates, and a checksum of which example has which class."""
         model = materialize(_estimate(masses, classes, smoothing))
+        labelling, checksum = Observation(), F.bit_xor(F.xxhash64(*keys, "prediction"))
         predictions = predict(unlabelled, model, keys, classes)
-        return materialize(predictions.withColumnRenamed("prediction", "class"))
-
-    estimates = label_by(known)
-    for _ in range(max_refits):
-        previous = estimates
-        guessed = _masses(_with_labels(unlabelled, previous, keys), previous)
-        estimates = label_by(known.unionByName(guessed))
-        if estimates.join(previous, [*keys, "class"], "left_anti").isEmpty():
-            break
+        observed = predictions.observe(labelling, checksum.alias("checksum"))
+        saved = materialize(observed.withColumnRenamed("prediction", "class"))
+        return saved, labelling.get["checksum"]
+
+    (estimates, checksum), earlier = label_by(known), []
+    while checksum not in earlier:
+        earlier.append(checksum)
+        guessed = _masses(_with_labels(unlabelled, estimates, keys), estimates)
+        estimates, checksum = label_by(known.unionByName(guessed))
+    if checksum != earlier[-1]:
+        warnings.warn("The estimates circle and do not settle", RuntimeWarning, 2)
     return estimates

@@ -8,11 +8,14 @@ from harvestlens.functions.features import income_name
 from harvestlens.operators import token_bayes
 from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.holdout import with_band
+from harvestlens.operators.series import with_change
 from harvestlens.operators.support import eligible_rows
 from harvestlens.plans.models.backtest import in_training_years
 from harvestlens.plans.panels.income import gdp_quintiles_known
+from harvestlens.plans.panels.production import SERIES, read_production
 from harvestlens.plans.panels.transactions import training_transactions
-from harvestlens.settings import DEFAULTS, INCOME_CLASSES, StudySettings
+from harvestlens.plans.weather.climate import precipitation_anomaly
+from harvestlens.settings import DEFAULTS, GDP_YEARS, INCOME_CLASSES, StudySettings
 from harvestlens.sources.folders import materialize
 from harvestlens.sources.inputs import read_table
 from harvestlens.sources.outputs import Outputs
@@ -69,47 +72,49 @@ def _neighbour_evidence(labels: DataFrame) -> DataFrame:
     )
 
 
-def _listed_country_years(spark: SparkSession, data_dir: str, harvests: DataFrame) -> DataFrame:
-    """The GDP table's country-years, with their known ``class`` and number of ``harvests``."""
-    listed = read_table(spark, data_dir, "gdp").select(*COUNTRY_YEAR, F.lit(True).alias("listed"))
-    known = gdp_quintiles_known(spark, data_dir)
+def _all_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence of all production in the GDP period, whether or not it has weather."""
+    production = read_production(spark, data_dir).where(F.col("country").isNotNull())
+    flagged = with_change(production, SERIES, "production")
+    in_period = flagged.where(F.col("year").between(GDP_YEARS[0], GDP_YEARS[-1]))
+    rain = precipitation_anomaly(spark, data_dir).select(*COUNTRY_YEAR, "zscore")
+    return materialize(harvest_evidence(in_period.join(rain.hint("merge"), COUNTRY_YEAR, "left")))
+
+
+def _country_years(spark: SparkSession, data_dir: str, harvests: DataFrame) -> DataFrame:
+    """Those with a GDP row or a harvest, with their known ``class`` and number of ``harvests``."""
+    listed = read_table(spark, data_dir, "gdp").select(*COUNTRY_YEAR).dropna()
     return materialize(
-        listed.dropna()
-        .unionByName(known, allowMissingColumns=True)
+        listed.unionByName(gdp_quintiles_known(spark, data_dir), allowMissingColumns=True)
         .unionByName(harvests, allowMissingColumns=True)
         .groupBy(*COUNTRY_YEAR)
-        .agg(
-            F.bool_or("listed").alias("listed"),
-            F.max("class").alias("class"),
-            F.count("weight").alias("harvests"),
-        )
-        .where("listed")
+        .agg(F.max("class").alias("class"), F.count("weight").alias("harvests"))
     )
 
 
 @job
 def missing_income_labels(
-    spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS, max_refits: int = 3
+    spark: SparkSession, data_dir: str, smoothing: float = DEFAULTS.smoothing
 ) -> DataFrame:
-    """Estimate the income class of country-years whose GDP is listed but missing.
+    """Estimate the income class of country-years whose GDP is missing or not listed at all.
 
-    The training table counts these as poorest. Here a model learns from the known country-years
-    how class follows from their harvests and from the country's nearest other known classes. It
-    labels the rest, and is fitted again on known and estimated labels until these settle.
-    ``probability`` is the last model's confidence in the ``class``. Both are null where there is
-    nothing to go by.
+    The training table counts the former as poorest and drops the latter. Here a model learns from
+    the known country-years how class follows from their harvests and from the country's nearest
+    other known classes. It labels the rest, and is fitted again on known and estimated labels until
+    none changes. ``probability`` is the last model's confidence in the ``class``.
+
+    Every country-year from 1968 to 2016 with production gets a class, with or without weather, and
+    no country is excluded. A listed one stays null only if it has no production and its country no
+    known class in any year.
     """
-    transactions = training_transactions(spark, data_dir, settings)
-    harvests = materialize(harvest_evidence(transactions.where(F.col("item").isNotNull())))
-    labels = _listed_country_years(spark, data_dir, harvests)
+    harvests = _all_harvests(spark, data_dir)
+    labels = _country_years(spark, data_dir, harvests)
     # A year's harvests are far from independent, so together they weigh as much as one token.
     shared = harvests.join(labels.hint("merge"), COUNTRY_YEAR).select(
         *COUNTRY_YEAR, "class", "token", (1 / F.col("harvests")).alias("weight")
     )
     evidence = _neighbour_evidence(labels).unionByName(shared)
-    estimates = token_bayes.self_train(
-        evidence, labels, COUNTRY_YEAR, _CLASSES, settings.smoothing, max_refits
-    )
+    estimates = token_bayes.self_train(evidence, labels, COUNTRY_YEAR, _CLASSES, smoothing)
     missing = labels.where(F.col("class").isNull()).select(*COUNTRY_YEAR)
     return missing.join(estimates, COUNTRY_YEAR, "left").select(
         *COUNTRY_YEAR, "class", income_name(F.col("class")).alias("income"), "probability"
