@@ -15,7 +15,8 @@ from harvestlens.sources.inputs import read_table
 _QUANTILE_ACCURACY = 2000
 
 
-def _labelled(gdp: DataFrame) -> DataFrame:
+def with_income(gdp: DataFrame) -> DataFrame:
+    """Add each row's ``class`` in its year, and the name of that class as ``income``."""
     return with_income_class(gdp).withColumn("income", income_name(F.col("class")))
 
 
@@ -26,7 +27,7 @@ def gdp_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the labels of the training table. Missing amounts rank lowest, and ties are broken
     by country. The cuts are exact however many rows a year has.
     """
-    return _labelled(read_table(spark, data_dir, "gdp"))
+    return with_income(read_table(spark, data_dir, "gdp"))
 
 
 @job
@@ -36,7 +37,8 @@ def gdp_quintiles_known(spark: SparkSession, data_dir: str) -> DataFrame:
     A country that is listed several times counts once, with its greatest amount.
     """
     known = read_table(spark, data_dir, "gdp").dropna(subset=["country", "amount"])
-    return _labelled(materialize(known.groupBy(*COUNTRY_YEAR).agg(F.max("amount").alias("amount"))))
+    greatest = known.groupBy(*COUNTRY_YEAR).agg(F.max("amount").alias("amount"))
+    return with_income(materialize(greatest))
 
 
 @job

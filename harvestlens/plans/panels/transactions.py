@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from harvestlens.catalog import job
 from harvestlens.functions.features import CHANGE_AND_RAIN, CHANGE_FLAG, feature_vector
 from harvestlens.functions.sampling import is_drawn
-from harvestlens.operators.assemble import Panels, assemble
+from harvestlens.operators.assemble import Panels, assemble, studied_gdp
 from harvestlens.operators.holdout import with_band
-from harvestlens.plans.panels.income import gdp_quintiles
+from harvestlens.plans.panels.income import with_income
 from harvestlens.plans.panels.production import crop_features, livestock_features
 from harvestlens.plans.weather.climate import precipitation_anomaly
 from harvestlens.settings import DEFAULTS, StudySettings
@@ -110,7 +110,7 @@ def stage_sql_views(
         "crops": crop_features(spark, data_dir, settings),
         "livestock": livestock_features(spark, data_dir, settings),
         "weather": precipitation_anomaly(spark, data_dir),
-        "gdp": gdp_quintiles(spark, data_dir),
+        "gdp": with_income(studied_gdp(read_table(spark, data_dir, "gdp"), settings)),
         "full_data": training_transactions(spark, data_dir, settings),
     }
     for name, stage in stages.items():
