@@ -1,44 +1,62 @@
 """Uniform spellings for names that come from several sources."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from harvestlens.operators.skew import lookup_join
+from harvestlens.operators.skew import Lookup, lookup_join
 from harvestlens.sources.folders import materialize
 
-# Clean-up rules are configuration: each becomes a step of one column expression.
-MAX_RULES = 200
+# Rules nest into one expression. After this many the names are written out, and a new one starts.
+_RULES_PER_PASS = 50
 
 
 class Harmonizer:
     """Rewrites names by ordered clean-up rules, and then by one step through a list of aliases.
 
+    There may be any number of either. They are applied once per distinct spelling, not per row.
+    Unknown names pass through, and null stays null.
+
     Args:
         rules: ``rule_order``, ``regex`` and a literal ``replacement``.
         aliases: ``alias`` and the ``country`` to use instead; the least one if there are several.
     """
 
     def __init__(self, rules: DataFrame, aliases: DataFrame):
-        self._rules = rules.orderBy("rule_order").take(MAX_RULES + 1)
-        if len(self._rules) > MAX_RULES:
-            raise ValueError(f"More than {MAX_RULES} name rules; list single names as aliases")
-        self._targets = aliases.groupBy(F.col("alias").alias("_cleaned")).agg(
-            F.min("country").alias("_target")
-        )
-
-    def __call__(self, rows: DataFrame, column: str = "country") -> DataFrame:
-        """The rows with ``column`` harmonized. Unknown names pass through, and null stays null."""
-        cleaned = rows.withColumn("_cleaned", self._clean(F.col(column)))
-        aliased = lookup_join(cleaned, self._targets, ["_cleaned"], "left")
-        return aliased.withColumn(column, F.coalesce("_target", "_cleaned")).select(*rows.columns)
-
-    def _clean(self, name: Column) -> Column:
-        for rule in self._rules:
+        self._rules, self._aliases = rules, aliases
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``country`` harmonized. That column is read twice."""
+        return self.together({"rows": rows})["rows"]
+
+    def together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Harmonize several tables, working out their spellings only once."""
+        names = (table.select(F.col("country").alias("_spelling")) for table in tables.values())
+        changes = Lookup(self._changes(reduce(DataFrame.union, names).distinct()))
+
+        def rewrite(rows: DataFrame) -> DataFrame:
+            spelled = rows.withColumnRenamed("country", "_spelling")
+            joined = changes.join(spelled, ["_spelling"], "left")
+            uniform = joined.withColumn("country", F.coalesce("_name", "_spelling"))
+            return uniform.select(rows.columns)
+
+        return {name: rewrite(table) for name, table in tables.items()}
+
+    def _changes(self, spellings: DataFrame) -> DataFrame:
+        """Each ``_spelling`` that has another uniform ``_name``."""
+        cleaned = spellings.withColumn("alias", F.col("_spelling"))
+        name = F.col("alias")
+        for number, rule in enumerate(self._rules.sort("rule_order").toLocalIterator(), 1):
             literal = rule.replacement.replace("\\", "\\\\").replace("$", "\\$")
             name = F.regexp_replace(name, rule.regex, literal)
-        return name
+            if number % _RULES_PER_PASS == 0:
+                cleaned, name = materialize(cleaned.withColumn("alias", name)), F.col("alias")
+        targets = self._aliases.groupBy("alias").agg(F.min("country").alias("country"))
+        aliased = lookup_join(cleaned.withColumn("alias", name), targets, ["alias"], "left")
+        uniform = aliased.select("_spelling", F.coalesce("country", "alias").alias("_name"))
+        return materialize(uniform.where(F.col("_name") != F.col("_spelling")))
 
 
 def exclude_names(rows: DataFrame, names: Sequence[str], column: str = "country") -> DataFrame:

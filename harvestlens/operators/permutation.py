@@ -1,52 +1,71 @@
 """A permutation test of a classifier that needs only the margins of its confusion matrix."""
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# NumPy draws exactly from urns below this size; beyond it the normal limit is as good.
-_EXACT_URN_LIMIT = 10**9
+from harvestlens.sources.folders import materialize
 
+_TESTS_PER_GROUP = 64
 
-def shuffle_p_value(
-    predicted: Column, actual: Column, correct: Column, seed: Column, shuffles: int = 2000
-) -> Column:
-    """Estimate how often shuffled true classes get at least ``correct`` rows right.
 
-    ``predicted`` and ``actual`` are arrays that count the rows of each class. A shuffle deals the
-    true classes out to the predictions without replacement, which is a chain of hypergeometric
-    draws. Its cost is thus the same for a hundred rows as for a billion. The standard error is
-    at most ``0.5 / sqrt(shuffles)``.
+def with_shuffle_p_value(tests: DataFrame, key: str, seed: int, shuffles: int = 2000) -> DataFrame:
+    """Add ``p_value``: how often shuffled true classes get at least ``correct`` rows right.
+
+    ``predicted`` and ``actual`` are arrays that count the rows of each class, and ``key`` is
+    unique. A shuffle deals the true classes out to the predictions without replacement, which is a
+    chain of hypergeometric draws. These are exact, and cost about the same for a hundred rows as
+    for a trillion. The standard error is at most ``0.5 / sqrt(shuffles)``.
     """
 
     # Defined in here so that they travel with the job, and executors need not import this package.
-    def draw(random: np.random.Generator, good: np.ndarray, bad: np.ndarray, taken: np.ndarray):
-        if max(good.max(), bad.max()) < _EXACT_URN_LIMIT:
-            return random.hypergeometric(good, bad, taken)
-        urn = np.maximum(good + bad, 2).astype(float)
-        variance = taken * (good / urn) * (bad / urn) * (urn - taken) / (urn - 1)
-        hits = np.rint(random.normal(taken * (good / urn), np.sqrt(variance))).astype(np.int64)
-        return np.clip(hits, np.maximum(taken - bad, 0), np.minimum(taken, good))
-
-    def estimate(quotas: np.ndarray, supply: np.ndarray, observed: int, key: int) -> float:
-        random = np.random.default_rng(int(key) % 2**64)
-        left = np.tile(supply[:, None], shuffles)
-        right = np.zeros(shuffles, dtype=np.int64)
+    def draw(random: np.random.Generator, good: np.ndarray, bad: np.ndarray, wanted: np.ndarray):
+        """How many good balls are among ``wanted`` from each urn.
+
+        Every ball tosses the same coin. If too few come up, they are all taken, and the others
+        toss for the rest. If too many do, only they stay in the urn. What is left to settle
+        shrinks to about its square root each time.
+        """
+        hits, urns = np.zeros_like(good), np.arange(len(good))
+        while (is_open := (good > 0) & (wanted > 0)).any():
+            urns, good, bad, wanted = (each[is_open] for each in (urns, good, bad, wanted))
+            good_up, bad_up = random.binomial([good, bad], wanted / (good + bad))
+            are_taken = good_up + bad_up <= wanted
+            hits[urns] += good_up * are_taken
+            wanted = wanted - (good_up + bad_up) * are_taken
+            good, bad = np.where(are_taken, [good - good_up, bad - bad_up], [good_up, bad_up])
+        return hits
+
+    def estimate(group: pa.Table) -> pa.Table:
+        group = group.sort_by(key)
+        random = np.random.default_rng([seed % 2**64, group["_group"][0].as_py()])
+        quotas, supplies = (
+            np.stack(group[side].to_numpy()).T.repeat(shuffles, axis=1)
+            for side in ("predicted", "actual")
+        )
+        # Only the classes that some prediction is still waiting for have to be told apart.
+        undealt, left, right = supplies.sum(axis=0), supplies * (quotas > 0), 0
         for prediction, quota in enumerate(quotas):
-            wanted = np.full(shuffles, quota)
-            for label in range(len(supply) if quota else 0):
-                dealt = draw(random, left[label], left[label + 1 :].sum(axis=0), wanted)
-                left[label] -= dealt
-                wanted -= dealt
-                if label == prediction:
-                    right += dealt
-        return float(np.mean(right >= observed))
-
-    @F.pandas_udf("double")
-    def p_values(
-        quotas: pd.Series, supplies: pd.Series, observed: pd.Series, keys: pd.Series
-    ) -> pd.Series:
-        return pd.Series(list(map(estimate, quotas, supplies, observed, keys)), dtype=float)
-
-    return p_values(predicted, actual, correct, seed)
+            others, wanted = undealt, quota
+            for label in range(prediction, len(left)):
+                others = others - left[label]
+                dealt = draw(random, left[label], others, wanted)
+                left[label], wanted = left[label] - dealt, wanted - dealt
+                right = right + dealt * (label == prediction)
+            undealt = undealt - quota
+        reached = right.reshape(-1, shuffles) >= group["correct"].to_numpy()[:, None]
+        return group.drop_columns("_group").append_column("p_value", pa.array(reached.mean(axis=1)))
+
+    tests = materialize(tests)
+    is_varied = F.size(F.array_remove("predicted", 0)) > 1
+    # No shuffle changes the score of a constant prediction.
+    constant = tests.where(~is_varied).withColumn("p_value", F.lit(1.0))
+    varied = tests.where(is_varied)
+
+    # A group goes by the keys alone, so its draws do not depend on how the rows were partitioned.
+    groups = varied.count() // _TESTS_PER_GROUP + 1
+    tasks = min(groups, int(tests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    grouped = varied.withColumn("_group", F.pmod(F.xxhash64(key), groups))
+    spread = grouped.repartition(tasks, "_group").groupBy("_group")
+    return constant.unionByName(spread.applyInArrow(estimate, constant.schema))

@@ -83,12 +83,15 @@ def read_harmonizer(spark: SparkSession, data_dir: str) -> Harmonizer:
     )
 
 
-def harmonized_panel(
-    spark: SparkSession, data_dir: str, source: str, harmonize: Harmonizer
-) -> DataFrame:
+def harmonized_panel(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The long table of one download, with uniform country spellings."""
     download = DOWNLOADS[source]
-    return download.to_long(harmonize(download.read(spark, data_dir)))
+    return download.to_long(read_harmonizer(spark, data_dir)(download.read(spark, data_dir)))
+
+
+def read_downloads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All three packed tables, by source."""
+    return side_by_side(spark, lambda source: DOWNLOADS[source].read(spark, data_dir), DOWNLOADS)
 
 
 def _reshape(spark: SparkSession, data_dir: str, output_dir: str | None, source: str) -> DataFrame:
@@ -137,10 +140,11 @@ def harmonize_panels(
     Names are harmonized first, so series whose spellings merge compete like any other repeats.
     Replaces the tables ``crops``, ``livestock`` and ``gdp``, and returns them appended.
     """
-    outputs, harmonize = Outputs(spark, output_dir), read_harmonizer(spark, data_dir)
+    outputs = Outputs(spark, output_dir)
+    uniform = read_harmonizer(spark, data_dir).together(read_downloads(spark, data_dir))
 
     def write(source: str) -> DataFrame:
-        panel = outputs.table(source).replace(harmonized_panel(spark, data_dir, source, harmonize))
+        panel = outputs.table(source).replace(DOWNLOADS[source].to_long(uniform[source]))
         item = F.col("item") if "item" in panel.columns else F.lit(None).cast("string")
         value = F.col(DOWNLOADS[source].value)
         return panel.select("country", "year", item.alias("item"), value.alias("value"))

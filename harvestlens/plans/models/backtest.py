@@ -17,9 +17,9 @@ from harvestlens.functions.features import (
 from harvestlens.functions.scores import dot
 from harvestlens.functions.statistics import sum_if
 from harvestlens.operators import naive_bayes
-from harvestlens.operators.holdout import fit_and_predict, split_counts, with_band
-from harvestlens.operators.permutation import shuffle_p_value
-from harvestlens.operators.skew import lookup_join
+from harvestlens.operators.holdout import CELL, fit_and_predict, split_counts, with_band
+from harvestlens.operators.permutation import with_shuffle_p_value
+from harvestlens.operators.skew import Lookup
 from harvestlens.operators.support import is_eligible
 from harvestlens.plans.panels.transactions import training_transactions
 from harvestlens.settings import DEFAULTS, INCOME_CLASSES, StudySettings
@@ -34,6 +34,8 @@ COMPARED_FEATURES = {
     "crossed": CHANGE_BY_RAIN,
 }
 
+_CUT_OFF = "last_training_year"
+
 
 def in_training_years(settings: StudySettings) -> Column:
     """Whether a row's year is one that backtests learn from."""
@@ -56,12 +58,32 @@ def model_table(counts: DataFrame, weight: str, smoothing: float) -> DataFrame:
     return naive_bayes.to_feature_rows(model, ["item"], FEATURE_NAMES)
 
 
+def with_cut_off(models: DataFrame, settings: StudySettings) -> DataFrame:
+    """Note in a model table's schema, which is saved with it, up to which year it has learned."""
+    return models.withMetadata("class_rows", {_CUT_OFF: settings.last_training_year})
+
+
 def fit_models(transactions: DataFrame, settings: StudySettings) -> DataFrame:
     """The model table of the eligible items, fitted on the training years."""
-    return model_table(_eligible_counts(transactions, settings), "train_rows", settings.smoothing)
+    return _fit_counts(_eligible_counts(transactions, settings), settings)
+
+
+def _fit_counts(counts: DataFrame, settings: StudySettings) -> DataFrame:
+    return with_cut_off(model_table(counts, "train_rows", settings.smoothing), settings)
 
 
-def decision_table(models: DataFrame) -> DataFrame:
+def load_models(saved: Table, settings: StudySettings) -> DataFrame:
+    """The saved models. Those of another cut-off are refused, lest they be tested on seen rows."""
+    models = saved.read()
+    cut_off = models.schema["class_rows"].metadata.get(_CUT_OFF, "an unknown year")
+    if cut_off != settings.last_training_year:
+        raise ValueError(
+            f"{saved.path} was fitted up to {cut_off}, not up to {settings.last_training_year}"
+        )
+    return models
+
+
+def decision_table(models: DataFrame) -> Lookup:
     """What each saved model answers to each of the eight pairs of ``change`` and ``band``.
 
     Scoring a row is then a lookup, and no arithmetic is done per transaction.
@@ -76,25 +98,55 @@ def decision_table(models: DataFrame) -> DataFrame:
         naive_bayes.from_feature_rows(models, ["item"], FEATURE_NAMES),
         ["item"],
     )
-    return materialize(decisions.drop("features"))
+    return Lookup(materialize(decisions.drop("features")))
 
 
-def score_later_years(
-    transactions: DataFrame, decisions: DataFrame, settings: StudySettings
-) -> DataFrame:
-    """The transactions after the training years that have a model, each with its prediction."""
-    later = with_band(transactions.where(~in_training_years(settings)))
-    return lookup_join(later, decisions, ["item", "change", "band"]).select(
+def later_years(transactions: DataFrame, settings: StudySettings) -> DataFrame:
+    """The transactions after the training years, with their rainfall band."""
+    return with_band(transactions.where(~in_training_years(settings)))
+
+
+def score(rows: DataFrame, decisions: Lookup) -> DataFrame:
+    """The rows that have a model, each with its prediction."""
+    return decisions.join(rows, ["item", "change", "band"]).select(
         "country", "year", "item", "change", "class", "prediction", "probability"
     )
 
 
+def _counts_and_later_rows(
+    transactions: DataFrame, settings: StudySettings
+) -> tuple[DataFrame, DataFrame]:
+    """What fitting and scoring need, from one pass that saves no row of the training years.
+
+    Those rows lose their country and year, and so fall together into the counts.
+    """
+    harvest = F.when(~in_training_years(settings), F.struct("country", "year"))
+    kinds = [["item", "country"], ["item", "later", *CELL]]
+    saved = materialize(
+        with_band(transactions.where(F.col("item").isNotNull()))
+        .withColumn("later", harvest)
+        .groupingSets(kinds, "item", "country", "later", *CELL)
+        .agg((F.grouping("country") == 0).alias("is_producer"), F.count("*").alias("rows"))
+    )
+    is_producer, is_later = F.col("is_producer"), F.col("later").isNotNull()
+    cell = F.struct(*CELL, F.col("rows").alias("train_rows"))
+    items = saved.where(~is_later).groupBy("item").agg(
+        F.sum(F.when(is_producer, F.col("rows"))).alias("transactions"),
+        F.count_if(is_producer).alias("countries"),
+        F.collect_list(F.when(~is_producer, cell)).alias("cells"),
+    )
+    counts = items.where(is_eligible(settings)).select("item", F.inline("cells"))
+    return counts, saved.where(is_later).select("later.*", "item", *CELL)
+
+
 def backtest(transactions: DataFrame, models: Table, settings: StudySettings) -> DataFrame:
     """Score the later years with the saved models, which are fitted first if there are none."""
-    if models.location() is None:
-        transactions = materialize(transactions)
-        models.replace(fit_models(transactions, settings))
-    return score_later_years(transactions, decision_table(models.read()), settings)
+    if models.location():
+        later = later_years(transactions, settings)
+    else:
+        counts, later = _counts_and_later_rows(transactions, settings)
+        models.replace(_fit_counts(counts, settings))
+    return score(later, decision_table(load_models(models, settings)))
 
 
 @job
@@ -123,7 +175,7 @@ def naive_bayes_predict(
     """Score the years after the training period with the saved per-commodity models.
 
     Loads the table ``models`` from ``output_dir``, fitting it first if it is not there, and
-    replaces the table ``predictions``.
+    replaces the table ``predictions``. Models of another ``last_training_year`` are refused.
     """
     outputs = Outputs(spark, output_dir)
     transactions = training_transactions(spark, data_dir, settings)
@@ -225,11 +277,10 @@ def accuracy_permutation_test(
         )
     )
     predicted, actual = F.col("predicted"), F.col("actual")
-    seed = F.xxhash64(F.lit(settings.seed), "item")
-    return items.select(
+    return with_shuffle_p_value(items, "item", settings.seed).select(
         "item",
         "test_rows",
         "correct",
         (dot(predicted.cast("array<double>"), actual) / rows).alias("expected_correct"),
-        shuffle_p_value(predicted, actual, F.col("correct"), seed).alias("p_value"),
+        "p_value",
     )

@@ -1,7 +1,7 @@
 """Reports on the saved results of the main analysis.
 
 Each job reads the results in ``output_dir``. If there are none yet, it runs ``indicator_goods``
-first.
+first. Results whose write did not finish are refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +27,13 @@ def _saved_results(
     outputs = Outputs(spark, output_dir)
     folder = outputs.path(RESULTS_FOLDER)
     folder = CsvTable(spark, folder).location() or folder
-    if folders.matching(spark, f"{folder}/*.csv"):
-        return read_results(spark, folder)
-    return indicator_goods(spark, data_dir, outputs.folder, settings, show=False)
+    if not folders.exists(spark, folder):
+        return indicator_goods(spark, data_dir, outputs.folder, settings, show=False)
+    names = folders.entries(spark, folder)
+    is_by_spark = not names or any(name.startswith(("part-", "_temporary")) for name in names)
+    if is_by_spark and "_SUCCESS" not in names:
+        raise ValueError(f"{folder} is only half written; remove it and run the analysis again")
+    return read_results(spark, folder)
 
 
 @job

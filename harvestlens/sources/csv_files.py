@@ -15,6 +15,8 @@ _DIALECT = {
 # A file whose values may span lines is read by one task, so no written file may grow large.
 _ROWS_PER_FILE = 2_000_000
 
+_QUOTED_VALUE = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+
 
 def csv_writer(frame: DataFrame, null_token: str = "") -> DataFrameWriter:
     """A writer of CSV files that each have their own header and no index column."""
@@ -28,6 +30,12 @@ def write_csv(frame: DataFrame, path: str, null_token: str = "") -> None:
     csv_writer(frame, null_token).save(path, mode="errorifexists")
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Check in parallel whether any line of some CSV files opens a value that it does not close."""
+    quoting = spark.read.text(path).where(F.col("value").contains('"'))
+    return not quoting.where(F.regexp_replace("value", _QUOTED_VALUE, "").rlike('(^|,)"')).isEmpty()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -43,8 +51,8 @@ def read_csv(
         schema: Names and types of the columns, by position. Without it, the header names them.
         infer_types: Without a schema, guess the types in an extra pass instead of reading text.
         null_token: Text that stands for null. An empty value always does.
-        multiline: Allow line breaks in quoted values. Turn this off to have one very large file
-            read by many tasks.
+        multiline: Allow line breaks in quoted values. A file is then read by one task, so for
+            files of unknown size pass what ``has_quoted_line_breaks`` finds.
     """
     reader = spark.read.options(
         **_DIALECT,

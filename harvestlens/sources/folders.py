@@ -2,14 +2,29 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[list | None] = ContextVar("short_lived_scratch", default=None)
+
+
+class DataFile(NamedTuple):
+    """A file, with what tells it from another that had the same path."""
+
+    path: str
+    size: int
+    modified: int
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,22 +34,113 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, as listings give it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder."""
+    file_system, location = _resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def first_data_file(spark: SparkSession, path: str) -> DataFile | None:
+    """The file at ``path``, or one below it that Spark would read. None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    for status in file_system.listStatus(location):
+        found = status.getPath()
+        if found.getName().startswith(("_", ".")):
+            continue
+        if status.isFile():
+            return DataFile(found.toString(), status.getLen(), status.getModificationTime())
+        if deeper := first_data_file(spark, found.toString()):
+            return deeper
+    return None
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The column names in a Parquet file's footer. Unlike inferring a schema, this runs no job."""
+    _, location = _resolve(spark, file)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    reader = parquet.ParquetFileReader.open(source)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, draft)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if not file_system.exists(new.getParent()):
+        file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller itself has made in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="harvestlens-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="harvestlens-")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -43,15 +149,39 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    if (made := _SHORT_LIVED.get()) is not None:
+        made.append(path)
     return path
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends."""
+    made: list[str] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for path in made:
+            remove_own(spark, path)
+
+
+def materialize(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute a frame once, into scratch space, for plans that read it several times.
 
     The copy outlives any executor, ends the lineage, and can be read a column at a time.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
+    frame.write.options(**parquet_options).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch space that it took to get there."""
+    path = f"{scratch_folder(spark)}/rows"
+    with short_lived_scratch(spark):
+        frame = build()
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

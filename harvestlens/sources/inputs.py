@@ -5,42 +5,60 @@ files or the output of another job. It may also be ``crops.batches``, which a lo
 ``crops.upserts``, which a stream keeps. Pages may come as a folder ``weather_pages.json``.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.functions.cells import MISSING_TOKEN
 from harvestlens.sources import folders, schemas
-from harvestlens.sources.csv_files import read_csv
+from harvestlens.sources.csv_files import has_quoted_line_breaks, read_csv
 from harvestlens.sources.outputs import BatchTable, Table
 from harvestlens.sources.pages import read_page_files
 from harvestlens.sources.upserts import read_upserts
 
-CSV_MULTILINE = "spark.harvestlens.csvMultiline"
-
 _FORMATS = ("parquet", "csv", "json", "batches", "upserts")
 
 
+def _stored_forms(spark: SparkSession, data_dir: str, name: str) -> Iterator[tuple[str, str]]:
+    for kind in _FORMATS:
+        path = f"{data_dir}/{name}.{kind}"
+        if location := path if folders.exists(spark, path) else Table(spark, path).location():
+            yield kind, location
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds a table of that name."""
-    return any(folders.exists(spark, f"{data_dir}/{name}.{kind}") for kind in _FORMATS)
+    return any(_stored_forms(spark, data_dir, name))
 
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """The format of a table and the path of its current rows."""
-    for kind in _FORMATS:
-        path = f"{data_dir}/{name}.{kind}"
-        if folders.exists(spark, path):
-            output = Table(spark, path)
-            return kind, output.required_location() if output.attempts() else path
+    for found in _stored_forms(spark, data_dir, name):
+        return found
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
 
 
+def require_columns(spark: SparkSession, path: str, names: Sequence[str]) -> None:
+    """Fail if a Parquet table lacks a column, which a declared schema would read as all null.
+
+    As in Spark's own schema inference, one file speaks for the table.
+    """
+    if file := folders.first_data_file(spark, path):
+        partitions = [part.partition("=")[0] for part in file.path.split("/") if "=" in part]
+        stored = {name.lower() for name in folders.parquet_columns(spark, file.path) + partitions}
+        if missing := [name for name in names if name not in stored]:
+            raise ValueError(f"{path} lacks the columns {missing}")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema. CSV columns are found by name, in any case or order."""
     schema = schemas.TABLES[name]
     kind, path = locate(spark, data_dir, name)
     if kind == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        require_columns(spark, path, schema.names)
+        rows = spark.read.schema(schema).parquet(path)
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
     if kind == "json":
         return read_page_files(spark, path).select(*schema.names)
     if kind == "batches":
@@ -70,5 +88,5 @@ def spread_out(scan: DataFrame, key: str) -> DataFrame:
 
 
 def _read_text_cells(spark: SparkSession, path: str, null_token: str = "") -> DataFrame:
-    multiline = spark.conf.get(CSV_MULTILINE, "true").lower() == "true"
+    multiline = has_quoted_line_breaks(spark, path)
     return read_csv(spark, path, null_token=null_token, multiline=multiline)

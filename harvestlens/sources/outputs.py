@@ -1,11 +1,13 @@
-"""Written tables that a stopped job never leaves half changed.
+"""Written tables that lie at a fixed path, and that a stopped job never leaves half changed.
 
-Nothing here overwrites or deletes. Each write goes to a new folder ``v000001``, ``v000002``, ...
-and counts only once Spark has put its ``_SUCCESS`` marker there. Readers take the newest marked
-folder, so they see the old rows or the new ones, on object stores as well.
+A table is a plain folder of Parquet or CSV files, which any tool can open. New rows are written
+under ``_versions`` beside it, and take the old ones' place by two renames. Rows that the same run
+of the application wrote are then deleted. Those of an earlier run are never deleted: they are kept
+in ``_versions``, under a name with ``superseded`` in it.
 """
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,8 +16,12 @@ from pyspark.sql.types import StructType
 from harvestlens.sources import folders
 from harvestlens.sources.csv_files import csv_writer, read_csv
 
-_VERSION = "v" + "[0-9]" * 6
-_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The file that marks a finished write. It has a line with the write's id, then one per entry.
+MANIFEST = "_manifest"
+VERSIONS = "_versions"
+
+# What this run has written, by id of the write. No other entry of a table is ever deleted.
+_WRITTEN: dict[str, set[str]] = {}
 
 
 class Table:
@@ -25,35 +31,56 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._aside = f"{dirname(path)}/{VERSIONS}/{basename(path)}"
+        self._previous = f"{self._aside}.previous"
 
     def location(self) -> str | None:
-        """The folder with the current rows, or None if no write has finished yet."""
-        markers = folders.matching(self.spark, f"{self.path}/{_VERSION}/_SUCCESS")
-        return dirname(markers[-1]) if markers else None
+        """The folder with the current rows, or None if no write has finished yet.
 
-    def attempts(self) -> list[str]:
-        """The folder of every write so far, finished or not, oldest first."""
-        return folders.matching(self.spark, f"{self.path}/{_VERSION}")
+        That is ``path``, unless a job was stopped just between the two renames.
+        """
+        places = (self.path, self._previous)
+        return next((at for at in places if folders.exists(self.spark, f"{at}/{MANIFEST}")), None)
 
-    def required_location(self) -> str:
-        """The folder with the current rows. It is an error if no write has finished yet."""
+    def read(self) -> DataFrame:
+        """The current rows. The frame is valid until the table is replaced."""
         location = self.location()
         if location is None:
             raise FileNotFoundError(f"{self.path} holds no finished table")
-        return location
+        return self._load(location)
 
-    def read(self) -> DataFrame:
-        """The current rows. The frame stays valid when the table is replaced later."""
-        return self._load(self.required_location())
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
+        """Make ``rows`` the table's only rows, and name the entries written.
+
+        Raises:
+            FileExistsError: If the path holds something else than a table of this library.
+        """
+        spark, is_there = self.spark, folders.exists(self.spark, self.path)
+        if is_there and self.location() != self.path:
+            raise FileExistsError(f"{self.path} is not the output of a job, and is not replaced")
+        write_id = uuid.uuid4().hex
+        draft = f"{self._aside}.unfinished-{write_id}"
+        try:
+            self._writer(rows).save(draft, mode="errorifexists", partitionBy=list(partition_by))
+        except Exception:
+            folders.remove_own(spark, draft)
+            raise
+        names = folders.entries(spark, draft)
+        folders.write_note(spark, f"{draft}/{MANIFEST}", "\n".join([write_id, *names]))
+        _WRITTEN[write_id] = {MANIFEST, *names}
+
+        if is_there:
+            self._retire_previous()
+            folders.move(spark, self.path, self._previous)
+        folders.move(spark, draft, self.path)
+        self._retire_previous()
+        return names
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only rows, and return them as written."""
-        attempts = self.attempts()
-        number = int(basename(attempts[-1])[1:]) + 1 if attempts else 1
-        location = f"{self.path}/v{number:06d}"
-        self._writer(rows).option(_WRITE_MARKER, True).save(location, mode="errorifexists")
+        self.write(rows)
         self.schema = rows.schema
-        return self._load(location)
+        return self._load(self.path)
 
     def read_or(self, fallback: DataFrame) -> DataFrame:
         """The current rows, or ``fallback`` if no write has finished yet."""
@@ -63,6 +90,36 @@ class Table:
         """The rows of an earlier finished write; without one, build and write them now."""
         return self.read() if self.location() else self.replace(build())
 
+    def retire(self, partition: str | None = None) -> None:
+        """Take the table, or one partition folder of it, out of use."""
+        write_id, *_ = self._manifest(self.path)
+        if partition:
+            self._discard(f"{self.path}/{partition}", {partition}, write_id)
+        else:
+            self._discard(self.path, set(folders.entries(self.spark, self.path)), write_id)
+            _WRITTEN.pop(write_id, None)
+
+    def _retire_previous(self) -> None:
+        """Finish a replacement. Files that someone else put into the table keep their path."""
+        if not folders.exists(self.spark, self._previous):
+            return
+        write_id, *listed = self._manifest(self._previous)
+        own = {MANIFEST, *listed}
+        if listed:
+            for name in set(folders.entries(self.spark, self._previous)) - own:
+                folders.move(self.spark, f"{self._previous}/{name}", f"{self.path}/{name}")
+        self._discard(self._previous, own, write_id)
+        _WRITTEN.pop(write_id, None)
+
+    def _discard(self, folder: str, names: set[str], write_id: str) -> None:
+        if write_id in _WRITTEN and names <= _WRITTEN[write_id]:
+            folders.remove_own(self.spark, folder)
+        else:
+            folders.move(self.spark, folder, f"{self._aside}.superseded-{uuid.uuid4().hex}")
+
+    def _manifest(self, folder: str) -> list[str]:
+        return (folders.read_note(self.spark, f"{folder}/{MANIFEST}") or "").split("\n")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
@@ -80,12 +137,6 @@ class CsvTable(Table):
         return read_csv(self.spark, location, self.schema)
 
 
-def finished_batches(spark: SparkSession, path: str) -> dict[str, str]:
-    """The folder of every finished batch of a ``BatchTable``, by batch name in ascending order."""
-    markers = folders.matching(spark, f"{path}/*/{_VERSION}/_SUCCESS")
-    return {basename(dirname(folder)): folder for folder in map(dirname, markers)}
-
-
 class BatchTable:
     """A Parquet table that grows by named batches, each of which is added once or not at all."""
 
@@ -95,12 +146,9 @@ class BatchTable:
         self.schema = schema
 
     def batches(self) -> dict[str, str]:
-        """The folder of every finished batch, by name."""
-        return finished_batches(self.spark, self.path)
-
-    def has(self, name: str) -> bool:
-        """Whether the batch of that name is finished."""
-        return Table(self.spark, f"{self.path}/{name}").location() is not None
+        """The folder of every finished batch, by name in ascending order."""
+        manifests = folders.matching(self.spark, f"{self.path}/*/{MANIFEST}")
+        return {basename(folder): folder for folder in map(dirname, manifests)}
 
     def append(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and add a batch unless it is there, and return it. Columns go by name."""
@@ -129,6 +177,17 @@ class Outputs:
             raise FileExistsError(f"{self.path(name)} already exists")
         return self.path(name)
 
+    def claim(self, name: str, run: str) -> None:
+        """Note what a resumable job works from, and refuse to go on from anything else."""
+        noted = folders.read_note(self.spark, self.path(name))
+        if noted is None:
+            folders.write_note(self.spark, self.path(name), run)
+        elif noted != run:
+            raise ValueError(
+                f"{self.folder} holds the work of another run, so use a new output folder. "
+                f"It was begun with {noted}, and this run has {run}"
+            )
+
     def table(self, name: str) -> Table:
         """The Parquet table of that name. A later job can take this folder as its input."""
         return Table(self.spark, self.path(f"{name}.parquet"))
@@ -144,5 +203,5 @@ class Outputs:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a typed table and its CSV export, and return the table's rows."""
         written = self.table(name).replace(rows)
-        self.csv(name).replace(written)
+        self.csv(name).write(written)
         return written

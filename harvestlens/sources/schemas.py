@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -78,6 +79,9 @@ PREDICTIONS = _schema(_HARVEST | {"class": INT, "prediction": INT, "probability"
 SCORING_MONITOR = _schema(
     {"item": TEXT, "year": INT, "scored": LONG, "correct": LONG, "accuracy": DOUBLE}
 )
+FEED_MONITOR = _schema(
+    {"day": DateType(), "code": TEXT, "readings": LONG, "missing_values": LONG, "repeats": LONG}
+)
 SUPPORT_MONITOR = _schema(
     {"item": TEXT, "countries": LONG, "country_years": LONG, "ready": BooleanType()}
 )

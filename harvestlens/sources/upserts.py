@@ -1,15 +1,25 @@
-"""A keyed table that is updated at the cost of the rows that change."""
+"""A keyed table that is updated, and looked into, at the cost of the buckets that are touched.
 
-from collections.abc import Sequence
+Rows are dealt into hash buckets. A batch writes ``batch-N/bucket=K`` for each bucket that it
+changes. A bucket with too many such parts is merged into ``batch-N.merged/bucket=K``, and the parts
+are retired.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from harvestlens.sources.outputs import BatchTable, Outputs, finished_batches
+from harvestlens.sources import folders
+from harvestlens.sources.outputs import Outputs, Table
 
-# The column with a row's batch number. Its metadata names the table's key for other readers.
+# The column with a row's batch number. Its metadata has the table's key and number of buckets.
 _BATCH = "_batch"
+_SCHEMA_NOTE = "_schema"
+_BUCKET, _MERGED = "bucket", ".merged"
 
 
 def batch_name(batch_id: int) -> str:
@@ -19,26 +29,17 @@ def batch_name(batch_id: int) -> str:
 
 def read_upserts(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of an ``UpsertTable`` that some other job maintains."""
-    return _latest_rows(spark, path, None).drop(_BATCH)
-
-
-def _latest_rows(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    merged_at, copy = max(finished_batches(spark, f"{path}/merged").items(), default=("", None))
-    changes = finished_batches(spark, f"{path}/changes")
-    parts = [copy] if copy else []
-    parts += [folder for name, folder in changes.items() if name > merged_at]
-    rows = spark.read.load(parts, format="parquet", schema=schema)
-    if len(parts) <= 1:
-        return rows
-    versions = Window.partitionBy(*rows.schema[_BATCH].metadata["keys"]).orderBy(F.desc(_BATCH))
-    return rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1").drop("_age")
+    return _latest_rows(spark, path, _stored_schema(spark, path), _list_parts(spark, path))
 
 
 class UpsertTable:
     """Each batch appends its changed rows, and readers take the latest row of each key.
 
-    Every ``merge_every`` batches, the changes are folded into a full copy, so a reader never meets
-    more versions of a key than that.
+    The table has as many buckets as the session had shuffle partitions when it was started.
+
+    Args:
+        bucket_by: The part of the key by which rows will be looked up; by default all of it.
+        max_parts: A bucket is merged when it has this many parts.
     """
 
     def __init__(
@@ -47,27 +48,100 @@ class UpsertTable:
         name: str,
         schema: StructType,
         keys: Sequence[str],
-        merge_every: int = 32,
+        bucket_by: Sequence[str] = (),
+        max_parts: int = 16,
     ):
         self._spark, self._path = outputs.spark, outputs.path(f"{name}.upserts")
-        self._stamp = StructField(_BATCH, LongType(), metadata={"keys": list(keys)})
-        self._schema = StructType([*schema, self._stamp])
-        self._changes = BatchTable(self._spark, f"{self._path}/changes", self._schema)
-        self._copies = BatchTable(self._spark, f"{self._path}/merged", self._schema)
-        self._merge_every = merge_every
+        self._bucket_by, self._max_parts = bucket_by or keys, max_parts
+        if not folders.exists(self._spark, f"{self._path}/{_SCHEMA_NOTE}"):
+            buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            stamp = StructField(_BATCH, LongType(), metadata={"keys": [*keys], "buckets": buckets})
+            layout = StructType([*schema, stamp]).json()
+            folders.write_note(self._spark, f"{self._path}/{_SCHEMA_NOTE}", layout)
+        self._schema = _stored_schema(self._spark, self._path)
+        self._parts = _list_parts(self._spark, self._path)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Apply a batch with at most one row per key, unless that is done, and return its rows."""
         name = batch_name(batch_id)
-        if self._changes.has(name):
+        if self._part(name).location():
             # A stream commits the state of a repeated batch only if its rows are computed again.
             rows.write.format("noop").mode("append").save()
-        stamp = F.lit(batch_id).cast("bigint").alias(_BATCH, metadata=self._stamp.metadata)
-        changed = self._changes.append(name, lambda: rows.select("*", stamp))
-        if (batch_id + 1) % self._merge_every == 0:
-            self._copies.append(name, lambda: _latest_rows(self._spark, self._path, self._schema))
-        return changed.drop(_BATCH)
+        else:
+            # Only the last batch can be repeated, so those before this one are free to be merged.
+            self._merge_full_buckets(batch_name(batch_id - 1) + _MERGED)
+            self._write(name, rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        written = {bucket: [name] for bucket, parts in self._parts.items() if name in parts}
+        return _latest_rows(self._spark, self._path, self._schema, written)
 
     def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        return _latest_rows(self._spark, self._path, self._schema).drop(_BATCH)
+        """The table as of the last finished batch. The frame is valid until the next batch."""
+        return self._read(self._parts)
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of just those buckets into which the ``wanted`` rows would fall."""
+        numbers = wanted.select(self._bucket()).distinct().collect()
+        return self._read(f"{_BUCKET}={number}" for (number,) in numbers)
+
+    def _read(self, buckets: Iterable[str]) -> DataFrame:
+        parts = {bucket: self._parts.get(bucket, []) for bucket in buckets}
+        return _latest_rows(self._spark, self._path, self._schema, parts)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._bucket_by), self._schema[_BATCH].metadata["buckets"])
+
+    def _part(self, name: str) -> Table:
+        return Table(self._spark, f"{self._path}/{name}")
+
+    def _write(self, name: str, rows: DataFrame) -> None:
+        dealt = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        entries = self._part(name).write(dealt, partition_by=[_BUCKET])
+        buckets = [entry for entry in entries if entry.startswith(_BUCKET)]
+        for bucket in buckets:
+            self._parts[bucket].append(name)
+        if not buckets:
+            self._part(name).retire()
+
+    def _merge_full_buckets(self, name: str) -> None:
+        full = [key for key, parts in self._parts.items() if len(_live(parts)) >= self._max_parts]
+        if full and not self._part(name).location():
+            # Any later batch has a greater number than this.
+            self._write(name, self._read(full).withColumn(_BATCH, F.lit(-1).cast("bigint")))
+        live = {bucket: _live(parts) for bucket, parts in self._parts.items()}
+        in_use = {part for parts in live.values() for part in parts}
+        spent = [(part, key) for key in live for part in self._parts[key] if part not in live[key]]
+        for part in {part for part, _ in spent} - in_use:
+            self._part(part).retire()
+        for part, bucket in spent:
+            if part in in_use:
+                self._part(part).retire(bucket)
+        self._parts.update(live)
+
+
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    return StructType.fromJson(json.loads(folders.read_note(spark, f"{path}/{_SCHEMA_NOTE}")))
+
+
+def _list_parts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """For each bucket's folder name, the batch folders that have it, oldest first."""
+    found, parts = folders.matching(spark, f"{path}/batch-*/{_BUCKET}=*"), defaultdict(list)
+    for name, bucket in sorted(folder.split("/")[-2:] for folder in found):
+        parts[bucket].append(name)
+    return parts
+
+
+def _live(parts: list[str]) -> list[str]:
+    """A bucket's parts from its last merge on."""
+    return parts[max((at for at, name in enumerate(parts) if name.endswith(_MERGED)), default=0) :]
+
+
+def _latest_rows(
+    spark: SparkSession, path: str, schema: StructType, parts: dict[str, list[str]]
+) -> DataFrame:
+    live = {bucket: _live(names) for bucket, names in parts.items()}
+    paths = [f"{path}/{name}/{bucket}" for bucket, names in live.items() for name in names]
+    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    if any(len(names) > 1 for names in live.values()):
+        versions = Window.partitionBy(*schema[_BATCH].metadata["keys"]).orderBy(F.desc(_BATCH))
+        rows = rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1")
+    return rows.drop(_BATCH, "_age")

@@ -1,6 +1,7 @@
 """Jobs that keep a table current while files land in the data folder.
 
 Every job keeps its progress in ``output_dir``. Started again on the same folder, it reads only
-the files that are new, and a batch that was interrupted is applied exactly once. None uses a
-watermark: a figure for any year may be corrected at any time, so no row is ever too late.
+the files that are new, and a batch that was interrupted is applied exactly once. If an input was
+replaced in the meantime, or the settings differ, it refuses to go on. None uses a watermark: a
+figure for any year may come at any time, so no row is ever too late.
 """

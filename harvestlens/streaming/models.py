@@ -4,37 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
+from harvestlens.operators.assemble import Panels, assemble
 from harvestlens.operators.holdout import CELL, with_band
 from harvestlens.operators.skew import lookup_join
 from harvestlens.plans.models.backtest import (
     decision_table,
     fit_models,
+    later_years,
+    load_models,
     model_table,
-    score_later_years,
+    score,
 )
-from harvestlens.plans.panels.transactions import training_transactions
 from harvestlens.settings import DEFAULTS, StudySettings
 from harvestlens.sources import schemas
 from harvestlens.sources.inputs import has_table, read_table
-from harvestlens.sources.outputs import Outputs
 from harvestlens.sources.upserts import UpsertTable, batch_name
-from harvestlens.streaming.runner import CATCH_UP, StreamOptions, read_arriving, run_batches
+from harvestlens.streaming.runner import CATCH_UP, StreamOptions, StreamRun
 
 _TRANSACTIONS = "training_transactions"
 
 
-def _transactions_folder(data_dir: str, outputs: Outputs, settings: StudySettings) -> str:
+def _transactions_folder(run: StreamRun, data_dir: str, settings: StudySettings) -> str:
     """Where training rows land: in the data folder if it has such a table.
 
     Otherwise they are assembled from its long tables, and saved in the output folder once.
     """
-    spark = outputs.spark
-    if has_table(spark, data_dir, _TRANSACTIONS):
+    run.depends_on("settings", settings)
+    if has_table(run.outputs.spark, data_dir, _TRANSACTIONS):
         return data_dir
-    outputs.table(_TRANSACTIONS).read_or_build(
-        lambda: training_transactions(spark, data_dir, settings)
-    )
-    return outputs.folder
+    panels = Panels(*(run.fixed(data_dir, name) for name in Panels._fields))
+    run.outputs.table(_TRANSACTIONS).read_or_build(lambda: assemble(panels, settings))
+    return run.outputs.folder
 
 
 @job
@@ -50,19 +50,19 @@ def stream_model_update(
     The state is forty counts per item at most. Maintains the table ``live_models``, which has the
     columns of ``naive_bayes_fit`` but covers all items and years.
     """
-    outputs = Outputs(spark, output_dir)
-    folder = _transactions_folder(data_dir, outputs, settings)
-    arriving = read_arriving(spark, folder, _TRANSACTIONS, options)
+    run = StreamRun(spark, output_dir, "live_models", options)
+    arriving = run.arriving(_transactions_folder(run, data_dir, settings), _TRANSACTIONS)
     counts = with_band(arriving.where(F.col("item").isNotNull())).groupBy("item", *CELL).count()
-    cells = UpsertTable(outputs, "model_counts", counts.schema, ["item", *CELL])
-    models = UpsertTable(outputs, "live_models", schemas.MODELS, ["item", "class", "feature"])
+    cells = UpsertTable(run.outputs, "model_counts", counts.schema, ["item", *CELL], ["item"])
+    key = ["item", "class", "feature"]
+    models = UpsertTable(run.outputs, "live_models", schemas.MODELS, key, ["item"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         items = cells.upsert(batch, batch_id).select("item").distinct()
-        their_counts = lookup_join(cells.read(), items, ["item"], "left_semi")
+        their_counts = lookup_join(cells.read_around(items), items, ["item"], "left_semi")
         models.upsert(model_table(their_counts, "count", settings.smoothing), batch_id)
 
-    run_batches(counts, outputs, "live_models", apply, options)
+    run.each_batch(counts, apply)
     return models.read()
 
 
@@ -79,25 +79,24 @@ def stream_income_scoring(
     Loads the table ``models`` from ``output_dir``, fitting it first if it is not there. Appends
     each prediction to the table ``scored_rows`` once, and maintains ``scoring_monitor``.
     """
-    outputs = Outputs(spark, output_dir)
-    folder = _transactions_folder(data_dir, outputs, settings)
-    models = outputs.table("models").read_or_build(
-        lambda: fit_models(read_table(spark, folder, _TRANSACTIONS), settings)
-    )
-    decisions = decision_table(models)
-    key = ["item", "year"]
-    predictions = outputs.batches("scored_rows", schemas.PREDICTIONS)
-    monitor = UpsertTable(outputs, "scoring_monitor", schemas.SCORING_MONITOR, key)
+    run, key = StreamRun(spark, output_dir, "scoring_monitor", options), ["item", "year"]
+    folder, models = _transactions_folder(run, data_dir, settings), run.outputs.table("models")
+    if models.location() is None:
+        models.replace(fit_models(read_table(spark, folder, _TRANSACTIONS), settings))
+    decisions = decision_table(load_models(models, settings))
+    run.depends_on_files("models", models.location())
+    predictions = run.outputs.batches("scored_rows", schemas.PREDICTIONS)
+    monitor = UpsertTable(run.outputs, "scoring_monitor", schemas.SCORING_MONITOR, key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         scored = predictions.append(
-            batch_name(batch_id), lambda: score_later_years(batch, decisions, settings)
+            batch_name(batch_id), lambda: score(later_years(batch, settings), decisions)
         )
         added = scored.groupBy(*key).agg(
             F.count("*").alias("scored"),
             F.count_if(F.col("prediction") == F.col("class")).alias("correct"),
         )
-        earlier = monitor.read().join(added, key, "left_semi").drop("accuracy")
+        earlier = monitor.read_around(scored).join(added, key, "left_semi").drop("accuracy")
         totals = (
             earlier.unionByName(added)
             .groupBy(*key)
@@ -105,6 +104,5 @@ def stream_income_scoring(
         )
         monitor.upsert(totals.withColumn("accuracy", F.col("correct") / F.col("scored")), batch_id)
 
-    arriving = read_arriving(spark, folder, _TRANSACTIONS, options)
-    run_batches(arriving, outputs, "scoring_monitor", apply, options)
+    run.each_batch(run.arriving(folder, _TRANSACTIONS), apply)
     return monitor.read()

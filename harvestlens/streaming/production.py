@@ -2,28 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from harvestlens.catalog import job
 from harvestlens.functions.features import change_flag
 from harvestlens.operators.assemble import COUNTRY_YEAR, studied_gdp, studied_production
-from harvestlens.operators.reshape import stack
-from harvestlens.operators.skew import lookup_join
+from harvestlens.operators.reshape import stack, year_columns
+from harvestlens.operators.skew import Lookup, lookup_join
 from harvestlens.operators.support import is_eligible
-from harvestlens.plans.downloads.reshape import DOWNLOADS
+from harvestlens.plans.downloads.reshape import DOWNLOADS, Download
 from harvestlens.plans.panels.production import SERIES
 from harvestlens.settings import DEFAULTS, PRODUCTION_SOURCES, StudySettings
 from harvestlens.sources import schemas
-from harvestlens.sources.folders import materialize
-from harvestlens.sources.inputs import read_table
-from harvestlens.sources.outputs import Outputs
+from harvestlens.sources.folders import first_data_file, materialize
+from harvestlens.sources.inputs import locate, read_as_stored, require_columns
 from harvestlens.sources.upserts import UpsertTable
-from harvestlens.streaming.runner import (
-    CATCH_UP,
-    StreamOptions,
-    maintain,
-    read_arriving,
-    run_batches,
-)
+from harvestlens.streaming.histories import histories, with_arrival
+from harvestlens.streaming.runner import CATCH_UP, StreamOptions, StreamRun, this_batch
+
+
+def _arriving_download(run: StreamRun, data_dir: str, download: Download) -> DataFrame:
+    """A wide table's files as a packed stream.
+
+    A year's column is declared as the landed files name it, and also as ``1961`` and ``y1961``
+    for those that are still to come. Landed files that lack a year or a label fail the job.
+    """
+    spark, labels = run.outputs.spark, ["src_order", *download.labels]
+    names = [{f"y{year}", f"{year}"} for year in download.years]
+    types = {field.name: field.dataType for field in schemas.TABLES[download.table]}
+    kind, path = locate(spark, data_dir, download.table)
+    if kind == "parquet" and first_data_file(spark, path):
+        require_columns(spark, path, labels)
+        landed = read_as_stored(spark, data_dir, download.table).schema
+        types |= {field.name.lower(): field.dataType for field in landed}
+        for known, name in zip(names, year_columns(landed.names, download.years)):
+            known.add(name.lower())
+
+    declared = [*labels, *sorted(set().union(*names))]
+    schema = StructType([StructField(name, types.get(name, schemas.TEXT)) for name in declared])
+    cells = (", ".join(f"CAST(`{name}` AS STRING)" for name in sorted(known)) for known in names)
+    packed = F.expr(f"array({', '.join(f'coalesce({cell})' for cell in cells)})")
+    return run.arriving(data_dir, download.table, schema).select(
+        F.col("src_order").cast("bigint"), *download.labels, packed.alias("cells")
+    )
 
 
 @job
@@ -38,11 +59,11 @@ def stream_reshape_crops(
     The state is the winning row of each series. If a row with a smaller ``src_order`` lands later,
     it replaces all the years of its series. Maintains the table ``crops``.
     """
-    crops = DOWNLOADS["crops"]
-    winners = crops.series(crops.pack(read_arriving(spark, data_dir, crops.table, options)))
+    run, crops = StreamRun(spark, output_dir, "crops", options), DOWNLOADS["crops"]
+    winners = crops.series(_arriving_download(run, data_dir, crops))
     keys = [*crops.long_keys, "unkeyed"]
     long = crops.figures(winners).select(*keys, crops.value)
-    return maintain(long, Outputs(spark, output_dir), "crops", keys, options).drop("unkeyed")
+    return run.maintain(long, keys).drop("unkeyed")
 
 
 @job
@@ -54,24 +75,17 @@ def stream_production_change(
 ) -> DataFrame:
     """Keep the rise-or-fall flags right while yearly figures arrive out of order.
 
-    The state is each series' figures, one per year. A batch writes the rows that it brought and
-    the rows right after them, whose flags it may have changed. Maintains the table
-    ``production_changes``.
+    The state is each series' figures. A second figure for a year corrects the first. A batch writes
+    the rows that it brought and the rows right after them, whose flags it may have changed.
+    Maintains the table ``production_changes``.
     """
-    arriving = {name: read_arriving(spark, data_dir, name, options) for name in PRODUCTION_SOURCES}
-    # In a stream this is the start of the batch, and it is the same when a batch is repeated.
-    this_batch = F.current_timestamp()
-    figures = F.collect_list(F.struct("year", "production", "batch"))
-    histories = (
-        stack(arriving, "source")
-        .withColumn("batch", this_batch)
-        .groupBy(*SERIES)
-        .agg(F.sort_array(figures).alias("history"))
-    )
+    run = StreamRun(spark, output_dir, "production_changes", options)
+    arriving = {name: with_arrival(run.arriving(data_dir, name)) for name in PRODUCTION_SOURCES}
     figure, previous = F.col("figure"), F.get("history", F.col("place") - 1)
     flags = (
-        histories.select("*", F.posexplode("history").alias("place", "figure"))
-        .where((figure["batch"] == this_batch) | (previous["batch"] == this_batch))
+        histories(stack(arriving, "source"), SERIES, "production")
+        .select("*", F.posexplode("history").alias("place", "figure"))
+        .where((figure["batch"] == this_batch()) | (previous["batch"] == this_batch()))
         .select(
             "source",
             "country",
@@ -81,16 +95,15 @@ def stream_production_change(
             change_flag(figure["production"], previous["production"]).alias("change"),
         )
     )
-    outputs = Outputs(spark, output_dir)
-    return maintain(flags, outputs, "production_changes", [*SERIES, "year"], options)
+    return run.maintain(flags, [*SERIES, "year"])
 
 
-def _covered_years(spark: SparkSession, data_dir: str, settings: StudySettings) -> DataFrame:
+def _covered_years(run: StreamRun, data_dir: str, settings: StudySettings) -> Lookup:
     """Per country, the array of years that are ``covered`` by both weather and GDP."""
-    weather = read_table(spark, data_dir, "weather")
-    gdp = studied_gdp(read_table(spark, data_dir, "gdp"), settings).select(*COUNTRY_YEAR)
+    weather = run.fixed(data_dir, "weather")
+    gdp = studied_gdp(run.fixed(data_dir, "gdp"), settings).select(*COUNTRY_YEAR)
     both = weather.join(gdp.distinct().hint("merge"), COUNTRY_YEAR)
-    return materialize(both.groupBy("country").agg(F.collect_list("year").alias("covered")))
+    return Lookup(materialize(both.groupBy("country").agg(F.collect_list("year").alias("covered"))))
 
 
 @job
@@ -107,8 +120,10 @@ def stream_item_support(
     item and country, and after each batch the items that it touched are counted again. Maintains
     the table ``item_support``.
     """
-    outputs, covered = Outputs(spark, output_dir), _covered_years(spark, data_dir, settings)
-    arriving = [read_arriving(spark, data_dir, name, options) for name in PRODUCTION_SOURCES]
+    run = StreamRun(spark, output_dir, "item_support", options)
+    run.depends_on("settings", settings)
+    covered = _covered_years(run, data_dir, settings)
+    arriving = [run.arriving(data_dir, name) for name in PRODUCTION_SOURCES]
     reported = (
         studied_production(*arriving, settings)
         .dropna(subset=["item", "country"])
@@ -118,7 +133,7 @@ def stream_item_support(
 
     def count(producers: DataFrame) -> DataFrame:
         return (
-            lookup_join(producers, covered, ["country"])
+            covered.join(producers, ["country"])
             .select("item", F.array_size(F.array_intersect("years", "covered")).alias("usable"))
             .where(F.col("usable") > 0)
             .groupBy("item")
@@ -126,12 +141,14 @@ def stream_item_support(
             .withColumn("ready", is_eligible(settings, "country_years"))
         )
 
-    producers = UpsertTable(outputs, "producer_years", reported.schema, ["item", "country"])
-    support = UpsertTable(outputs, "item_support", schemas.SUPPORT_MONITOR, ["item"])
+    pair = ["item", "country"]
+    producers = UpsertTable(run.outputs, "producer_years", reported.schema, pair, ["item"])
+    support = UpsertTable(run.outputs, "item_support", schemas.SUPPORT_MONITOR, ["item"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         items = producers.upsert(batch, batch_id).select("item").distinct()
-        support.upsert(count(lookup_join(producers.read(), items, ["item"], "left_semi")), batch_id)
+        theirs = lookup_join(producers.read_around(items), items, ["item"], "left_semi")
+        support.upsert(count(theirs), batch_id)
 
-    run_batches(reported, outputs, "item_support", apply, options)
+    run.each_batch(reported, apply)
     return support.read()

@@ -1,13 +1,16 @@
 """Reading a landing folder as a stream, and running a stream batch by batch."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from posixpath import split
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from harvestlens.sources import schemas
-from harvestlens.sources.inputs import locate
+from harvestlens.sources import folders, schemas
+from harvestlens.sources.inputs import locate, read_table, require_columns
 from harvestlens.sources.outputs import Outputs
 from harvestlens.sources.upserts import UpsertTable
 
@@ -21,66 +24,123 @@ class StreamOptions:
         files_per_batch: Most input files that one batch takes on; 0 for no such limit.
         poll_interval: Such as '5 minutes', to keep running and look for new files that often.
             Without it, the job handles what has landed so far and returns.
+        files_expire: Say that old files are cleared out of the landing folder. Otherwise a file
+            that goes missing means that the table was replaced, and the job refuses to go on.
     """
 
     bytes_per_batch: int = 16 * 1024**3
     files_per_batch: int = 0
     poll_interval: str = ""
+    files_expire: bool = False
 
 
 CATCH_UP = StreamOptions()
 
 
-def read_arriving(
-    spark: SparkSession, data_dir: str, name: str, options: StreamOptions
-) -> DataFrame:
-    """The Parquet files of a table, present and future, as a stream with its declared schema."""
-    kind, path = locate(spark, data_dir, name)
-    if kind != "parquet":
-        raise ValueError(f"Only Parquet files can be read as a stream, which {path} is not")
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if options.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", options.bytes_per_batch)
-    # A file that is moved in keeps its old time stamp, and must not be skipped for that.
-    reader = reader.option("maxFileAge", "36500d")
-    # A file source takes a single file, and not only a folder, if its path is a pattern.
-    parent, entry = split(path)
-    return reader.parquet(f"{parent}/{{{entry}}}")
-
-
-def run_batches(
-    stream: DataFrame,
-    outputs: Outputs,
-    name: str,
-    handle: Callable[[DataFrame, int], object],
-    options: StreamOptions,
-) -> None:
-    """Call ``handle`` with each batch's new or changed rows and its number.
-
-    After a stop, the last batch may be handed over again, so ``handle`` must be idempotent.
+def this_batch() -> Column:
+    """When a stream's current batch began, which stays the same if the batch is repeated."""
+    return F.current_timestamp()
+
+
+class StreamRun:
+    """One run of the stream that maintains the table ``name``.
+
+    A stream's state holds only for the inputs that it was built from: a table that is replaced
+    would look like new files, and be counted twice. So each input is noted beside the checkpoint,
+    and compared with its note at the start and before every batch.
     """
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", outputs.path(f"{name}.checkpoint"))
-        .foreachBatch(handle)
-    )
-    if options.poll_interval:
-        writer = writer.trigger(processingTime=options.poll_interval)
-    else:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def maintain(
-    stream: DataFrame, outputs: Outputs, name: str, keys: Sequence[str], options: StreamOptions
-) -> DataFrame:
-    """Upsert each batch of a stream into the table ``name``, and return that table."""
-    table = UpsertTable(outputs, name, stream.schema, keys)
-    run_batches(stream, outputs, name, table.upsert, options)
-    return table.read()
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None, name: str, options: StreamOptions
+    ):
+        self.outputs = Outputs(spark, output_dir)
+        self._spark, self._name, self._options = spark, name, options
+        self._landing_folders: dict[str, str] = {}
+
+    def arriving(self, data_dir: str, table: str, schema: StructType | None = None) -> DataFrame:
+        """A table's Parquet files, present and future, as a stream with a declared schema."""
+        kind, path = locate(self._spark, data_dir, table)
+        if kind != "parquet":
+            raise ValueError(f"Only Parquet files can be read as a stream, which {path} is not")
+        if schema is None:
+            schema = schemas.TABLES[table]
+            require_columns(self._spark, path, schema.names)
+        self.depends_on(f"{table}.folder", folders.qualified(self._spark, path))
+        self._landing_folders[table] = path
+
+        reader = self._spark.readStream.schema(schema)
+        if self._options.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self._options.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self._options.bytes_per_batch)
+        # A file that is moved in keeps its old time stamp, and must not be skipped for that.
+        reader = reader.option("maxFileAge", "36500d")
+        # A file source takes a single file, and not only a folder, if its path is a pattern.
+        parent, entry = split(path)
+        return reader.parquet(f"{parent}/{{{entry}}}")
+
+    def fixed(self, data_dir: str, table: str) -> DataFrame:
+        """A table that must stay as it is for as long as the stream is kept up."""
+        self.depends_on_files(table, locate(self._spark, data_dir, table)[1])
+        return read_table(self._spark, data_dir, table)
+
+    def depends_on(self, what: str, value: object) -> None:
+        """Refuse to go on if the stream was begun with another value."""
+        self.outputs.claim(f"{self._name}.inputs/{what}", f"{what} {value}")
+
+    def depends_on_files(self, what: str, path: str) -> None:
+        """Refuse to go on if these files were replaced or added to since the stream was begun."""
+        self._require_not_replaced(what, path)
+        self.depends_on(f"{what}.bytes", folders.total_bytes(self._spark, path))
+
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
+        """Call ``handle`` with each batch's new or changed rows and its number.
+
+        After a stop, the last batch may be handed over again, so ``handle`` must be idempotent.
+        The scratch space that it uses is freed after every batch.
+        """
+
+        def guarded(batch: DataFrame, batch_id: int) -> None:
+            self._check_landing_folders()
+            with folders.short_lived_scratch(self._spark):
+                handle(batch, batch_id)
+
+        self._check_landing_folders()
+        writer = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", self.outputs.path(f"{self._name}.checkpoint"))
+            .foreachBatch(guarded)
+        )
+        if self._options.poll_interval:
+            writer = writer.trigger(processingTime=self._options.poll_interval)
+        else:
+            writer = writer.trigger(availableNow=True)
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def maintain(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Upsert each batch of a stream into the run's table, and return that table."""
+        table = UpsertTable(self.outputs, self._name, stream.schema, keys)
+        self.each_batch(stream, table.upsert)
+        return table.read()
+
+    def _check_landing_folders(self) -> None:
+        if not self._options.files_expire:
+            for table, path in self._landing_folders.items():
+                self._require_not_replaced(table, path)
+
+    def _require_not_replaced(self, what: str, path: str) -> None:
+        """Replacing a table leaves none of its files as it was, so watching one is enough."""
+        note = self.outputs.path(f"{self._name}.inputs/{what}.file")
+        if noted := folders.read_note(self._spark, note):
+            watched = folders.DataFile(*json.loads(noted))
+            if folders.first_data_file(self._spark, watched.path) != watched:
+                raise ValueError(
+                    f"{path} was replaced after the stream had read it: {watched.path} is gone or "
+                    f"changed. Use a new output folder in place of {self.outputs.folder}"
+                )
+        elif first := folders.first_data_file(self._spark, path):
+            folders.write_note(self._spark, note, json.dumps(first))

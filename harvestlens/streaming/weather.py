@@ -1,30 +1,19 @@
 """Streams of weather pages, station readings and yearly country weather."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
 from harvestlens.functions.features import rainfall_band
-from harvestlens.functions.statistics import varies
+from harvestlens.functions.scores import array_total
 from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.observations import STATION_DATE, country_means, is_usable, station_means
-from harvestlens.operators.skew import lookup_join
 from harvestlens.sources import schemas
 from harvestlens.sources.folders import materialize
-from harvestlens.sources.inputs import read_table
-from harvestlens.sources.outputs import Outputs
 from harvestlens.sources.pages import page_records, parse_pages
 from harvestlens.sources.upserts import UpsertTable
-from harvestlens.streaming.runner import (
-    CATCH_UP,
-    StreamOptions,
-    maintain,
-    read_arriving,
-    run_batches,
-)
+from harvestlens.streaming.histories import histories, with_arrival
+from harvestlens.streaming.runner import CATCH_UP, StreamOptions, StreamRun, this_batch
 
 
 @job
@@ -39,21 +28,23 @@ def stream_weather_pages(
     The stream's state is the running mean of each station and date. After each batch, the
     countries whose stations changed are averaged again. Maintains the table ``weather``.
     """
-    outputs = Outputs(spark, output_dir)
-    locations = read_table(spark, data_dir, "location_codes")
-    pages = read_arriving(spark, data_dir, "weather_pages", options)
+    run = StreamRun(spark, output_dir, "weather", options)
+    locations = run.fixed(data_dir, "location_codes")
+    # One small file can hold minutes of parsing, so the pages are dealt out first.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pages = run.arriving(data_dir, "weather_pages").repartition(tasks, "page_id")
     means = station_means(page_records(parse_pages(pages)).where(is_usable()))
-    stations = UpsertTable(outputs, "station_means", means.schema, STATION_DATE)
-    weather = UpsertTable(outputs, "weather", schemas.WEATHER, COUNTRY_YEAR)
+    stations = UpsertTable(run.outputs, "station_means", means.schema, STATION_DATE, ["code"])
+    weather = UpsertTable(run.outputs, "weather", schemas.WEATHER, COUNTRY_YEAR, ["country"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed_codes = stations.upsert(batch, batch_id).select("code").distinct()
-        countries = locations.join(changed_codes, "code").select("country").distinct()
-        their_locations = materialize(locations.join(countries, "country"))
-        their_stations = lookup_join(stations.read(), their_locations, ["code"], "left_semi")
+        countries = locations.join(changed_codes, "code").select("country")
+        their_locations = materialize(locations.join(countries, "country", "left_semi"))
+        their_stations = stations.read_around(their_locations)
         weather.upsert(country_means(their_stations, their_locations), batch_id)
 
-    run_batches(means, outputs, "weather", apply, options)
+    run.each_batch(means, apply)
     return weather.read()
 
 
@@ -69,29 +60,14 @@ def stream_latest_readings(
     The value reported last wins, whenever it arrives, and a later null withdraws it. Of values
     reported at the same time, the greatest wins. Maintains the table ``latest_readings``.
     """
-    key = [*STATION_DATE, "datatype"]
+    run, key = StreamRun(spark, output_dir, "latest_readings", options), [*STATION_DATE, "datatype"]
     latest = (
-        read_arriving(spark, data_dir, "station_readings", options)
+        run.arriving(data_dir, "station_readings")
         .groupBy(*key)
         .agg(F.max(F.struct("reported_at", "value")).alias("latest"))
         .select(*key, "latest.value", "latest.reported_at")
     )
-    return maintain(latest, Outputs(spark, output_dir), "latest_readings", key, options)
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once.
-
-    Spark shuffles every row for a streaming ``dropDuplicates``. Copies are thinned out where they
-    are read, so that a row which is repeated without end does not flood one task.
-    """
-
-    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            groups = pa.table(chunk).group_by(chunk.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+    return run.maintain(latest, key)
 
 
 @job
@@ -103,25 +79,47 @@ def stream_feed_daily_counts(
 ) -> DataFrame:
     """Monitor the feed: distinct readings, missing values and repeats per day and location.
 
-    A row counts towards the day on which it was issued, however late it arrives. Maintains the
-    table ``feed_daily_counts``.
+    A row counts towards the day on which it was issued, however late it arrives. The state is one
+    entry per distinct reading, and one that counts all rows of a day and location. A batch adds the
+    readings that it is the first to bring to the stored counts of their days. Maintains the table
+    ``feed_daily_counts``.
     """
-    rows = read_arriving(spark, data_dir, "station_readings", options)
+    run, key = StreamRun(spark, output_dir, "feed_daily_counts", options), ["day", "code"]
     # State keys are compared bit by bit, and adding zero turns -0.0 into 0.0.
-    distinct = _first_sightings(rows.withColumn("value", F.col("value") + 0.0))
-    is_first = F.col("is_first")
-    counts = (
-        distinct.withColumn("is_first", F.lit(True))
-        .unionByName(rows.withColumn("is_first", F.lit(False)))
-        .groupBy(F.to_date("reported_at").alias("day"), "code")
-        .agg(
-            F.count_if(is_first).alias("readings"),
-            F.count_if(is_first & F.col("value").isNull()).alias("missing_values"),
-            (F.count_if(~is_first) - F.count_if(is_first)).alias("repeats"),
-        )
+    rows = run.arriving(data_dir, "station_readings").withColumn("value", F.col("value") + 0.0)
+    itself_and_total = F.array(F.struct(*rows.drop("code").columns), F.lit(None))
+    entries = (
+        rows.withColumns({"day": F.to_date("reported_at"), "batch": this_batch()})
+        .withColumn("reading", F.explode(itself_and_total))
+        .groupBy(*key, "reading")
+        .agg(F.count("*").alias("rows"), (F.min("batch") == F.max("batch")).alias("is_new"))
     )
-    outputs = Outputs(spark, output_dir)
-    return maintain(counts, outputs, "feed_daily_counts", ["day", "code"], options)
+    counts = UpsertTable(run.outputs, "feed_daily_counts", schemas.FEED_MONITOR, key)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        is_total = F.col("reading").isNull()
+        is_first = F.col("is_new") & ~is_total
+        added = materialize(
+            batch.groupBy(*key).agg(
+                F.count_if(is_first).alias("readings"),
+                F.count_if(is_first & F.col("reading.value").isNull()).alias("missing_values"),
+                F.max(F.when(is_total, F.col("rows"))).alias("rows"),
+            )
+        )
+        totals = (
+            added.unionByName(counts.read_around(added), allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(
+                F.sum("readings").alias("readings"),
+                F.sum("missing_values").alias("missing_values"),
+                (F.max("rows") - F.sum("readings")).alias("repeats"),
+            )
+        )
+        # Only the days that this batch touched have a count of rows, and so of repeats.
+        counts.upsert(totals.where(F.col("repeats").isNotNull()), batch_id)
+
+    run.each_batch(entries, apply)
+    return counts.read()
 
 
 @job
@@ -133,20 +131,24 @@ def stream_rainfall_status(
 ) -> DataFrame:
     """Keep each country's latest rainfall anomaly and band current as weather years arrive.
 
-    The state is a few running moments per country, so an early year that comes late revises the
-    score too. Maintains the table ``rainfall_status``.
+    The state is each country's yearly figures, so an early year that comes late revises the score
+    too, and a second figure for a year corrects the first. Maintains the table ``rainfall_status``.
     """
-    rain = F.col("prcp")
-    zscore = F.try_divide(F.max_by(rain, "year") - F.avg(rain), F.stddev_pop(rain))
+    run = StreamRun(spark, output_dir, "rainfall_status", options)
+    arrivals = with_arrival(run.arriving(data_dir, "weather")).where(F.col("prcp").isNotNull())
+    rain, years = F.col("history.prcp"), F.array_size("history")
+    means = F.array_repeat(array_total(rain) / years, years)
+    deviations = F.zip_with(rain, means, lambda each, mean: each - mean)
+    stddev = F.sqrt(array_total(F.transform("deviations", lambda each: each * each)) / years)
+    zscore = F.try_divide(F.element_at("deviations", -1), stddev)
     status = (
-        read_arriving(spark, data_dir, "weather", options)
-        .where(rain.isNotNull())
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("years"),
-            F.max("year").alias("latest_year"),
-            F.when(varies(rain), zscore).alias("zscore"),
+        histories(arrivals, ["country"], "prcp")
+        .withColumn("deviations", deviations)
+        .select(
+            "country",
+            years.cast("bigint").alias("years"),
+            F.array_max("history.year").alias("latest_year"),
+            F.when(F.array_min(rain) < F.array_max(rain), zscore).alias("zscore"),
         )
-        .withColumn("band", rainfall_band(F.col("zscore")))
     )
-    return maintain(status, Outputs(spark, output_dir), "rainfall_status", ["country"], options)
+    return run.maintain(status.withColumn("band", rainfall_band(F.col("zscore"))), ["country"])

@@ -140,5 +140,5 @@ def test_weather_from_landed_page_files(spark, tmp_path):
 
     years = [(2001, 10.0, 200.0), (2002, None, 400.0), (2003, 12.0, None)]
     assert_rows(weather, [("Aland", *year) for year in years])
-    (exported,) = (tmp_path / "out/weather.csv/v000001").glob("*.csv")
+    (exported,) = (tmp_path / "out/weather.csv").glob("*.csv")
     assert exported.read_text().splitlines()[0] == "country,year,tavg,prcp"

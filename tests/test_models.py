@@ -5,21 +5,26 @@ from random import Random
 from statistics import mean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from harvestlens.operators import token_bayes
-from harvestlens.operators.assemble import COUNTRY_YEAR
-from harvestlens.operators.permutation import shuffle_p_value
+from harvestlens.operators.assemble import COUNTRY_YEAR, Panels
+from harvestlens.operators.permutation import with_shuffle_p_value
 from harvestlens.plans.models.alternatives import RIDGE_PENALTY, logistic_indicator_goods
-from harvestlens.plans.models.backtest import accuracy_permutation_test, naive_bayes_predict
+from harvestlens.plans.models.backtest import (
+    accuracy_permutation_test,
+    naive_bayes_fit,
+    naive_bayes_predict,
+    with_cut_off,
+)
 from harvestlens.plans.models.baskets import indicator_basket_cover, indicator_forward_selection
 from harvestlens.plans.models.pooled import (
     harvest_evidence,
     missing_income_labels,
     pooled_income_model,
 )
-from harvestlens.settings import DEFAULTS
+from harvestlens.settings import DEFAULTS, StudySettings
 from harvestlens.sources import schemas
 from harvestlens.sources.outputs import Outputs
 from tests.brute_force import (
@@ -60,12 +65,19 @@ def test_scoring_uses_the_models_that_are_saved(spark, odd_dir, items, tmp_path)
     features = ["fall", "rise", "dry", "normal", "wet", "unknown"]
     always_four = [("Saffron", 4, feature, 1, 1, 0.0, -1.0) for feature in features]
     outputs = Outputs(spark, str(tmp_path))
-    outputs.table("models").replace(spark.createDataFrame(always_four, schemas.MODELS))
+    models = spark.createDataFrame(always_four, schemas.MODELS)
+    outputs.table("models").replace(with_cut_off(models, DEFAULTS))
     naive_bayes_predict(spark, odd_dir, str(tmp_path))
     written = outputs.table("predictions").read().select("item", "prediction", "probability")
     assert_rows(written, [("Saffron", 4, 1.0)] * len(later(items["Saffron"])))
 
 
+def test_models_of_another_cut_off_are_refused(spark, odd_dir, tmp_path):
+    naive_bayes_fit(spark, odd_dir, str(tmp_path), LENIENT)
+    with pytest.raises(ValueError, match="up to 2000, not up to 1990"):
+        naive_bayes_predict(spark, odd_dir, str(tmp_path), StudySettings(last_training_year=1990))
+
+
 def test_basket_cover_equals_a_greedy_search(spark, items, tmp_path):
     expected, covered = [], set()
     rare = {item: rows for item, rows in items.items() if len(rows) < 500}
@@ -158,11 +170,17 @@ def test_p_values_of_tiny_constant_and_huge_samples(spark):
         ([0, 9, 0], [3, 2, 4], 2, 1.0, 0.0),
         ([0, 2 * half], [half, half], half, 1.0, 0.0),
         ([half, half], [half, half], half + 50_000, 0.1587, 0.04),
+        # Two rows of a class among ten billion, of which at least one falls to its predictions.
+        ([half // 5, 9 * half // 5], [2, 2 * half - 2], 9 * half // 5, 0.19, 0.01),
     ]
     columns = "predicted array<long>, actual array<long>, correct long, p double, error double"
-    estimate = shuffle_p_value(F.col("predicted"), F.col("actual"), F.col("correct"), F.lit(-1))
-    for case in spark.createDataFrame(cases, columns).withColumn("found", estimate).collect():
-        assert abs(case.found - case.p) <= case.error
+    padded = [(key, [*a, 0][:3], [*b, 0][:3], *rest) for key, (a, b, *rest) in enumerate(cases)]
+    tests = spark.createDataFrame(padded, f"key int, {columns}")
+    outcomes = sorted(with_shuffle_p_value(tests, "key", -1, shuffles=20_000).collect())
+    assert outcomes == sorted(with_shuffle_p_value(tests.coalesce(1), "key", -1, 20_000).collect())
+    assert len(outcomes) == len(cases)
+    for case in outcomes:
+        assert abs(case.p_value - case.p) <= case.error
 
 
 def test_pooled_model_beats_the_vote_and_can_be_loaded(spark, mixed_dir, tmp_path):
@@ -211,9 +229,36 @@ def test_hidden_income_classes_are_recovered(spark, odd_dir, tmp_path):
     estimates = missing_income_labels(spark, write_tables(tmp_path, **tables)).collect()
 
     listed = {row[:2] for row in tables["gdp"] if row[0] is not None}
-    assert sorted(row[:2] for row in estimates) == sorted(listed - known.keys() | hidden)
+    production = [row for row in tables["crops"] + tables["livestock"] if row[0] is not None]
+    wanted = listed | {row[:2] for row in production if 1968 <= row[1] <= 2016}
+    assert sorted(row[:2] for row in estimates) == sorted(wanted - known.keys() | hidden)
     assert all(0.2 <= row.probability <= 1 for row in estimates if row.country != "Silent land")
     assert {row[2:] for row in estimates if row.country == "Silent land"} == {(None, None, None)}
     errors = [abs(row["class"] - known[row[:2]]) for row in estimates if row[:2] in hidden]
     assert mean(error == 0 for error in errors) > 0.6
     assert mean(error <= 1 for error in errors) > 0.95
+
+
+def test_countries_without_any_gdp_or_weather_are_labelled_by_their_harvests(
+    spark, sample_dir, tmp_path
+):
+    labelled = sql_rows(sample_dir, "gdp_quintiles_known")
+    truth = {(row["country"], row["year"]): row["class"] for row in labelled}
+    hidden = set(sorted(countries(labelled))[::4])
+    tables = {
+        name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in Panels._fields
+    }
+    for name in ("gdp", "weather"):
+        tables[name] = [row for row in tables[name] if row["country"] not in hidden]
+
+    estimates = missing_income_labels(spark, write_tables(tmp_path, **tables)).collect()
+
+    estimated = {row[:2]: row["class"] for row in estimates if row.country in hidden}
+    production = [row for row in tables["crops"] + tables["livestock"] if row["year"] >= 1968]
+    producing = grouped(production, *COUNTRY_YEAR)
+    assert estimated.keys() == {key for key in producing if key[0] in hidden}
+    assert None not in estimated.values()
+    scored = estimated.keys() & truth.keys()
+    majority = commonest(truth[key] for key in scored)
+    right = mean(estimated[key] == truth[key] for key in scored)
+    assert right > mean(majority == truth[key] for key in scored)

@@ -1,13 +1,15 @@
 """Harmonizing, excluding and matching names."""
 
+import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from harvestlens.operators.fuzzy import nearest_names
-from harvestlens.operators.names import MAX_RULES, Harmonizer, exclude_names
+from harvestlens.operators.names import Harmonizer, exclude_names
 from harvestlens.sources.schemas import TABLES
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, rows_of
 
 
 def names(spark, values, column="name"):
@@ -32,10 +34,20 @@ def test_rules_apply_in_order_and_then_one_alias_step(spark):
     assert_rows(harmonized, [("X",), ("$0-$0",), ("Z",), ("Other",), (None,)])
 
 
-def test_an_endless_list_of_rules_is_refused(spark):
-    rules = spark.range(MAX_RULES + 1).selectExpr("id rule_order", "'a' regex", "'b' replacement")
-    with pytest.raises(ValueError, match="name rules"):
-        Harmonizer(rules, spark.createDataFrame([], TABLES["country_aliases"]))
+def test_a_thousand_rules_equal_as_many_substitutions(spark):
+    random = Random(6)
+    rules = [(n, f"<{n}>|#{n}$", f"<{n + random.randint(-1, 40)}>") for n in range(1000)]
+    spellings = [f"Land <{n}> <{n * 7}> #{n * 9}" for n in range(110)] * 2
+
+    expected = spellings
+    for _, regex, replacement in rules:
+        expected = [re.sub(regex, replacement, name) for name in expected]
+
+    harmonize = Harmonizer(
+        spark.createDataFrame(random.sample(rules, len(rules)), TABLES["name_rules"]),
+        spark.createDataFrame([], TABLES["country_aliases"]),
+    )
+    assert_rows(harmonize(names(spark, spellings, "country")), zip(expected))
 
 
 def test_excluding_drops_null_names_unless_the_list_is_empty(spark):
@@ -70,3 +82,36 @@ def test_very_long_names_are_compared_whole(spark):
     text = "".join(Random(5).choices("abcdef", k=20_000))
     found = nearest_names(names(spark, [f"x{text}y", text + "xyz"]), names(spark, [text]), 2)
     assert_rows(found, [(f"x{text}y", text, 2), (text + "xyz", None, None)])
+
+
+@pytest.mark.parametrize(
+    ("layout", "count"),
+    [("{shared}{own}", 1000), ("{own}{shared:.30}{end}", 300)],
+    ids=["shared start", "shared middle"],
+)
+def test_long_names_that_are_mostly_alike_equal_a_comparison_of_all_pairs(spark, layout, count):
+    random = Random(7)
+
+    def letters(length):
+        return "".join(random.choices("abc🌾", k=length))
+
+    def mistyped(name):
+        for _ in range(random.randrange(4)):
+            at = random.choice([random.randrange(len(name)), len(name) - random.randint(1, 12)])
+            name = name[:at] + letters(random.randrange(2)) + name[at + random.randrange(2) :]
+        return name
+
+    shared = letters(293)
+    spellings = [layout.format(shared=shared, own=letters(7), end=letters(3)) for _ in range(count)]
+    known, asked = names(spark, set(spellings)), names(spark, set(map(mistyped, spellings)))
+    # Backwards, the distance is the same but a far pair is given up at once.
+    ours, theirs = (
+        spark.createDataFrame([(name, name[::-1]) for (name,) in rows_of(side)], columns)
+        for side, columns in ((asked, ["name", "a"]), (known, ["suggestion", "b"]))
+    )
+    pairs = ours.crossJoin(F.broadcast(theirs)).withColumn("distance", F.levenshtein("a", "b", 2))
+    close = F.when(F.col("distance") >= 0, F.struct("distance", "suggestion"))
+    best = pairs.groupBy("name").agg(F.min(close).alias("best"))
+    expected = rows_of(best.select("name", "best.suggestion", "best.distance"))
+    assert {row[2] for row in expected} == {None, 0, 1, 2}
+    assert_rows(nearest_names(asked, known, 2), expected)

@@ -1,25 +1,32 @@
 """Streams give the batch result whatever the order of arrival, and survive a stop."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from harvestlens.catalog import all_jobs
-from harvestlens.sources import schemas
+from harvestlens.plans.downloads.reshape import reshape_crops
+from harvestlens.plans.models.backtest import with_cut_off
+from harvestlens.settings import DEFAULTS
+from harvestlens.sources import folders, schemas
 from harvestlens.sources.inputs import read_table
 from harvestlens.sources.outputs import Outputs
-from harvestlens.sources.upserts import UpsertTable
-from harvestlens.streaming.production import stream_production_change
-from harvestlens.streaming.runner import StreamOptions
-from harvestlens.streaming.weather import stream_rainfall_status
+from harvestlens.sources.upserts import UpsertTable, read_upserts
+from harvestlens.streaming.production import stream_production_change, stream_reshape_crops
+from harvestlens.streaming.runner import StreamOptions, StreamRun
+from harvestlens.streaming.weather import stream_feed_daily_counts, stream_rainfall_status
 from tests.helpers import (
     arrow_table,
     assert_matches_sql,
     assert_rows,
     configured,
+    rows_of,
     sql_rows,
     write_tables,
 )
@@ -75,7 +82,7 @@ def test_shuffled_files_with_a_crash_between_them(spark, odd_dir, tmp_path, name
     outputs = Outputs(spark, str(output_dir))
     if name == "stream_income_scoring":
         models = spark.createDataFrame(sql_rows(odd_dir, "naive_bayes_fit"), schemas.MODELS)
-        outputs.table("models").replace(models)
+        outputs.table("models").replace(with_cut_off(models, DEFAULTS))
 
     def land_and_run(*thirds):
         for table in STREAMED_TABLES[name]:
@@ -125,15 +132,118 @@ def test_a_polling_stream_runs_until_it_is_stopped(spark, tmp_path):
     assert_rows(running.result(), [("Aland", 2, 2001, 1.0, "normal")])
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [(name, tables[-1]) for name, tables in STREAMED_TABLES.items()]
+    + [("stream_weather_pages", "location_codes"), ("stream_model_update", "gdp")],
+)
+def test_a_replaced_input_is_refused_and_not_counted_twice(spark, tmp_path, name, table):
+    data_dir = write_tables(tmp_path / "in")
+    (tmp_path / f"in/{table}.parquet").unlink(missing_ok=True)
+    upstream = Outputs(spark, data_dir).table(table)
+    few = write_tables(tmp_path / "few", **{table: odd_tables().get(table, [])[:3]})
+    rows = read_table(spark, few, table)
+    upstream.replace(rows)
+    all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+    upstream.replace(rows)
+    with pytest.raises(ValueError, match=f"{table}.parquet was replaced"):
+        all_jobs()[name](spark, data_dir, str(tmp_path / "out"))
+
+
+def test_rewritten_files_and_other_folders_are_refused_but_files_may_expire(spark, tmp_path):
+    arguments = (spark, str(tmp_path), str(tmp_path / "out"))
+    land(tmp_path, "weather", [("Aland", 2000, None, 100.0)])
+    stream_rainfall_status(*arguments)
+    land(tmp_path, "weather", [("Aland", 2001, None, 300.0)])
+    pq.write_table(arrow_table("weather", []), tmp_path / "weather.parquet/1.parquet")
+    with pytest.raises(ValueError, match="was replaced"):
+        stream_rainfall_status(*arguments)
+    with pytest.raises(ValueError, match="another run"):
+        stream_rainfall_status(spark, write_tables(tmp_path / "other"), arguments[2])
+    status = stream_rainfall_status(*arguments, StreamOptions(files_expire=True))
+    assert_rows(status, [("Aland", 2, 2001, 1.0, "normal")])
+
+
+def test_a_corrected_figure_takes_the_place_of_the_first(spark, tmp_path):
+    arguments = (spark, str(tmp_path), str(tmp_path / "out"))
+    land(tmp_path, "livestock", [])
+    for figures in ({2000: 5.0, 2001: 7.0}, {2000: 9.0}):
+        land(tmp_path, "crops", [("Aland", year, "Mace", x) for year, x in figures.items()])
+        land(tmp_path, "weather", [("Aland", year, None, 10 - x) for year, x in figures.items()])
+        flags, status = stream_production_change(*arguments), stream_rainfall_status(*arguments)
+    assert_rows(flags.select("year", "production", "change"), [(2000, 9.0, 0), (2001, 7.0, 0)])
+    assert_rows(status, [("Aland", 2, 2001, 1.0, "normal")])
+
+
+@pytest.mark.parametrize("prefix", ["", "Year"])
+def test_year_columns_are_found_by_any_name_and_must_all_be_there(spark, tmp_path, prefix):
+    wide = arrow_table("crops_raw", odd_tables()["crops_raw"])
+    wide = wide.rename_columns([re.sub("^y", prefix, name) for name in wide.column_names])
+    pq.write_table(wide, tmp_path / "crops_raw.parquet")
+    expected = rows_of(reshape_crops(spark, str(tmp_path)))
+    assert any(row[-1] for row in expected)
+    assert_rows(stream_reshape_crops(spark, str(tmp_path)), expected)
+
+    pq.write_table(wide.drop_columns(f"{prefix}1990"), tmp_path / "crops_raw.parquet")
+    with pytest.raises(ValueError, match="1990"):
+        stream_reshape_crops(spark, str(tmp_path))
+
+
+def test_the_feed_is_counted_in_one_scan_in_the_jvm_and_leaves_no_scratch(
+    spark, tmp_path, monkeypatch
+):
+    plans, each_batch = [], StreamRun.each_batch
+
+    def noting_the_plan(run, stream, handle):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        each_batch(run, stream, handle)
+
+    day = datetime(2020, 3, 1)
+    for values in ([1.0, 1.0, None], [1.0, 0.0], [None, -0.0, 2.0]):
+        land(tmp_path, "station_readings", [("A", "s", day, "PRCP", "", x, day) for x in values])
+    monkeypatch.setattr(StreamRun, "each_batch", noting_the_plan)
+    scratch = folders.entries(spark, folders.shared_folder(spark))
+    options = StreamOptions(files_per_batch=1)
+    counts = stream_feed_daily_counts(spark, str(tmp_path), str(tmp_path / "out"), options)
+
+    assert_rows(counts, [(date(2020, 3, 1), "A", 4, 1, 4)])
+    assert re.findall("StreamingRelation |Python|Arrow|Pandas", plans[0]) == ["StreamingRelation "]
+    assert sorted(folders.entries(spark, folders.shared_folder(spark))) == sorted(scratch)
+
+
 def test_upserts_are_merged_and_a_repeated_batch_is_ignored(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, value int").coalesce(1)
 
-    table = UpsertTable(Outputs(spark, str(tmp_path)), "t", batch().schema, ["key"], merge_every=2)
-    assert table.read().isEmpty()
-    table.upsert(batch(("a", 1), ("b", 1), (None, 1)), 0)
-    table.upsert(batch(("a", None), (None, 2)), 1)
-    table.upsert(batch(("a", 99)), 1)
-    table.upsert(batch(("b", 3), ("c", 3)), 2)
-    assert_rows(table.read(), [("a", None), ("b", 3), ("c", 3), (None, 2)])
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+    def reopened():
+        return UpsertTable(Outputs(spark, str(tmp_path)), "t", batch().schema, ["key"], max_parts=2)
+
+    assert reopened().read().isEmpty()
+    reopened().upsert(batch(("a", 1), ("b", 1), (None, 1)), 0)
+    reopened().upsert(batch(("a", None), (None, 2)), 1)
+    assert_rows(reopened().upsert(batch(("a", 99)), 1), [("a", None), (None, 2)])
+    with configured(spark, {"spark.sql.shuffle.partitions": 5}):
+        reopened().upsert(batch(("b", 3), ("c", 3)), 2)
+    rows = read_upserts(spark, f"{tmp_path}/t.upserts")
+    assert_rows(rows, [("a", None), ("b", 3), ("c", 3), (None, 2)])
+    assert any(".merged" in file for file in rows.inputFiles())
+
+
+def test_after_many_batches_a_key_costs_one_bucket_and_storage_is_bounded(spark, tmp_path):
+    def batch(first, end, value):
+        return spark.range(first, end, numPartitions=1).withColumn("value", F.lit(value))
+
+    with configured(spark, {"spark.sql.shuffle.partitions": 8}):
+        schema = batch(0, 0, 0).schema
+        table = UpsertTable(Outputs(spark, str(tmp_path)), "t", schema, ["id"], max_parts=3)
+    table.upsert(batch(0, 800, 0), 0)
+    for number in range(1, 71):
+        table.upsert(batch(number % 35, number % 35 + 1, number), number)
+
+    latest = {number % 35: number for number in range(1, 71)}
+    assert_rows(table.read(), [(key, latest.get(key, 0)) for key in range(800)])
+    around = table.read_around(batch(7, 8, 0))
+    assert (7, 42) in rows_of(around) and around.count() < 800 / 6
+    assert len({file.split("/")[-2] for file in around.inputFiles()}) == 1
+    files = list(tmp_path.rglob("*.parquet"))
+    assert len(files) <= 8 * 3 and sum(pq.read_metadata(f).num_rows for f in files) <= 800 + 8 * 2
