@@ -32,7 +32,6 @@ def unabridged_plans(spark):
         ("rainfall_spells", 1),
         ("production_trends", 1),
         ("station_outliers", 1),
-        ("station_adjusted_rainfall", 1),
         ("pivot_station_readings", 1),
         ("requested_readings", 0),
         ("training_transactions", 6),
@@ -41,7 +40,12 @@ def unabridged_plans(spark):
 def test_shuffles_are_few_and_all_work_stays_in_the_jvm(spark, odd_dir, name, shuffles):
     plan = plan_of(JOBS[name](spark, odd_dir))
     assert plan.count("Exchange hashpartitioning") <= shuffles
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_rainfall_is_adjusted_in_one_shuffle_and_one_pass_through_arrow(spark, odd_dir):
+    plan = plan_of(JOBS["station_adjusted_rainfall"](spark, odd_dir))
+    assert re.findall("Exchange|Python|Arrow|Pandas", plan) == ["Arrow", "Exchange"]
 
 
 def test_the_item_filter_reaches_both_production_scans(spark, odd_dir):
@@ -66,14 +70,17 @@ def test_a_series_is_sorted_once_per_median(spark, odd_dir):
     assert plan_of(JOBS["station_outliers"](spark, odd_dir)).count("sort_array") == 2
 
 
-@pytest.mark.parametrize("name", ["training_transactions", "item_support", "join_loss_audit"])
+@pytest.mark.parametrize(
+    "name",
+    ["training_transactions", "item_support", "join_loss_audit", "production_rain_correlation"],
+)
 def test_a_crowded_country_year_is_split_over_tasks(spark, tmp_path, name):
-    keys = [(f"Land {number}", 2000) for number in range(50)]
+    keys = [(f"Land {number}", year) for number in range(50) for year in (2000, 2001)]
     data_dir = write_tables(
         tmp_path,
-        crops=[("Land 0", 2000, f"Item {number}", 1.0) for number in range(5000)],
-        livestock=[(*key, "Mace", 1.0) for key in keys],
-        weather=[(*key, 1.0, 1.0) for key in keys],
+        crops=[(*key, f"Item {number}", key[1] / 7) for number in range(5000) for key in keys[:2]],
+        livestock=[(*key, "Mace", key[1] / 7) for key in keys],
+        weather=[(*key, 1.0, key[1] / 7) for key in keys],
         gdp=[(*key, 1.0) for key in keys],
     )
     settings = {

@@ -13,6 +13,16 @@ from tests.helpers import TINY_LIMITS, assert_matches_sql, configured
 JOBS = all_jobs()
 STATED_IN_SQL = [name for name in JOBS if name in sql_files()]
 
+# Between them, these take every salted, range-sorted and size-routed path.
+ON_ALL_CRAMPED_PATHS = {
+    "country_alias_suggestions",
+    "harmonize_panels",
+    "requested_readings",
+    "station_adjusted_rainfall",
+    "station_outliers",
+    "training_transactions",
+}
+
 # These have rows that do not depend on there being any data.
 ROWS_WITHOUT_DATA = {"result_extents": 1, "support_threshold_sweep": 25, "wide_cell_audit": 157}
 
@@ -46,8 +56,13 @@ def test_job_matches_its_sql(usual_runs, mixed_dir, name):
     assert_matches_sql(usual_runs[name].result(), mixed_dir, name)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("name", STATED_IN_SQL)
+@pytest.mark.parametrize(
+    "name",
+    [
+        pytest.param(name, marks=() if name in ON_ALL_CRAMPED_PATHS else pytest.mark.exhaustive)
+        for name in STATED_IN_SQL
+    ],
+)
 def test_job_matches_its_sql_when_nothing_fits_one_task(cramped_runs, odd_dir, name):
     assert_matches_sql(cramped_runs[name].result(), odd_dir, name)
 
