@@ -1,16 +1,11 @@
--- uses: download_cells, uniform_names
-WITH offers AS (
-    SELECT names.country, year, arg_min(number, src_order) AS offered
-    FROM download_cells AS cells JOIN uniform_names AS names ON spelling = cells.country
-    WHERE source = 'gdp' AND number IS NOT NULL
-    GROUP BY ALL
-), labelled AS (
+-- uses: gdp_offers
+WITH labelled AS (
     SELECT country, year, amount IS NULL AND offered IS NOT NULL AS took_offer,
         ntile(5) OVER (PARTITION BY year
             ORDER BY amount NULLS FIRST, country NULLS FIRST) AS class_before,
         ntile(5) OVER (PARTITION BY year
             ORDER BY coalesce(amount, offered) NULLS FIRST, country NULLS FIRST) AS class_after
-    FROM gdp LEFT JOIN offers USING (country, year)
+    FROM gdp LEFT JOIN gdp_offers USING (country, year)
 )
 SELECT country, year, CAST(min(class_before) AS INTEGER) AS old_class,
     CAST(min(class_after) AS INTEGER) AS new_class, bool_or(took_offer) AS filled
