@@ -99,13 +99,15 @@ def self_train(
     keys: Sequence[str],
     classes: int,
     smoothing: float,
+    tolerance: float,
 ) -> DataFrame:
     """Estimate the ``class``, with its ``probability``, of the examples whose label is null.
 
     A model of the labelled examples makes the first estimates. It is then fitted again with the
-    estimates as further labels, until none changes. Each refit raises the likelihood, so that
-    point is reached; should rounding ever make the estimates circle, there is a warning. The
-    labelled examples are counted once, so a refit reads the unlabelled ones only.
+    estimates as further labels, until a refit changes no more than the share ``tolerance`` of
+    them. Each refit raises the likelihood, so that point is reached; should rounding ever make the
+    estimates circle, there is a warning. The labelled examples are counted once, so a refit reads
+    the unlabelled ones only.
 
     Args:
         labelled_evidence: Evidence with its example's ``class`` on every row.
@@ -123,11 +125,14 @@ def self_train(
         saved = materialize(observed.withColumnRenamed("prediction", "class"))
         return saved, labelling.get["checksum"]
 
-    (estimates, checksum), earlier = label_by(known), []
+    (estimates, checksum), earlier = label_by(known), set()
+    allowed_changes = tolerance * estimates.count()
     while checksum not in earlier:
-        earlier.append(checksum)
-        guessed = _masses(_with_labels(unlabelled, estimates, keys), estimates)
+        earlier.add(checksum)
+        previous = estimates
+        guessed = _masses(_with_labels(unlabelled, previous, keys), previous)
         estimates, checksum = label_by(known.unionByName(guessed))
-    if checksum != earlier[-1]:
-        warnings.warn("The estimates circle and do not settle", RuntimeWarning, 2)
+        if estimates.join(previous, [*keys, "class"], "left_anti").count() <= allowed_changes:
+            return estimates
+    warnings.warn("The estimates circle and do not settle", RuntimeWarning, 2)
     return estimates

@@ -94,14 +94,18 @@ def _country_years(spark: SparkSession, data_dir: str, harvests: DataFrame) -> D
 
 @job
 def missing_income_labels(
-    spark: SparkSession, data_dir: str, smoothing: float = DEFAULTS.smoothing
+    spark: SparkSession,
+    data_dir: str,
+    smoothing: float = DEFAULTS.smoothing,
+    tolerance: float = 0.001,
 ) -> DataFrame:
     """Estimate the income class of country-years whose GDP is missing or not listed at all.
 
     The training table counts the former as poorest and drops the latter. Here a model learns from
     the known country-years how class follows from their harvests and from the country's nearest
     other known classes. It labels the rest, and is fitted again on known and estimated labels until
-    none changes. ``probability`` is the last model's confidence in the ``class``.
+    a refit changes no more than the share ``tolerance`` of them, however long that takes.
+    ``probability`` is the last model's confidence in the ``class``.
 
     Every country-year from 1968 to 2016 with production gets a class, with or without weather, and
     no country is excluded. A listed one stays null only if it has no production and its country no
@@ -114,7 +118,9 @@ def missing_income_labels(
         *COUNTRY_YEAR, "class", "token", (1 / F.col("harvests")).alias("weight")
     )
     evidence = _neighbour_evidence(labels).unionByName(shared)
-    estimates = token_bayes.self_train(evidence, labels, COUNTRY_YEAR, _CLASSES, smoothing)
+    estimates = token_bayes.self_train(
+        evidence, labels, COUNTRY_YEAR, _CLASSES, smoothing, tolerance
+    )
     missing = labels.where(F.col("class").isNull()).select(*COUNTRY_YEAR)
     return missing.join(estimates, COUNTRY_YEAR, "left").select(
         *COUNTRY_YEAR, "class", income_name(F.col("class")).alias("income"), "probability"

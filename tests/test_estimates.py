@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from harvestlens.operators.clustering import with_cluster
 from harvestlens.plans.panels.income import approx_gdp_quintiles
 from harvestlens.plans.panels.production import approx_item_support
 from harvestlens.plans.weather.climate import climate_clusters
@@ -92,3 +93,9 @@ def test_few_distinct_climates_get_a_cluster_each(spark, tmp_path, sizes):
     ]
     clustered = climate_clusters(spark, write_tables(tmp_path, weather=weather))
     assert Counter(row.cluster for row in clustered.collect()) == dict(enumerate(sizes, 1))
+
+
+def test_clusters_that_have_not_settled_are_reported(spark):
+    points = spark.range(300).selectExpr("sqrt(id) AS x", "double(id % 17) AS y")
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        with_cluster(points, ["x", "y"], clusters=5, seed=1, max_passes=1)

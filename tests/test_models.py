@@ -262,3 +262,21 @@ def test_countries_without_any_gdp_or_weather_are_labelled_by_their_harvests(
     majority = commonest(truth[key] for key in scored)
     right = mean(estimated[key] == truth[key] for key in scored)
     assert right > mean(majority == truth[key] for key in scored)
+
+
+def test_self_training_goes_on_for_as_long_as_labels_spread(spark):
+    # Each example shares a token with the next, so class 2 travels one example per refit.
+    chain = [(n, None, f"t{n + step}", 1 / 4**n) for n in range(6) for step in (0, 1)]
+    known = [(-1, 2, "t0", 4.0), (-1, 2, "two", 1e6), (-2, 1, "one", 1e6)]
+    known += [(-2, 1, f"t{n}", 0.025 / 4**n) for n in range(7)]
+    columns = "id int, class int, token string, weight double"
+    evidence = spark.createDataFrame(chain + known, columns)
+    ballast = spark.range(10, 200_010).selectExpr("int(id)", "int(1 + id % 2) class")
+    labels = evidence.select("id", "class").distinct().union(ballast)
+
+    def classes(tolerance):
+        estimates = token_bayes.self_train(evidence, labels, ["id"], 2, 1.0, tolerance)
+        return [row["class"] for row in sorted(estimates.collect())]
+
+    assert classes(tolerance=1) == [2, 2, 1, 1, 1, 1]
+    assert classes(tolerance=0) == [2] * 6
