@@ -12,7 +12,7 @@ from harvestlens.llm.quality import drop_low_quality
 from harvestlens.llm.queries import corpus_table, pack_with_checksums
 from harvestlens.llm.secret_scan import without_secrets
 from harvestlens.llm.simhash import drop_near_duplicates
-from harvestlens.sources.folders import materialize
+from harvestlens.sources.folders import materialize_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each reads the Parquet of the one before."""
-    docs = corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each reads the Parquet files of the one before, which are freed once it has written its own.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return corpus_table(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return materialize_alone(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
