@@ -94,12 +94,17 @@ class Texts:
         return positions - origins - skipped
 
 
-def map_texts(text: Column | str, compute: Callable[[Texts], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column | str,
+    compute: Callable[[Texts], pa.Array],
+    returns: str,
+    max_bytes: int = _SLICE_BYTES,
+) -> Column:
     """A column with one value per text. Only the text leaves the JVM."""
 
     @F.arrow_udf(returns)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(Texts(texts[part])) for part in slices(texts)])
+        return pa.concat_arrays([compute(Texts(texts[part])) for part in slices(texts, max_bytes)])
 
     return per_text(clean_text(text))
 
@@ -141,7 +146,8 @@ class Memo:
         return values
 
     def _learn(self, words: pa.Array) -> None:
-        values = [self._compute(words[part].to_pylist()) for part in slices(words, 1 << 16)]
+        chunks = (words[part].to_numpy(zero_copy_only=False) for part in slices(words, 1 << 13))
+        values = [self._compute(chunk.tolist()) for chunk in chunks]
         self._words = pa.concat_arrays([self._words, words])
         self._values = pa.concat_arrays([self._values, *values])
 

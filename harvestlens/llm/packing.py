@@ -10,10 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from harvestlens.llm.batches import Texts, binary_array, share, slices
-from harvestlens.llm.rows import clean_text
+from harvestlens.llm.rows import in_id_order
 from harvestlens.llm.tokenizing import Encoder
 
 _PIECE = """doc_id bigint, start bigint, length bigint, doc_tokens bigint,
@@ -61,10 +60,7 @@ def pack_documents(
         unsigned 32-bit integers.
     """
     encoder = share(Encoder(tokenizer_path, end_id))
-    texts = docs.select(F.col("doc_id").cast("bigint"), clean_text("text").alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.mapInArrow(partial(_pack_range, encoder, costs), _PIECE)
+    return in_id_order(docs).mapInArrow(partial(_pack_range, encoder, costs), _PIECE)
 
 
 def cheapest_cuts(
@@ -120,7 +116,7 @@ class _Pending(NamedTuple):
 
     def cuts(self, costs: PackingCosts, open_end: bool) -> np.ndarray:
         documents = self.bounds.clip(0)
-        lengths = np.diff(np.union1d(documents, self.sentence_starts))
+        lengths = np.diff(np.sort(np.append(documents, self.sentence_starts)))
         is_long = lengths > min(costs.inner_cut, costs.capacity)
         is_place = np.append(is_long.repeat(lengths), True)
         is_place[documents] = is_place[self.sentence_starts] = True

@@ -17,6 +17,13 @@ def row_key() -> Column:
     return F.struct(doc_id, F.xxhash64("text").alias("text_hash")).alias("row")
 
 
+def in_id_order(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, sorted across and within partitions. The hash parts a hot id."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), clean_text("text").alias("text"))
+    order = ["doc_id", F.xxhash64("text")]
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def drop_rows(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` and ``text_hash`` are not listed, with all their columns."""
     return _filter_rows(docs, listed, "left_anti")

@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 
 from harvestlens.llm.batches import Texts, binary_array, offsets_of, share, slices
 from harvestlens.llm.rans import Coder, scale_counts
-from harvestlens.llm.rows import clean_text
+from harvestlens.llm.rows import in_id_order
 from harvestlens.llm.tokenizing import Encoder
 from harvestlens.operators.skew import lookup_join
 from harvestlens.sources import folders
 
-_FRAME = """shard bigint, start_in_shard bigint, n_tokens bigint,
-    doc_ids array<bigint>, doc_tokens array<bigint>, blocks array<binary>"""
+_LAYOUT = """shard bigint, start_in_shard bigint, n_tokens bigint,
+    doc_ids array<bigint>, doc_tokens array<bigint>"""
+_PLAIN_FRAME = f"{_LAYOUT}, ids binary, counts array<struct<id: bigint, n: bigint>>"
+_FRAME = f"{_LAYOUT}, blocks array<binary>"
 _DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-# Frames are large and will not shrink further. Small row groups let many tasks share a file.
-_FRAME_FILES = {
-    "compression": "none",
+# A frame is a row of megabytes. Small row groups bound a reader's memory.
+_LARGE_ROWS = {
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
@@ -41,25 +42,15 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Write every text's ids and then ``end_id``, in ascending order of id, to a new folder.
 
     An empty or null text is stored as the end id alone. Null ids come first, rows that share an id
-    go by a hash of their text, and a repeated row is stored each time. The documents are read
-    twice, to count and to encode, which costs less than keeping their plain ids in between.
+    go by a hash of their text, and a repeated row is stored each time.
     """
     spark = docs.sparkSession
     if folders.exists(spark, path):
         raise FileExistsError(f"{path} already exists")
-    encoder = share(Encoder(tokenizer_path, end_id))
-    texts = docs.select(F.col("doc_id").cast("bigint"), clean_text("text").alias("text"))
-
-    counted = texts.select("text").mapInArrow(partial(_count, encoder), "id bigint, n bigint")
-    frequencies = scale_counts(_by_id(counted.groupBy("id").sum("n")))
-    used = np.flatnonzero(frequencies)
-    table = spark.createDataFrame(pa.table({"id": used, "frequency": frequencies[used]}))
-    table.coalesce(1).write.parquet(f"{path}/frequencies")
-
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    frames = in_order.mapInArrow(partial(_encode, encoder, frequencies), _FRAME)
-    frames.write.options(**_FRAME_FILES).parquet(f"{path}/frames")
+    tokenize = partial(_tokenize, share(Encoder(tokenizer_path, end_id)))
+    plain = in_id_order(docs).mapInArrow(tokenize, _PLAIN_FRAME)
+    with folders.short_lived_scratch(spark):
+        _write_frames(folders.materialize(plain, compression="zstd", **_LARGE_ROWS), path)
 
     # This window sees one row per task of the write above.
     sizes = _frames(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -80,6 +71,17 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     return frames.mapInArrow(partial(_decode, frequencies), _DOCUMENT)
 
 
+def _write_frames(plain: DataFrame, path: str) -> None:
+    """Make one frequency table from the counts of all plain frames, and encode them under it."""
+    frequencies = scale_counts(_by_id(plain.select(F.inline("counts")).groupBy("id").sum("n")))
+    used = np.flatnonzero(frequencies)
+    table = pa.table({"id": used, "frequency": frequencies[used]})
+    plain.sparkSession.createDataFrame(table).coalesce(1).write.parquet(f"{path}/frequencies")
+
+    frames = plain.drop("counts").mapInArrow(partial(_encode, frequencies), _FRAME)
+    frames.write.options(**_LARGE_ROWS).parquet(f"{path}/frames", compression="none")
+
+
 def _frames(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_FRAME).parquet(f"{path}/frames")
 
@@ -92,37 +94,40 @@ def _by_id(numbers: DataFrame) -> np.ndarray:
     return dense
 
 
-def _count(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(encoder.value.vocabulary_size, np.int64)
-    for batch in batches:
-        for part in slices(batch["text"]):
-            ids = encoder.value.encode(Texts(batch["text"][part])).ids
-            counts += np.bincount(ids, minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"id": used, "n": counts[used]})
-
-
-def _encode(
-    encoder: Broadcast, frequencies: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    coder, written = Coder(frequencies), 0
+def _tokenize(encoder: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    narrowest, written = np.min_scalar_type(encoder.value.vocabulary_size - 1), 0
     for batch in batches:
-        for part in slices(batch["text"]):
-            ids, bounds, _ = encoder.value.encode(Texts(batch["text"][part]))
-            doc_ids = batch["doc_id"][part]
+        for docs in (batch[part] for part in slices(batch["text"])):
+            ids, bounds, _ = encoder.value.encode(Texts(docs["text"]))
+            counts = np.bincount(ids)
+            counted = pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
             yield pa.record_batch(
                 {
                     "shard": [TaskContext.get().partitionId()],
                     "start_in_shard": [written],
                     "n_tokens": [len(ids)],
-                    "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
+                    "doc_ids": _one_list(docs["doc_id"]),
                     "doc_tokens": [np.diff(bounds)],
-                    "blocks": [coder.encode(ids)],
+                    "ids": [ids.astype(narrowest).tobytes()],
+                    "counts": _one_list(counted.to_struct_array()),
                 }
             )
             written += len(ids)
 
 
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _encode(frequencies: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    coder = Coder(frequencies)
+    for batch in batches:
+        for frame in pa.table(batch).to_batches(max_chunksize=1):
+            plain = frame["ids"][0].as_buffer()
+            ids = np.frombuffer(plain, f"u{plain.size // frame['n_tokens'][0].as_py()}")
+            yield frame.drop_columns("ids").append_column("blocks", [coder.encode(ids)])
+
+
 def _decode(frequencies: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     coder = Coder(frequencies)
     for batch in batches:

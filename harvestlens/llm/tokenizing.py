@@ -1,12 +1,21 @@
 """Token ids of whole texts, with each distinct word sent through the tokenizer only once."""
 
+import os
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from harvestlens.llm.batches import WHITE_SPACE, Memo, Texts, binary_array, byte_table, offsets_of
+from harvestlens.llm.batches import (
+    WHITE_SPACE,
+    Memo,
+    Texts,
+    binary_array,
+    byte_table,
+    offsets_of,
+    run_starts,
+)
 
 _OTHER, _SPACE, _STOP, _LETTER = range(4)
 _KINDS = byte_table(
@@ -16,7 +25,7 @@ _KINDS = byte_table(
 )
 
 # A text on which a tokenizer that looks across word ends gives itself away.
-_PROBE = "It's one of the  best, e.g. in 1,000.5 ways...\n\n  Café  au\tlait.\r\nThe end, . "
+_PROBE = "It's one of the  best, e.g. in 1,000.5 ways...\n\n  Café\u00a0 au\tlait.\r\nThe end, . "
 
 
 class Encoded(NamedTuple):
@@ -33,6 +42,7 @@ class Encoder:
     Texts are cut where words end, and the ids of each piece are remembered. A tokenizer that
     gives other ids for pieces than for the whole, such as one that puts a space before every text,
     gets whole texts instead. That is slower, and tells nothing of where sentences start.
+    As in the library, the string of a special token inside a text becomes that token.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
@@ -52,11 +62,14 @@ class Encoder:
         bounds = ids_before[np.searchsorted(cuts, texts.bounds)]
         ids = np.insert(pieces.flatten().to_numpy(), bounds[1:], self._end_id)
 
-        sentences = np.setdiff1d(ids_before[1:-1][_ends_sentence(texts, cuts[1:-1])], bounds)
+        sentences = ids_before[1:-1][_ends_sentence(texts, cuts[1:-1])]
+        sentences = sentences[run_starts(sentences) & ~np.isin(sentences, bounds, kind="table")]
         end_ids_before = np.searchsorted(bounds, sentences) - 1
         return Encoded(ids, bounds + np.arange(len(bounds)), sentences + end_ids_before)
 
     def _tokenize(self, pieces: list[bytes]) -> pa.Array:
+        # A task has one core. Threads of the library's own would only contend with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         strings = [piece.decode() for piece in pieces]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))

@@ -36,7 +36,7 @@ def odd_documents() -> list[Document]:
         (902, " \t\n\x0b\x0c\r "),
         (903, "one"),
         (904, "Two WORDS"),
-        (905, "İß no break   x\x1c\x85y \x00 é ́ 😀 日本語の 文章。 it's"),
+        (905, "İß\u00a0no\u2003break \u00a0 x\x1c\x85y \x00 e\u0301 \u0301 😀 日本語の 文章。 it's"),
         (906, prose(906, 30_000)),
         (907, "x" * 20_000),
         (908, prose(908, 70)),

@@ -13,7 +13,7 @@ from harvestlens.llm.batches import Memo, Texts
 from harvestlens.llm.queries import PACKING_TOKENIZER, STORE_TOKENIZER, tokenizer_file
 from harvestlens.llm.tokenizing import Encoder
 
-TRICKY = [*" \t\n\r.,'!1aAsΣé×😀の\x00\x1c\x7f\x85\xa0́ 　᠎", "<|endoftext|>"]
+TRICKY = [*" \t\n\r.,'!1aAsΣé×😀の\x00\x1c\x7f\x85\xa0\u0301\u2003\u3000\u180e", "<|endoftext|>"]
 
 
 @cache
