@@ -1,7 +1,8 @@
 """Several regular expressions as one minimal deterministic automaton over bytes.
 
 Patterns may use literals, classes, groups, alternatives, greedy repeats and the flags ``i`` and
-``s``, with their meaning for ASCII. Anything that looks around or back is refused.
+``s``, with their meaning for ASCII; a dot or a negated class takes one byte. Anything that looks
+around or back is refused.
 """
 
 import re
@@ -15,7 +16,6 @@ import numpy as np
 # UTF-8 never has this byte and no pattern matches it, so it keeps texts apart in one buffer.
 SEPARATOR = 0xFF
 
-_MAX_PATTERNS = 63
 _LANE_BYTES = 1024
 _ANY = frozenset(range(SEPARATOR))
 _CATEGORIES = {
@@ -34,14 +34,14 @@ class Automaton:
     Attributes:
         byte_classes: The column of ``transitions`` that each byte takes.
         transitions: The next state, by state and class of byte.
-        accepts: Per state, one bit for each pattern that has just matched.
+        accepts: By state and pattern, whether the pattern has just matched.
     """
 
     def __init__(self, byte_classes: bytes, transitions: np.ndarray, accepts: np.ndarray):
         self.byte_classes, self.transitions, self.accepts = byte_classes, transitions, accepts
-        self._rows, self._accepting = transitions.tolist(), (accepts != 0).tolist()
+        self._rows, self._accepting = transitions.tolist(), accepts.any(axis=1).tolist()
         is_stuck = (transitions == np.arange(len(transitions))[:, None]).all(axis=1)
-        self._dead = (is_stuck & (accepts == 0)).tolist()
+        self._dead = (is_stuck & ~accepts.any(axis=1)).tolist()
 
     def longest_match(self, data: bytes, start: int = 0) -> int:
         """Where the longest match from ``start`` on ends, or ``start`` if there is none."""
@@ -169,8 +169,6 @@ def _byte_set(kind: str, value, flags: int) -> frozenset[int]:
 
 
 def _compile(patterns: Sequence[str], backward_search: bool) -> Automaton:
-    if not 1 <= len(patterns) <= _MAX_PATTERNS:
-        raise ValueError(f"An automaton takes 1 to {_MAX_PATTERNS} patterns; join some with |")
     positions = _Positions(backward_search)
     trees = [_parser.parse(pattern.encode("ascii")) for pattern in patterns]
     wholes = [positions.sequence(tree, tree.state.flags) for tree in trees]
@@ -204,19 +202,16 @@ def _subsets(
             if numbers.setdefault(target, len(subsets)) == len(subsets):
                 subsets.append(target)
         transitions.append([numbers[target] for target in targets])
-    accepts = [
-        sum(1 << index for index, whole in enumerate(wholes) if subset & whole.last)
-        for subset in subsets
-    ]
-    return np.array(transitions), np.array(accepts, np.int64)
+    accepts = [[subset & whole.last != 0 for whole in wholes] for subset in subsets]
+    return np.array(transitions), np.array(accepts, bool)
 
 
 def _minimise(transitions: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Moore's algorithm: split blocks of states until all of a block lead to the same blocks."""
-    blocks, n_blocks = accepts, 0
+    blocks, n_blocks = np.zeros(len(accepts), int), 0
     while True:
         numbers: dict[bytes, int] = {}
-        behaviour = np.column_stack([blocks, blocks[transitions]])
+        behaviour = np.column_stack([accepts, blocks[transitions]])
         blocks = np.array([numbers.setdefault(row.tobytes(), len(numbers)) for row in behaviour])
         if len(numbers) == n_blocks:
             _, examples = np.unique(blocks, return_index=True)

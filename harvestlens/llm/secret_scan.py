@@ -92,12 +92,12 @@ class SecretScanner:
         """Sorted rows of text, start, rule and end, with positions in the texts' buffer."""
         data = bytes([SEPARATOR]).join(texts)
         states = self._finder.states(data[::-1])[::-1]
-        places = np.flatnonzero((self._finder.accepts != 0)[states])
+        places = np.flatnonzero(self._finder.accepts.any(axis=1)[states])
         starting = self._finder.accepts[states[places]]
         found = sorted(
             (start, rule, end)
             for rule in range(len(self._kinds))
-            for start, end in self._leftmost(data, rule, places[starting >> rule & 1 == 1])
+            for start, end in self._leftmost(data, rule, places[starting[:, rule]])
         )
         starts, rules, ends = np.array(found, np.int64).reshape(-1, 3).T
         owners = np.searchsorted(texts.bounds + np.arange(len(texts) + 1), starts, "right") - 1

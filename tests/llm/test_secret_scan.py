@@ -11,7 +11,13 @@ import pytest
 from harvestlens.llm.automata import anchored, start_finder
 from harvestlens.llm.batches import Texts
 from harvestlens.llm.queries import secret_findings
-from harvestlens.llm.secret_scan import BASE_RULES, DEFAULT_RULES, SecretScanner, without_secrets
+from harvestlens.llm.secret_scan import (
+    BASE_RULES,
+    DEFAULT_RULES,
+    SecretRule,
+    SecretScanner,
+    without_secrets,
+)
 from tests.llm.corpus import documents, odd_documents, tally
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -41,10 +47,10 @@ def scan(scanner: SecretScanner, texts: list[str]) -> list[list[tuple]]:
 def test_one_backward_pass_marks_the_starts_of_all_patterns():
     text = "".join(random.Random(5).choices("aaabbc1A \n", k=5000))
     finder = start_finder(PATTERNS)
-    marks = finder.accepts[finder.states(text.encode()[::-1])][::-1].tolist()
-    for bit, pattern in enumerate(map(re.compile, PATTERNS)):
+    marks = finder.accepts[finder.states(text.encode()[::-1])][::-1]
+    for number, pattern in enumerate(map(re.compile, PATTERNS)):
         starts = [bool(pattern.match(text, at)) for at in range(len(text))]
-        assert [bool(mark >> bit & 1) for mark in marks] == starts
+        assert marks[:, number].tolist() == starts
 
 
 @pytest.mark.parametrize("pattern", PATTERNS)
@@ -95,9 +101,16 @@ def test_each_further_rule_finds_its_format():
     assert found == [[(kind, 2, 2 + len(each))] for kind, each in examples.items()]
 
 
+def test_hundreds_of_rules_share_one_automaton():
+    rules = [SecretRule(f"kind{number}", f"key{number}_[a-z]+") for number in range(200)]
+    (found,) = scan(SecretScanner(rules), ["key199_ab key7_c"])
+    assert found == [("kind199", 0, 9), ("kind7", 10, 16)]
+
+
 def test_the_job_reports_counts_spans_and_their_digest(spark, tmp_path):
     secrets = f"😀 token = '{'ab' * 16}' and AKIA{'Z' * 16} or ghp_{'Z' * 36}"
-    documents(spark, [(1, secrets), *odd_documents()]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, [(1, secrets), *odd_documents()])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     base = "assign:2:43,hex:11:43,access:49:69"
     expected = [(1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), base + ",github:73:113")]
     expected += [(id_, 0, 0, 0, hashlib.sha256().hexdigest(), "") for id_, _ in odd_documents()]
