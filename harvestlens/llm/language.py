@@ -39,7 +39,9 @@ _ROLES = byte_table(lambda byte: INSIDE if byte >= 0x80 or chr(byte).isalpha() e
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_MAX_LANGUAGES = 256
+# Bytes of text times languages that are labelled at a time.
+_WORK_AT_ONCE = 16 << 20
+
 # A lexicon must not list a word merely because the training passage has it.
 _MIN_LEXICON_COUNT = 3
 _PASSAGE, _WORDS_PER_PASSAGE = r"(?s).{1,80}\S{0,40}", 20
@@ -68,9 +70,9 @@ class LanguageModel:
         listings = self._listed_labels.take(pc.index_in(words, value_set=self._listed_words))
         owners = [listings.value_parent_indices().to_numpy()]
         hashes = [listings.flatten().to_numpy().astype(np.uint64) * _MIXER]
-        grams = np.zeros(len(letters), np.uint64)
+        grams = np.full(len(letters), _MIXER)
         for length in range(1, _LONGEST_AFFIX + 2):
-            grams = (grams + np.roll(letters, 1 - length) + _MAX_LANGUAGES) * _MIXER
+            grams = (grams + np.roll(letters, 1 - length)) * _MIXER
             is_used = room >= length
             if length > _LONGEST_GRAM:
                 is_used &= is_start | (room == length)
@@ -111,9 +113,9 @@ def fit_language_model(
     labelled = docs.select("lang", clean_text("text").alias("text")).where("lang IS NOT NULL")
     counts = labelled.mapInArrow(_count_words, "lang string, word string, n bigint")
     counts = materialize(counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
-    totals = dict(sorted(counts.groupBy("lang").sum("n").take(_MAX_LANGUAGES + 1)))
-    if len(totals) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} distinct values")
+    totals = dict(sorted(counts.groupBy("lang").sum("n").take(max_passages + 1)))
+    if len(totals) > max_passages:
+        raise ValueError(f"A sample of {max_passages} passages cannot cover every value of lang")
 
     label = F.array_position(F.lit(list(totals)).cast("array<string>"), F.col("lang")) - 1
     total = F.get(F.lit(list(totals.values())).cast("array<bigint>"), label.cast("int"))
@@ -122,7 +124,7 @@ def fit_language_model(
     model = LanguageModel(list(totals), lexicon.sort_by("label"))
     if totals:
         known = labelled.select(label.alias("label"), total.alias("total"), "text")
-        sample = _sample_passages(known, max(max_passages // len(totals), 1))
+        sample = _sample_passages(known, max_passages // len(totals))
         batches = sample.to_batches(max_chunksize=len(sample) // _BATCHES + 1)
         model.crf.fit([model.example(batch) for batch in batches], _EPOCHS)
     return model
@@ -140,7 +142,8 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0), F.array()).cast(_PREDICTION)
     shared = share((model, Memo(model.word_scores)))
-    return map_texts(text, lambda texts: _predict(*shared.value, texts), _PREDICTION)
+    max_bytes = _WORK_AT_ONCE // max(len(model.languages), 4)
+    return map_texts(text, lambda texts: _predict(*shared.value, texts), _PREDICTION, max_bytes)
 
 
 def _predict(model: LanguageModel, word_scores: Memo, texts: Texts) -> pa.Array:
