@@ -6,10 +6,11 @@ minimisers. They depend on the passage alone, so every copy selects the same one
 about one suffix in thirteen, are kept.
 
 1. The kept suffixes are sorted by core across the cluster, and neighbours are compared. This
-   moves three numbers per suffix, and most suffixes end here.
-2. Those that match a neighbour fetch the words around their core, and are sorted further by the
-   words after it. Matches are then extended to the left a word at a time, keeping the suffixes
-   sorted, and compared to the right. So no repeat hides behind a closer neighbour.
+   moves a few numbers per suffix, and most end here: those that match no neighbour, and those whose
+   match extends over all their surroundings, as inside a copy.
+2. The others fetch the words around their core, and are sorted further by the words after it.
+   Matches are then extended to the left a word at a time, keeping the suffixes sorted, and
+   compared to the right. So no repeat hides behind a closer neighbour.
 """
 
 from collections.abc import Iterator
@@ -35,15 +36,18 @@ from harvestlens.llm.batches import (
 )
 from harvestlens.llm.rows import clean_text, row_key
 from harvestlens.operators.skew import by_group_size, lookup_join
-from harvestlens.sources.folders import materialize
+from harvestlens.sources.folders import materialize, materialize_alone
 
 _ROLES = byte_table(lambda byte: GAP if byte in WHITE_SPACE else INSIDE)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _HASH_BYTES = 4
 _SUFFIXES_AT_ONCE = 50_000
 
-_SUFFIX = """core bigint, doc_id bigint, text_hash bigint, at int,
-    least_shift int, most_shift int, before binary, after binary"""
+_PLACE = "doc_id bigint, text_hash bigint, at int"
+# A passage with this core starts from ``least_shift`` to ``most_shift`` words before it.
+_MINIMISER = f"core bigint, surroundings bigint, {_PLACE}, least_shift int"
+_MATCH = f"{_PLACE}, least_shift int, is_copy boolean, has_copy boolean"
+_SUFFIX = f"core bigint, {_PLACE}, least_shift int, most_shift int, before binary, after binary"
 _REPEAT = "doc_id bigint, text_hash bigint, start int, end int, is_later boolean"
 
 
@@ -78,25 +82,25 @@ def find_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError(f"A passage has at least 2 words, not {min_words}")
     lengths = _Lengths(min_words)
     texts = docs.select(row_key(), clean_text("text").alias("text"))
-    texts = texts.select(F.xxhash64("row").alias("owner"), "row.*", "text")
+    matches = materialize_alone(docs.sparkSession, lambda: _sort_and_match(lengths, texts))
 
-    minimisers = texts.select("owner", "text").mapInArrow(
-        partial(_select_suffixes, lengths), "core bigint, owner bigint, at int"
-    )
-    # Ranges of the whole row split a core that many documents share.
-    order = ["core", "owner", "at"]
-    ranked = materialize(minimisers).repartitionByRange(*order).sortWithinPartitions("core")
-    matched = ranked.mapInArrow(_match_neighbours, "owner bigint, at int")
-    wanted = materialize(matched.groupBy("owner").agg(F.collect_set("at").alias("places")))
-
-    fetched = lookup_join(texts, wanted, ["owner"]).mapInArrow(partial(_fetch, lengths), _SUFFIX)
+    row, at = F.struct("doc_id", "text_hash").alias("row"), F.col("at")
+    wanted = matches.where("NOT is_copy").groupBy(row).agg(F.collect_set(at).alias("places"))
+    their_texts = lookup_join(texts, materialize(wanted), ["row"]).select("row.*", "text", "places")
     extended = by_group_size(
-        materialize(fetched),
+        materialize(their_texts.mapInArrow(partial(_fetch, lengths), _SUFFIX)),
         ["core"],
         small=partial(_extend_in_tasks, lengths),
         large=partial(_extend_across_tasks, lengths),
     )
-    return _merge_runs(extended)
+    copied = matches.where("is_copy OR has_copy").select(
+        "doc_id",
+        "text_hash",
+        F.greatest(at - lengths.reach, F.lit(0)).alias("start"),
+        (at - F.col("least_shift") + lengths.passage).alias("end"),
+        _once_or_twice(F.col("is_copy")),
+    )
+    return _merge_runs(extended.unionByName(copied))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -111,14 +115,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def total(is_counted: Column) -> Column:
         return F.sum(F.when(is_counted, F.col("end") - F.col("start")))
 
-    is_later = F.col("is_later")
-    summary = find_repeats(docs, min_words).groupBy("row")
-    summary = summary.agg(
-        total(~is_later).alias("n_repeated_words"),
-        total(is_later).alias("n_removed_words"),
-        F.sort_array(F.collect_list(F.when(is_later, F.struct("start", "end")))).alias("removed"),
-    )
-    joined = lookup_join(docs.select(row_key(), "text"), materialize(summary), ["row"], "left")
+    def summarise() -> DataFrame:
+        is_later, runs = F.col("is_later"), find_repeats(docs, min_words)
+        later_runs = F.collect_list(F.when(is_later, F.struct("start", "end")))
+        return runs.groupBy("row").agg(
+            total(~is_later).alias("n_repeated_words"),
+            total(is_later).alias("n_removed_words"),
+            F.sort_array(later_runs).alias("removed"),
+        )
+
+    summary = materialize_alone(docs.sparkSession, summarise)
+    joined = lookup_join(docs.select(row_key(), "text"), summary, ["row"], "left")
     to_cut = F.when(F.col("n_removed_words") > 0, clean_text("text"))
     return joined.select(
         "row.doc_id",
@@ -156,34 +163,62 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _select_suffixes(
-    lengths: _Lengths, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _sort_and_match(lengths: _Lengths, texts: DataFrame) -> DataFrame:
+    selected = texts.select("row.*", "text").mapInArrow(partial(_minimisers, lengths), _MINIMISER)
+    # Ranges of this whole order split a core that many documents share.
+    order = ["core", "surroundings", F.asc_nulls_last("doc_id"), "text_hash", "at"]
+    ranked = materialize(selected).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranked.mapInArrow(_match_neighbours, _MATCH)
+
+
+def _minimisers(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"]):
-            words = _Words(Texts(batch["text"][part]), lengths.core)
-            text_of = np.arange(len(words.bounds) - 1).repeat(np.diff(words.bounds))
-            has_room = np.arange(len(text_of)) + lengths.passage <= words.bounds[text_of + 1]
+        for docs in (batch[part] for part in slices(batch["text"])):
+            words = _Words(Texts(docs["text"]), lengths.core)
+            text_of = np.arange(len(docs)).repeat(np.diff(words.bounds))
+            overhang = np.arange(len(text_of)) + lengths.passage - words.bounds[text_of + 1]
             # Setting the last bit keeps zero free to mean that no passage starts here.
             priority = words.cores | 1
-            least = _sliding(np.minimum, priority, lengths.reach + 1) * has_room
+            least = _sliding(np.minimum, priority, lengths.reach + 1) * (overhang <= 0)
             best_around = _sliding(np.maximum, least[::-1], lengths.reach + 1)[::-1]
             chosen = np.flatnonzero(priority == best_around)
+
+            owners, least_shift = docs.drop_columns("text").take(text_of[chosen]), overhang[chosen]
+            at, around = chosen - words.bounds[text_of[chosen]], np.zeros(len(chosen), np.uint64)
+            for step in (-lengths.reach, -1, 1, lengths.reach):
+                around = (around ^ words.cores.take(chosen + step, mode="clip")) * _MIXER
+            # Near an end of its text, a suffix has equal surroundings only in an equal text.
+            is_inside = (at >= lengths.reach) & (least_shift <= 0)
+            in_text = owners["text_hash"].to_numpy() + at
             yield pa.record_batch(
                 {
                     "core": words.cores[chosen].view(np.int64),
-                    "owner": batch["owner"][part].take(text_of[chosen]),
-                    "at": (chosen - words.bounds[text_of[chosen]]).astype(np.int32),
+                    "surroundings": np.where(is_inside, around.view(np.int64), in_text),
+                    "doc_id": owners["doc_id"],
+                    "text_hash": owners["text_hash"],
+                    "at": at.astype(np.int32),
+                    "least_shift": least_shift.clip(0).astype(np.int32),
                 }
             )
 
 
 def _match_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def equals_previous(rows: pa.RecordBatch, *names: str) -> np.ndarray:
+        values = (rows[name].fill_null(0).to_numpy() for name in names)
+        return ~run_starts(*values, *(np.asarray(rows[name].is_null()) for name in names))
+
     for batch in batches:
-        matches_previous = ~run_starts(batch["core"].to_numpy())
+        suffixes = batch.filter(~equals_previous(batch, "doc_id", "text_hash", "at"))
+        matches = equals_previous(suffixes, "core")
+        is_copy = matches & equals_previous(suffixes, "surroundings")
         # The neighbours of a batch's first and last suffix are elsewhere, so those two go on.
-        matches_previous[0] = True
-        yield batch.filter(matches_previous | np.roll(matches_previous, -1)).drop_columns("core")
+        matches[0] = True
+        yield (
+            suffixes.drop_columns(["core", "surroundings"])
+            .append_column("is_copy", pa.array(is_copy))
+            .append_column("has_copy", pa.array(np.roll(is_copy, -1)))
+            .filter(matches | np.roll(matches, -1))
+        )
 
 
 def _fetch(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +240,7 @@ def _fetch(lengths: _Lengths, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 overhang = starts + lengths.passage - words.bounds[owner + 1]
                 yield pa.record_batch(
                     {
-                        "core": words.cores.take(starts, mode="clip").view(np.int64),
+                        "core": words.cores[starts].view(np.int64),
                         "doc_id": docs["doc_id"].take(owner),
                         "text_hash": docs["text_hash"].take(owner),
                         "at": at,
@@ -249,9 +284,10 @@ def _repeats_by_shift(suffixes: pa.RecordBatch, reach: int) -> np.ndarray:
     groups = run_starts(suffixes["core"].to_numpy()).cumsum()
     least, most = suffixes["least_shift"].to_numpy(), suffixes["most_shift"].to_numpy()
     places = _place_ranks(suffixes)
+    # The suffixes of a row that the table has several times count once.
+    order = np.sort(np.unique(places, return_index=True)[1])
 
     repeats = np.zeros((2, reach + 1, len(suffixes)), bool)
-    order = np.arange(len(suffixes))
     for shift in range(reach + 1):
         if shift:
             # A stable sort by the word to the left sorts the suffixes that are one word longer.
@@ -297,24 +333,27 @@ def _extend_across_tasks(lengths: _Lengths, suffixes: DataFrame) -> DataFrame:
         F.min("place").alias("first"), F.max("place").alias("last")
     )
     repeated = materialize(ends.where("first != last").drop("last"))
-    is_later = F.array_distinct(F.array(F.lit(False), F.col("place") != F.col("first")))
-    return lookup_join(passages, repeated, ["passage"]).select(
+    return lookup_join(passages.distinct(), repeated, ["passage"]).select(
         "place.doc_id",
         "place.text_hash",
         start,
         (start + lengths.passage).alias("end"),
-        F.explode(is_later).alias("is_later"),
+        _once_or_twice(F.col("place") != F.col("first")),
     )
 
 
+def _once_or_twice(is_later: Column) -> Column:
+    """Every repeat is listed among all occurrences, and a later one among those as well."""
+    return F.explode(F.array_distinct(F.array(F.lit(False), is_later))).alias("is_later")
+
+
 def _merge_runs(repeats: DataFrame) -> DataFrame:
-    """Join the runs of a document that touch or overlap."""
+    """Join the runs of a document that touch or overlap. It has a few per minimiser at most."""
     by = ["doc_id", "text_hash", "is_later"]
     in_order = Window.partitionBy(*by).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeats.distinct()
-        .withColumn("has_gap", F.col("start") > reached)
+        repeats.withColumn("has_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("has_gap").over(in_order))
         .groupBy(*by, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))

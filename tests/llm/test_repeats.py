@@ -45,6 +45,7 @@ def test_runs_equal_brute_force(spark, length, conf):
             start = chance.randrange(3 * length)
             texts[-1] += source[start : start + chance.randint(length // 2, length + 3)]
             texts[-1] += [f"own{number}.{part}.{n}" for n in range(chance.randrange(4))]
+    texts += [*texts[5:9], ["own", *source], source, source[3:]]
 
     with configured(spark, conf):
         runs = find_repeats(documents(spark, enumerate(map(" ".join, texts))), length).collect()
