@@ -1,6 +1,6 @@
 """Quality filtering in which rules vote, so that no single rule of thumb rejects a document."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,12 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 
 # To Java, \s is the space and the characters 9 to 13.
-_SYMBOL = r"[#*$%&|<>]"
-_NON_LETTER = r"[^a-z\s\p{L}\p{M}]"
-_CAPITALS_WORD = r"\p{Lu}{2}\S*"
-_LETTERLESS_WORD = r"\s[^a-z\s\p{L}]++(?!\S)"
-_SENTENCE_END = r"""[.!?。！？]["'”’»)]?\s*+\z"""
+_SYMBOLS, _CAPITALS, _LETTERS = "#*$%&|<>", r"\p{Lu}", r"\p{L}\p{M}"
+_LETTERLESS_WORD = r" [^a-z \p{L}]++(?!\S)"
+_SENTENCE_END = r"""[.!?。！？]["'”’»)]?\s*\z"""
+
+# A window's place takes the low bits of a number, and part of its hash the others.
+_PLACE_BITS = 30
 
 
 def default_rules() -> dict[str, Column]:
@@ -36,7 +37,7 @@ def default_rules() -> dict[str, Column]:
         "letters": vote(bad=letters < 0.75, good=letters >= 0.92),
         "letterless_words": vote(bad=share("n_letterless_words", "n_words") > 0.3),
         "word_length": vote(bad=~share("word_chars", "n_words").between(3, 10)),
-        "capitals": vote(bad=share("n_capital_words", "n_words") > 0.5),
+        "capitals": vote(bad=share("n_capitals", "n_letters") > 0.5),
         "line_ends": vote(bad=closed < 0.5, good=closed == 1),
         "duplicate_lines": vote(bad=share("n_dup_lines", "n_lines") > 0.3),
         "stutter": vote(bad=share("n_stutters", "n_words") > 0.25),
@@ -51,61 +52,94 @@ def vote(bad: Column, good: Column | None = None) -> Column:
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, next to its ``row``. Nothing is shuffled."""
+    """Counts over each whole text, next to its ``row``. Nothing is shuffled.
 
-    def count(pattern: str, text: Column | str = "text") -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    Each array below is a column of its own, so that it is computed once and not once per element.
+    """
 
-    words, lines, n_words = F.col("words"), F.col("lines"), F.size("words")
-    pieces = docs.select(row_key(), clean_text("text").alias("text")).withColumns(
-        {
-            "words": F.regexp_extract_all("text", F.lit(r"\S+"), 0),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")),
-        }
+    def length_without(pattern: str) -> Column:
+        return F.length(F.regexp_replace("unusual", pattern, ""))
+
+    def is_closed(line: Column) -> Column:
+        return F.right(F.rtrim(line), F.lit(3)).rlike(_SENTENCE_END)
+
+    words, lines = F.col("words"), F.col("lines")
+    pieces = (
+        docs.select(row_key(), clean_text("text").alias("text"))
+        .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S")))
+        .withColumn("text", F.concat(F.lit(" "), F.regexp_replace("text", r"[\t-\r]", " ")))
+        .withColumn("words", F.array_remove(F.split("text", " "), ""))
+        # Characters are counted in the little that is left without the commonest ones.
+        .withColumn("unusual", F.regexp_replace("text", "[a-z ]+", ""))
+        .withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word)))
+        .withColumn("pairs", _zip_with_later("hashes", 1, lambda a, b: a.bitwiseXOR(b)))
     )
     word_chars = F.length(F.concat_ws("", words))
     signals = {
-        "n_words": n_words,
+        "n_words": F.size(words),
         "word_chars": word_chars,
-        "n_symbols": count(_SYMBOL),
+        "n_symbols": length_without(f"[^{_SYMBOLS}]+"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.col("n_repeat_words"),
         "n_lines": F.size(lines),
-        "n_closed_lines": F.size(F.filter(lines, lambda line: line.rlike(_SENTENCE_END))),
-        "n_letters": word_chars - count(_NON_LETTER),
-        "n_letterless_words": count(_LETTERLESS_WORD, F.concat(F.lit(" "), "text")),
-        "n_capital_words": count(_CAPITALS_WORD),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+        "n_closed_lines": F.size(F.filter(lines, is_closed)),
+        "n_letters": word_chars - length_without(f"[{_LETTERS}]+"),
+        "n_capitals": length_without(f"[^{_CAPITALS}]+"),
+        "n_letterless_words": F.regexp_count("text", F.lit(_LETTERLESS_WORD)),
+        "n_distinct_words": F.size(F.array_distinct("hashes")),
+        "n_stutters": F.size("pairs") - F.size(F.array_remove("pairs", 0)),
     }
     counts = (signal.cast("bigint").alias(name) for name, signal in signals.items())
-    return _with_repeat_words(pieces).select("row", *counts)
+    return _with_repeat_words(_with_suspects(pieces)).select("row", *counts)
 
 
-def _with_repeat_words(pieces: DataFrame) -> DataFrame:
-    """Add how many ``words`` lie in a window of words that the text has more than once.
+def _zip_with_later(name: str, distance: int, mix: Callable[[Column, Column], Column]) -> Column:
+    """Mix each element of an array with the one so far behind it, as long as there is one."""
+    count = F.greatest(F.size(name) - distance, F.lit(0))
+    return F.zip_with(F.slice(name, 1, count), F.slice(name, 1 + distance, count), mix)
 
-    Each step is a column of its own, so that it is computed once and not once per element.
-    """
-    words, windows, ranked, starts = map(F.col, ("words", "windows", "ranked", "starts"))
 
-    def window_at(first: Column, at: Column) -> Column:
-        return F.concat_ws(" ", first, *(words[at + step] for step in range(1, REPEAT_WINDOW)))
+def _with_equal_neighbour(name: str, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose key is not unique."""
+
+    def is_shared(element: Column, at: Column) -> Column:
+        before, after = (key(F.get(name, at + side)) == key(element) for side in (-1, 1))
+        return before | after
+
+    return F.filter(name, is_shared)
+
+
+def _with_suspects(pieces: DataFrame) -> DataFrame:
+    """Add the places of the windows whose first two and last two words hash like another's."""
+    marks = F.col("marks")
+    placed = F.transform(marks, lambda mark, at: F.shiftleft(mark, _PLACE_BITS).bitwiseOR(at))
+    shared = _with_equal_neighbour("placed", lambda each: F.shiftright(each, _PLACE_BITS))
+    last_pair = REPEAT_WINDOW - 2
+    ends = _zip_with_later("pairs", last_pair, lambda a, b: F.shiftright(a, 1).bitwiseXOR(b))
+    has_repeats = F.size(F.array_distinct(marks)) < F.size(marks)
+    return (
+        pieces.withColumn("marks", ends)
+        .withColumn("placed", F.when(has_repeats, F.sort_array(placed)))
+        .withColumn("suspects", F.transform(shared, lambda each: F.pmod(each, 1 << _PLACE_BITS)))
+    )
+
+
+def _with_repeat_words(pieces: DataFrame) -> DataFrame:
+    """Compare the suspects word for word, and add how many words lie in those that repeat."""
 
-    def has_equal_neighbour(entry: Column, at: Column) -> Column:
-        return entry["window"].isin(*(F.get(ranked, at + side)["window"] for side in (-1, 1)))
+    def window(at: Column) -> Column:
+        text = F.concat_ws(" ", *(F.get("words", at + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), at.alias("at"))
 
     def words_before_next(start: Column, at: Column) -> Column:
-        return F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))
+        return F.least(F.get("starts", at + 1) - start, F.lit(REPEAT_WINDOW))
 
-    n_windows = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("at")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    covered = F.aggregate(F.transform(starts, words_before_next), F.lit(0), lambda a, b: a + b)
+    windows = F.transform(F.col("suspects").cast("array<int>"), window)
+    repeated = _with_equal_neighbour("windows", lambda each: each["text"])
+    covered = F.aggregate(F.transform("starts", words_before_next), F.lit(0), lambda a, b: a + b)
     return (
-        pieces.withColumn("windows", F.transform(F.slice(words, 1, n_windows), window_at))
-        .withColumn("ranked", F.when(has_repeats, F.sort_array(placed)))
-        .withColumn("starts", F.sort_array(F.filter(ranked, has_equal_neighbour)["at"]))
+        pieces.withColumn("windows", F.sort_array(windows))
+        .withColumn("starts", F.sort_array(repeated["at"]))
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)))
     )
 
