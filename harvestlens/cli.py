@@ -3,7 +3,7 @@
 import argparse
 import dataclasses
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from harvestlens.catalog import all_jobs
 from harvestlens.session import build_session
@@ -23,6 +23,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
             _add_option(parser, field, value)
     elif name == "output_dir":
         parser.add_argument(flag, help="folder for the job's tables; without it they are not kept")
+    elif default is None:
+        parser.add_argument(flag)
     elif isinstance(default, bool):
         switch = argparse.BooleanOptionalAction
         parser.add_argument(flag, action=switch, default=default, help=shown)
@@ -40,11 +42,11 @@ def _value(arguments: argparse.Namespace, name: str, default: object) -> object:
     return tuple(value) if isinstance(default, tuple) else value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all jobs and their options."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """The parser of these jobs, by default those of the catalog, and of their options."""
     parser = argparse.ArgumentParser(prog="harvestlens")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(
             name,
@@ -63,10 +65,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run one job. Its rows are saved if ``--save`` is given; otherwise the first are printed."""
-    arguments = build_parser().parse_args(argv)
-    function = all_jobs()[arguments.job]
+    jobs = jobs or all_jobs()
+    arguments = build_parser(jobs).parse_args(argv)
+    function = jobs[arguments.job]
     options = {name: _value(arguments, name, old) for name, old in _tunable(function).items()}
     rows = function(build_session(), arguments.data_dir, **options)
     if arguments.save and arguments.save.endswith(".csv"):
