@@ -15,6 +15,7 @@ _DIALECT = {
 # A file whose values may span lines is read by one task, so no written file may grow large.
 _ROWS_PER_FILE = 2_000_000
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _QUOTED_VALUE = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
 
@@ -27,7 +28,7 @@ def csv_writer(frame: DataFrame, null_token: str = "") -> DataFrameWriter:
 
 def write_csv(frame: DataFrame, path: str, null_token: str = "") -> None:
     """Write a new folder of CSV files, with nulls as ``null_token``. Fails if it exists."""
-    csv_writer(frame, null_token).save(path, mode="errorifexists")
+    csv_writer(frame, null_token).option(_MARK_SUCCESS, True).save(path, mode="errorifexists")
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
