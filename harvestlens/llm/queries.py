@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestlens.llm.chat import format_conversations
 from harvestlens.llm.decontamination import flag_contamination
 from harvestlens.llm.language import fit_language_model, identify_language
 from harvestlens.llm.packing import pack_documents
@@ -105,6 +106,11 @@ def document_token_counts(
     return corpus_table(spark, data_dir).select("doc_id", counts).select("doc_id", "counts.*")
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as windows of up to 2,048 tokens, with their loss masks."""
+    return format_conversations(corpus_table(spark, data_dir, "conversations"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, and with how many items."""
     benchmark = corpus_table(spark, data_dir, "benchmark")
@@ -134,3 +140,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 or more words that occur earlier in the corpus."""
     return remove_repeats(corpus_table(spark, data_dir))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        stored_tokens,
+        secret_findings,
+        packed_pieces,
+        document_token_counts,
+        chat_windows,
+        benchmark_contamination,
+        near_duplicate_groups,
+        document_languages,
+        deduplicated_passages,
+    )
+}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from harvestlens.cli import main
 from harvestlens.llm import queries
 from tests.llm.corpus import documents, odd_documents, prose, tally, words
 
@@ -19,6 +20,8 @@ def write_corpus(spark, folder, rows) -> str:
     docs.withColumn("lang", F.lit("xx")).write.parquet(f"{folder}/documents.parquet")
     items = spark.createDataFrame([(0, ITEM), (None, None)], "item_id bigint, text string")
     items.write.parquet(f"{folder}/benchmark.parquet")
+    turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    turns.write.parquet(f"{folder}/conversations.parquet")
     return str(folder)
 
 
@@ -64,21 +67,14 @@ def test_every_stage_takes_odd_rows_as_they_are(spark, tmp_path):
     assert tally(redacted, "text", "n_chars") == Counter(expected)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        queries.quality_verdicts,
-        queries.stored_tokens,
-        queries.secret_findings,
-        queries.packed_pieces,
-        queries.document_token_counts,
-        queries.benchmark_contamination,
-        queries.near_duplicate_groups,
-        queries.document_languages,
-        queries.deduplicated_passages,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("job", [*queries.JOBS.values(), corpus_pipeline.run])
 def test_no_documents_give_no_rows(spark, no_documents, job):
     result = job(spark, no_documents)
-    assert "doc_id" in result.columns and result.collect() == []
+    assert result.columns[0] in ("doc_id", "conv_id") and result.collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    folder, saved = write_corpus(spark, tmp_path, [(1, "Two words")]), f"{tmp_path}/counts"
+    options = ["--save", saved, "--tokenizer-dir", queries.tokenizer_file("")]
+    main(["document_token_counts", folder, *options], queries.JOBS)
+    assert spark.read.parquet(saved).collect() == [(1, 2, 2, 0)]
