@@ -166,13 +166,11 @@ def _sieve_bit() -> Column:
 
 def _most_equal_words(seeds: SpacedSeeds) -> Column:
     """Compare a hit's two surroundings word by word, and take the best window within them."""
-    equal = F.zip_with("doc_words", "item_words", lambda ours, theirs: ours == theirs)
-    as_bits = F.aggregate(
-        equal, F.lit(0).cast("bigint"), lambda bits, same: 2 * bits + F.when(same, 1).otherwise(0)
-    )
+    marks = F.zip_with("doc_words", "item_words", lambda a, b: F.when(a == b, "#").otherwise("-"))
 
-    def best_window(bits: Column) -> Column:
-        windows = (((1 << seeds.window) - 1) << start for start in range(seeds.reach + 1))
-        return F.array_max(F.array(*(F.bit_count(bits.bitwiseAND(each)) for each in windows)))
+    def best_window(agreement: Column) -> Column:
+        windows = (agreement.substr(start + 1, seeds.window) for start in range(seeds.reach + 1))
+        return F.array_max(F.array(*(F.length(F.replace(each, F.lit("-"))) for each in windows)))
 
-    return F.transform(F.array(as_bits), best_window)[0]
+    # As the argument of a lambda, the comparison is made once for all windows.
+    return F.transform(F.array(F.concat_ws("", marks)), best_window)[0]

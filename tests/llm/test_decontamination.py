@@ -77,3 +77,11 @@ def test_odd_rows_short_items_and_disguises(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("###-###",))
+
+
+def test_a_long_window_with_other_masks(spark):
+    item, seeds = words(2, 50), SpacedSeeds(50, 3, min_item_words=12, masks=("#####-######",))
+    texts = [["x" if at % step == 9 else item[at] for at in range(50)] for step in (15, 12)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = find_overlaps(docs, benchmark(spark, [" ".join(item)]), seeds)
+    assert tally(found, "doc_id", "equal_words") == {(0, 47): 1}
