@@ -26,6 +26,7 @@ from harvestlens.plans.models.pooled import (
 )
 from harvestlens.settings import DEFAULTS, StudySettings
 from harvestlens.sources import schemas
+from harvestlens.sources.folders import materialize
 from harvestlens.sources.outputs import Outputs
 from tests.brute_force import (
     LENIENT,
@@ -78,6 +79,27 @@ def test_models_of_another_cut_off_are_refused(spark, odd_dir, tmp_path):
         naive_bayes_predict(spark, odd_dir, str(tmp_path), StudySettings(last_training_year=1990))
 
 
+def test_a_backtest_saves_no_row_of_the_training_years(spark, odd_dir, monkeypatch):
+    saved = []
+
+    def noting_what_is_saved(frame):
+        saved.append(materialize(frame))
+        return saved[-1]
+
+    monkeypatch.setattr("harvestlens.plans.models.backtest.materialize", noting_what_is_saved)
+    naive_bayes_predict(spark, odd_dir, settings=LENIENT)
+    rows = [row for row in sql_rows(odd_dir, "banded_transactions") if row["item"] is not None]
+    cells = grouped(earlier(rows), "item", "class", "change", "band")
+    expected = len(later(rows)) + len(cells) + len(grouped(rows, "item", "country"))
+    assert max(frame.count() for frame in saved) == expected
+
+
+def test_a_logistic_model_that_does_not_converge_fails(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("harvestlens.operators.logistic._MAX_NEWTON_STEPS", 1)
+    with pytest.raises(Exception, match="No optimum"):
+        logistic_indicator_goods(spark, odd_dir, LENIENT).collect()
+
+
 def test_basket_cover_equals_a_greedy_search(spark, items, tmp_path):
     expected, covered = [], set()
     rare = {item: rows for item, rows in items.items() if len(rows) < 500}

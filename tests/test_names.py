@@ -2,12 +2,14 @@
 
 import re
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from harvestlens.operators.fuzzy import nearest_names
 from harvestlens.operators.names import Harmonizer, exclude_names
+from harvestlens.plans.downloads.reshape import harmonize_panels
 from harvestlens.sources.schemas import TABLES
 from tests.helpers import assert_rows, rows_of
 
@@ -50,6 +52,13 @@ def test_a_thousand_rules_equal_as_many_substitutions(spark):
     assert_rows(harmonize(names(spark, spellings, "country")), zip(expected))
 
 
+def test_aliases_are_measured_once_for_all_downloads(spark, odd_dir, monkeypatch):
+    measure = Mock(return_value=True)
+    monkeypatch.setattr("harvestlens.operators.skew.fits_broadcast", measure)
+    harmonize_panels(spark, odd_dir)
+    assert [call.args[0].columns[0] for call in measure.call_args_list] == ["alias", "_spelling"]
+
+
 def test_excluding_drops_null_names_unless_the_list_is_empty(spark):
     rows = names(spark, ["a", "b", None], "country")
     assert_rows(exclude_names(rows, ["a"]), [("b",)])

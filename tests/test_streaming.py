@@ -211,6 +211,14 @@ def test_the_feed_is_counted_in_one_scan_in_the_jvm_and_leaves_no_scratch(
     assert sorted(folders.entries(spark, folders.shared_folder(spark))) == sorted(scratch)
 
 
+def test_pages_are_dealt_out_before_they_are_parsed(spark, odd_dir, monkeypatch):
+    streams = []
+    monkeypatch.setattr(StreamRun, "each_batch", lambda run, stream, handle: streams.append(stream))
+    all_jobs()["stream_weather_pages"](spark, odd_dir)
+    plan = streams[0]._jdf.queryExecution().analyzed().toString()
+    assert re.findall("from_json|Repartition", plan) == ["from_json", "Repartition"]
+
+
 def test_upserts_are_merged_and_a_repeated_batch_is_ignored(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame(rows, "key string, value int").coalesce(1)
