@@ -143,6 +143,8 @@ class Memo:
             # Frequent words turn up early, so the older half is the one worth keeping.
             older = slice(len(self._words) // 2)
             self._words, self._values = self._words[older], self._values[older]
+        # Workers stay alive between tasks, and would hold on to every outgrown array.
+        pa.default_memory_pool().release_unused()
         return values
 
     def _learn(self, words: pa.Array) -> None:

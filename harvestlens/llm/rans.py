@@ -50,29 +50,30 @@ class Coder:
         self._filler = len(frequencies)
         self._frequencies = np.append(frequencies, _SCALE)
         self._first_slots = np.append(offsets_of(frequencies)[:-1], 0)
-        self._slot_symbols = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+        symbols = np.arange(self._filler, dtype=np.min_scalar_type(self._filler))
+        self._slot_symbols = symbols.repeat(frequencies)
 
     def encode(self, ids: np.ndarray) -> list[bytes]:
         """The blocks that hold these ids."""
         if not self._frequencies[:-1][ids].all():
             raise ValueError("An id is missing from the frequency table")
         filled = np.pad(ids, (0, -len(ids) % BLOCK_IDS), constant_values=self._filler)
-        grid = filled.reshape(-1, _STEPS, LANES)
-        states = np.full((len(grid), LANES), _LEAST_STATE)
+        grid = filled.reshape(-1, _STEPS, LANES).swapaxes(0, 1).astype(np.intp, order="C")
+        states = np.full(grid.shape[1:], _LEAST_STATE)
         words, is_written = np.empty(grid.shape, "<u4"), np.empty(grid.shape, bool)
         for step in reversed(range(_STEPS)):
-            symbols = grid[:, step].astype(np.intp)
-            frequencies = self._frequencies[symbols]
+            frequencies = self._frequencies.take(grid[step])
             is_full = states >= frequencies << (_STATE_BITS + _WORD_BITS - SCALE_BITS)
-            words[:, step], is_written[:, step] = states, is_full
+            words[step], is_written[step] = states, is_full
             quotients, remainders = np.divmod(states >> (is_full * _WORD_BITS), frequencies)
-            states = (quotients << SCALE_BITS) + remainders + self._first_slots[symbols]
+            states = (quotients << SCALE_BITS) + remainders + self._first_slots.take(grid[step])
 
         blocks = []
         for block, checkpoint in enumerate(states):
             own = ids[block * BLOCK_IDS : (block + 1) * BLOCK_IDS].astype("<u4")
             header = np.array((len(own), zlib.crc32(own), checkpoint), _HEADER)
-            blocks.append(header.tobytes() + words[block][is_written[block]].tobytes())
+            written = words[:, block].compress(is_written[:, block].ravel())
+            blocks.append(header.tobytes() + written.tobytes())
         return blocks
 
     def decode(self, blocks: Sequence[bytes]) -> np.ndarray:
@@ -81,21 +82,22 @@ class Coder:
         payloads = [np.frombuffer(block, "<u4", offset=_HEADER.itemsize) for block in blocks]
         words = np.concatenate([np.zeros(1, "<u4"), *payloads])
         last_read = offsets_of([len(payload) for payload in payloads])[:-1, None]
-        is_used = np.arange(BLOCK_IDS).reshape(_STEPS, LANES) < headers["n_ids"][:, None, None]
+        is_unused = np.arange(BLOCK_IDS).reshape(_STEPS, 1, LANES) >= headers["n_ids"][:, None]
 
-        states, grid = headers["states"], np.empty(is_used.shape, "<u4")
+        states, grid = headers["states"], np.empty(is_unused.shape, "<u4")
         for step in range(_STEPS):
             slots = states & (_SCALE - 1)
-            symbols = np.where(is_used[:, step], self._slot_symbols[slots], np.intp(self._filler))
-            grid[:, step] = symbols
-            states = self._frequencies[symbols] * (states >> SCALE_BITS)
-            states += slots - self._first_slots[symbols]
-            is_low = states < _LEAST_STATE
+            grid[step] = symbols = self._slot_symbols.take(slots).astype(np.intp)
+            symbols[is_unused[step]] = self._filler
+            states = self._frequencies.take(symbols) * (states >> SCALE_BITS)
+            states += slots - self._first_slots.take(symbols)
+            is_low = (states < _LEAST_STATE).astype(np.int64)
             places = last_read + is_low.cumsum(axis=1)
-            refilled = states << _WORD_BITS | words.take(places, mode="clip")
-            states, last_read = np.where(is_low, refilled, states), places[:, -1:]
+            states = states << is_low * _WORD_BITS | is_low * words.take(places, mode="clip")
+            last_read = places[:, -1:]
 
-        checksums = [zlib.crc32(own.ravel()[:n_ids]) for own, n_ids in zip(grid, headers["n_ids"])]
+        decoded = [grid[:, block].ravel()[:n_ids] for block, n_ids in enumerate(headers["n_ids"])]
+        checksums = list(map(zlib.crc32, decoded))
         if (headers["checksum"] != checksums).any() or (states != _LEAST_STATE).any():
             raise ValueError("A block of token ids fails its checksum")
-        return grid[is_used]
+        return np.concatenate([np.empty(0, "<u4"), *decoded])

@@ -1,6 +1,6 @@
 """Token ids of whole texts, with each distinct word sent through the tokenizer only once."""
 
-import os
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,9 @@ _KINDS = byte_table(
     + _LETTER * bytes([byte]).isalpha()
 )
 
+# The code points of the Latin, Greek and Cyrillic alphabets, whose letters never combine.
+_ALPHABETS = range(0x500)
+
 # A text on which a tokenizer that looks across word ends gives itself away.
 _PROBE = "It's one of the  best, e.g. in 1,000.5 ways...\n\n  Café\u00a0 au\tlait.\r\nThe end, . "
 
@@ -50,8 +53,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
+        self._spellings = _letter_spellings(self._tokenizer)
+        letters = "".join(map(chr, self._spellings)).strip()
+        self._plain_word = re.compile(f" [{letters}]+" if letters else "(?!)")
         self._memo = Memo(self._tokenize)
-        self._by_word = self._splits_at_word_ends()
+        self._by_word = self._agrees_on_pieces()
         self.vocabulary_size = max(end_id, *self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: Texts) -> Encoded:
@@ -68,16 +74,39 @@ class Encoder:
         return Encoded(ids, bounds + np.arange(len(bounds)), sentences + end_ids_before)
 
     def _tokenize(self, pieces: list[bytes]) -> pa.Array:
-        # A task has one core. Threads of the library's own would only contend with other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        strings = [piece.decode() for piece in pieces]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-
-    def _splits_at_word_ends(self) -> bool:
+        """The ids of each piece. A plain word goes straight to the model, which is much faster."""
+        split, is_plain = self._tokenizer.model.tokenize, self._plain_word.fullmatch
+        ids = [
+            [token.id for token in split(piece.translate(self._spellings))]
+            if is_plain(piece)
+            else self._ids(piece)
+            for piece in map(bytes.decode, pieces)
+        ]
+        return pa.array(ids, pa.list_(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _agrees_on_pieces(self) -> bool:
         probe = Texts(pa.array([_PROBE]))
         pieces = binary_array(probe.data, _word_ends(probe)).to_pylist()
-        return self._tokenize(pieces).flatten().equals(self._tokenize([probe.raw]).flatten())
+        return self._tokenize(pieces).flatten().to_pylist() == self._ids(_PROBE)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """Ask how the space before a word, and each letter that stays inside one, reach the model."""
+
+    def prepared(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = (token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(map(str.isalpha, added)) or len(prepared(" aa")) != 1:
+        return {}
+    space = prepared(" aa")[0].removesuffix("aa")
+    within = {code: prepared(f" a{chr(code)}a") for code in _ALPHABETS if chr(code).isalpha()}
+    whole = {code: words[0] for code, words in within.items() if len(words) == 1}
+    return {ord(" "): space} | {code: word[len(space) + 1 : -1] for code, word in whole.items()}
 
 
 def _word_ends(texts: Texts) -> np.ndarray:

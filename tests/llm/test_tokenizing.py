@@ -1,6 +1,7 @@
 """Encoding by remembered words gives exactly the ids of the tokenizer itself."""
 
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,13 @@ def test_ids_equal_those_of_whole_texts(name, texts):
     assert_same_ids(*both(name), texts)
 
 
+@pytest.mark.parametrize("name", [STORE_TOKENIZER, PACKING_TOKENIZER])
+def test_every_letter_is_encoded_right_at_any_place_in_a_word(name):
+    signs = [chr(code) for code in range(0x600)]
+    texts = [f"a {sign} {sign}x x{sign} {sign}{other}" for sign, other in pairwise(signs)]
+    assert_same_ids(*both(name), texts)
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file(STORE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
