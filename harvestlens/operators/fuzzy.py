@@ -69,14 +69,14 @@ def _candidates(
     is_short, found = F.col("rest_length") <= max(_SHORT_REST, max_distance), []
     while True:
         own, possible = _own_pieces(targets, max_distance), _possible_pieces(probes, max_distance)
-        families = Lookup(materialize(_families(own, common_above)))
+        families = Lookup.materialized(_families(own, common_above))
         rare = families.join(own.select("key", "target"), ["key"], "left_anti")
         found.append(possible.select("key", "probe").join(rare.hint("merge"), "key").drop("key"))
 
         targets = _stripped_targets(families.join(own, ["key"]))
         probes = _stripped_probes(families.join(possible, ["key"]), max_distance)
         some_short, some_long = families.rows.agg(F.bool_or(is_short), F.bool_or(~is_short)).first()
-        if some_long:
+        if some_short or some_long:
             probes, targets = materialize(probes), materialize(targets)
         if some_short:
             short = (side.where(is_short) for side in (probes, targets))
@@ -180,26 +180,36 @@ def _by_deletion(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
 
     Known names that leave the same remainder by cuts at the same places differ only in the cut
     characters. The edits that turn a name into one of them turn it into any other at no greater
-    cost, so only the least of them needs to be a candidate.
+    cost, so only the least of them needs to be tried. And since a family differs only in its rests,
+    these alone say which of those tried is the one candidate.
     """
     representatives = (
         _remainders(targets, "target", max_distance)
         .groupBy("key", "cuts")
         .agg(F.min("target").alias("target"))
     )
-    asked = _remainders(probes, "probe", max_distance).select("key", "probe")
-    return asked.join(representatives.hint("merge"), "key").select("probe", "target")
+    asked = _remainders(probes, "probe", max_distance).select("key", "probe", "family", "rest")
+    tried = asked.join(representatives.hint("merge"), "key").drop("key", "cuts").distinct()
+    rests = targets.select("target", "family", F.col("rest").alias("known_rest"))
+    closeness = F.struct(F.levenshtein("rest", "known_rest"), "target")
+    return (
+        tried.join(rests.hint("merge"), ["target", "family"])
+        .groupBy("probe", "family", "rest")
+        .agg(F.min(closeness)["target"].alias("target"))
+        .select("probe", "target")
+    )
 
 
 def _remainders(rows: DataFrame, number: str, max_cuts: int) -> DataFrame:
     """The ``key`` of what is left of ``rest`` after each way to cut out some characters."""
     # A row becomes a hundred, so the rows are dealt out however few bytes they are.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(tasks, number).withColumns({"cut": F.lit(0), "cuts": F.lit(0)})
-    rest, cut = F.col("rest"), F.col("cut")
-    shortened = F.when(cut == 0, rest).otherwise(F.overlay(rest, F.lit(""), cut, 1))
+    rows = rows.repartition(tasks, number)
+    rows = rows.withColumns({"remainder": F.col("rest"), "cut": F.lit(0), "cuts": F.lit(0)})
+    remainder, cut = F.col("remainder"), F.col("cut")
+    shortened = F.when(cut == 0, remainder).otherwise(F.overlay(remainder, F.lit(""), cut, 1))
     for _ in range(max_cuts):
-        rows = rows.withColumn("cut", _between(cut, F.length(rest))).withColumns(
-            {"rest": shortened, "cuts": F.xxhash64("cuts", cut)}
+        rows = rows.withColumn("cut", _between(cut, F.length(remainder))).withColumns(
+            {"remainder": shortened, "cuts": F.xxhash64("cuts", cut)}
         )
-    return rows.withColumn("key", F.xxhash64("family", "rest"))
+    return rows.withColumn("key", F.xxhash64("family", "remainder"))

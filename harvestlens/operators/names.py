@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from harvestlens.operators.skew import Lookup, lookup_join
+from harvestlens.operators.skew import Lookup, fits_broadcast, lookup_join
 from harvestlens.sources.folders import materialize
 
 # Rules nest into one expression. After this many the names are written out, and a new one starts.
@@ -34,7 +34,7 @@ class Harmonizer:
     def together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Harmonize several tables, working out their spellings only once."""
         names = (table.select(F.col("country").alias("_spelling")) for table in tables.values())
-        changes = Lookup(self._changes(reduce(DataFrame.union, names).distinct()))
+        changes = self._changes(self._cleaned(reduce(DataFrame.union, names).distinct()))
 
         def rewrite(rows: DataFrame) -> DataFrame:
             spelled = rows.withColumnRenamed("country", "_spelling")
@@ -44,19 +44,27 @@ class Harmonizer:
 
         return {name: rewrite(table) for name, table in tables.items()}
 
-    def _changes(self, spellings: DataFrame) -> DataFrame:
+    def _cleaned(self, spellings: DataFrame) -> DataFrame:
+        """Add what the rules make of each ``_spelling``, which may be an ``alias``."""
+        cleaned, waiting = spellings.withColumn("alias", F.col("_spelling")), self._rules
+        while True:
+            rules, name = waiting.sort("rule_order").take(_RULES_PER_PASS), F.col("alias")
+            for rule in rules:
+                literal = rule.replacement.replace("\\", "\\\\").replace("$", "\\$")
+                name = F.regexp_replace(name, rule.regex, literal)
+            cleaned = cleaned.withColumn("alias", name)
+            if len(rules) < _RULES_PER_PASS:
+                return cleaned
+            cleaned = materialize(cleaned)
+            waiting = self._rules.where(F.col("rule_order") > rules[-1].rule_order)
+
+    def _changes(self, cleaned: DataFrame) -> Lookup:
         """Each ``_spelling`` that has another uniform ``_name``."""
-        cleaned = spellings.withColumn("alias", F.col("_spelling"))
-        name = F.col("alias")
-        for number, rule in enumerate(self._rules.sort("rule_order").toLocalIterator(), 1):
-            literal = rule.replacement.replace("\\", "\\\\").replace("$", "\\$")
-            name = F.regexp_replace(name, rule.regex, literal)
-            if number % _RULES_PER_PASS == 0:
-                cleaned, name = materialize(cleaned.withColumn("alias", name)), F.col("alias")
+        # The list as it is kept bounds the size of its distinct aliases, and is cheaper to measure.
         targets = self._aliases.groupBy("alias").agg(F.min("country").alias("country"))
-        aliased = lookup_join(cleaned.withColumn("alias", name), targets, ["alias"], "left")
+        aliased = Lookup(targets, fits_broadcast(self._aliases)).join(cleaned, ["alias"], "left")
         uniform = aliased.select("_spelling", F.coalesce("country", "alias").alias("_name"))
-        return materialize(uniform.where(F.col("_name") != F.col("_spelling")))
+        return Lookup.materialized(uniform.where(F.col("_name") != F.col("_spelling")))
 
 
 def exclude_names(rows: DataFrame, names: Sequence[str], column: str = "country") -> DataFrame:

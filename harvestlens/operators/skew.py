@@ -1,8 +1,9 @@
 """Joins and per-group work that hold up when one key has a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from harvestlens.session import max_broadcast_bytes, max_group_rows
@@ -32,20 +33,30 @@ def fits_broadcast(frame: DataFrame) -> bool:
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if estimate > limit and frame.select().offset(limit // _ROW_OVERHEAD_BYTES).take(1):
         return False
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return frame.agg(_total_bytes(frame)).first()[0] <= limit
 
 
-class Lookup:
+def _total_bytes(frame: DataFrame) -> Column:
+    row_bytes = F.octet_length(F.to_json(F.struct(*frame.columns))) + _ROW_OVERHEAD_BYTES
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
+class Lookup(NamedTuple):
     """A table with few rows per key, measured once for any number of ``lookup_join``s."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
-        self._is_small = fits_broadcast(rows)
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def materialized(cls, frame: DataFrame) -> "Lookup":
+        """Compute the table once, and measure it on the way."""
+        size = Observation()
+        rows = materialize(frame.observe(size, _total_bytes(frame).alias("bytes")))
+        return cls(rows, size.get.get("bytes", 0) <= max_broadcast_bytes(frame.sparkSession))
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join the facts, as the left side, to this table."""
-        if self._is_small:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
         return _salted_join(facts, self.rows, keys, how)
 
@@ -61,7 +72,7 @@ def lookup_join(
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
     """
-    return Lookup(lookup).join(facts, keys, how)
+    return Lookup(lookup, fits_broadcast(lookup)).join(facts, keys, how)
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

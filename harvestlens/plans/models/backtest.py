@@ -98,7 +98,7 @@ def decision_table(models: DataFrame) -> Lookup:
         naive_bayes.from_feature_rows(models, ["item"], FEATURE_NAMES),
         ["item"],
     )
-    return Lookup(materialize(decisions.drop("features")))
+    return Lookup.materialized(decisions.drop("features"))
 
 
 def later_years(transactions: DataFrame, settings: StudySettings) -> DataFrame:
@@ -142,11 +142,11 @@ def _counts_and_later_rows(
 def backtest(transactions: DataFrame, models: Table, settings: StudySettings) -> DataFrame:
     """Score the later years with the saved models, which are fitted first if there are none."""
     if models.location():
-        later = later_years(transactions, settings)
+        fitted, later = load_models(models, settings), later_years(transactions, settings)
     else:
         counts, later = _counts_and_later_rows(transactions, settings)
-        models.replace(_fit_counts(counts, settings))
-    return score(later, decision_table(load_models(models, settings)))
+        fitted = models.replace(_fit_counts(counts, settings))
+    return score(later, decision_table(fitted))
 
 
 @job

@@ -14,7 +14,7 @@ from harvestlens.plans.downloads.reshape import DOWNLOADS, Download
 from harvestlens.plans.panels.production import SERIES
 from harvestlens.settings import DEFAULTS, PRODUCTION_SOURCES, StudySettings
 from harvestlens.sources import schemas
-from harvestlens.sources.folders import first_data_file, materialize
+from harvestlens.sources.folders import first_data_file
 from harvestlens.sources.inputs import locate, read_as_stored, require_columns
 from harvestlens.sources.upserts import UpsertTable
 from harvestlens.streaming.histories import histories, with_arrival
@@ -103,7 +103,7 @@ def _covered_years(run: StreamRun, data_dir: str, settings: StudySettings) -> Lo
     weather = run.fixed(data_dir, "weather")
     gdp = studied_gdp(run.fixed(data_dir, "gdp"), settings).select(*COUNTRY_YEAR)
     both = weather.join(gdp.distinct().hint("merge"), COUNTRY_YEAR)
-    return Lookup(materialize(both.groupBy("country").agg(F.collect_list("year").alias("covered"))))
+    return Lookup.materialized(both.groupBy("country").agg(F.collect_list("year").alias("covered")))
 
 
 @job

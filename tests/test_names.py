@@ -54,9 +54,10 @@ def test_a_thousand_rules_equal_as_many_substitutions(spark):
 
 def test_aliases_are_measured_once_for_all_downloads(spark, odd_dir, monkeypatch):
     measure = Mock(return_value=True)
-    monkeypatch.setattr("harvestlens.operators.skew.fits_broadcast", measure)
+    for module in ("names", "skew"):
+        monkeypatch.setattr(f"harvestlens.operators.{module}.fits_broadcast", measure)
     harmonize_panels(spark, odd_dir)
-    assert [call.args[0].columns[0] for call in measure.call_args_list] == ["alias", "_spelling"]
+    assert [call.args[0].columns[0] for call in measure.call_args_list] == ["alias"]
 
 
 def test_excluding_drops_null_names_unless_the_list_is_empty(spark):
