@@ -131,7 +131,7 @@ def self_train(
         earlier.add(checksum)
         previous = estimates
         guessed = _masses(_with_labels(unlabelled, previous, keys), previous)
-        estimates, checksum = label_by(known.unionByName(guessed))
+        estimates, checksum = label_by(known.unionByName(materialize(guessed)))
         if estimates.join(previous, [*keys, "class"], "left_anti").count() <= allowed_changes:
             return estimates
     warnings.warn("The estimates circle and do not settle", RuntimeWarning, 2)
