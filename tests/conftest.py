@@ -25,7 +25,9 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             # Tiny inputs spend their time compiling and allocating, which these cut down.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.buffer.pageSize": "1m",
         },
