@@ -36,7 +36,7 @@ def hamming_links(fingerprints: DataFrame, radius: int, max_bucket: int = 1024)
     Each mask makes a hash table. Within a bucket the distances are checked exactly, and only a
     spanning forest of the close pairs leaves the task. A bucket of more than ``max_bucket`` rows is
     neither cut nor gathered: it is covered again, on the bits that its rows may still differ in.
-    That about halves those bits each time, so it ends after a few rounds and loses no pair.
+    That about halves those bits each time, so it ends after a few passes and loses no pair.
     """
     if not 0 <= radius <= 7 or max_bucket < 1 << radius:
         raise ValueError("Need a radius of 0 to 7, and buckets of at least 2^radius rows")
