@@ -3,17 +3,20 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestlens.sources.folders import materialize
+
 # Every rule starts as if it had been right this often in so many votes. That says which side is
 # the good one, and keeps the accuracy of a rule that seldom votes away from 0 and 1.
 _ASSUMED_ACCURACY, _ASSUMED_VOTES = 0.8, 10
 _TOLERANCE = 1e-9
 
-# Bounds the table of vote patterns, which has at most 3 to this power rows.
-_MAX_RULES = 12
+# For each rule that votes at all, how many of its votes are expected to be right, and of how many.
+_Tallies = dict[int, tuple[float, int]]
 
 
 @dataclass(frozen=True)
@@ -28,41 +31,77 @@ class LabelModel:
     accuracies: tuple[float, ...]
     prior: float = 0.5
 
+    @property
+    def weights(self) -> list[float]:
+        """How much each rule's vote adds to the log odds of the class that it names."""
+        return [_log_odds(accuracy) for accuracy in self.accuracies]
+
     def probability(self, votes: Column) -> Column:
         """The posterior probability of class 1, given an array with one vote per rule."""
-        evidence = (votes[rule] * _log_odds(right) for rule, right in enumerate(self.accuracies))
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(_log_odds(self.prior)))))
+        evidence = F.zip_with(votes, F.lit(self.weights), lambda vote, weight: vote * weight)
+        log_odds = F.aggregate(evidence, F.lit(_log_odds(self.prior)), lambda a, b: a + b)
+        return 1 / (1 + F.exp(-log_odds))
 
 
-def fit_label_model(rows: DataFrame, votes: Sequence[Column], prior: float = 0.5) -> LabelModel:
+def fit_label_model(
+    rows: DataFrame, votes: Sequence[Column], prior: float = 0.5, local_patterns: int = 20_000
+) -> LabelModel:
     """Estimate the rules' accuracies by expectation-maximisation over all rows, without labels.
 
     How often each pattern of votes occurs is a sufficient statistic. So Spark reads the rows once
     to count the patterns, and the iterations, which run until nothing moves, need only the counts.
+    There may be any number of rules. One that never votes keeps the assumed accuracy.
+
+    Args:
+        local_patterns: Up to this many patterns are fetched, which saves a job per iteration. More
+            stay in a table that Spark sums over. The model is the same either way.
     """
-    if not 1 <= len(votes) <= _MAX_RULES:
-        raise ValueError(f"The label model takes 1 to {_MAX_RULES} rules, not {len(votes)}")
-    patterns = sorted(map(tuple, rows.groupBy(F.array(*votes)).count().collect()))
+    if not votes:
+        raise ValueError("The label model needs at least one rule")
+    patterns = rows.groupBy(F.array(*votes).alias("votes")).count()
+    fetched = patterns.take(local_patterns + 1)
+    if len(fetched) <= local_patterns:
+        expect = partial(_expect_locally, sorted(map(tuple, fetched)))
+    else:
+        expect = partial(_expect_in_tasks, materialize(patterns))
     model = LabelModel((_ASSUMED_ACCURACY,) * len(votes), prior)
     while True:
-        previous, model = model, _improve(model, patterns)
+        previous, model = model, LabelModel(_maximise(expect(model), len(votes)), prior)
         if math.dist(previous.accuracies, model.accuracies) < _TOLERANCE:
             return model
 
 
-def _improve(model: LabelModel, patterns: list[tuple[list[int], int]]) -> LabelModel:
-    """One step: the posterior of each pattern, then each rule's expected share of right votes."""
-    weights = [_log_odds(accuracy) for accuracy in model.accuracies]
-    right = [_ASSUMED_ACCURACY * _ASSUMED_VOTES] * len(weights)
-    cast = [_ASSUMED_VOTES] * len(weights)
+def _expect_locally(patterns: list[tuple[list[int], int]], model: LabelModel) -> _Tallies:
+    weights, tallies = model.weights, {}
     for votes, rows in patterns:
         log_odds = _log_odds(model.prior) + sum(v * weight for v, weight in zip(votes, weights))
+        # The expected class, from -1 to 1. Unlike the odds, it cannot overflow.
+        leaning = math.tanh(log_odds / 2)
         for rule, vote in enumerate(votes):
             if vote:
-                right[rule] += rows / (1 + math.exp(-vote * log_odds))
-                cast[rule] += rows
+                right, cast = tallies.get(rule, (0, 0))
+                tallies[rule] = right + rows * (1 + vote * leaning) / 2, cast + rows
+    return tallies
+
+
+def _expect_in_tasks(patterns: DataFrame, model: LabelModel) -> _Tallies:
+    is_right = F.when(F.col("vote") > 0, F.col("posterior")).otherwise(1 - F.col("posterior"))
+    per_rule = (
+        patterns.withColumn("posterior", model.probability(F.col("votes")))
+        .select("count", "posterior", F.posexplode("votes").alias("rule", "vote"))
+        .where("vote != 0")
+        .groupBy("rule")
+        .agg(F.sum(F.col("count") * is_right), F.sum("count"))
+    )
+    return {rule: (right, cast) for rule, right, cast in per_rule.collect()}
+
+
+def _maximise(tallies: _Tallies, n_rules: int) -> tuple[float, ...]:
+    def accuracy(right: float, cast: int) -> float:
+        return (right + _ASSUMED_ACCURACY * _ASSUMED_VOTES) / (cast + _ASSUMED_VOTES)
+
     # A rule that is no better than chance loses its say, but is never read backwards.
-    return LabelModel(tuple(max(0.5, hits / n) for hits, n in zip(right, cast)), model.prior)
+    return tuple(max(0.5, accuracy(*tallies.get(rule, (0, 0)))) for rule in range(n_rules))
 
 
 def _log_odds(probability: float) -> float:
