@@ -1,8 +1,9 @@
 """One multinomial Naive Bayes model over a vocabulary too large for a feature vector.
 
 Evidence is a long table: the ``keys`` of an example, a ``token`` that it shows, and the token's
-``weight``. Labels are ``keys`` and a ``class``, numbered from 1. The model is a table too, with
-a row per token, so neither an example nor the vocabulary has to fit into one task.
+``weight``. Labels are ``keys`` and a ``class``, numbered from 1, and labelled evidence has its
+example's class on every row. The model is a table too, with a row per token, so neither an example
+nor the vocabulary has to fit into one task.
 """
 
 import warnings
@@ -26,10 +27,6 @@ def _whole(value: Column) -> Column:
     return F.rint(value * _UNIT).cast("bigint")
 
 
-def _with_labels(evidence: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return evidence.join(labels.hint("merge"), list(keys))
-
-
 def _masses(labelled_evidence: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``mass`` of each token in each class. The null token counts the examples themselves."""
     tokens = labelled_evidence.select("token", "class", "weight")
@@ -41,6 +38,23 @@ def _masses(labelled_evidence: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _after_moves(
+    masses: DataFrame, evidence: DataFrame, moves: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The masses once some examples have left their ``former`` class, if any, for a new one."""
+    mass = _whole(F.col("weight"))
+    in_and_out = F.stack(F.lit(2), "class", mass, "former", -mass).alias("class", "mass")
+    return (
+        lookup_join(evidence, moves, keys)
+        .unionByName(moves.withColumn("weight", F.lit(1.0)), allowMissingColumns=True)
+        .select("token", in_and_out)
+        .where(F.col("class").isNotNull())
+        .unionByName(masses)
+        .groupBy("token", "class")
+        .agg(F.sum("mass").alias("mass"))
+    )
+
+
 def _estimate(masses: DataFrame, classes: int, smoothing: float) -> DataFrame:
     is_prior = F.col("token").isNull()
     per_class = [sum_if(F.col("class") == c + 1, F.col("mass")) / _UNIT for c in range(classes)]
@@ -61,14 +75,14 @@ def _estimate(masses: DataFrame, classes: int, smoothing: float) -> DataFrame:
 
 
 def fit(
-    evidence: DataFrame, labels: DataFrame, keys: Sequence[str], classes: int, smoothing: float
+    labelled_evidence: DataFrame, keys: Sequence[str], classes: int, smoothing: float
 ) -> DataFrame:
     """Each ``token`` with its ``log_chances`` under every class.
 
     One more row, whose token is null, holds the log priors of the classes.
     """
-    masses = _masses(_with_labels(evidence, labels, keys), labels)
-    return _estimate(materialize(masses), classes, smoothing)
+    labels = labelled_evidence.select(*keys, "class").distinct()
+    return _estimate(materialize(_masses(labelled_evidence, labels)), classes, smoothing)
 
 
 def predict(evidence: DataFrame, model: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
@@ -106,33 +120,34 @@ def self_train(
     A model of the labelled examples makes the first estimates. It is then fitted again with the
     estimates as further labels, until a refit changes no more than the share ``tolerance`` of
     them. Each refit raises the likelihood, so that point is reached; should rounding ever make the
-    estimates circle, there is a warning. The labelled examples are counted once, so a refit reads
-    the unlabelled ones only.
-
-    Args:
-        labelled_evidence: Evidence with its example's ``class`` on every row.
+    estimates circle, there is a warning. The labelled examples are counted once. A refit only moves
+    the masses of the examples that changed class, which is exact because they are whole numbers.
     """
-    is_known = F.col("class").isNotNull()
-    known = materialize(_masses(labelled_evidence.where(is_known), labels.where(is_known)))
+    is_known, has_moved = F.col("class").isNotNull(), ~F.col("class").eqNullSafe(F.col("former"))
+    masses = materialize(_masses(labelled_evidence.where(is_known), labels.where(is_known)))
     unlabelled = materialize(labelled_evidence.where(~is_known).drop("class"))
 
-    def label_by(masses: DataFrame) -> tuple[DataFrame, int]:
-        """The estimates, and a checksum of which example has which class."""
+    estimates, checksums = labels.where(~is_known), set()
+    while True:
         model = materialize(_estimate(masses, classes, smoothing))
-        labelling, checksum = Observation(), F.bit_xor(F.xxhash64(*keys, "prediction"))
-        predictions = predict(unlabelled, model, keys, classes)
-        observed = predictions.observe(labelling, checksum.alias("checksum"))
-        saved = materialize(observed.withColumnRenamed("prediction", "class"))
-        return saved, labelling.get["checksum"]
-
-    (estimates, checksum), earlier = label_by(known), set()
-    allowed_changes = tolerance * estimates.count()
-    while checksum not in earlier:
-        earlier.add(checksum)
-        previous = estimates
-        guessed = _masses(_with_labels(unlabelled, previous, keys), previous)
-        estimates, checksum = label_by(known.unionByName(materialize(guessed)))
-        if estimates.join(previous, [*keys, "class"], "left_anti").count() <= allowed_changes:
-            return estimates
-    warnings.warn("The estimates circle and do not settle", RuntimeWarning, 2)
-    return estimates
+        former, step = estimates.select(*keys, F.col("class").alias("former")), Observation()
+        estimates = materialize(
+            predict(unlabelled, model, keys, classes)
+            .withColumnRenamed("prediction", "class")
+            .join(former.hint("merge"), list(keys), "left")
+            .observe(
+                step,
+                F.count("*").alias("examples"),
+                F.count_if(has_moved).alias("moved"),
+                F.bit_xor(F.xxhash64(*keys, "class")).alias("checksum"),
+            )
+        )
+        if checksums and step.get["moved"] <= tolerance * step.get["examples"]:
+            break
+        if step.get["checksum"] in checksums:
+            warnings.warn("The estimates circle and do not settle", RuntimeWarning, 2)
+            break
+        checksums.add(step.get["checksum"])
+        moves = estimates.where(has_moved).drop("probability")
+        masses = materialize(_after_moves(masses, unlabelled, moves, keys))
+    return estimates.drop("former")

@@ -9,6 +9,7 @@ from harvestlens.operators import token_bayes
 from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.holdout import with_band
 from harvestlens.operators.series import with_change
+from harvestlens.operators.skew import lookup_join
 from harvestlens.operators.support import eligible_rows
 from harvestlens.plans.models.backtest import in_training_years
 from harvestlens.plans.panels.income import gdp_quintiles_known
@@ -23,11 +24,19 @@ from harvestlens.sources.outputs import Outputs
 _CLASSES = len(INCOME_CLASSES)
 
 
+def _with_token(harvests: DataFrame) -> DataFrame:
+    return with_band(harvests).withColumn("token", F.concat_ws(" ", "change", "band", "item"))
+
+
 def harvest_evidence(transactions: DataFrame) -> DataFrame:
-    """A token per country-year and harvest, made of its change, rainfall band and item."""
-    token = F.concat_ws(" ", "change", "band", "item")
-    harvests = with_band(transactions).select(*COUNTRY_YEAR, token.alias("token")).distinct()
-    return harvests.withColumn("weight", F.lit(1.0))
+    """A token per country-year and harvest, made of its change, rainfall band and item.
+
+    If the transactions have a ``class``, each token gets the lowest of its country-year. That takes
+    no join, because every harvest comes with every class of its country-year.
+    """
+    label = [F.min("class").alias("class")] if "class" in transactions.columns else []
+    harvests = _with_token(transactions).groupBy(*COUNTRY_YEAR, "token")
+    return harvests.agg(F.lit(1.0).alias("weight"), *label)
 
 
 @job
@@ -44,17 +53,11 @@ def pooled_income_model(
     ``token_bayes.predict`` can apply to the ``harvest_evidence`` of any other rows.
     """
     rows = eligible_rows(training_transactions(spark, data_dir, settings), settings)
-    training = in_training_years(settings)
-    labels = materialize(rows.groupBy(*COUNTRY_YEAR).agg(F.min("class").alias("class")))
-    evidence = harvest_evidence(rows)
-    model = token_bayes.fit(
-        evidence.where(training), labels.where(training), COUNTRY_YEAR, _CLASSES, settings.smoothing
-    )
+    evidence, training = harvest_evidence(rows), in_training_years(settings)
+    model = token_bayes.fit(evidence.where(training), COUNTRY_YEAR, _CLASSES, settings.smoothing)
     saved = Outputs(spark, output_dir).table("pooled_model").replace(model)
-    predictions = token_bayes.predict(evidence.where(~training), saved, COUNTRY_YEAR, _CLASSES)
-    return predictions.join(labels.where(~training).hint("merge"), COUNTRY_YEAR).select(
-        *COUNTRY_YEAR, "class", "prediction"
-    )
+    later, example = evidence.where(~training), [*COUNTRY_YEAR, "class"]
+    return token_bayes.predict(later, saved, example, _CLASSES).drop("probability")
 
 
 def _neighbour_evidence(labels: DataFrame) -> DataFrame:
@@ -72,13 +75,22 @@ def _neighbour_evidence(labels: DataFrame) -> DataFrame:
     )
 
 
-def _all_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evidence of all production in the GDP period, whether or not it has weather."""
+def all_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct tokens of all production in the GDP period, whether or not it has weather.
+
+    They are made distinct within each series, before the join. Nothing after it then needs a
+    country-year in one place, so adaptive execution is free to split a crowded one.
+    """
     production = read_production(spark, data_dir).where(F.col("country").isNotNull())
-    flagged = with_change(production, SERIES, "production")
-    in_period = flagged.where(F.col("year").between(GDP_YEARS[0], GDP_YEARS[-1]))
+    changes = (
+        with_change(production.repartition("country", "item"), SERIES, "production")
+        .where(F.col("year").between(GDP_YEARS[0], GDP_YEARS[-1]))
+        .select(*COUNTRY_YEAR, "item", "change")
+        .distinct()
+    )
     rain = precipitation_anomaly(spark, data_dir).select(*COUNTRY_YEAR, "zscore")
-    return materialize(harvest_evidence(in_period.join(rain.hint("merge"), COUNTRY_YEAR, "left")))
+    harvests = changes.join(rain.hint("merge"), COUNTRY_YEAR, "left")
+    return _with_token(harvests).select(*COUNTRY_YEAR, "token")
 
 
 def _country_years(spark: SparkSession, data_dir: str, harvests: DataFrame) -> DataFrame:
@@ -88,7 +100,7 @@ def _country_years(spark: SparkSession, data_dir: str, harvests: DataFrame) -> D
         listed.unionByName(gdp_quintiles_known(spark, data_dir), allowMissingColumns=True)
         .unionByName(harvests, allowMissingColumns=True)
         .groupBy(*COUNTRY_YEAR)
-        .agg(F.max("class").alias("class"), F.count("weight").alias("harvests"))
+        .agg(F.max("class").alias("class"), F.count("token").alias("harvests"))
     )
 
 
@@ -111,10 +123,10 @@ def missing_income_labels(
     no country is excluded. A listed one stays null only if it has no production and its country no
     known class in any year.
     """
-    harvests = _all_harvests(spark, data_dir)
+    harvests = materialize(all_harvests(spark, data_dir))
     labels = _country_years(spark, data_dir, harvests)
     # A year's harvests are far from independent, so together they weigh as much as one token.
-    shared = harvests.join(labels.hint("merge"), COUNTRY_YEAR).select(
+    shared = lookup_join(harvests, labels, COUNTRY_YEAR).select(
         *COUNTRY_YEAR, "class", "token", (1 / F.col("harvests")).alias("weight")
     )
     evidence = _neighbour_evidence(labels).unionByName(shared)

@@ -233,7 +233,7 @@ def test_token_model_equals_a_calculation_by_hand(spark):
     tokens += [(4, "b", 0.5), (4, "new", 9.0)]
     evidence = spark.createDataFrame(tokens, "id int, token string, weight double")
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "id int, class int")
-    model = token_bayes.fit(evidence, labels, ["id"], classes=2, smoothing=1.0)
+    model = token_bayes.fit(evidence.join(labels, "id"), ["id"], classes=2, smoothing=1.0)
     (unlabelled,) = token_bayes.predict(evidence.where("id = 4"), model, ["id"], 2).collect()
     first, second = 3 / 5 * (2 / 6) ** 0.5, 2 / 5 * (2 / 3) ** 0.5
     assert unlabelled.prediction == 1

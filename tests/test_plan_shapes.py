@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from harvestlens.catalog import all_jobs
+from harvestlens.plans.models.pooled import all_harvests
 from harvestlens.plans.weather.pages import weather_from_pages
 from harvestlens.sources.inputs import read_table
 from tests.helpers import configured, write_tables
@@ -66,15 +67,25 @@ def test_each_page_is_parsed_once(spark, odd_dir):
     assert plan_of(JOBS["page_completeness"](spark, odd_dir)).count("from_json") == 1
 
 
+def test_pooled_predictions_get_their_true_class_without_a_join(spark, odd_dir):
+    assert not re.search(r"Join \[country", plan_of(JOBS["pooled_income_model"](spark, odd_dir)))
+
+
 def test_a_series_is_sorted_once_per_median(spark, odd_dir):
     assert plan_of(JOBS["station_outliers"](spark, odd_dir)).count("sort_array") == 2
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["training_transactions", "item_support", "join_loss_audit", "production_rain_correlation"],
+    "query",
+    [
+        JOBS["training_transactions"],
+        JOBS["item_support"],
+        JOBS["join_loss_audit"],
+        JOBS["production_rain_correlation"],
+        all_harvests,
+    ],
 )
-def test_a_crowded_country_year_is_split_over_tasks(spark, tmp_path, name):
+def test_a_crowded_country_year_is_split_over_tasks(spark, tmp_path, query):
     keys = [(f"Land {number}", year) for number in range(50) for year in (2000, 2001)]
     data_dir = write_tables(
         tmp_path,
@@ -90,6 +101,6 @@ def test_a_crowded_country_year_is_split_over_tasks(spark, tmp_path, name):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     }
     with configured(spark, settings):
-        frame = JOBS[name](spark, data_dir)
+        frame = query(spark, data_dir)
         frame.collect()
     assert "Join(skew=true)" in plan_of(frame)
