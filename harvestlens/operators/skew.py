@@ -111,23 +111,28 @@ def shuffled_side(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance").hint("merge")
 
 
-def oversized_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def oversized_groups(rows: DataFrame, by: Sequence[str], row_weight: int = 1) -> DataFrame:
     """The ``group_key`` and size of each group that has too many rows for one task."""
     return (
         rows.groupBy(*by)
         .agg(F.count("*").alias("_group_rows"))
-        .where(F.col("_group_rows") > max_group_rows(rows.sparkSession))
+        .where(F.col("_group_rows") > max(1, max_group_rows(rows.sparkSession) // row_weight))
         .select(group_key(by).alias("_group"), "_group_rows")
     )
 
 
-def by_group_size(rows: DataFrame, by: Sequence[str], *, small: Step, large: Step) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, by: Sequence[str], *, small: Step, large: Step, row_weight: int = 1
+) -> DataFrame:
     """Apply ``small`` to the groups that fit one task and ``large`` to all others.
 
     The two must compute the same thing. ``small`` may put a whole group into one task. ``large``
     must not, and is not even planned unless some group needs it.
+
+    Args:
+        row_weight: How many rows each one counts as, if ``small`` does that much work on it.
     """
-    oversized = oversized_groups(rows, by)
+    oversized = oversized_groups(rows, by, row_weight)
     if oversized.isEmpty():
         return small(rows)
     keyed = rows.withColumn("_group", group_key(by))
