@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from harvestlens.catalog import equivalent_sql
@@ -63,6 +63,18 @@ def rows_of(frame: Result) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_despite_loss(frame: DataFrame) -> list[Row]:
+    """Collect a frame, but lose all shuffle files after its first partition, as with an executor.
+
+    The later partitions then come from a second run of the stages before them.
+    """
+    rows = frame.toLocalIterator()
+    first = next(rows)
+    environment = frame.sparkSession.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return [first, *rows]
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = tuple(repr(value) for value in row if not isinstance(value, float))
     return exact, tuple(value for value in row if isinstance(value, float))

@@ -12,7 +12,7 @@ from harvestlens.operators.backfitting import adjusted_levels
 from harvestlens.operators.ranking import with_median_and_spread, with_position, with_tile
 from harvestlens.operators.skew import by_group_size, fits_broadcast, lookup_join
 from harvestlens.session import MAX_BROADCAST_BYTES
-from tests.helpers import assert_rows, configured, rows_of
+from tests.helpers import assert_rows, configured, rows_despite_loss, rows_of
 
 
 def test_broadcast_check_measures_the_rows(spark):
@@ -32,6 +32,21 @@ def test_salted_join_equals_a_plain_join(spark, tiny_limits, how):
     assert_rows(lookup_join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
 
 
+def test_salted_join_keeps_each_row_once_when_shuffle_files_are_lost(spark, tiny_limits):
+    numbers = spark.range(600).repartition(7)
+    facts = numbers.withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50))
+    lookup = spark.range(50).select(F.col("id").alias("key"))
+    joined = rows_despite_loss(lookup_join(facts, lookup, ["key"]))
+    assert sorted(row.id for row in joined) == list(range(600))
+
+
+def test_positions_of_equal_rows_stay_distinct_when_shuffle_files_are_lost(spark, tiny_limits):
+    ties = spark.range(600, numPartitions=7).select((F.col("id") % 3).alias("value"))
+    placed = rows_despite_loss(with_position(ties, [], ["value"]))
+    expected = [(place + 1, place // 200) for place in range(600)]
+    assert sorted((row.position, row.value) for row in placed) == expected
+
+
 def test_salted_join_spreads_identical_rows(spark, tiny_limits):
     facts = spark.range(0, 640, numPartitions=32).select((F.col("id") * 0).alias("id"))
     joined = lookup_join(facts, spark.range(3), ["id"])
