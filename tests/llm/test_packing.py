@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from harvestlens.llm.packing import PackingCosts, cheapest_cuts, pack_documents
 from harvestlens.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
-from tests.helpers import configured
+from tests.helpers import configured, rows_despite_loss
 from tests.llm.corpus import documents, odd_documents, prose
 
 
@@ -48,8 +48,8 @@ def test_cuts_prefer_document_ends_then_sentence_ends(spark, texts, pieces):
     assert sorted(packed.select("doc_id", "start", "length").collect()) == pieces
 
 
-@pytest.mark.parametrize("capacity", [100, 4096])
-def test_sequences_hold_every_id_once_and_in_order(spark, capacity):
+@pytest.mark.parametrize(("capacity", "loses_shuffle"), [(100, False), (4096, False), (100, True)])
+def test_sequences_hold_every_id_once_and_in_order(spark, capacity, loses_shuffle):
     rows = [(n * 37 % 101, prose(n, 9 * n)) for n in range(101)] + odd_documents()
     vocabulary = tokenizer_file(PACKING_TOKENIZER)
     many_parts = {
@@ -58,7 +58,8 @@ def test_sequences_hold_every_id_once_and_in_order(spark, capacity):
     }
     with configured(spark, many_parts):
         packed = pack_documents(documents(spark, rows), vocabulary, 2, PackingCosts(capacity))
-        pieces = sorted(packed.collect(), key=lambda piece: (piece.sequence_id, piece.offset))
+        pieces = rows_despite_loss(packed) if loses_shuffle else packed.collect()
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
 
     for _, sequence in groupby(pieces, lambda piece: piece.sequence_id):
         offsets, lengths, paddings = zip(*((p.offset, p.length, p.padding) for p in sequence))
