@@ -180,24 +180,16 @@ def _by_deletion(probes: DataFrame, targets: DataFrame, max_distance: int) -> Da
 
     Known names that leave the same remainder by cuts at the same places differ only in the cut
     characters. The edits that turn a name into one of them turn it into any other at no greater
-    cost, so only the least of them needs to be tried. And since a family differs only in its rests,
-    these alone say which of those tried is the one candidate.
+    cost, so only the least of them needs to be tried. All those tried are candidates: rests that
+    were joined around a shared piece can be closer than their names, so they cannot rank them.
     """
     representatives = (
         _remainders(targets, "target", max_distance)
         .groupBy("key", "cuts")
         .agg(F.min("target").alias("target"))
     )
-    asked = _remainders(probes, "probe", max_distance).select("key", "probe", "family", "rest")
-    tried = asked.join(representatives.hint("merge"), "key").drop("key", "cuts").distinct()
-    rests = targets.select("target", "family", F.col("rest").alias("known_rest"))
-    closeness = F.struct(F.levenshtein("rest", "known_rest"), "target")
-    return (
-        tried.join(rests.hint("merge"), ["target", "family"])
-        .groupBy("probe", "family", "rest")
-        .agg(F.min(closeness)["target"].alias("target"))
-        .select("probe", "target")
-    )
+    asked = _remainders(probes, "probe", max_distance).select("key", "probe")
+    return asked.join(representatives.hint("merge"), "key").select("probe", "target")
 
 
 def _remainders(rows: DataFrame, number: str, max_cuts: int) -> DataFrame:

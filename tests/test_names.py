@@ -1,6 +1,7 @@
 """Harmonizing, excluding and matching names."""
 
 import re
+from itertools import product
 from random import Random
 from unittest.mock import Mock
 
@@ -88,6 +89,16 @@ def test_nearest_names_equal_a_comparison_of_all_pairs(spark, max_distance, comm
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("common_above", [64, 1000], ids=["family", "no family"])
+def test_names_that_share_their_middle_are_ranked_by_the_whole_name(spark, common_above):
+    # Without the shared "ra", both "shin" and "sina" are two edits from "shino". With it, "shrain"
+    # is three edits from "shirano", and only "sirana" is close.
+    unrelated = [f"{a}{b}ra{c}{d}" for a, b, c, d in product("xyz", repeat=4)]
+    known = names(spark, ["shrain", "sirana", *unrelated])
+    found = nearest_names(names(spark, ["shirano"]), known, 2, common_above)
+    assert_rows(found, [("shirano", "sirana", 2)])
+
+
 def test_very_long_names_are_compared_whole(spark):
     text = "".join(Random(5).choices("abcdef", k=20_000))
     found = nearest_names(names(spark, [f"x{text}y", text + "xyz"]), names(spark, [text]), 2)
