@@ -107,6 +107,7 @@ def fit_language_model(
     Args:
         max_passages: Bound of the sample that the field is fitted on, in distinct passages of up
             to 120 characters. They are drawn by hash from whole texts, alike for each language.
+            A language with fewer passages than its share gives all that it has.
         max_lexicon: Bound of all lexicons together, which are counted over all documents. Each
             language gets an equal number ``n``, and lists the words that make up ``1 / n`` of it.
     """
@@ -123,8 +124,8 @@ def fit_language_model(
     lexicon = counts.where(F.col("n") >= least).select("word", label.alias("label")).toArrow()
     model = LanguageModel(list(totals), lexicon.sort_by("label"))
     if totals:
-        known = labelled.select(label.alias("label"), total.alias("total"), "text")
-        sample = _sample_passages(known, max_passages // len(totals))
+        known = labelled.select(label.alias("label"), "text")
+        sample = _sample_passages(known, list(totals.values()), max_passages // len(totals))
         batches = sample.to_batches(max_chunksize=len(sample) // _BATCHES + 1)
         model.crf.fit([model.example(batch) for batch in batches], _EPOCHS)
     return model
@@ -198,14 +199,29 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch(counted).filter(_has_letter(words))
 
 
-def _sample_passages(docs: DataFrame, per_language: int) -> pa.Table:
+def _sample_passages(docs: DataFrame, word_totals: Sequence[int], per_language: int) -> pa.Table:
     """The passages of least hash in each language, all in an order that mixes the languages."""
-    passages = docs.withColumn("text", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)))
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     # Thinning to a little more than is wanted keeps the ranking of each language small.
-    thinned = passages.where(draw * F.col("total") < per_language * _WORDS_PER_PASSAGE)
+    rates, samples = per_language * _WORDS_PER_PASSAGE / np.array(word_totals), []
+    while rates.any():
+        drawn = _draw_passages(docs, rates.tolist(), per_language)
+        labels = drawn["label"].to_numpy()
+        found = np.bincount(labels, minlength=len(rates))
+        # Copies add words but no passages, so a rate can be far too low. It is widened until the
+        # language has its share or is not thinned at all.
+        is_short = (found < per_language) & (rates > 0) & (rates < 1)
+        samples.append(drawn.filter(~is_short[labels]))
+        rates = np.where(is_short, rates * 2 * per_language / found.clip(1), 0)
+    return pa.concat_tables(samples).sort_by("order").combine_chunks()
+
+
+def _draw_passages(docs: DataFrame, rates: list[float], per_language: int) -> pa.Table:
+    """Each language's distinct passages of least hash, of those left by thinning at its rate."""
+    rate = F.get(F.lit(rates), F.col("label").cast("int"))
+    passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
+    thinned = docs.where(rate > 0).withColumn("text", passage).where(draw < rate)
     rank = F.row_number().over(Window.partitionBy("label").orderBy(draw, "text"))
     ranked = thinned.select("label", "text").distinct().withColumn("rank", rank)
     chosen = ranked.where(F.col("rank") <= per_language)
-    mixed = chosen.select("label", "text", F.xxhash64("label", "rank").alias("order"))
-    return mixed.toArrow().sort_by("order").combine_chunks()
+    return chosen.select("label", "text", F.xxhash64("label", "rank").alias("order")).toArrow()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harvestlens.llm.crf import ChainCrf, Example, Features
-from harvestlens.llm.language import fit_language_model, identify_language
+from harvestlens.llm.language import LanguageModel, fit_language_model, identify_language
 from harvestlens.llm.queries import corpus_table, document_languages
 from tests.llm.corpus import documents, odd_documents, words
 
@@ -118,6 +118,28 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
     assert np.array_equal(again.crf.weights, model.crf.weights)
 
 
+def test_copies_do_not_shrink_the_sample_of_their_language(spark, monkeypatch):
+    example = LanguageModel.example
+
+    def sample_of(rows: list[tuple]) -> list[tuple]:
+        seen = []
+
+        def record(model, passages):
+            seen.extend(zip(passages["label"].to_pylist(), passages["text"].to_pylist()))
+            return example(model, passages)
+
+        monkeypatch.setattr(LanguageModel, "example", record)
+        fit_language_model(spark.createDataFrame(rows, "lang string, text string"), 150)
+        return seen
+
+    # Each text is one passage, and the last language has fewer of them than its share.
+    sizes = {"aa": 200, "bb": 200, "cc": 20}
+    rows = [(lang, speak(lang, n, 5)) for lang, size in sizes.items() for n in range(size)]
+    sample = sample_of(rows + [rows[0], rows[-1]] * 5000)
+    assert np.bincount([label for label, _ in sample]).tolist() == [50, 50, 20]
+    assert sample == sample_of(rows)
+
+
 def test_without_labels_nothing_is_determined(spark, training):
     blank = fit_language_model(training.where("lang IS NULL"))
     assert predict(spark, blank, [(1, "kalo")]) == {"kalo": ("und", 0, [])}
