@@ -1,9 +1,13 @@
 """Header CSV that keeps every value: commas, quotes, line breaks and surrounding spaces."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from harvestlens.sources import folders
+
 # RFC 4180 quoting: a quote inside a value is doubled, and a backslash is an ordinary character.
 _DIALECT = {
     "header": True,
@@ -18,6 +22,16 @@ _ROWS_PER_FILE = 2_000_000
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _QUOTED_VALUE = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
+_LINE = r"[^\r\n]*+(?:\r\n|[\r\n])"
+# A quote opens a value only at the start of a cell. Elsewhere, as in 5" nail, it is a character.
+_ENDS_IN_QUOTES = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
+# from_csv takes U+FFFF for a line end, so it is escaped while a record is parsed.
+_STAND_INS = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+
+# The names of part files sort by their number only while it has five digits.
+_MOST_PARTS = 100_000
+
 
 def csv_writer(frame: DataFrame, null_token: str = "") -> DataFrameWriter:
     """A writer of CSV files that each have their own header and no index column."""
@@ -53,7 +67,7 @@ def read_csv(
         infer_types: Without a schema, guess the types in an extra pass instead of reading text.
         null_token: Text that stands for null. An empty value always does.
         multiline: Allow line breaks in quoted values. A file is then read by one task, so for
-            files of unknown size pass what ``has_quoted_line_breaks`` finds.
+            files of unknown size use ``read_csv_in_splits``.
     """
     reader = spark.read.options(
         **_DIALECT,
@@ -62,8 +76,135 @@ def read_csv(
         multiLine=multiline,
         mode="FAILFAST",
     )
-    rows = reader.csv(path, schema=schema)
+    return _empty_as_null(reader.csv(path, schema=schema), null_token)
+
+
+def read_csv_in_splits(spark: SparkSession, path: str, null_token: str = "") -> DataFrame:
+    """Read header CSV as text, with many tasks to a large file even if values have line breaks.
+
+    The result is a file scan whose rows, by file name and place, are in the order of the input.
+    """
+    if not has_quoted_line_breaks(spark, path):
+        return read_csv(spark, path, null_token=null_token, multiline=False)
+    rows = folders.materialize_alone(spark, lambda: _parsed_records(spark, path, null_token))
+    return _empty_as_null(rows, null_token)
+
+
+def _empty_as_null(rows: DataFrame, null_token: str) -> DataFrame:
     if not null_token:
         return rows
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     return rows.withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
+
+
+def _parsed_records(spark: SparkSession, path: str, null_token: str) -> DataFrame:
+    """Join the lines of each record and parse it. The rows are sorted across partitions."""
+    options = {**_DIALECT, "nullValue": null_token, "multiLine": True, "mode": "FAILFAST"}
+    # This reads no further than the first record.
+    header = spark.read.options(**options, recursiveFileLookup=True).csv(path).columns
+
+    line_end = _usual_line_end(spark, path)
+    scan = spark.read.schema("_text string").text(path, lineSep=line_end)
+    with_ends = F.regexp_extract_all(F.concat("_text", F.lit(line_end)), F.lit(_LINE), 0)
+    lines = scan.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        # The columns that folder names give, and a filler, as Parquet stores no empty struct.
+        F.struct(F.lit(0).alias("_filler"), *scan.columns[1:]).alias("folder"),
+        F.explode(with_ends).alias("text"),
+    )
+
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
+    records = (
+        _with_record_numbers(lines.withColumn("line", F.monotonically_increasing_id()))
+        .where(F.col("record") > 0)
+        .repartitionByRange(min(scan.rdd.getNumPartitions(), _MOST_PARTS), "file", "record")
+        .groupBy("file", "record", "folder")
+        .agg(F.array_join(in_order["text"], "").alias("text"))
+        .sortWithinPartitions("file", "record")
+    )
+    columns = {name.lower(): F.col(f"c{n}").alias(name) for n, name in enumerate(header, 1)}
+    columns |= {name.lower(): F.col("folder")[name].alias(name) for name in scan.columns[1:]}
+    return _with_cells(records, len(header), options).select(*columns.values())
+
+
+def _with_cells(records: DataFrame, count: int, options: Mapping[str, object]) -> DataFrame:
+    """Parse each record's ``text`` into ``count`` columns ``c1``, ``c2`` and so on."""
+    # An empty cell in front keeps the parser from taking a first character for a byte order mark.
+    text = F.concat(F.lit(","), F.rtrim("text", F.lit("\r\n")))
+    cells = {f"c{n}": F.col(f"cells.c{n}") for n in range(1, count + 1)}
+    for character, stand_in in _STAND_INS:
+        text = F.replace(text, F.lit(character), F.lit(stand_in))
+    for character, stand_in in reversed(_STAND_INS):
+        cells = {name: F.replace(cells[name], F.lit(stand_in), F.lit(character)) for name in cells}
+    settings = {key: str(value) for key, value in options.items()}
+    # Left unset, this is NUL, which the parser would then drop from quoted values.
+    settings["charToEscapeQuoteEscaping"] = '"'
+    parsed = F.from_csv(text, ", ".join(f"{name} string" for name in ("c0", *cells)), settings)
+    return records.withColumn("cells", parsed).withColumns(cells)
+
+
+def _usual_line_end(spark: SparkSession, path: str) -> str:
+    """The character at which files are cut. It decides how well they split, never the rows."""
+    file = folders.first_data_file(spark, path)
+    start = folders.first_bytes(spark, file.path, 1 << 16) if file else b""
+    return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"
+
+
+def _with_record_numbers(lines: DataFrame) -> DataFrame:
+    """Number each file's records from 0, and drop the blank lines between them.
+
+    A split cannot tell whether it starts outside or inside quotes, so it is followed both ways.
+    A pass over one row per split then finds which way is true.
+    """
+
+    def so_far(*by: str, order: str) -> WindowSpec:
+        return Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def true_way(name: str) -> Column:
+        return F.when(F.col("starts_open"), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
+
+    in_split, in_file = so_far("file", "split", order="line"), so_far("file", order="split")
+    is_filled = ~F.col("text").isin("\n", "\r", "\r\n")
+    alone = {
+        "open_out": F.col("text").rlike(_ENDS_IN_QUOTES),
+        "open_in": F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES),
+    }
+    ended = {
+        f"ended_{way}": F.count_if(is_filled & ~F.col(f"open_{way}")).over(in_split)
+        for way in ("out", "in")
+    }
+    lines = _follow_quotes(lines.withColumns(alone), in_split).withColumns(ended)
+    lines = folders.materialize(lines)
+
+    at_end = (F.max_by(name, "line").alias(name) for name in (*alone, *ended))
+    was_open = F.lag("open_out", 1, False).over(Window.partitionBy("file").orderBy("split"))
+    splits = (
+        _follow_quotes(lines.groupBy("file", "split").agg(*at_end), in_file)
+        .withColumn("starts_open", was_open)
+        .withColumn("earlier", F.sum(true_way("ended")).over(in_file) - true_way("ended"))
+        .select("file", "split", "starts_open", "earlier")
+    )
+    record = F.col("earlier") + true_way("ended") - (~true_way("open")).cast("int")
+    return (
+        lines.join(folders.materialize(splits), ["file", "split"])
+        .where(is_filled | true_way("open"))
+        .withColumn("record", record)
+    )
+
+
+def _follow_quotes(stretches: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Extend ``open_out`` and ``open_in`` from each stretch of text to all those up to it.
+
+    They say whether the text ends inside quotes if it starts outside, and if it starts inside. A
+    stretch keeps the state, flips it, or settles it whatever it was.
+    """
+    outside, inside = F.col("open_out"), F.col("open_in")
+    counted = stretches.withColumn("flips", F.count_if(outside & ~inside).over(so_far))
+    settles = F.when(outside == inside, outside.cast("int") + F.col("flips"))
+    settled = counted.withColumn("settled", F.last(settles, ignorenulls=True).over(so_far))
+    states = {
+        name: (F.coalesce("settled", F.lit(start)) + F.col("flips")) % 2 == 1
+        for start, name in enumerate(("open_out", "open_in"))
+    }
+    return settled.withColumns(states).drop("flips", "settled")

@@ -87,6 +87,16 @@ def parquet_columns(spark: SparkSession, file: str) -> list[str]:
         reader.close()
 
 
+def first_bytes(spark: SparkSession, file: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all of a shorter one."""
+    file_system, location = _resolve(spark, file)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     file_system, location = _resolve(spark, path)

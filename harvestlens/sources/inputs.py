@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from harvestlens.functions.cells import MISSING_TOKEN
 from harvestlens.sources import folders, schemas
-from harvestlens.sources.csv_files import has_quoted_line_breaks, read_csv
+from harvestlens.sources.csv_files import read_csv_in_splits
 from harvestlens.sources.outputs import BatchTable, Table
 from harvestlens.sources.pages import read_page_files
 from harvestlens.sources.upserts import read_upserts
@@ -65,7 +65,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return BatchTable(spark, path, schema).read()
     if kind == "upserts":
         return read_upserts(spark, path).select(*schema.names)
-    texts = _read_text_cells(spark, path, MISSING_TOKEN if name == "gdp" else "")
+    texts = read_csv_in_splits(spark, path, MISSING_TOKEN if name == "gdp" else "")
     if name == "location_codes" and "code" not in map(str.lower, texts.columns):
         # Location lists head their second column with the name of the code scheme.
         texts = texts.toDF(*schema.names)
@@ -75,7 +75,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns it has. CSV cells are read as text."""
     kind, path = locate(spark, data_dir, name)
-    return _read_text_cells(spark, path) if kind == "csv" else spark.read.parquet(path)
+    return read_csv_in_splits(spark, path) if kind == "csv" else spark.read.parquet(path)
 
 
 def spread_out(scan: DataFrame, key: str) -> DataFrame:
@@ -85,8 +85,3 @@ def spread_out(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan
-
-
-def _read_text_cells(spark: SparkSession, path: str, null_token: str = "") -> DataFrame:
-    multiline = has_quoted_line_breaks(spark, path)
-    return read_csv(spark, path, null_token=null_token, multiline=multiline)
