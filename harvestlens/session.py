@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_BROADCAST_BYTES = "spark.harvestlens.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.harvestlens.maxGroupRows"
+ROWS_PER_TASK = "spark.harvestlens.rowsPerTask"
 
 # The jobs give the same results without these; they only run better with them.
 _RECOMMENDED = {
@@ -43,6 +45,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count the rows, and say how many tasks it takes to sort or group them in memory."""
+    return ceil(rows.count() / int(rows.sparkSession.conf.get(ROWS_PER_TASK, "1500000")))
+
+
+def usual_tasks(spark: SparkSession) -> int:
+    """The tasks that Spark gives a shuffle of some size at least, if it is left to choose."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(
     spark: SparkSession, write: Callable[[str], DataFrame], names: Collection[str]
 ) -> dict[str, DataFrame]:

@@ -7,12 +7,13 @@ are retired.
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from harvestlens.session import tasks_for, usual_tasks
 from harvestlens.sources import folders
 from harvestlens.sources.outputs import Outputs, Table
 
@@ -63,16 +64,21 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Apply a batch with at most one row per key, unless that is done, and return its rows."""
-        name = batch_name(batch_id)
-        if self._part(name).location():
-            # A stream commits the state of a repeated batch only if its rows are computed again.
-            rows.write.format("noop").mode("append").save()
-        else:
-            # Only the last batch can be repeated, so those before this one are free to be merged.
-            self._merge_full_buckets(batch_name(batch_id - 1) + _MERGED)
-            self._write(name, rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
-        written = {bucket: [name] for bucket, parts in self._parts.items() if name in parts}
-        return _latest_rows(self._spark, self._path, self._schema, written)
+        return self._apply(batch_id, lambda: self._dealt(rows))
+
+    def insert_new(self, rows: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+        """Add one row of each key that is not ``known``, unless that is done, and return those.
+
+        ``known`` is any part of the table that has all its rows with a key of this batch.
+        """
+
+        def new_rows() -> DataFrame:
+            both = rows.withColumn("_is_new", F.lit(True)).unionByName(
+                known.withColumn("_is_new", F.lit(False))
+            )
+            return self._first_per_key(both, F.asc("_is_new")).where("_is_new").drop("_is_new")
+
+        return self._apply(batch_id, new_rows)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch. The frame is valid until the next batch."""
@@ -93,9 +99,38 @@ class UpsertTable:
     def _part(self, name: str) -> Table:
         return Table(self._spark, f"{self._path}/{name}")
 
-    def _write(self, name: str, rows: DataFrame) -> None:
-        dealt = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
-        entries = self._part(name).write(dealt, partition_by=[_BUCKET])
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+
+    def _first_per_key(self, rows: DataFrame, *order: Column) -> DataFrame:
+        """One shuffle and one sort both settle repeated keys and lay the rows out for writing.
+
+        Tasks get equal ranges of bucket and key, so a large bucket is shared among many.
+        """
+        layout = [_BUCKET, *self._schema[_BATCH].metadata["keys"]]
+        tasks = max(tasks_for(rows), usual_tasks(self._spark))
+        # A window normalizes floating-point keys, and would shuffle again if the ranges had any.
+        ranged = [name for name in layout if dict(rows.dtypes).get(name) not in ("float", "double")]
+        dealt = rows.withColumn(_BUCKET, self._bucket()).repartitionByRange(tasks, *ranged)
+        return _first(dealt, layout, order)
+
+    def _apply(self, batch_id: int, dealt: Callable[[], DataFrame]) -> DataFrame:
+        name = batch_name(batch_id)
+        if self._part(name).location():
+            # A stream commits the state of a repeated batch only if its rows are computed again.
+            dealt().write.format("noop").mode("append").save()
+        else:
+            # Only the last batch can be repeated, so those before this one are free to be merged.
+            self._merge_full_buckets(batch_name(batch_id - 1) + _MERGED)
+            self._write(name, dealt(), batch_id)
+            # The batch may have been made from the parts that were just merged, so they go last.
+            self._retire_merged_parts()
+        written = {bucket: [name] for bucket, parts in self._parts.items() if name in parts}
+        return _latest_rows(self._spark, self._path, self._schema, written)
+
+    def _write(self, name: str, dealt: DataFrame, batch_id: int) -> None:
+        stamped = dealt.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        entries = self._part(name).write(stamped, partition_by=[_BUCKET])
         buckets = [entry for entry in entries if entry.startswith(_BUCKET)]
         for bucket in buckets:
             self._parts[bucket].append(name)
@@ -106,7 +141,9 @@ class UpsertTable:
         full = [key for key, parts in self._parts.items() if len(_live(parts)) >= self._max_parts]
         if full and not self._part(name).location():
             # Any later batch has a greater number than this.
-            self._write(name, self._read(full).withColumn(_BATCH, F.lit(-1).cast("bigint")))
+            self._write(name, self._dealt(self._read(full)), -1)
+
+    def _retire_merged_parts(self) -> None:
         live = {bucket: _live(parts) for bucket, parts in self._parts.items()}
         in_use = {part for parts in live.values() for part in parts}
         spent = [(part, key) for key in live for part in self._parts[key] if part not in live[key]]
@@ -142,6 +179,10 @@ def _latest_rows(
     paths = [f"{path}/{name}/{bucket}" for bucket, names in live.items() for name in names]
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
     if any(len(names) > 1 for names in live.values()):
-        versions = Window.partitionBy(*schema[_BATCH].metadata["keys"]).orderBy(F.desc(_BATCH))
-        rows = rows.withColumn("_age", F.row_number().over(versions)).where("_age = 1")
-    return rows.drop(_BATCH, "_age")
+        rows = _first(rows, schema[_BATCH].metadata["keys"], [F.desc(_BATCH)])
+    return rows.drop(_BATCH)
+
+
+def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -8,6 +8,7 @@ from harvestlens.functions.features import rainfall_band
 from harvestlens.functions.scores import array_total
 from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.observations import STATION_DATE, country_means, is_usable, station_means
+from harvestlens.operators.skew import group_key, lookup_join
 from harvestlens.sources import schemas
 from harvestlens.sources.folders import materialize
 from harvestlens.sources.pages import page_records, parse_pages
@@ -79,46 +80,37 @@ def stream_feed_daily_counts(
 ) -> DataFrame:
     """Monitor the feed: distinct readings, missing values and repeats per day and location.
 
-    A row counts towards the day on which it was issued, however late it arrives. The state is one
-    entry per distinct reading, and one that counts all rows of a day and location. A batch adds the
-    readings that it is the first to bring to the stored counts of their days. Maintains the table
-    ``feed_daily_counts``.
+    A row counts towards the day on which it was issued, however late it arrives. Every distinct
+    reading must therefore be remembered, which the table ``feed_readings`` does in buckets by day.
+    A batch is compared with the readings of its own days and locations, and what it brings is added
+    to their stored counts. Maintains the table ``feed_daily_counts``.
     """
     run, key = StreamRun(spark, output_dir, "feed_daily_counts", options), ["day", "code"]
-    # State keys are compared bit by bit, and adding zero turns -0.0 into 0.0.
-    rows = run.arriving(data_dir, "station_readings").withColumn("value", F.col("value") + 0.0)
-    itself_and_total = F.array(F.struct(*rows.drop("code").columns), F.lit(None))
-    entries = (
-        rows.withColumns({"day": F.to_date("reported_at"), "batch": this_batch()})
-        .withColumn("reading", F.explode(itself_and_total))
-        .groupBy(*key, "reading")
-        .agg(F.count("*").alias("rows"), (F.min("batch") == F.max("batch")).alias("is_new"))
-    )
+    feed = run.arriving(data_dir, "station_readings")
+    rows = feed.select(F.to_date("reported_at").alias("day"), "*")
+    seen = UpsertTable(run.outputs, "feed_readings", rows.schema, rows.columns, ["day"])
     counts = UpsertTable(run.outputs, "feed_daily_counts", schemas.FEED_MONITOR, key)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        is_total = F.col("reading").isNull()
-        is_first = F.col("is_new") & ~is_total
-        added = materialize(
-            batch.groupBy(*key).agg(
-                F.count_if(is_first).alias("readings"),
-                F.count_if(is_first & F.col("reading.value").isNull()).alias("missing_values"),
-                F.max(F.when(is_total, F.col("rows"))).alias("rows"),
-            )
-        )
-        totals = (
-            added.unionByName(counts.read_around(added), allowMissingColumns=True)
-            .groupBy(*key)
-            .agg(
-                F.sum("readings").alias("readings"),
-                F.sum("missing_values").alias("missing_values"),
-                (F.max("rows") - F.sum("readings")).alias("repeats"),
-            )
+        # Every row counts as a repeat, which the first row of each reading then takes back.
+        arrived = materialize(batch.groupBy(*key).agg(F.count("*").alias("repeats")))
+        group = group_key(key).alias("_group")
+
+        def touched(table: UpsertTable) -> DataFrame:
+            nearby, wanted = table.read_around(arrived).select("*", group), arrived.select(group)
+            return lookup_join(nearby, wanted, ["_group"], "left_semi").drop("_group")
+
+        firsts = seen.insert_new(batch, touched(seen), batch_id).select(
+            *key,
+            F.lit(1).alias("readings"),
+            F.col("value").isNull().cast("int").alias("missing_values"),
+            F.lit(-1).alias("repeats"),
         )
-        # Only the days that this batch touched have a count of rows, and so of repeats.
-        counts.upsert(totals.where(F.col("repeats").isNotNull()), batch_id)
+        terms = touched(counts).unionByName(firsts).unionByName(arrived, allowMissingColumns=True)
+        totals = (F.sum(name).alias(name) for name in ("readings", "missing_values", "repeats"))
+        counts.upsert(terms.groupBy(*key).agg(*totals), batch_id)
 
-    run.each_batch(entries, apply)
+    run.each_batch(rows, apply)
     return counts.read()
 
 

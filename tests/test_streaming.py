@@ -255,3 +255,25 @@ def test_after_many_batches_a_key_costs_one_bucket_and_storage_is_bounded(spark,
     assert len({file.split("/")[-2] for file in around.inputFiles()}) == 1
     files = list(tmp_path.rglob("*.parquet"))
     assert len(files) <= 8 * 3 and sum(pq.read_metadata(f).num_rows for f in files) <= 800 + 8 * 2
+
+
+def test_the_feed_is_counted_without_holding_its_readings_as_state(spark, tmp_path):
+    day, out = datetime(2020, 3, 1), tmp_path / "out"
+    for values in ([1.0, 1.0, None], [None, 1.0], [2.0]):
+        rows = [("A", "s", day, "PRCP", None, x, at) for x in values for at in (day, None)]
+        land(tmp_path, "station_readings", rows)
+    options = StreamOptions(files_per_batch=1)
+    counts = stream_feed_daily_counts(spark, str(tmp_path), str(out), options)
+
+    assert_rows(counts, [(day.date(), "A", 3, 1, 3), (None, "A", 3, 1, 3)])
+    assert not list(out.glob("*.checkpoint/state"))
+    assert read_upserts(spark, f"{out}/feed_readings.upserts").count() == 6
+
+
+def test_a_batch_may_be_made_from_the_parts_that_it_merges(spark, tmp_path):
+    first = spark.range(1).withColumn("value", F.lit(0))
+    table = UpsertTable(Outputs(spark, str(tmp_path)), "t", first.schema, ["id"], max_parts=2)
+    table.upsert(first, 0)
+    for number in (1, 2):
+        table.upsert(table.read().withColumn("value", F.col("value") + 1), number)
+    assert_rows(table.read(), [(0, 2)])
