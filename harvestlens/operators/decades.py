@@ -20,6 +20,12 @@ def decade() -> Column:
     return F.expr("year - pmod(year, 10L) AS decade")
 
 
+def each_year(rows: DataFrame) -> DataFrame:
+    """One row for each ``year`` of the row's ``decade``."""
+    digit = F.explode(F.lit(list(range(10))))
+    return rows.withColumn("year", digit).withColumn("year", F.expr("int(decade + year)"))
+
+
 def year_bit(value: str = "0") -> Column:
     """A number with one bit set, which stands for the row's year and its ``value``."""
     return F.expr(f"shiftleft(1L, {_place(value)})")

@@ -7,8 +7,8 @@ nor the vocabulary has to fit into one task.
 """
 
 import warnings
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from harvestlens.functions.scores import array_total, first_greatest
 from harvestlens.functions.statistics import sum_if
-from harvestlens.operators.skew import lookup_join
+from harvestlens.operators.skew import Lookup, lookup_join
+from harvestlens.session import max_broadcast_bytes
 from harvestlens.sources.folders import materialize
 
 # Sums are taken over whole millionths, so they do not depend on the order of the rows.
 _UNIT = 1_000_000
 
+# What a row of the model takes in memory besides its token and its chances.
+_MODEL_ROW_BYTES = 64
+
 
 def _whole(value: Column) -> Column:
     return F.rint(value * _UNIT).cast("bigint")
@@ -90,16 +94,17 @@ def predict(evidence: DataFrame, model: DataFrame, keys: Sequence[str], classes:
 
     Tokens that the model has never seen are passed over. The model is read more than once.
     """
+    return _decide(lookup_join(evidence, model, ["token"], "left"), model, keys, classes)
+
+
+def _decide(weighed: DataFrame, model: DataFrame, keys: Sequence[str], classes: int) -> DataFrame:
+    """``predict`` for evidence that has been given the ``log_chances`` of its tokens."""
     priors = model.where(F.col("token").isNull()).first()
     totals = {}
     for place, log_prior in enumerate(priors["log_chances"] if priors else [0.0] * classes):
         term = F.col("weight") * F.coalesce(F.col("log_chances")[place], F.lit(0.0))
         totals[f"_score{place}"] = log_prior + F.sum(_whole(term)) / _UNIT
-    scored = (
-        lookup_join(evidence, model, ["token"], "left")
-        .groupBy(*keys)
-        .agg(*(total.alias(name) for name, total in totals.items()))
-    )
+    scored = weighed.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     scores = [F.col(name) for name in totals]
     odds = reduce(add, (F.exp(score - F.greatest(*scores)) for score in scores))
     return scored.select(
@@ -107,6 +112,34 @@ def predict(evidence: DataFrame, model: DataFrame, keys: Sequence[str], classes:
     )
 
 
+def _weigher(evidence: DataFrame, classes: int) -> Callable[[Lookup], DataFrame]:
+    """A function that gives the same evidence the ``log_chances`` of one model after another.
+
+    Of a model too large to broadcast, the commonest tokens are broadcast, as many as fit. Only
+    the evidence of the other tokens is shuffled to meet the rest of it.
+    """
+
+    @cache
+    def split() -> tuple[DataFrame, DataFrame]:
+        uses = materialize(evidence.groupBy("token").count())
+        longest = uses.agg(F.max(F.octet_length("token"))).first()[0] or 0
+        room = max_broadcast_bytes(uses.sparkSession) // (longest + 8 * classes + _MODEL_ROW_BYTES)
+        common = materialize(uses.orderBy(F.desc("count"), "token").limit(room).select("token"))
+        rare = materialize(evidence.join(F.broadcast(common), "token", "left_anti"))
+        return F.broadcast(common), rare
+
+    def weigh(model: Lookup) -> DataFrame:
+        if model.is_small:
+            return model.join(evidence, ["token"], "left")
+        common, rare = split()
+        head = Lookup(model.rows.join(common, "token", "left_semi"), is_small=True)
+        tail = Lookup(model.rows.join(common, "token", "left_anti"), is_small=False)
+        in_place = head.join(evidence.join(common, "token", "left_semi"), ["token"], "left")
+        return in_place.unionByName(tail.join(rare, ["token"], "left"))
+
+    return weigh
+
+
 def self_train(
     labelled_evidence: DataFrame,
     labels: DataFrame,
@@ -125,14 +158,17 @@ def self_train(
     """
     is_known, has_moved = F.col("class").isNotNull(), ~F.col("class").eqNullSafe(F.col("former"))
     masses = materialize(_masses(labelled_evidence.where(is_known), labels.where(is_known)))
-    unlabelled = materialize(labelled_evidence.where(~is_known).drop("class"))
+    # With an example's evidence in one place, each refit shuffles one row for it.
+    unlabelled = labelled_evidence.where(~is_known).drop("class")
+    unlabelled = materialize(unlabelled.hint("rebalance", *keys))
+    weigh = _weigher(unlabelled, classes)
 
     estimates, checksums = labels.where(~is_known), set()
     while True:
-        model = materialize(_estimate(masses, classes, smoothing))
+        model = Lookup.materialized(_estimate(masses, classes, smoothing))
         former, step = estimates.select(*keys, F.col("class").alias("former")), Observation()
         estimates = materialize(
-            predict(unlabelled, model, keys, classes)
+            _decide(weigh(model), model.rows, keys, classes)
             .withColumnRenamed("prediction", "class")
             .join(former.hint("merge"), list(keys), "left")
             .observe(

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
-from harvestlens.functions.features import income_name
-from harvestlens.operators import token_bayes
+from harvestlens.functions.features import BANDS, income_name
+from harvestlens.operators import decades, token_bayes
 from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.holdout import with_band
 from harvestlens.operators.series import with_change
-from harvestlens.operators.skew import lookup_join
+from harvestlens.operators.skew import deal, lookup_join
 from harvestlens.operators.support import eligible_rows
 from harvestlens.plans.models.backtest import in_training_years
 from harvestlens.plans.panels.income import gdp_quintiles_known
@@ -22,10 +22,11 @@ from harvestlens.sources.inputs import read_table
 from harvestlens.sources.outputs import Outputs
 
 _CLASSES = len(INCOME_CLASSES)
+_COUNTRY_DECADE = ["country", "decade"]
 
 
 def _with_token(harvests: DataFrame) -> DataFrame:
-    return with_band(harvests).withColumn("token", F.concat_ws(" ", "change", "band", "item"))
+    return harvests.withColumn("token", F.concat_ws(" ", "change", "band", "item"))
 
 
 def harvest_evidence(transactions: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def harvest_evidence(transactions: DataFrame) -> DataFrame:
     no join, because every harvest comes with every class of its country-year.
     """
     label = [F.min("class").alias("class")] if "class" in transactions.columns else []
-    harvests = _with_token(transactions).groupBy(*COUNTRY_YEAR, "token")
+    harvests = _with_token(with_band(transactions)).groupBy(*COUNTRY_YEAR, "token")
     return harvests.agg(F.lit(1.0).alias("weight"), *label)
 
 
@@ -62,45 +63,68 @@ def pooled_income_model(
 
 def _neighbour_evidence(labels: DataFrame) -> DataFrame:
     """Tokens for the country's nearest known class before each year, and after it, if any."""
-    other_years = Window.partitionBy("country").rowsBetween(Window.unboundedPreceding, -1)
-    nearest = {
-        side: F.last("class", ignorenulls=True).over(other_years.orderBy(direction("year")))
-        for side, direction in (("before", F.asc), ("after", F.desc))
-    }
-    token = F.explode(F.array(*(F.concat(F.lit(f"{side} "), side) for side in nearest)))
-    return (
-        labels.withColumns(nearest)
-        .select(*COUNTRY_YEAR, "class", token.alias("token"), F.lit(1.0).alias("weight"))
-        .where(F.col("token").isNotNull())
-    )
+    sides = (F.concat(F.lit(f"{side} "), side) for side in ("before", "after"))
+    token, weight = F.explode(F.array(*sides)).alias("token"), F.lit(1.0).alias("weight")
+    return labels.select("example", "class", token, weight).where(F.col("token").isNotNull())
 
 
 def all_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct tokens of all production in the GDP period, whether or not it has weather.
+    """All production in the GDP period, with or without weather, packed ten years to a row.
 
-    They are made distinct within each series, before the join. Nothing after it then needs a
-    country-year in one place, so adaptive execution is free to split a crowded one.
+    ``change`` and ``band`` have a bit for each year and value. Nothing after the join needs a
+    country's decade in one place, so adaptive execution is free to split a crowded one.
     """
     production = read_production(spark, data_dir).where(F.col("country").isNotNull())
-    changes = (
-        with_change(production.repartition("country", "item"), SERIES, "production")
-        .where(F.col("year").between(GDP_YEARS[0], GDP_YEARS[-1]))
-        .select(*COUNTRY_YEAR, "item", "change")
-        .distinct()
+    flagged = with_change(deal(production, "country", "item"), SERIES, "production")
+    in_period = F.col("year").between(GDP_YEARS[0], GDP_YEARS[-1])
+    changes = decades.pack(flagged.where(in_period), ["country", "item"], "change")
+    rain = with_band(precipitation_anomaly(spark, data_dir)).where(in_period)
+    number = (F.array_position(F.lit(list(BANDS)), F.col("band")) - 1).cast("int")
+    bands = decades.pack(rain.withColumn("band", number), ["country"], "band")
+    return changes.join(bands.hint("merge"), _COUNTRY_DECADE, "left")
+
+
+def _unpacked(harvests: DataFrame) -> DataFrame:
+    """One row per ``year`` and distinct ``token`` of ``all_harvests``."""
+    named = (
+        F.when(F.col("band").bitwiseAND(decades.year_bit(str(number))) != 0, band)
+        for number, band in enumerate(BANDS)
     )
-    rain = precipitation_anomaly(spark, data_dir).select(*COUNTRY_YEAR, "zscore")
-    harvests = changes.join(rain.hint("merge"), COUNTRY_YEAR, "left")
-    return _with_token(harvests).select(*COUNTRY_YEAR, "token")
+    yearly = decades.unpack(decades.each_year(harvests), "change", (0, 1))
+    return _with_token(yearly.withColumn("band", F.coalesce(*named, F.lit("unknown"))))
 
 
 def _country_years(spark: SparkSession, data_dir: str, harvests: DataFrame) -> DataFrame:
-    """Those with a GDP row or a harvest, with their known ``class`` and number of ``harvests``."""
-    listed = read_table(spark, data_dir, "gdp").select(*COUNTRY_YEAR).dropna()
+    """Those with a GDP row or a harvest, as a map ``years`` for each country and decade.
+
+    A year has its own number as ``example``, its known ``class``, its number of ``harvests``, and
+    the country's nearest known class ``before`` and ``after`` it.
+    """
+    gdp, year = read_table(spark, data_dir, "gdp"), F.col("year")
+    gaps = gdp.where(F.col("amount").isNull() | F.isnan("amount")).select(*COUNTRY_YEAR).dropna()
+    known = gdp_quintiles_known(spark, data_dir).select(*COUNTRY_YEAR, "class")
+    per_year = F.array(*(F.count_if(year == F.col("decade") + digit) for digit in range(10)))
+    counts = _unpacked(harvests).groupBy(*_COUNTRY_DECADE).agg(per_year.alias("counts"))
+    counted = decades.each_year(counts).select(
+        *COUNTRY_YEAR, F.col("counts")[F.pmod(year, 10)].alias("harvests")
+    )
+    facts = known.unionByName(gaps, allowMissingColumns=True).unionByName(
+        counted.where(F.col("harvests") > 0), allowMissingColumns=True
+    )
+    other_years = Window.partitionBy("country").rowsBetween(Window.unboundedPreceding, -1)
+    nearest = {
+        side: F.last("class", ignorenulls=True).over(other_years.orderBy(direction("year")))
+        for side, direction in (("before", F.asc), ("after", F.desc))
+    }
+    entry = F.struct(year, F.struct("example", "class", "harvests", *nearest))
     return materialize(
-        listed.unionByName(gdp_quintiles_known(spark, data_dir), allowMissingColumns=True)
-        .unionByName(harvests, allowMissingColumns=True)
+        deal(materialize(facts), "country")
         .groupBy(*COUNTRY_YEAR)
-        .agg(F.max("class").alias("class"), F.count("token").alias("harvests"))
+        .agg(F.max("class").alias("class"), F.max("harvests").alias("harvests"))
+        .withColumns(nearest)
+        .withColumn("example", F.monotonically_increasing_id())
+        .groupBy("country", decades.decade())
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("years"))
     )
 
 
@@ -124,16 +148,20 @@ def missing_income_labels(
     known class in any year.
     """
     harvests = materialize(all_harvests(spark, data_dir))
-    labels = _country_years(spark, data_dir, harvests)
+    years = _country_years(spark, data_dir, harvests)
+    labels = years.select("country", F.explode("years").alias("year", "label"))
+    labels = labels.select(*COUNTRY_YEAR, "label.*")
     # A year's harvests are far from independent, so together they weigh as much as one token.
-    shared = lookup_join(harvests, labels, COUNTRY_YEAR).select(
-        *COUNTRY_YEAR, "class", "token", (1 / F.col("harvests")).alias("weight")
+    shared = (
+        _unpacked(lookup_join(harvests, years, _COUNTRY_DECADE))
+        .withColumn("label", F.col("years")[F.col("year")])
+        .selectExpr("label.example", "label.class", "token", "1 / label.harvests AS weight")
     )
     evidence = _neighbour_evidence(labels).unionByName(shared)
     estimates = token_bayes.self_train(
-        evidence, labels, COUNTRY_YEAR, _CLASSES, smoothing, tolerance
+        evidence, labels, ["example"], _CLASSES, smoothing, tolerance
     )
-    missing = labels.where(F.col("class").isNull()).select(*COUNTRY_YEAR)
-    return missing.join(estimates, COUNTRY_YEAR, "left").select(
+    missing = labels.where(F.col("class").isNull()).select(*COUNTRY_YEAR, "example")
+    return missing.join(estimates, "example", "left").select(
         *COUNTRY_YEAR, "class", income_name(F.col("class")).alias("income"), "probability"
     )

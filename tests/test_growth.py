@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 
 from harvestlens.catalog import all_jobs
-from harvestlens.session import ROWS_PER_TASK
-from tests.helpers import assert_matches_sql, configured
+from harvestlens.operators import skew, token_bayes
+from harvestlens.plans.models.pooled import all_harvests
+from harvestlens.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
+from tests.helpers import assert_matches_sql, assert_rows, configured, rows_of, write_tables
 
 JOBS = all_jobs()
 
@@ -32,3 +34,27 @@ def test_production_is_flagged_by_more_tasks_as_it_grows(spark, odd_dir, small_t
     transactions = JOBS["training_transactions"](spark, odd_dir)
     assert most_tasks(transactions) > 2
     assert_matches_sql(transactions, odd_dir, "training_transactions")
+
+
+def test_harvests_meet_their_weather_and_labels_ten_years_to_a_row(spark, tmp_path):
+    crops = [("Aland", year, "Mace", 1.0) for year in range(1970, 2000)]
+    assert all_harvests(spark, write_tables(tmp_path, crops=crops)).count() == 3
+
+
+def test_a_large_model_has_only_the_evidence_of_rare_tokens_shuffled(spark, monkeypatch):
+    rows = [(n, 1 + n % 2, f"rare {n}", 1.0) for n in range(20)] + [(0, 1, "common", 1.0)]
+    rows += [(20 + n, None, token, 1.0) for n in range(20) for token in ("common", f"rare {n}")]
+    evidence = spark.createDataFrame(rows, "id int, class int, token string, weight double")
+    arguments = (evidence, evidence.select("id", "class").distinct(), ["id"], 2, 1.0, 1)
+    expected = rows_of(token_bayes.self_train(*arguments))
+    shuffled, salted_join = set(), skew._salted_join
+
+    def noting_the_tokens(facts, lookup, keys, how):
+        if keys == ["token"]:
+            shuffled.update(row.token for row in facts.collect())
+        return salted_join(facts, lookup, keys, how)
+
+    monkeypatch.setattr(skew, "_salted_join", noting_the_tokens)
+    with configured(spark, {MAX_BROADCAST_BYTES: 500}):
+        assert_rows(token_bayes.self_train(*arguments), expected)
+    assert shuffled and "common" not in shuffled
