@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.functions.scores import array_total
-from harvestlens.operators.skew import by_group_size, lookup_join
+from harvestlens.operators.skew import by_group_size, deal, lookup_join
 from harvestlens.sources.folders import materialize
 
 
@@ -30,11 +30,16 @@ def adjusted_levels(
     named = rows.select(
         F.col(group).alias("group"), F.col(member).alias("member"), "year", F.col(value).alias("x")
     )
+
+    def figures(rows: DataFrame, *keys: str) -> DataFrame:
+        # Both halves of the grouping hold a task's figures, and so does the sort after it.
+        return _figures(deal(rows, *keys, copies=3))
+
     levels = by_group_size(
         named,
         ["group"],
-        small=lambda small: _sweep_in_memory(_figures(small.repartition("group")), sweeps),
-        large=lambda large: _sweep_across_tasks(_figures(large), sweeps),
+        small=lambda small: _sweep_in_memory(figures(small, "group"), sweeps),
+        large=lambda large: _sweep_across_tasks(figures(large, "group", "member"), sweeps),
     )
     return levels.withColumnRenamed("group", group)
 

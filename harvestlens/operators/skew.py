@@ -26,14 +26,17 @@ def group_key(by: Sequence[str]) -> Column:
     return F.struct(*by) if by else F.lit(0)
 
 
-def deal(rows: DataFrame, *keys: str) -> DataFrame:
+def deal(rows: DataFrame, *keys: str, copies: int = 1) -> DataFrame:
     """Shuffle by keys that have few rows each, over as many tasks as it takes to need no spill.
 
     A fixed number of tasks gives each a share that grows with the table, and adaptive execution
     goes by compressed size, which says little about rows that repeat long names. The rows are
     counted first, so materialize them if they are costly.
+
+    Args:
+        copies: How many of the steps that follow hold a task's rows in memory at once.
     """
-    tasks = tasks_for(rows)
+    tasks = tasks_for(rows) * copies
     if tasks > usual_tasks(rows.sparkSession):
         return rows.repartition(tasks, *keys)
     return rows.repartition(*keys)

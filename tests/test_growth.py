@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -58,3 +59,16 @@ def test_a_large_model_has_only_the_evidence_of_rare_tokens_shuffled(spark, monk
     with configured(spark, {MAX_BROADCAST_BYTES: 500}):
         assert_rows(token_bayes.self_train(*arguments), expected)
     assert shuffled and "common" not in shuffled
+
+
+@pytest.mark.parametrize("locations", [150, 300])
+def test_rainfall_is_adjusted_by_more_tasks_as_it_grows(spark, tmp_path, small_tasks, locations):
+    readings = [
+        (f"L{code}", f"s{n % 3}", datetime(2000 + n // 2, 1, 1), "PRCP", "", float(code + n * n))
+        for code in range(locations)
+        for n in range(10)
+    ]
+    data_dir = write_tables(tmp_path, station_readings=readings)
+    levels = JOBS["station_adjusted_rainfall"](spark, data_dir)
+    assert most_tasks(levels) == 3 * len(readings) / 500
+    assert_matches_sql(levels, data_dir, "station_adjusted_rainfall")
