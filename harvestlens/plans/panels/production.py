@@ -8,6 +8,7 @@ from harvestlens.functions.statistics import distinct_sketch
 from harvestlens.operators.names import exclude_names
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.series import by_year, trends, with_change, with_zscore
+from harvestlens.operators.skew import deal
 from harvestlens.settings import DEFAULTS, PRODUCTION_SOURCES, StudySettings
 from harvestlens.sources.inputs import read_table
 
@@ -21,7 +22,8 @@ def read_production(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _features(production: DataFrame) -> DataFrame:
     series = ["country", "item"]
-    return with_zscore(with_change(production, series, "production"), series, "production")
+    flagged = with_change(deal(production, *series), series, "production")
+    return with_zscore(flagged, series, "production")
 
 
 @job

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
 from harvestlens.functions.statistics import correlation, sum_if
-from harvestlens.operators.assemble import COUNTRY_YEAR
 from harvestlens.operators.holdout import CELL, with_band
 from harvestlens.operators.ranking import with_position
 from harvestlens.operators.reshape import stack
+from harvestlens.operators.skew import group_key
 from harvestlens.operators.support import is_eligible, tally
 from harvestlens.plans.panels.production import crop_features, livestock_features
 from harvestlens.plans.panels.transactions import training_transactions
@@ -72,17 +72,37 @@ def sensitivity_gap_ranking(
 def production_rain_correlation(
     spark: SparkSession, data_dir: str, settings: StudySettings = DEFAULTS, min_pairs: int = 30
 ) -> DataFrame:
-    """Correlate each commodity's production z-scores with the rainfall z-scores of their years."""
+    """Correlate each commodity's production z-scores with the rainfall z-scores of their years.
+
+    A series meets its country's rainfall as one row, and its years are paired after the join.
+    """
     features = {
         "crops": crop_features(spark, data_dir, settings),
         "livestock": livestock_features(spark, data_dir, settings),
     }
     has_score = F.col("zscore").isNotNull()
-    production = stack(features, "source").where(has_score)
-    rain = precipitation_anomaly(spark, data_dir).where(has_score)
-    rain = rain.select(*COUNTRY_YEAR, F.col("zscore").alias("rain"))
+    history = (F.collect_list("year").alias("year"), F.collect_list("zscore").alias("zscore"))
+    series = {
+        source: rows.where(has_score).groupBy("country", "item").agg(*history)
+        for source, rows in features.items()
+    }
+    # No other step is laid out by this key, so adaptive execution may split a crowded country.
+    place = group_key(["country"]).alias("place")
+    rain = (
+        precipitation_anomaly(spark, data_dir)
+        .where(has_score)
+        .groupBy("country", "year")
+        .agg(F.collect_list("zscore").alias("scores"))
+        .groupBy("country")
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", "scores"))).alias("rain_in"))
+        .select(place, "rain_in")
+    )
     return (
-        production.join(rain.hint("merge"), COUNTRY_YEAR)
+        stack(series, "source")
+        .select("*", place)
+        .join(rain.hint("merge"), "place")
+        .select("source", "item", "country", "rain_in", F.inline(F.arrays_zip("year", "zscore")))
+        .withColumn("rain", F.explode(F.col("rain_in")[F.col("year")]))
         .groupBy("source", "item")
         .agg(
             F.count("*").alias("pairs"),

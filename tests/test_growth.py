@@ -31,6 +31,21 @@ def most_tasks(frame: DataFrame) -> int:
     return max(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\),", plan_of(frame))))
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """Run the frame, and count the rows of each of its shuffles, largest first."""
+
+    def below(node) -> Iterator[int]:
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    frame.collect()
+    return sorted(below(frame._jdf.queryExecution().executedPlan().executedPlan()), reverse=True)
+
+
 def test_production_is_flagged_by_more_tasks_as_it_grows(spark, odd_dir, small_tasks):
     transactions = JOBS["training_transactions"](spark, odd_dir)
     assert most_tasks(transactions) > 2
@@ -72,3 +87,13 @@ def test_rainfall_is_adjusted_by_more_tasks_as_it_grows(spark, tmp_path, small_t
     levels = JOBS["station_adjusted_rainfall"](spark, data_dir)
     assert most_tasks(levels) == 3 * len(readings) / 500
     assert_matches_sql(levels, data_dir, "station_adjusted_rainfall")
+
+
+def test_a_series_meets_its_rainfall_as_one_row(spark, tmp_path):
+    years = range(1961, 2001)
+    crops = [("Aland", year, f"Item {n}", year % (n + 2)) for n in range(20) for year in years]
+    weather = [("Aland", year, None, year % 7) for year in [*years[2:], 1999]]
+    data_dir = write_tables(tmp_path, crops=crops, weather=weather)
+    correlations = JOBS["production_rain_correlation"](spark, data_dir)
+    assert shuffled_rows(correlations)[:3] == [len(crops), len(weather), 20]
+    assert_matches_sql(correlations, data_dir, "production_rain_correlation")
