@@ -17,7 +17,7 @@ from harvestlens.session import tasks_for, usual_tasks
 from harvestlens.sources import folders
 from harvestlens.sources.outputs import Outputs, Table
 
-# The column with a row's batch number. Its metadata has the table's key and number of buckets.
+# The column with a row's batch number. Its metadata has the table's key, order and buckets.
 _BATCH = "_batch"
 _SCHEMA_NOTE = "_schema"
 _BUCKET, _MERGED = "bucket", ".merged"
@@ -41,6 +41,8 @@ class UpsertTable:
     Args:
         bucket_by: The part of the key by which rows will be looked up; by default all of it.
         max_parts: A bucket is merged when it has this many parts.
+        latest_by: Columns whose greatest values, nulls being least, make a row the latest of its
+            key whichever batch brings it. A batch may then have any number of rows per key.
     """
 
     def __init__(
@@ -51,19 +53,26 @@ class UpsertTable:
         keys: Sequence[str],
         bucket_by: Sequence[str] = (),
         max_parts: int = 16,
+        latest_by: Sequence[str] = (),
     ):
         self._spark, self._path = outputs.spark, outputs.path(f"{name}.upserts")
         self._bucket_by, self._max_parts = bucket_by or keys, max_parts
         if not folders.exists(self._spark, f"{self._path}/{_SCHEMA_NOTE}"):
             buckets = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            stamp = StructField(_BATCH, LongType(), metadata={"keys": [*keys], "buckets": buckets})
+            rules = {"keys": [*keys], "buckets": buckets, "latest_by": [*latest_by]}
+            stamp = StructField(_BATCH, LongType(), metadata=rules)
             layout = StructType([*schema, stamp]).json()
             folders.write_note(self._spark, f"{self._path}/{_SCHEMA_NOTE}", layout)
         self._schema = _stored_schema(self._spark, self._path)
         self._parts = _list_parts(self._spark, self._path)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch with at most one row per key, unless that is done, and return its rows."""
+        """Apply a batch, unless that is done, and return its rows.
+
+        Without ``latest_by``, it must have at most one row per key.
+        """
+        if order := _latest_first(self._schema):
+            return self._apply(batch_id, lambda: self._first_per_key(rows, *order))
         return self._apply(batch_id, lambda: self._dealt(rows))
 
     def insert_new(self, rows: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
@@ -179,10 +188,15 @@ def _latest_rows(
     paths = [f"{path}/{name}/{bucket}" for bucket, names in live.items() for name in names]
     rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
     if any(len(names) > 1 for names in live.values()):
-        rows = _first(rows, schema[_BATCH].metadata["keys"], [F.desc(_BATCH)])
+        order = [*_latest_first(schema), F.desc(_BATCH)]
+        rows = _first(rows, schema[_BATCH].metadata["keys"], order)
     return rows.drop(_BATCH)
 
 
+def _latest_first(schema: StructType) -> list[Column]:
+    return [F.desc_nulls_last(name) for name in schema[_BATCH].metadata.get("latest_by", ())]
+
+
 def _first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -59,16 +59,15 @@ def stream_latest_readings(
     """Keep the current value of every station reading, through repeats and corrections.
 
     The value reported last wins, whenever it arrives, and a later null withdraws it. Of values
-    reported at the same time, the greatest wins. Maintains the table ``latest_readings``.
+    reported at the same time, the greatest wins. Maintains the table ``latest_readings``, which
+    applies that rule itself, so the stream holds no state and a batch costs only its own rows.
     """
     run, key = StreamRun(spark, output_dir, "latest_readings", options), [*STATION_DATE, "datatype"]
-    latest = (
-        run.arriving(data_dir, "station_readings")
-        .groupBy(*key)
-        .agg(F.max(F.struct("reported_at", "value")).alias("latest"))
-        .select(*key, "latest.value", "latest.reported_at")
-    )
-    return run.maintain(latest, key)
+    rows = run.arriving(data_dir, "station_readings").select(*key, "value", "reported_at")
+    station, order = ["code", "station"], ["reported_at", "value"]
+    latest = UpsertTable(run.outputs, "latest_readings", rows.schema, key, station, latest_by=order)
+    run.each_batch(rows, latest.upsert)
+    return latest.read()
 
 
 @job

@@ -4,6 +4,7 @@ import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -277,3 +278,24 @@ def test_a_batch_may_be_made_from_the_parts_that_it_merges(spark, tmp_path):
     for number in (1, 2):
         table.upsert(table.read().withColumn("value", F.col("value") + 1), number)
     assert_rows(table.read(), [(0, 2)])
+
+
+def test_the_latest_report_wins_without_state_and_across_merges(spark, tmp_path, monkeypatch):
+    def report(station, value, day):
+        return "A", station, datetime(2000, 1, 1), "PRCP", "", value, datetime(2020, 1, day)
+
+    for rows in (
+        [report("kept", 1.0, 5), report("withdrawn", 1.0, 1), report("tied", 3.0, 1)],
+        [report("withdrawn", None, 2), report("tied", None, 1), report("tied", 2.0, 1)],
+        [report("kept", 9.0, 4), report("withdrawn", 9.0, 1)],
+    ):
+        land(tmp_path, "station_readings", rows)
+    merging_early = partial(UpsertTable, max_parts=2)
+    monkeypatch.setattr("harvestlens.streaming.weather.UpsertTable", merging_early)
+    out, options = tmp_path / "out", StreamOptions(files_per_batch=1)
+    all_jobs()["stream_latest_readings"](spark, str(tmp_path), str(out), options)
+
+    latest = read_upserts(spark, f"{out}/latest_readings.upserts").select("station", "value")
+    assert_rows(latest, [("kept", 1.0), ("withdrawn", None), ("tied", 3.0)])
+    assert any(".merged" in file for file in latest.inputFiles())
+    assert not list(out.glob("*.checkpoint/state"))
