@@ -98,7 +98,8 @@ def lookup_join(
     """Join facts that may crowd on a key to a lookup that has few rows per key.
 
     The lookup is broadcast if it measures small enough. Otherwise both sides are shuffled, with
-    the crowded keys salted. Either side may be read twice, so materialize one that is costly.
+    the crowded keys salted. Either way no task holds any facts. Both sides may be read more than
+    once, so materialize one that is costly.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
@@ -129,8 +130,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     # spreads identical rows, and cannot change with the last bit of a sum when a task is run again.
     one_lane = F.pmod(F.xxhash64(F.spark_partition_id()), lanes)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    copies = salted(lookup, every_lane).hint("merge")
-    return salted(facts, one_lane).join(copies, [*keys, "_salt"], how).drop("_salt")
+    copies = salted(lookup, every_lane)
+    return hash_join(salted(facts, one_lane), copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def shuffled_side(aggregate: DataFrame) -> DataFrame:

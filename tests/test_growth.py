@@ -97,3 +97,13 @@ def test_a_series_meets_its_rainfall_as_one_row(spark, tmp_path):
     correlations = JOBS["production_rain_correlation"](spark, data_dir)
     assert shuffled_rows(correlations)[:3] == [len(crops), len(weather), 20]
     assert_matches_sql(correlations, data_dir, "production_rain_correlation")
+
+
+def test_readings_are_not_sorted_to_meet_a_long_list_of_locations(
+    spark, odd_dir, tiny_limits, small_tasks, monkeypatch
+):
+    monkeypatch.setattr(skew, "_HASH_TABLE_BYTES", 200)
+    readings = JOBS["requested_readings"](spark, odd_dir)
+    assert "Sort" not in plan_of(readings)
+    assert most_tasks(readings) > 2
+    assert_matches_sql(readings, odd_dir, "requested_readings")
