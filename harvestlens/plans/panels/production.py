@@ -1,10 +1,11 @@
 """Features and summaries of the two production tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.catalog import job
 from harvestlens.functions.statistics import distinct_sketch
+from harvestlens.operators import decades
 from harvestlens.operators.names import exclude_names
 from harvestlens.operators.reshape import stack
 from harvestlens.operators.series import by_year, trends, with_change, with_zscore
@@ -72,18 +73,25 @@ def territorial_breaks(spark: SparkSession, data_dir: str, min_series: int = 3)
     a_year_before = F.when(
         F.lag("year").over(history) + 1 == F.col("year"), F.lag(production).over(history)
     )
+    produced = read_production(spark, data_dir).dropna(subset=SERIES).where(production > 0)
+
+    def counts(digit: int) -> Column:
+        in_year, before = F.pmod("year", 10) == digit, F.col("before")
+        return F.struct(
+            F.max(F.when(in_year, F.col("year"))).alias("year"),
+            F.count_if(in_year).alias("series"),
+            F.count_if(in_year & (2 * production <= before)).alias("halved"),
+            F.count_if(in_year & (production >= 2 * before)).alias("doubled"),
+        )
+
+    # Ten years share a row of counts, so a task keeps a tenth of the names.
     jumps = (
-        read_production(spark, data_dir)
-        .dropna(subset=SERIES)
-        .where(production > 0)
+        deal(produced, "country", "item")
         .withColumn("before", a_year_before)
         .where(F.col("before").isNotNull())
-        .groupBy("country", "year")
-        .agg(
-            F.count("*").alias("series"),
-            F.count_if(2 * production <= F.col("before")).alias("halved"),
-            F.count_if(production >= 2 * F.col("before")).alias("doubled"),
-        )
+        .groupBy("country", decades.decade())
+        .agg(F.array(*map(counts, range(10))).alias("years"))
+        .select("country", F.inline("years"))
     )
     series = F.col("series")
     return jumps.where((series >= min_series) & (2 * F.greatest("halved", "doubled") > series))

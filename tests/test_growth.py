@@ -107,3 +107,15 @@ def test_readings_are_not_sorted_to_meet_a_long_list_of_locations(
     assert "Sort" not in plan_of(readings)
     assert most_tasks(readings) > 2
     assert_matches_sql(readings, odd_dir, "requested_readings")
+
+
+@pytest.mark.parametrize("items", [50, 100])
+def test_breaks_are_sought_by_more_tasks_as_production_grows(spark, tmp_path, small_tasks, items):
+    crops = [
+        ("Aland", year, f"Item {n}", 4.0 if 1980 <= year < 1999 else 2.0)
+        for n in range(items)
+        for year in range(1975, 2005)
+    ]
+    breaks = JOBS["territorial_breaks"](spark, write_tables(tmp_path, crops=crops))
+    assert most_tasks(breaks) == len(crops) / 500
+    assert_rows(breaks, [("Aland", 1980, items, 0, items), ("Aland", 1999, items, items, 0)])
