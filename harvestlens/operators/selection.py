@@ -5,14 +5,17 @@ row. The inputs are scanned once or twice per step, so they should be materializ
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.functions.scores import first_greatest
-from harvestlens.operators.skew import shuffled_side
+from harvestlens.operators.skew import by_group_size, deal, shuffled_side
 from harvestlens.settings import INCOME_CLASSES
+from harvestlens.sources.folders import materialize
 
 VOTES = {label: f"votes_{label}" for label in INCOME_CLASSES}
 
@@ -60,30 +63,78 @@ def greedy_cover(pairs: DataFrame, member: str, steps: int) -> DataFrame:
     return _as_frame(pairs.sparkSession, picks, "added", "covered")
 
 
+def _ballot_boxes(cast: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each example's ``ballots`` in one row, which needs no keys any more.
+
+    An example with too many for that has a row for each, with its keys as ``crowded``.
+    """
+    ballot = F.struct("item", "class", *VOTES.values())
+
+    def together(rows: DataFrame) -> DataFrame:
+        boxes = deal(rows, *keys).groupBy(*keys).agg(F.collect_list(ballot).alias("ballots"))
+        return boxes.select("ballots", F.lit(None).cast(rows.select(*keys).schema).alias("crowded"))
+
+    def apart(rows: DataFrame) -> DataFrame:
+        return rows.select(F.array(ballot).alias("ballots"), F.struct(*keys).alias("crowded"))
+
+    return materialize(by_group_size(cast, keys, small=together, large=apart))
+
+
+def _standing_in_boxes(boxes: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """Every ballot, with the votes of the ``basket`` on its example if there are any."""
+    totals = (
+        reduce(
+            add,
+            (F.coalesce(F.get("chosen", place)[name], F.lit(0)) for place in range(len(basket))),
+            F.lit(0).cast("bigint"),
+        ).alias(name)
+        for name in VOTES.values()
+    )
+    chosen = F.filter("ballots", lambda ballot: ballot["item"].isin(*basket))
+    return (
+        boxes.withColumn("chosen", chosen)
+        .withColumn("basket", F.when(F.array_size("chosen") > 0, F.struct(*totals)))
+        .select(F.inline("ballots"), "basket")
+    )
+
+
+def _standing_across_tasks(boxes: DataFrame, basket: Sequence[str]) -> DataFrame:
+    """The same for examples whose ballots lie in many rows."""
+    cast = boxes.select("crowded", F.inline("ballots"))
+    standing = count_votes(cast.where(F.col("item").isin(*basket)), ["crowded"]).select(
+        "crowded", F.struct(*VOTES.values()).alias("basket")
+    )
+    return cast.join(shuffled_side(standing), "crowded", "left").drop("crowded")
+
+
 def forward_selection(cast: DataFrame, keys: Sequence[str], steps: int) -> DataFrame:
     """Pick up to ``steps`` items, each time the one whose ``ballots`` help the vote most.
 
     A candidate can only sway the examples that it votes on, so its gain is summed over its own
-    ballots and never over all pairs of candidate and example. Ties go to the least item.
+    ballots and never over all pairs of candidate and example. Ties go to the least item. The
+    ballots are gathered by example once, so that a step shuffles only the candidates' sums.
     """
 
     def is_right(prediction: Column) -> Column:
         return prediction.eqNullSafe(F.col("class")).cast("int")
 
     together = [F.col(name) + F.coalesce(f"basket.{name}", F.lit(0)) for name in VOTES.values()]
-    gain = is_right(first_greatest(together)) - is_right(F.col("basket.prediction"))
+    has_votes = F.col("basket").isNotNull()
+    alone = F.when(has_votes, first_greatest([F.col(f"basket.{name}") for name in VOTES.values()]))
+    gain = is_right(first_greatest(together)) - is_right(alone)
 
+    boxes = _ballot_boxes(cast, keys)
+    whole, crowded = boxes.where("crowded IS NULL"), boxes.where("crowded IS NOT NULL")
+    any_crowded = not crowded.isEmpty()
     basket, picks, covered, correct = [], [], 0, 0
     for step in range(1, steps + 1):
-        in_basket = F.col("item").isin(*basket)
-        standing = count_votes(cast.where(in_basket), keys).select(
-            *keys, F.struct("prediction", *VOTES.values()).alias("basket")
-        )
+        standing = _standing_in_boxes(whole, basket)
+        if any_crowded:
+            standing = standing.unionByName(_standing_across_tasks(crowded, basket))
         best = (
-            cast.where(~in_basket)
-            .join(shuffled_side(standing), list(keys), "left")
+            standing.where(~F.col("item").isin(*basket))
             .groupBy("item")
-            .agg(F.sum(gain).alias("gain"), F.count_if(F.col("basket").isNull()).alias("added"))
+            .agg(F.sum(gain).alias("gain"), F.count_if(~has_votes).alias("added"))
             .orderBy(F.desc("gain"), "item")
             .first()
         )

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from harvestlens.catalog import all_jobs
-from harvestlens.operators import skew, token_bayes
+from harvestlens.operators import selection, skew, token_bayes
 from harvestlens.plans.models.pooled import all_harvests
-from harvestlens.session import MAX_BROADCAST_BYTES, ROWS_PER_TASK
+from harvestlens.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, ROWS_PER_TASK
 from tests.helpers import assert_matches_sql, assert_rows, configured, rows_of, write_tables
 
 JOBS = all_jobs()
@@ -119,3 +119,14 @@ def test_breaks_are_sought_by_more_tasks_as_production_grows(spark, tmp_path, sm
     breaks = JOBS["territorial_breaks"](spark, write_tables(tmp_path, crops=crops))
     assert most_tasks(breaks) == len(crops) / 500
     assert_rows(breaks, [("Aland", 1980, items, 0, items), ("Aland", 1999, items, items, 0)])
+
+
+def test_a_selection_step_joins_only_the_ballots_of_crowded_examples(spark, monkeypatch):
+    rows = [(1, "a", 2, 2), (1, "b", 2, 1), (1, "c", 2, 2), (2, "b", 1, 1), (3, "b", 3, 3)]
+    predictions = spark.createDataFrame(rows, "id int, item string, class int, prediction int")
+    cast = selection.ballots(predictions, ["id"]).localCheckpoint()
+    expected = [(1, "b", 3, 2), (2, "a", 3, 2), (3, "c", 3, 3)]
+    with configured(spark, {MAX_GROUP_ROWS: 2}):
+        assert_rows(selection.forward_selection(cast, ["id"], 3), expected)
+    monkeypatch.setattr(type(cast), "join", lambda *_: pytest.fail("The ballots were joined"))
+    assert_rows(selection.forward_selection(cast, ["id"], 3), expected)
